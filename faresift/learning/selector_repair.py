@@ -1,8 +1,8 @@
 """Proposing selectors for page layouts that the selector table does not know.
 
-Pages that still parse show what each field's texts look like. On the others, every repeated
-element is a possible result item, and everything inside it a possible field. A selector is proposed
-for the field whose texts its own resemble, and all proposals are then tried on the failed pages.
+Pages that still parse show which shapes each field's texts take. On the others, every repeated
+element is a possible result item and everything inside it a possible field. A selector is proposed
+for the field whose shapes its texts have, and all proposals are then tried on the failed pages.
 """
 
 from collections.abc import Sequence
@@ -26,139 +26,135 @@ from faresift.sources.pages import (
 )
 from faresift.workspace import materialize
 
-_LAYOUT = ["list_selector", "item_selector"]
+_LAYOUT = ["list_step", "item_step"]
 _CANDIDATE = [*_LAYOUT, "selector"]
 
-# Character pairs are hashed into this many features, which bounds the size of a profile.
-_N_FEATURES = 2**14
+# Shapes are hashed into this many buckets, which bounds the learned table that is broadcast.
+_N_SHAPES = 2**16
 
-# Departure and arrival fields look alike. Among the candidates this close to the best one, the
-# first in the item is taken for the departure and the last for the arrival.
-_TWIN_MARGIN = 0.1
+# What a shape leaves out: which digits, letters and spaces, and all of a Chinese name but its
+# last character, which tells an airport from an airline.
+_BLURS = {f"{DIGIT}+": "9", "[A-Za-z]+": "A", f"[{WHITE_SPACE}]+": "", "[一-龥](?=[一-龥])": ""}
 
 
-def _character_pairs(text: Column) -> Column:
-    """The adjacent pairs in `text`, ends included, with all digits, capitals and spaces alike."""
-    for characters, stand_in in ((DIGIT, "9"), ("[A-Z]", "A"), (f"[{WHITE_SPACE}]+", " ")):
-        text = F.regexp_replace(text, characters, stand_in)
-    return F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit("(?s)(?=(..))."), 1)
+def _shape(text: Column) -> Column:
+    for pattern, stand_in in _BLURS.items():
+        text = F.regexp_replace(text, pattern, stand_in)
+    return F.pmod(F.xxhash64(text), F.lit(_N_SHAPES))
 
 
-def text_profiles(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the ``share`` that each ``feature`` has in its ``text`` column."""
-    return (
-        texts.groupBy(*keys, "text")
-        .count()
-        .select(*keys, "count", F.explode(_character_pairs(F.col("text"))).alias("pair"))
-        .groupBy(*keys, F.pmod(F.xxhash64("pair"), F.lit(_N_FEATURES)).alias("feature"))
-        .agg(F.sum("count").alias("count"))
-        .select(
-            *keys, "feature", (F.col("count") / F.sum("count").over(Window.partitionBy(*keys))).alias("share")
-        )
-    )
+def _look_alikes(field: str) -> list[str]:
+    """Departure and arrival fields take the same shapes; only their position tells them apart."""
+    side, _, kind = field.partition("_")
+    return [f"depart_{kind}", f"arrive_{kind}"] if side in ("depart", "arrive") else [field]
+
 
+def field_shapes(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+    """Each ``shape`` seen on the pages that parse, with the ``fields`` that have it most often.
 
-def field_profiles(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """`text_profiles` per ``field_name``, learned from the pages that parse."""
-    texts = (
+    The majority decides because a loose fallback selector now and then reads a neighbour's text.
+    """
+    examples = (
+        F.struct(F.lit(_look_alikes(field)).alias("fields"), F.col(text).alias("text"))
+        for field, text in zip(ITEM_FIELDS, ITEM_TEXTS)
+    )
+    return (
         item_texts(pages, selectors)
-        .withColumnsRenamed(dict(zip(ITEM_TEXTS, ITEM_FIELDS)))
-        .unpivot([], ITEM_FIELDS, "field_name", "text")
+        .select(F.inline(F.array(*examples)))
+        .where(F.col("text").isNotNull())
+        .groupBy(_shape(F.col("text")).alias("shape"), "fields")
+        .count()
+        .groupBy("shape")
+        .agg(F.max(F.struct("count", "fields"))["fields"].alias("fields"))
     )
-    return text_profiles(texts, ["field_name"])
 
 
-def _candidate_texts(elements: DataFrame) -> DataFrame:
-    """What each possible selector would yield in each possible item, and at which ``offset``."""
-    siblings = Window.partitionBy("page_id", "parent_no", "step")
-    items = (
-        elements.select("page_id", "element_no", "step", "parent_step", F.get("ancestors", 0).alias("parent_no"))
-        .withColumn("n_alike", F.count("*").over(siblings))
-        .where((F.col("n_alike") > 1) & F.col("parent_step").isNotNull())
-        .select(
-            "page_id",
-            F.col("element_no").alias("item_at"),
-            F.col("parent_step").alias("list_selector"),
-            F.concat_ws(" ", "parent_step", "step").alias("item_selector"),
-        )
-    )
+def _candidate_yields(elements: DataFrame) -> DataFrame:
+    """What each possible selector would yield in each possible item: ``shape`` and ``offset``."""
+    ancestors, depth, step = F.col("ancestors"), F.col("depth"), F.col("step")
+    item_step, list_step = F.col("item.step"), F.get(ancestors, depth + 1)["step"]
+    # A selector starts at the item, so it cannot disturb other layouts, and may name one level
+    # on the way down.
+    detours = F.array_append(F.slice(ancestors["step"], 1, depth), F.lit(None).cast("string"))
     inside = (
-        elements.withColumn("item_at", F.explode("ancestors"))
-        .join(items, ["page_id", "item_at"])
+        elements.select("*", F.posexplode(ancestors).alias("depth", "item"))
+        .where(F.col("item.is_repeated") & list_step.isNotNull())
+        .withColumn("detour", F.explode(F.array_distinct(detours)))
         .select(
-            *items.columns,
-            (F.col("element_no") - F.col("item_at")).alias("offset"),
+            "page_id",
+            "item.element_no",
+            list_step.alias("list_step"),
+            item_step.alias("item_step"),
+            F.concat_ws(" ", item_step, "detour", step).alias("selector"),
+            (F.col("element_no") - F.col("item.element_no")).alias("offset"),
             stripped_or_null(F.col("text")).alias("text"),
-            F.explode(F.array("step", F.concat_ws(" ", "parent_step", "step"))).alias("selector"),
         )
     )
-    first_matches = best_per_key(inside, [*items.columns, "selector"], ["offset"])
-    return first_matches.where(F.col("text").isNotNull())
-
-
-def _best_candidates(texts: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Per layout and field, the selector whose texts are most like the field's (Bhattacharyya)."""
-    known = F.broadcast(profiles.withColumnRenamed("share", "known_share"))
-    reach = texts.groupBy(*_CANDIDATE).agg(F.count("*").alias("n_texts"), F.avg("offset").alias("offset"))
-    field, similarity = F.col("field_name"), F.col("similarity")
-    kind = F.regexp_replace(field, "^(depart|arrive)_", "")
-    # A selector can only be the kind of field that it resembles most.
-    resemblance = F.max(similarity).over(Window.partitionBy(*_CANDIDATE, kind))
-    plausible = (
-        text_profiles(texts, _CANDIDATE)
-        .join(known, "feature")
-        .groupBy(*_CANDIDATE, field)
-        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("known_share"))), 6).alias("similarity"))
-        .join(reach, _CANDIDATE)
-        .withColumn("resemblance", resemblance)
-        .withColumn("best_own", F.max(similarity).over(Window.partitionBy(*_CANDIDATE)))
-        .where((F.col("resemblance") == F.col("best_own")) & (F.col("resemblance") >= min_similarity))
-        .withColumn("best_rival", F.max("resemblance").over(Window.partitionBy(*_LAYOUT, field)))
-        .where(F.col("resemblance") >= F.col("best_rival") - _TWIN_MARGIN)
+    return (
+        best_per_key(inside, ["page_id", "element_no", *_CANDIDATE], ["offset"])
+        .where(F.col("text").isNotNull())
+        .select(*_CANDIDATE, "offset", _shape(F.col("text")).alias("shape"))
     )
-    preference = F.struct(
-        F.when(field.startswith("depart_"), F.col("offset"))
-        .when(field.startswith("arrive_"), -F.col("offset"))
-        .otherwise(-similarity),
-        F.length("selector"),
-        "selector",
+
+
+def _best_candidates(yields: DataFrame, shapes: DataFrame, min_fit: float) -> DataFrame:
+    """Per layout and field the best selector; ``fit`` is the share of its texts that look right."""
+    field, n_fitting, selector = F.col("field_name"), F.col("n_fitting"), F.col("selector")
+    fitting = (F.count_if(F.array_contains("fields", name)).alias(name) for name in ITEM_FIELDS)
+    is_departure, is_arrival = field.startswith("depart_"), field.startswith("arrive_")
+    merit = (
+        F.when(is_departure, -F.col("offset"))
+        .when(is_arrival, F.col("offset"))
+        .otherwise(2 * n_fitting - F.col("n_texts"))
     )
-    return best_per_key(plausible.withColumn("preference", preference), [*_LAYOUT, "field_name"], ["preference"])
+    # Of equals, a departure or arrival takes the longer selector: it still holds when the other
+    # side's text is missing.
+    length = F.when(is_departure | is_arrival, -F.length(selector)).otherwise(F.length(selector))
+    plausible = (
+        yields.join(F.broadcast(shapes), "shape", "left")
+        .groupBy(*_CANDIDATE)
+        .agg(F.count("*").alias("n_texts"), F.avg("offset").alias("offset"), *fitting)
+        .unpivot([*_CANDIDATE, "n_texts", "offset"], ITEM_FIELDS, "field_name", "n_fitting")
+        .withColumn("fit", n_fitting / F.col("n_texts"))
+        .where(F.col("fit") >= min_fit)
+        .withColumn("preference", F.struct(-merit, length, selector))
+    )
+    return best_per_key(plausible, [*_LAYOUT, "field_name"], ["preference"])
 
 
 def propose_selectors(
-    failed: DataFrame, profiles: DataFrame, selectors: Sequence[Selector], min_similarity: float = 0.6
+    failed: DataFrame, shapes: DataFrame, selectors: Sequence[Selector], min_fit: float = 0.7
 ) -> DataFrame:
-    """New rows for the selector table, each with its ``similarity``, to be tried after the old.
+    """New rows for the selector table, each with its ``fit``, to be tried after the old ones.
 
     A layout counts as a result list only if it shows a price and a flight number or time.
     """
-    texts = materialize(_candidate_texts(materialize(page_elements(failed), "elements")), "candidates")
-    field, similarity = F.col("field_name"), F.col("similarity")
-
-    def rule(field_name: Column, selector: str, score: Column) -> Column:
-        return F.struct(field_name.alias("field_name"), F.col(selector).alias("selector"), score.alias("similarity"))
-
-    layouts = (
-        _best_candidates(texts, profiles, min_similarity)
+    field, fit, list_step = F.col("field_name"), F.col("fit"), F.col("list_step")
+
+    def rule(field_name: Column, selector: Column) -> Column:
+        return F.struct(field_name.alias("field_name"), selector.alias("selector"), fit)
+
+    sells = F.bool_or(field == "price") & F.bool_or(field.isin("flight_no", "depart_time"))
+    item_selector = F.concat_ws(" ", *_LAYOUT)
+    # A bare tag name would also match error pages, and pass them off as empty lists.
+    list_selector = F.when(list_step.rlike(r"\A\w"), item_selector).otherwise(list_step)
+    frame = F.array(rule(F.lit(LIST), list_selector), rule(F.lit(ITEM), item_selector))
+    last_orders = {each.field_name: each.try_order for each in sorted(selectors)}
+    taken = F.coalesce(*(F.when(field == name, at) for name, at in last_orders.items()), F.lit(0))
+    turn = F.row_number().over(Window.partitionBy(field).orderBy(fit.desc(), "selector"))
+    return (
+        _best_candidates(_candidate_yields(page_elements(failed)), shapes, min_fit)
         .groupBy(*_LAYOUT)
         .agg(
-            F.collect_list(rule(field, "selector", similarity)).alias("rules"),
-            F.round(F.avg(similarity), 6).alias("similarity"),
-            (F.bool_or(field == "price") & F.bool_or(field.isin("flight_no", "depart_time"))).alias("sells"),
+            F.collect_list(rule(field, F.col("selector"))).alias("rules"),
+            F.round(F.avg(fit), 6).alias("fit"),
+            sells.alias("sells"),
         )
         .where("sells")
-    )
-    frame = F.array(rule(F.lit(LIST), "list_selector", similarity), rule(F.lit(ITEM), "item_selector", similarity))
-    last_order = {each.field_name: each.try_order for each in sorted(selectors)}
-    taken = F.coalesce(*(F.when(field == name, order) for name, order in last_order.items()), F.lit(0))
-    # Two-step selectors go first, as the one-step form of another layout may match more.
-    turn = F.row_number().over(Window.partitionBy(field).orderBy(~F.col("selector").contains(" "), "selector"))
-    return (
-        layouts.select(F.inline(F.concat(frame, "rules")))
+        .select(F.inline(F.concat(frame, "rules")))
         .groupBy(field, "selector")
-        .agg(F.max(similarity).alias("similarity"))
-        .select(field, (taken + turn).alias("try_order"), "selector", similarity)
+        .agg(F.max(fit).alias("fit"))
+        .select(field, (taken + turn).alias("try_order"), "selector", fit)
     )
 
 
@@ -168,13 +164,15 @@ def repair_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
     ``n_used`` of the field's ``n_chances`` on those pages are decided by the proposal. The first
     three columns can be appended to the selector table as they are.
     """
-    pages = pages.select("page_id", "fetched_at", "html")
-    scanned = scan_pages(pages.withColumn("page", F.col("html")), selectors, with_items=False)
+    copies = pages.select("page_id", "fetched_at", "html", F.col("html").alias("page"))
     failed = materialize(
-        scanned.where(F.col("outcome") == "unrecognised").select("page_id", "fetched_at", F.col("page").alias("html")),
+        scan_pages(copies, selectors, with_items=False)
+        .where(F.col("outcome") == "unrecognised")
+        .select("page_id", "fetched_at", F.col("page").alias("html")),
         "unrecognised",
     )
-    proposals = materialize(propose_selectors(failed, field_profiles(pages, selectors), selectors), "proposals")
+    shapes = field_shapes(pages, selectors)
+    proposals = materialize(propose_selectors(failed, shapes, selectors), "proposals")
     trial = (
         selector_usage(failed, [*selectors, *load_selectors(proposals)])
         .groupBy(*Selector._fields)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.text import parse_boolean
-from faresift.operators.selection import top_distinct
 from faresift.plans.capture import capture_pages
 from faresift.plans.lake import load_lake, restored_lake
-from faresift.plans.ranking import RANK, as_recommendation, with_rank_features
-from faresift.schema import DEPARTURE, OFFER_HEADERS, REQUIRED_COLUMNS, MissingColumnsError
+from faresift.plans.ranking import contenders, recommend
+from faresift.schema import OFFER_HEADERS, REQUIRED_COLUMNS, MissingColumnsError
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.export import export_board
 from faresift.sources.lake import read_lake
@@ -32,7 +31,7 @@ class Analysis:
         n_offers: records read from the lake.
         n_departures: records left after keeping the best of each departure.
         n_unreadable: files that were skipped and listed in table ``quarantine``.
-        export_path: the exported file; None if the lake has no records.
+        export_path: the exported file; None if there is nothing to recommend.
     """
 
     board: DataFrame
@@ -47,11 +46,13 @@ def analyze_lake(
     lake_folder: str,
     output_folder: str,
     preferences: Preferences = DEFAULT_PREFERENCES,
+    strict: bool = False,
     now: datetime | None = None,
 ) -> Analysis:
     """Rank all offers in the lake and export the best departures to `output_folder`.
 
     Args:
+        strict: as for `recommend`.
         now: the time in the export's name; by default the clock's.
 
     Raises:
@@ -63,13 +64,12 @@ def analyze_lake(
         names = ", ".join(f"{OFFER_HEADERS[name]} ({name})" for name in missing)
         raise MissingColumnsError(f"no file in {lake_folder} has the columns {names}")
 
-    position = ["source_file", "row_no"]
-    ranked = with_rank_features(load.records, preferences, F.col("price_num"))
-    leaders = top_distinct(ranked, DEPARTURE, [*RANK, *position], preferences.size)
-    leaders = leaders.withColumn("arrival_next_day", parse_boolean(F.col("arrival_next_day")))
-    board = materialize(as_recommendation(leaders, "price_num", *position), "board")
+    leaders = recommend(load.records, preferences, strict, price_num=F.col("price_num"))
+    next_day = parse_boolean(F.col("arrival_next_day"))
+    board = materialize(leaders.withColumn("arrival_next_day", next_day), "board")
 
-    n_departures = load.records.select(DEPARTURE).distinct().count()
+    ranked, key = contenders(load.records, preferences, strict)
+    n_departures = ranked.select(key).distinct().count()
     log.info("%d offers, %d after keeping the best of each departure", load.n_records, n_departures)
     export_path = export_board(board, output_folder, now)
     return Analysis(board, load.n_records, n_departures, load.n_unreadable, export_path)

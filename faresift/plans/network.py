@@ -69,7 +69,10 @@ def _connections(legs: DataFrame) -> DataFrame:
 def earliest_arrivals(
     offers: DataFrame, city_codes: DataFrame, hub: str = HUB, min_wait: int = MIN_WAIT
 ) -> DataFrame:
-    """Per day of leaving the hub, the earliest landing in each city by nonstop flights."""
+    """Per day of leaving the hub, the earliest landing in each city by nonstop flights.
+
+    A journey may come back through the hub, to catch a flight that is not offered on its first day.
+    """
     hub_code = code_of(hub, city_codes)
     timetable = (
         nonstop_legs(offers)
@@ -79,13 +82,11 @@ def earliest_arrivals(
     )
     legs = materialize(
         with_route_codes(timetable, city_codes)
-        .where(F.col("to_code") != hub_code)
         .groupBy(*CODE_PAIR, "flight_date", "leaves")
         .agg(F.min("lands").alias("lands")),
         "legs",
     )
-    from_hub = F.col("from_code") == hub_code
-    connections = materialize(_connections(legs.where(~from_hub)), "connections")
+    connections = materialize(_connections(legs), "connections")
     landing = [F.col("to_code").alias("city_code"), F.col("lands").alias("arrival")]
 
     def one_leg_further(arrivals: DataFrame) -> DataFrame:
@@ -94,10 +95,14 @@ def earliest_arrivals(
         onward = arrivals.join(connections, (F.col("city_code") == F.col("from_code")) & is_best)
         return onward.select("start_date", *landing)
 
-    first_legs = legs.where(from_hub).select(F.col("flight_date").alias("start_date"), *landing)
+    first_legs = legs.where(F.col("from_code") == hub_code).select(
+        F.col("flight_date").alias("start_date"), *landing
+    )
     node = ["start_date", "city_code"]
     earliest = best_labels(first_legs, one_leg_further, node, ["arrival"])
-    return earliest.select(*node, from_epoch_minute(F.col("arrival")).alias("arrives_at"))
+    return earliest.where(F.col("city_code") != hub_code).select(
+        *node, from_epoch_minute(F.col("arrival")).alias("arrives_at")
+    )
 
 
 def city_groups(offers: DataFrame, city_codes: DataFrame, hub: str = HUB) -> DataFrame:

@@ -1,6 +1,5 @@
 """Ranking offers: direct before via the hub before others, then preferred hours, then price."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,21 +69,6 @@ def with_rank_features(
     )
 
 
-def as_recommendation(board: DataFrame, *extras: str) -> DataFrame:
-    """A ranked list with the columns that travellers see. The folder gives the flight date."""
-    dated = board.withColumn("flight_date", F.col("date_folder"))
-    shown = [name for name in SHOWN_COLUMNS if name in dated.columns]
-    return dated.select("place", *shown, *(name for name in extras if name not in shown))
-
-
-def _board(ranked: DataFrame, keys: list[str], tie_breakers: Sequence[str], size: int) -> DataFrame:
-    shown = [name for name in SHOWN_COLUMNS if name in ranked.columns and name != "flight_date"]
-    order = [*RANK, *(tie_breakers or shown)]
-    needed = dict.fromkeys([*keys, *order, *shown])
-    board = top_distinct(ranked.select(*needed), keys, order, size)
-    return as_recommendation(board, "price_num", *tie_breakers)
-
-
 def _identity(offers: DataFrame) -> list[str]:
     """The columns that tell one offer from another, as far as the table has any."""
     if "offer_id" in offers.columns:
@@ -92,32 +76,44 @@ def _identity(offers: DataFrame) -> list[str]:
     return [name for name in ("source_file", "row_no") if name in offers.columns]
 
 
-def recommend(offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES) -> DataFrame:
-    """The best departures in any offer table, each with its best offer and a ``place``.
-
-    A departure is a route, date folder and departure time as written. Ties go by ``offer_id``,
-    or else by ``source_file`` and ``row_no``, or else by the shown columns.
-
-    Raises:
-        MissingColumnsError: if a city, date folder, departure time or price column is missing.
-    """
+def contenders(
+    offers: DataFrame, preferences: Preferences, strict: bool, price_num: Column | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The ranked offers that `recommend` chooses from, and the key of which it keeps one each."""
     require_columns(offers, [*REQUIRED_COLUMNS, "date_folder"])
-    ranked = with_rank_features(offers, preferences)
-    return _board(ranked, DEPARTURE, _identity(offers), preferences.size)
+    ranked = with_rank_features(offers, preferences, price_num)
+    if not strict:
+        return ranked, DEPARTURE
+    return ranked.where((F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")), _ROUTE_FOLDER
 
 
-def recommend_strictly(
-    offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES
+def recommend(
+    offers: DataFrame,
+    preferences: Preferences = DEFAULT_PREFERENCES,
+    strict: bool = False,
+    price_num: Column | None = None,
 ) -> DataFrame:
-    """Like `recommend`, with the preferences as conditions and one offer per route and date.
+    """The best departures in any offer table, each with its best offer and a ``place``.
+
+    A departure is a route, date folder and departure time as written; the folder is shown as the
+    flight date. Ties go by ``offer_id``, or else by ``source_file`` and ``row_no``, or else by
+    the shown columns.
 
-    Only trips through the hub in the preferred hours qualify; nothing fills up a short list.
+    Args:
+        strict: take the preferences as conditions. Only trips through the hub in the preferred
+            hours qualify, one per route and date folder, and nothing fills up a short list.
+        price_num: as for `with_rank_features`.
+
+    Raises:
+        MissingColumnsError: if a city, date folder, departure time or price column is missing.
     """
-    require_columns(offers, [*REQUIRED_COLUMNS, "date_folder"])
-    qualifying = with_rank_features(offers, preferences).where(
-        (F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")
-    )
-    return _board(qualifying, _ROUTE_FOLDER, _identity(offers), preferences.size)
+    ranked, key = contenders(offers, preferences, strict, price_num)
+    ranked = ranked.withColumn("flight_date", F.col("date_folder"))
+    shown, identity = [name for name in SHOWN_COLUMNS if name in ranked.columns], _identity(offers)
+    order = [*RANK, *(identity or shown)]
+    needed = ranked.select(*dict.fromkeys([*key, *order, *shown]))
+    board = top_distinct(needed, key, order, preferences.size)
+    return board.select("place", *shown, "price_num", *identity)
 
 
 def ranked_departures(
@@ -274,7 +270,7 @@ def rank_offers_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_hub_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cheapest afternoon trips through the hub, also exported as a file."""
-    board = materialize(recommend_strictly(read_offers(spark, data_dir)), "board")
+    board = materialize(recommend(read_offers(spark, data_dir), strict=True), "board")
     export_board(board, new_folder(spark, "export"))
     return board
 

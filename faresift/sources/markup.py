@@ -147,7 +147,13 @@ def element_matcher(selectors: Sequence[str]) -> Callable[[list[Element]], list[
 
 
 def simple_selector(markup: str) -> str:
-    """A one-step selector for a start tag: its longest usable class name, or else its name."""
+    """A one-step selector for a start tag: by class, else by a data attribute, else by name."""
     name, attributes = _read_tag(markup)
     classes = sorted(f".{each}" for each in _CLASS_NAME.findall(attributes.get("class", "")))
-    return max((each for each in classes if re.fullmatch(_CONDITION, each)), key=len, default=name)
+    labels = sorted(
+        f'[{key}="{value}"]'
+        for key, value in attributes.items()
+        if key.startswith("data-") and re.fullmatch("[A-Za-z_-]+", value)
+    )
+    usable = (each for each in classes or labels if re.fullmatch(_CONDITION, each))
+    return max(usable, key=len, default=name)

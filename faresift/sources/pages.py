@@ -6,6 +6,7 @@ in that table and no new code. A page is handled within its row and is never shu
 
 import sys
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
@@ -190,26 +191,29 @@ def _outline(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
     def outline(page: bytes | None) -> list[tuple]:
         elements, pieces = split((page or b"").decode(errors="replace"))
+        n_alike = Counter((parent, step_of(markup)) for markup, parent, _, _ in elements)
         rows = []
-        for markup, parent, start, end in elements:
-            parent_step, _, ancestors, _ = rows[parent] if parent >= 0 else (None, None, [], None)
-            rows.append((step_of(markup), parent_step, [parent, *ancestors], "".join(pieces[start:end])))
+        for element_no, (markup, parent, start, end) in enumerate(elements):
+            step, text = step_of(markup), "".join(pieces[start:end])
+            ancestors = [rows[parent][0], *rows[parent][1]] if parent >= 0 else []
+            rows.append(((element_no, step, n_alike[parent, step] > 1), ancestors, text))
         return rows
 
-    element = pa.struct(
-        {"step": pa.string(), "parent_step": pa.string(), "ancestors": pa.list_(pa.int32()), "text": pa.string()}
-    )
+    node = pa.struct({"element_no": pa.int32(), "step": pa.string(), "is_repeated": pa.bool_()})
+    element = pa.struct({"node": node, "ancestors": pa.list_(node), "text": pa.string()})
     for batch in pages:
         yield pa.array(map(outline, batch.to_pylist()), pa.list_(element))
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of each page, numbered from 0 in document order by ``element_no``.
+    """One row per element of each page, with all the ``text`` inside it.
 
-    ``step`` and ``parent_step`` are simple selectors for it and its parent, ``ancestors`` their
-    numbers from the parent upwards to -1, and ``text`` all text inside it.
+    ``element_no`` counts in document order, ``step`` is a simple selector for the element, and
+    ``is_repeated`` tells whether a sibling has the same. ``ancestors`` holds these three from the
+    parent upwards.
     """
-    element = "struct<step: string, parent_step: string, ancestors: array<int>, text: string>"
+    node = "struct<element_no: int, step: string, is_repeated: boolean>"
+    element = f"struct<node: {node}, ancestors: array<{node}>, text: string>"
     outline = F.arrow_udf(_outline, f"array<{element}>")(F.col("html").cast("binary"))
-    exploded = pages.select("page_id", F.posexplode_outer(outline).alias("element_no", "element"))
-    return exploded.where(F.col("element_no").isNotNull()).select("page_id", "element_no", "element.*")
+    elements = pages.select("page_id", F.inline(outline))
+    return elements.select("page_id", "node.*", "ancestors", "text")

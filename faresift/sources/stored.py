@@ -17,10 +17,16 @@ from pyspark.sql.types import StructType
 from faresift.sources.storage import Folder
 from faresift.workspace import materialize
 
+BatchId = str | int
+
 # How Spark names the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _commit_suffix(batch_id: BatchId) -> str:
+    return f"={quote(str(batch_id), safe='')}.json"
+
+
 class StoredTable:
     """A Parquet table in `location`, optionally partitioned by date or whole-number columns."""
 
@@ -35,22 +41,20 @@ class StoredTable:
         """The number of steps committed so far."""
         return len(self._commits())
 
-    def has_batch(self, batch_id: str | int) -> bool:
+    def has_batch(self, batch_id: BatchId) -> bool:
         """Whether a step was committed under this id."""
-        return any(path.endswith(self._commit_suffix(batch_id)) for path in self._commits())
+        return any(path.endswith(_commit_suffix(batch_id)) for path in self._commits())
 
     def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
         """The table as of its last commit, or only the partitions in which some rows would lie."""
-        commit = self._last_commit()
-        if not commit:
+        last = self._last_commit()
+        if not last["version"]:
             raise FileNotFoundError(f"no table has been committed at {self._location}")
-        parts = commit["parts"]
-        if partitions_of is not None:
-            parts = self._touched(parts, partitions_of)
-        return self._read_parts(parts, StructType.fromJson(commit["schema"]))
+        parts = last["parts"] if partitions_of is None else self._touched(last, partitions_of)
+        return self._read_parts(parts, StructType.fromJson(last["schema"]))
 
     def replace(
-        self, rows: DataFrame, batch_id: str | int | None = None, expected_rows: int | None = None
+        self, rows: DataFrame, batch_id: BatchId | None = None, expected_rows: int | None = None
     ) -> None:
         """Make `rows` the whole table, unless `batch_id` was applied before.
 
@@ -58,44 +62,52 @@ class StoredTable:
         """
         if batch_id is None:
             batch_id = uuid.uuid4().hex
-        if not self.has_batch(batch_id):
-            self._commit(rows, [], batch_id, expected_rows)
+        elif self.has_batch(batch_id):
+            return
+        last, parts = self._last_commit(), self._write_parts(rows)
+        if expected_rows is not None:
+            n_written = self._read_parts(parts, rows.schema).count()
+            if n_written != expected_rows:
+                raise RuntimeError(f"wrote {n_written} rows instead of {expected_rows}")
+        self._commit(last, parts, rows.schema, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: str | int) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Add `rows` to the table, unless `batch_id` was applied before."""
         if not self.has_batch(batch_id):
-            self._commit(rows, self._last_commit().get("parts", []), batch_id)
+            last = self._last_commit()
+            self._commit(last, last["parts"] + self._write_parts(rows), rows.schema, batch_id)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: str | int,
+        batch_id: BatchId,
     ) -> None:
         """Rewrite the partitions that `changes` touch, unless `batch_id` was applied before.
 
-        ``combine(stored, changes)`` gets the stored rows of those partitions and returns their
-        new content. Other partitions are neither read nor written.
+        ``combine(stored, changes)`` gets the stored rows of those partitions, if there are any,
+        and returns their new content. Other partitions are neither read nor written.
         """
         if self.has_batch(batch_id):
             return
-        parts = self._last_commit().get("parts", [])
-        if not parts:
-            self._commit(changes, [], batch_id)
-            return
-        changes = materialize(changes, "changes")
-        stale = self._touched(parts, changes)
-        merged = combine(self._read_parts(stale, changes.schema), changes) if stale else changes
-        self._commit(merged.select(changes.columns), sorted(set(parts) - set(stale)), batch_id)
-
-    def _touched(self, parts: list[str], rows: DataFrame) -> list[str]:
+        last, stale = self._last_commit(), []
+        if last["parts"]:
+            changes = materialize(changes, "changes")
+            stale = self._touched(last, changes)
+        if stale:
+            stored = self._read_parts(stale, StructType.fromJson(last["schema"]))
+            changes = combine(stored, changes).select(changes.columns)
+        kept = sorted(set(last["parts"]) - set(stale))
+        self._commit(last, kept + self._write_parts(changes), changes.schema, batch_id)
+
+    def _touched(self, commit: dict, rows: DataFrame) -> list[str]:
         folders = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
             for name in self._partition_by
         ]
         distinct = rows.select(*self._partition_by).distinct()
         touched = {row[0] for row in distinct.select(F.concat_ws("/", *folders)).collect()}
-        return [part for part in parts if part.partition("/")[2] in touched]
+        return [part for part in commit["parts"] if part.partition("/")[2] in touched]
 
     def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         base = f"{self._location}/data"
@@ -105,53 +117,32 @@ class StoredTable:
         return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
-        step = f"step=s{uuid.uuid4().hex}"
-        if not self._partition_by:
-            rows.write.parquet(f"{self._location}/data/{step}")
-            return [step]
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        rows.hint("rebalance", *self._partition_by).write.parquet(
-            f"{self._location}/data/{step}", partitionBy=self._partition_by
-        )
-        parts = [f"data/{step}"]
+        step = f"data/step=s{uuid.uuid4().hex}"
+        if self._partition_by:
+            # This gathers small partitions into one file each and splits large ones over tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        rows.write.parquet(f"{self._location}/{step}", partitionBy=self._partition_by)
+        parts = [step]
         for name in self._partition_by:
-            parts = [
-                path
-                for part in parts
-                for path, _ in self._folder.entries(part)
-                if path.startswith(f"{part}/{name}=")
-            ]
+            below = (path for part in parts for path, _ in self._folder.entries(part))
+            parts = [path for path in below if path.rpartition("/")[2].startswith(f"{name}=")]
         return sorted(part.removeprefix("data/") for part in parts)
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        kept_parts: list[str],
-        batch_id: str | int,
-        expected_rows: int | None = None,
-    ) -> None:
-        version = self.version
-        new_parts = self._write_parts(rows)
-        if expected_rows is not None:
-            n_written = self._read_parts(new_parts, rows.schema).count()
-            if n_written != expected_rows:
-                raise RuntimeError(f"wrote {n_written} rows instead of {expected_rows}")
-        commit = {"schema": rows.schema.jsonValue(), "parts": kept_parts + new_parts}
-        if self.version != version:
+    def _commit(self, last: dict, parts: list[str], schema: StructType, batch_id: BatchId) -> None:
+        if self.version != last["version"]:
             raise RuntimeError(f"another job changed {self._location} meanwhile; run this again")
-        path = f"commits/{version + 1:012d}{self._commit_suffix(batch_id)}"
+        commit = {"version": last["version"] + 1, "schema": schema.jsonValue(), "parts": parts}
+        path = f"commits/{commit['version']:012d}{_commit_suffix(batch_id)}"
         self._folder.create(path, json.dumps(commit).encode())
 
-    @staticmethod
-    def _commit_suffix(batch_id: str | int) -> str:
-        return f"={quote(str(batch_id), safe='')}.json"
-
     def _commits(self) -> list[str]:
-        return sorted(path for path, _ in self._folder.entries("commits") if path.endswith(".json"))
+        return [path for path, _ in self._folder.entries("commits") if path.endswith(".json")]
 
     def _last_commit(self) -> dict:
         commits = self._commits()
-        return json.loads(self._folder.read(commits[-1])) if commits else {}
+        if not commits:
+            return {"version": 0, "parts": []}
+        return json.loads(self._folder.read(max(commits)))
 
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

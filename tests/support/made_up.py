@@ -11,6 +11,7 @@ from html import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faresift.schema import ITEM_FIELDS, ITEM_TEXTS, OFFER_COLUMNS, OFFER_HEADERS
 
@@ -71,9 +72,18 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_folder(folder, files):
+    """Write each content to its path below `folder`, and return the folder."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def frame(spark, name, rows):
     """A DataFrame like the named input table. Columns that a row leaves out are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])))
+    table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def offer(offer_id, **changes):
