@@ -15,8 +15,8 @@ _COUNT = "[0-9]{1,4}"
 _DURATION = f"(?=.)(?:{_COUNT}天)?(?:{_COUNT}小时)?(?:{_COUNT}分)?|{_COUNT}h {_COUNT}m"
 
 
-def _matched_number(text: Column, pattern: str, group: int = 1) -> Column:
-    return null_if_empty(ascii_digits(F.regexp_extract(text, pattern, group))).cast("int")
+def _clock_part(text: Column, group: int) -> Column:
+    return null_if_empty(ascii_digits(F.regexp_extract(text, _ANY_CLOCK, group))).cast("int")
 
 
 def clock_text(text: Column) -> Column:
@@ -26,12 +26,13 @@ def clock_text(text: Column) -> Column:
 
 def clock_hour(text: Column) -> Column:
     """The hour of `clock_text` as a number."""
-    return _matched_number(text, _ANY_CLOCK, 1)
+    usual_form = F.when(text.rlike(rf"\A{_VALID_CLOCK}"), text.substr(1, 2).try_cast("int"))
+    return usual_form.otherwise(_clock_part(text, 1))
 
 
 def clock_minute(text: Column) -> Column:
     """The minute of `clock_text` as a number."""
-    return _matched_number(text, _ANY_CLOCK, 2)
+    return _clock_part(text, 2)
 
 
 def minute_of_day(text: Column) -> Column:

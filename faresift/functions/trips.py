@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faresift.functions.text import has_text, mentions, null_if_empty, strip
+from faresift.functions.text import has_text, null_if_empty, strip
 
 # Flight types from most to least wanted.
 DIRECT, VIA_HUB, VIA_OTHER = range(3)

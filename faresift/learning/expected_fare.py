@@ -1,8 +1,8 @@
 """What an offer should cost, so that good value stands out.
 
-The logarithm of a fare is modelled as its route's level plus linear effects of lead time, weekday,
-flight type, time of day and airline. Levels are a table, since routes grow with the data; the
-effects are a fixed-size regression. Medians and clipped residuals keep misread prices harmless.
+A fare is modelled as its route's median times the effects of lead time, weekday, flight type and
+airline. The medians are a table, since routes grow with the data; the effects are a regression of
+fixed size. Medians and clipped residuals keep misread prices harmless.
 """
 
 import logging
@@ -10,16 +10,14 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions import trips
 from faresift.functions.text import stripped_or_null
-from faresift.functions.times import clock_hour
-from faresift.learning.features import indicators, with_prior
+from faresift.learning.features import clip, indicators, with_prior
 from faresift.operators.joins import salted_join
 from faresift.operators.running import exact_median
 from faresift.plans.offers import dated_fares, read_offers
@@ -31,113 +29,117 @@ from faresift.workspace import materialize, new_folder
 log = logging.getLogger(__name__)
 
 _AIRLINE_BUCKETS = 512
+_MAX_LEAD_DAYS = 365
 _MAX_RESIDUAL = math.log(2)
-_FARE_WITHOUT_HISTORY = 1000
+_FARE_WITHOUT_HISTORY = 1000.0
 
 
-def _traits(hub: str) -> dict[str, Column]:
+def _traits() -> dict[str, Column]:
     """What the effects depend on. All but the airline have a small range."""
     lead_days = F.datediff("flight_date", F.col("data_get_time").cast("date"))
     return {
-        "lead_days": F.greatest(F.least(lead_days, F.lit(365)), F.lit(0)),
+        "lead_days": clip(lead_days, 0, _MAX_LEAD_DAYS),
         "weekday": F.weekday("flight_date"),
-        "type_priority": trips.type_priority(F.col("transit_city"), F.col("arrival_city"), hub),
-        "day_part": F.floor(clock_hour(F.col("departure_time")) / 6),
+        "type_priority": trips.type_priority(F.col("transit_city"), F.col("arrival_city"), HUB),
         "airline": stripped_or_null(F.col("airline_name")),
     }
 
 
-def _regressors() -> dict[str, Column]:
+def _with_features(traits: DataFrame) -> DataFrame:
     lead_days = F.col("lead_days")
-    return {
+    numbers = {
         "log_lead": F.log1p(lead_days),
         "urgency": F.exp(-lead_days / 7),
         **indicators("weekday", F.col("weekday"), range(7)),
         **indicators("type", F.col("type_priority"), range(3)),
-        **indicators("day_part", F.col("day_part"), range(4)),
     }
+    hasher = FeatureHasher(numFeatures=_AIRLINE_BUCKETS, inputCols=["airline"], outputCol="carrier")
+    assembler = VectorAssembler(inputCols=[*numbers, "carrier"], outputCol="features")
+    return assembler.transform(hasher.transform(traits.withColumns(numbers)))
+
+
+def _route_medians(fares: DataFrame) -> DataFrame:
+    """The ``median`` fare and ``n_rows`` of each route, and in row ``is_overall`` of all offers."""
+    own = F.struct(F.lit(False).alias("is_overall"), *ROUTE)
+    overall = F.struct(F.lit(True).alias("is_overall"), *(F.lit("").alias(city) for city in ROUTE))
+    twice = fares.select("fare", F.inline(F.array(own, overall)))
+    return exact_median(twice, ["is_overall", *ROUTE], "fare")
 
 
-def _route_levels(rows: DataFrame, log_fare: Column) -> DataFrame:
-    return rows.groupBy(*ROUTE).agg(F.percentile_approx(log_fare, 0.5, 1000).alias("level"))
+def _with_usual_fare(offers: DataFrame, medians: DataFrame, sized_by: str | None) -> DataFrame:
+    """Add ``usual_fare``: the route's median, or the overall one for an unseen route."""
+    overall = medians.where("is_overall").select("median").scalar()
+    routes = medians.where("NOT is_overall")
+    usual_fare = F.coalesce("median", overall, F.lit(_FARE_WITHOUT_HISTORY))
+    placed = salted_join(offers, routes, ROUTE, "offer_id", "left", sized_by=sized_by)
+    return placed.select(*offers.columns, usual_fare.alias("usual_fare"))
 
 
 @dataclass(frozen=True)
 class FareModel:
-    """A trained model: the ``level`` of each route and the regression of the effects."""
+    """A trained model: the routes' median fares and the regression of the effects."""
 
-    levels: DataFrame
-    effects: PipelineModel
-    hub: str = HUB
+    medians: DataFrame
+    effects: LinearRegressionModel
 
     @classmethod
-    def fit(cls, offers: DataFrame, folder: str, hub: str = HUB) -> "FareModel":
-        """Learn from the offers that have a fare, and save the model in the new `folder`."""
-        traits, regressors, log_fare = _traits(hub), _regressors(), F.log("fare")
-        examples = dated_fares(offers).withColumns(traits).select("offer_id", *ROUTE, "fare", *traits)
-        examples = materialize(examples, "examples")
-
-        residual = F.greatest(F.least(log_fare - F.col("level"), F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
-        cells = (
-            salted_join(examples, _route_levels(examples, log_fare), ROUTE, "offer_id")
+    def fit(cls, offers: DataFrame, folder: str) -> "FareModel":
+        """Learn from the offers that have a fare, and save the model in the new `folder`.
+
+        Offers with equal traits are one weighted example, so the regression's input stays small.
+        """
+        fares, traits = dated_fares(offers), _traits()
+        medians = publish(_route_medians(fares), f"{folder}/medians")
+        residual = clip(F.log(F.col("fare") / F.col("usual_fare")), -_MAX_RESIDUAL, _MAX_RESIDUAL)
+        examples = (
+            _with_usual_fare(fares, medians, sized_by="n_rows")
+            .withColumns(traits)
             .groupBy(*traits)
             .agg(F.avg(residual).alias("label"), F.count("*").alias("weight"))
-            .withColumns(regressors)
-        )
-        stages = [
-            FeatureHasher(numFeatures=_AIRLINE_BUCKETS, inputCols=["airline"], outputCol="carrier"),
-            VectorAssembler(inputCols=[*regressors, "carrier"], outputCol="features"),
-            LinearRegression(weightCol="weight", predictionCol="effect", regParam=0.001, solver="normal"),
-        ]
-        effects = Pipeline(stages=stages).fit(
-            materialize(with_prior(cells, [0.0], weight=F.lit(1)), "cells")
         )
+        examples = materialize(with_prior(examples, [0.0], weight=F.lit(1)), "examples")
+        regression = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
+        effects = regression.fit(_with_features(examples))
         effects.save(f"{folder}/effects")
-
-        # With the effects known, a route captured mostly at the last minute no longer looks dear.
-        explained = effects.transform(examples.withColumns(regressors))
-        levels = _route_levels(explained, log_fare - F.col("effect"))
-        return cls(publish(levels, f"{folder}/levels"), effects, hub)
+        return cls(medians, effects)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, hub: str = HUB) -> "FareModel":
+    def load(cls, spark: SparkSession, folder: str) -> "FareModel":
         """The model that `fit` saved in `folder`."""
-        levels = StoredTable(spark, f"{folder}/levels").read()
-        return cls(levels, PipelineModel.load(f"{folder}/effects"), hub)
+        medians = StoredTable(spark, f"{folder}/medians").read()
+        return cls(medians, LinearRegressionModel.load(f"{folder}/effects"))
 
     def predict(self, offers: DataFrame) -> DataFrame:
-        """Add ``expected_fare``. The price is not used; an unseen route gets the mean level."""
-        mean_level = self.levels.agg(F.avg("level")).scalar()
-        level = F.coalesce("level", mean_level, F.lit(math.log(_FARE_WITHOUT_HISTORY)))
-        placed = salted_join(offers, self.levels, ROUTE, "offer_id", "left")
-        explained = self.effects.transform(placed.withColumns(_traits(self.hub)).withColumns(_regressors()))
-        return explained.select(*offers.columns, F.exp(level + F.col("effect")).alias("expected_fare"))
-
-
-def errors_against_medians(scored: DataFrame, training: DataFrame) -> DataFrame:
-    """One row: the mean absolute log error of the model and of each route's median fare."""
-    overall = exact_median(training.withColumn("all", F.lit(True)), ["all"], "fare")
-    baseline = F.nvl("median", overall.select("median").scalar())
-    medians = exact_median(training, ROUTE, "fare")
-    return salted_join(scored, medians, ROUTE, "offer_id", "left").withColumn("baseline", baseline).agg(
-        F.count("*").alias("n_offers"),
-        F.avg(F.abs(F.log(F.col("fare") / F.col("expected_fare")))).alias("model_error"),
-        F.avg(F.abs(F.log(F.col("fare") / F.col("baseline")))).alias("baseline_error"),
-    )
+        """Add the route's ``usual_fare`` and the offer's ``expected_fare``; the price is unused."""
+        placed = _with_usual_fare(offers, self.medians, sized_by=None)
+        explained = self.effects.transform(_with_features(placed.withColumns(_traits())))
+        expected_fare = F.col("usual_fare") * F.exp("prediction")
+        return explained.select(*placed.columns, expected_fare.alias("expected_fare"))
 
 
 def train_and_score(offers: DataFrame, cutoff: date, output_folder: str) -> DataFrame:
     """Learn from the offers fetched before `cutoff` and score the others.
 
-    `output_folder` gets the ``model`` and the tables ``scores`` and ``quality``.
+    `output_folder` gets the ``model`` and the tables ``scores`` and ``quality``. The latter has
+    the mean absolute log error of the model and of its baseline, the route's median alone.
     """
-    fares, is_earlier = dated_fares(offers), F.col("fetch_day") < cutoff
+    fares, is_earlier, fare = dated_fares(offers), F.col("fetch_day") < cutoff, F.col("fare")
     model = FareModel.fit(fares.where(is_earlier), f"{output_folder}/model")
-    scores = model.predict(fares.where(~is_earlier)).select("offer_id", *ROUTE, "fare", "expected_fare")
+    scores = model.predict(fares.where(~is_earlier)).select(
+        "offer_id",
+        fare,
+        "usual_fare",
+        "expected_fare",
+        (fare / F.col("expected_fare")).alias("value_ratio"),
+    )
     scores = publish(scores, f"{output_folder}/scores")
-    quality = errors_against_medians(scores, fares.where(is_earlier))
+    quality = scores.agg(
+        F.count("*").alias("n_offers"),
+        F.avg(F.abs(F.log("value_ratio"))).alias("model_error"),
+        F.avg(F.abs(F.log(fare / F.col("usual_fare")))).alias("baseline_error"),
+    )
     log.info("expected fares: %s", publish(quality, f"{output_folder}/quality").first().asDict())
-    return scores.drop(*ROUTE).withColumn("value_ratio", F.col("fare") / F.col("expected_fare"))
+    return scores.drop("usual_fare")
 
 
 def learn_expected_fare(

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """`value` moved into the range from `low` to `high`; `high` for null."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def indicators(name: str, value: Column, levels: Iterable[int]) -> dict[str, Column]:
     """One 0/1 column per level of a small, known set."""
     return {f"{name}_{level}": F.when(value == level, 1.0).otherwise(0.0) for level in levels}

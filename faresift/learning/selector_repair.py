@@ -62,8 +62,10 @@ def field_shapes(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
         item_texts(pages, selectors)
         .select(F.inline(F.array(*examples)))
         .where(F.col("text").isNotNull())
-        .groupBy(_shape(F.col("text")).alias("shape"), "fields")
+        .groupBy("fields", "text")
         .count()
+        .groupBy("fields", _shape(F.col("text")).alias("shape"))
+        .agg(F.sum("count").alias("count"))
         .groupBy("shape")
         .agg(F.max(F.struct("count", "fields"))["fields"].alias("fields"))
     )

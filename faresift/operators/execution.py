@@ -3,14 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresift.session import task_slots
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread small rows that each stand for much work, such as paths, over the whole cluster.
+
+    The number of partitions is explicit because adaptive execution would merge them by size.
+    """
+    return rows.repartition(task_slots(rows.sparkSession), *keys)
+
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by a unique `key` if it has fewer partitions than the cluster has cores.
+    """`deal_out` a scan by a unique `key` if it would leave half of the cores idle.
 
     For small inputs with costly rows. A large input is left alone, so it is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    leaves_cores_idle = 2 * scan.rdd.getNumPartitions() <= task_slots(scan.sparkSession)
+    return deal_out(scan, key) if leaves_cores_idle else scan
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -2,51 +2,68 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresift.operators.frequent import frequent_items
+
 # A key with more rows than this is split into parts of about this size.
 ROWS_PER_PART = 1_000_000
 
 # Bounds the broadcast list of split keys. A key that misses the list is joined in one piece, and
-# then holds less than 1 / MAX_SPLIT_KEYS of the rows.
+# then holds no more than about 1 / MAX_SPLIT_KEYS of the rows.
 MAX_SPLIT_KEYS = 10_000
+_N_COUNTERS = 4 * MAX_SPLIT_KEYS
+
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | Column,
     how: str = "inner",
     census: DataFrame | None = None,
+    sized_by: str | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key, with the result of a plain join.
 
-    The rows of a hot key are dealt over several parts by the hash of `spread_by`, and its lookup
-    rows are copied to each part. Other keys are not copied. Adaptive execution cannot do this
-    when the lookup comes straight from an aggregate, which is the usual case here.
+    The call scans the key columns to find hot keys; without any, this is the plain join. The rows
+    of a hot key are dealt over several parts by the hash of `spread_by`, and its lookup rows are
+    copied to each part. Adaptive execution cannot do this when the lookup comes straight from an
+    aggregate, which is the usual case here.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         census: rows in which to count the keys, if they are cheaper to read than `facts`.
+        sized_by: a column of `lookup` with each key's number of rows, which saves counting them.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join cannot be of type {how}")
-    keys = list(keys)
-    hot_keys = F.broadcast(
-        (facts if census is None else census)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    if sized_by:
+        sizes = lookup.groupBy(key_hash.alias("item")).agg(F.max(sized_by).alias("count"))
+    else:
+        counted = facts if census is None else census
+        sizes = frequent_items(counted, key_hash, MAX_SPLIT_KEYS, _N_COUNTERS)
+    hot_keys = (
+        sizes.where(F.col("count") > ROWS_PER_PART)
+        .orderBy(F.desc("count"))
         .limit(MAX_SPLIT_KEYS)
+        .select(F.col("item").alias("_key"), F.ceil(F.col("count") / ROWS_PER_PART).alias("_parts"))
+        .toArrow()
     )
-    parts = F.coalesce("_parts", F.lit(1))
-    dealt = facts.join(hot_keys, keys, "left").withColumn(
-        "_part", F.pmod(F.xxhash64(spread_by), parts)
-    )
-    copied = lookup.join(hot_keys, keys, "left").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
-    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
+    if not hot_keys.num_rows:
+        return facts.join(lookup, list(keys), how)
+
+    splits = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
+    parts = F.nvl("_parts", F.lit(1))
+
+    def with_part(rows: DataFrame, part: Column) -> DataFrame:
+        marked = rows.join(splits, key_hash == F.col("_key"), "left")
+        return marked.select(*rows.columns, part.alias("_part"))
+
+    dealt = with_part(facts, F.pmod(F.xxhash64(spread_by), parts))
+    copied = with_part(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_part"], how).drop("_part")

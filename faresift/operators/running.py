@@ -1,6 +1,6 @@
 """Row numbers, running lows and medians that never put a table or a hot group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -42,37 +42,30 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     )
 
 
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    aggregate: Callable[[Column], Column],
-    value: Column,
-) -> DataFrame:
-    """Aggregate each row's predecessors in two parts, ``_in_block`` and ``_before_block``."""
-    block = [*keys, "_block"]
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    before_block = aggregate(F.col("_total")).over(earlier.partitionBy(*keys).orderBy("_block"))
-    carried = (
-        blocked.groupBy(*block)
-        .agg(aggregate(value).alias("_total"))
-        .select(*block, before_block.alias("_before_block"))
-        .where(F.col("_before_block").isNotNull())
-    )
-    in_block = aggregate(value).over(earlier.partitionBy(*block).orderBy(position))
-    return blocked.withColumn("_in_block", in_block).join(carried, block, "left")
+def _with_block(rows: DataFrame, position: str) -> DataFrame:
+    return rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, keys: Sequence[str], position: str, name: str, groups: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of each group from 1 by `position`.
 
     Keys must not be null, and `position` is a whole number that is unique within a group. Groups
-    are cut into blocks of positions, and only one total per block is carried across them.
+    are cut into blocks of positions, and only one count per block is carried across them.
+
+    Args:
+        groups: one row for each key to keep. Its other columns reach the rows along with the
+            counts, which saves shuffling the rows once more.
     """
-    parts = _over_earlier_rows(rows, keys, position, F.sum, F.lit(1))
-    number = F.zeroifnull("_before_block") + F.zeroifnull("_in_block") + 1
-    return parts.select(*rows.columns, number.alias(name))
+    block, blocked, size = [*keys, "_block"], _with_block(rows, position), F.col("count")
+    before = F.sum(size).over(Window.partitionBy(*keys).orderBy("_block")) - size
+    blocks = blocked.groupBy(*block).count().select(*block, before.alias("_before"))
+    if groups is not None:
+        blocks = blocks.join(groups, list(keys))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(position))
+    numbered = blocked.join(blocks, block).withColumn(name, F.col("_before") + in_block)
+    return numbered.drop("_block", "_before")
 
 
 def earlier_min(
@@ -82,25 +75,31 @@ def earlier_min(
 
     It works in blocks like `number_within`, and asks the same of its input.
     """
-    parts = _over_earlier_rows(rows, keys, position, F.min, F.col(value))
-    return parts.select(*rows.columns, F.least("_before_block", "_in_block").alias(name))
+    block, blocked = [*keys, "_block"], _with_block(rows, position)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*block)
+        .agg(F.min(value).alias("_low"))
+        .withColumn("_low", F.min("_low").over(earlier.partitionBy(*keys).orderBy("_block")))
+        .where(F.col("_low").isNotNull())
+    )
+    in_block = F.min(value).over(earlier.partitionBy(*block).orderBy(position))
+    low = F.least(in_block, "_low").alias(name)
+    return blocked.join(carried, block, "left").select(*rows.columns, low)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group the ``median`` of a whole-number column, and its number of rows, ``n_rows``.
 
-    Keys and values must not be null. Rows are reduced to a histogram before the shuffle. Counts
-    per block of values tell which block holds the middle, and only that block is sorted.
+    Keys must not be null. Rows are reduced to a histogram before the shuffle. Counts per
+    block of values tell which block holds the middle, and only that block is sorted.
     """
     block = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     n, below, n_rows = F.col("_n"), F.col("_below"), F.col("n_rows")
     holds_middle = (2 * below <= n_rows) & (2 * (below + n) >= n_rows)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_block", F.shiftright(value, BLOCK_BITS))
-    )
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    histogram = _with_block(materialize(counts, "histogram"), value)
     middle_blocks = (
         histogram.groupBy(*block)
         .agg(F.sum(n).alias("_n"))

@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per place that `top_distinct` tries first. This affects its speed, never its result.
+SHORTLIST_PER_PLACE = 50
+
+# One task merges the shortlists of all others, so a huge scan is read by no more tasks than this.
+_MAX_SHORTLISTS = 20_000
+
 
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column
 ) -> DataFrame:
     """The first row by `order` for each key, nulls equal, plus named aggregates of the key.
 
-    A summary takes the place of a column of the same name.
-    As an aggregate it is combined before the shuffle, so a hot key sends one row per task.
+    As an aggregate it is combined before the shuffle, so a hot key sends one row per task. A
+    summary takes the place of a column of the same name.
     """
     carried = F.struct(*(name for name in rows.columns if name not in (*keys, *summaries)))
     return (
@@ -72,5 +78,15 @@ def top_rows(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
 def top_distinct(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
 ) -> DataFrame:
-    """`top_rows` with no key in more than one place."""
-    return top_rows(best_per_key(rows, keys, order), order, size)
+    """`top_rows` with no key in more than one place. The call computes the `size` rows at once.
+
+    If the table's first few rows have enough different keys, those are the answer, found in one
+    scan without a shuffle. Only otherwise is the best row of every key worked out.
+    """
+    shortlist = rows.coalesce(_MAX_SHORTLISTS).orderBy(*order).limit(size * SHORTLIST_PER_PLACE)
+    for candidates in (shortlist, rows):
+        leaders = top_rows(best_per_key(candidates, keys, order), order, size)
+        found = leaders.toArrow()
+        if found.num_rows == size:
+            break
+    return rows.sparkSession.createDataFrame(found, leaders.schema)

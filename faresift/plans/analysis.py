@@ -17,7 +17,7 @@ from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.export import export_board
 from faresift.sources.lake import read_lake
 from faresift.sources.pages import Selector, read_pages, read_selectors
-from faresift.workspace import materialize, new_folder
+from faresift.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +65,7 @@ def analyze_lake(
         raise MissingColumnsError(f"no file in {lake_folder} has the columns {names}")
 
     leaders = recommend(load.records, preferences, strict, price_num=F.col("price_num"))
-    next_day = parse_boolean(F.col("arrival_next_day"))
-    board = materialize(leaders.withColumn("arrival_next_day", next_day), "board")
+    board = leaders.withColumn("arrival_next_day", parse_boolean(F.col("arrival_next_day")))
 
     ranked, key = contenders(load.records, preferences, strict)
     n_departures = ranked.select(key).distinct().count()

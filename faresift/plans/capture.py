@@ -24,7 +24,7 @@ from faresift.sources.pages import (
     read_selectors,
     scan_pages,
 )
-from faresift.sources.stored import StoredTable, publish
+from faresift.sources.stored import StoredTable, set_aside
 from faresift.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,8 @@ def capture_pages(
         ),
         "extracted",
     )
-    set_aside = extracted.where(reason.isNotNull()).select("page_id", "file_path", reason)
-    publish(set_aside, f"{output_folder}/quarantine")
+    refused = extracted.where(reason.isNotNull()).select("page_id", "file_path", reason)
+    set_aside(refused, f"{output_folder}/quarantine")
 
     chosen = best_per_key(extracted.where(reason.isNull()), ["file_path"], ["fetched_at", "page_id"])
     # The journal goes first, so that it knows every file even if the run stops while writing.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.times import week_start
+from faresift.operators.frequent import frequent_items
 from faresift.plans.offers import priced, read_offers, with_values
 from faresift.schema import DEPARTURE, ROUTE
 from faresift.sources.stored import publish
@@ -70,18 +71,13 @@ def heavy_routes(offers: DataFrame, min_share: float = 0.005, error: float = 0.0
     """
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
-    # A sketch of n counters errs by at most 3.5 / n of the total, here half of `error`.
+    # This many counters keep the sketch within half of `error`.
     n_counters, n_candidates = math.ceil(7 / error), math.ceil(1 / (min_share - error))
     route = F.concat_ws(":", F.length("departure_city"), F.concat(*ROUTE))
-    leaders = F.call_function(
-        "approx_top_k", route, F.lit(n_candidates), F.lit(max(n_counters, n_candidates))
-    )
     parts = F.split("item", ":", 2)
     first_length, cities = parts[0].cast("int"), parts[1]
     return (
-        with_values(offers, ROUTE)
-        .agg(leaders.alias("leaders"), F.count("*").alias("n_total"))
-        .select("n_total", F.inline("leaders"))
+        frequent_items(with_values(offers, ROUTE), route, n_candidates, n_counters)
         .where(F.col("count") >= F.col("n_total") * (min_share - error / 2))
         .select(
             F.left(cities, first_length).alias("departure_city"),
@@ -93,7 +89,7 @@ def heavy_routes(offers: DataFrame, min_share: float = 0.005, error: float = 0.0
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fare levels of every route, by which to judge whether an offer is a good deal."""
+    """The fare levels of every route, which tell whether an offer is a good deal."""
     return fare_levels(read_offers(spark, data_dir))
 
 

@@ -8,10 +8,10 @@ from faresift.functions.text import strip, stripped_or_null
 from faresift.functions.times import duration_minutes
 from faresift.operators.joins import salted_join
 from faresift.operators.running import exact_median, skyline
-from faresift.operators.selection import best_per_key
 from faresift.plans.offers import priced, read_offers
 from faresift.schema import ROUTE, ROUTE_DATE
 from faresift.settings import HUB
+from faresift.workspace import materialize
 
 
 def hub_and_through_fares(offers: DataFrame, hub: str = HUB) -> DataFrame:
@@ -98,7 +98,7 @@ def airline_shares(offers: DataFrame) -> DataFrame:
             F.min("fare").alias("low_fare"),
         )
     )
-    return salted_join(airlines, routes, ROUTE, "airline", census=offers).select(
+    return airlines.join(routes, ROUTE).select(
         *ROUTE,
         "airline",
         "n_searches",
@@ -115,10 +115,11 @@ def outlying_fares(offers: DataFrame, factor: float = 3, min_offers: int = 20) -
     """
     fares = priced(offers, ROUTE).select("offer_id", *ROUTE, "fare")
     medians = exact_median(fares, ROUTE, "fare").where(F.col("n_rows") >= min_offers)
+    medians = materialize(medians, "medians")
     fare, median = F.col("fare"), F.col("median")
     side = F.when(fare * factor < median, "low").when(fare > median * factor, "high")
     return (
-        salted_join(fares, medians, ROUTE, "offer_id", census=offers)
+        salted_join(fares, medians, ROUTE, "offer_id", sized_by="n_rows")
         .where(side.isNotNull())
         .select(
             *fares.columns,

@@ -8,9 +8,9 @@ from faresift.functions.text import first_token, mentions, other_tokens, strippe
 from faresift.operators.joins import salted_join
 from faresift.operators.selection import top_of_best_tier
 from faresift.plans.offers import read_offers
-from faresift.schema import ITEM_TEXTS, SEARCH
+from faresift.schema import SEARCH
 from faresift.settings import HUB, OFFERS_PER_SEARCH
-from faresift.sources.stored import publish
+from faresift.sources.stored import set_aside
 from faresift.sources.tables import read_table
 from faresift.workspace import new_folder
 
@@ -71,19 +71,14 @@ def parse_items(items: DataFrame, searches: DataFrame, hub: str = HUB) -> DataFr
 
 
 def dropped_items(items: DataFrame, searches: DataFrame) -> DataFrame:
-    """The distinct items that `parse_items` leaves out, with their texts and a ``reason``."""
-    texts = items.select(*ITEM_KEY, *ITEM_TEXTS)
-    adverts = texts.where(~item_is_flight()).distinct()
-    orphans = salted_join(
-        texts.where(item_is_flight()).distinct(),
-        searches.select("search_id"),
-        ["search_id"],
-        "item_no",
-        "left_anti",
-        census=items,
-    )
-    return adverts.withColumn("reason", F.lit("not_a_flight")).unionByName(
-        orphans.withColumn("reason", F.lit("unknown_search"))
+    """The keys of the items that `parse_items` leaves out, each with a ``reason``."""
+    checked = items.select(*ITEM_KEY, item_is_flight().alias("is_flight"))
+    known = searches.select("search_id", F.lit(True).alias("is_known"))
+    reason = F.when(~F.col("is_flight"), "not_a_flight").when(F.isnull("is_known"), "no_search")
+    return (
+        salted_join(checked.distinct(), known, ["search_id"], "item_no", "left", census=items)
+        .select(*ITEM_KEY, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -177,7 +172,7 @@ def run_counts(
 def items_to_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed offers from the item texts. Dropped items are stored with their reason."""
     items, searches = read_items(spark, data_dir), read_searches(spark, data_dir)
-    publish(dropped_items(items, searches), new_folder(spark, "dropped-items"))
+    set_aside(dropped_items(items, searches), new_folder(spark, "dropped-items"))
     return parse_items(items, searches)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresift.functions.times import MINUTES_PER_DAY, epoch_minute, minute_of_day
-from faresift.operators.execution import with_columns_once
+from faresift.operators.execution import deal_out, with_columns_once
 from faresift.operators.selection import best_per_key
 from faresift.plans.cities import code_of, read_city_codes, with_route_codes
 from faresift.plans.offers import priced, read_offers, with_values
@@ -89,7 +89,7 @@ def self_transfers(
     )
     trip = [*CODE_PAIR, "flight_date"]
     connections = (
-        inbound.withColumn("slot", F.floor(lands / _SLOT))
+        deal_out(inbound.withColumn("slot", F.floor(lands / _SLOT)), "slot")
         .join(choices, "slot")
         .where(lands.between(since, until) & (F.col("from_code") != F.col("to_code")))
         .select(

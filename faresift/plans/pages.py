@@ -24,7 +24,7 @@ from faresift.sources.pages import (
     scan_pages,
     selector_text,
 )
-from faresift.sources.stored import publish
+from faresift.sources.stored import publish, set_aside
 from faresift.workspace import materialize, new_folder
 
 
@@ -38,7 +38,7 @@ def sort_pages(pages: DataFrame, selectors: Sequence[Selector], output_folder: s
         "n_items",
     )
     outcomes = publish(outcomes, f"{output_folder}/outcomes")
-    publish(failed_pages(outcomes), f"{output_folder}/quarantine")
+    set_aside(failed_pages(outcomes), f"{output_folder}/quarantine")
     return outcomes
 
 

@@ -253,10 +253,9 @@ def recommend_bookable(
         .withColumn("fetch_day", F.col("data_get_time").cast("date"))
         .where((F.col("fetch_day") <= today) & (F.col("flight_date") > today))
     )
+    capture = [*ROUTE_DATE, "fetch_day"]
     latest = known.groupBy(*ROUTE_DATE).agg(F.max("fetch_day").alias("fetch_day"))
-    on_sale = salted_join(
-        priced(known, []), latest, latest.columns, "offer_id", "left_semi", census=known
-    )
+    on_sale = salted_join(priced(known, []), latest, capture, "offer_id", "left_semi", census=known)
     shown = [*ROUTE_DATE, "departure_time", "fetch_day", "flight_type", "fare"]
     ranked = with_rank_features(on_sale, preferences, F.col("fare")).select(*OFFER_RANK, *shown)
     board = top_distinct(ranked, [*ROUTE_DATE, "departure_time"], OFFER_RANK, preferences.size)
@@ -268,9 +267,14 @@ def rank_offers_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(read_offers(spark, data_dir))
 
 
+def rank_priced_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best departures when a price that could not be read no longer counts as cheapest."""
+    return recommend(read_offers(spark, data_dir), Preferences(zero_is_missing=True))
+
+
 def strict_hub_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cheapest afternoon trips through the hub, also exported as a file."""
-    board = materialize(recommend(read_offers(spark, data_dir), strict=True), "board")
+    board = recommend(read_offers(spark, data_dir), strict=True)
     export_board(board, new_folder(spark, "export"))
     return board
 

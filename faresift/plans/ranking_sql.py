@@ -27,6 +27,15 @@ FROM kept QUALIFY place <= 10
 
 TOP_TEN_SQL = f"WITH {KEPT_SQL} {_BOARD}"
 
+PRICED_TOP_TEN_SQL = f"""
+WITH {OFFERS_SQL},
+kept AS (
+    SELECT * FROM (SELECT * REPLACE (if(price_num = 0, 999999, price_num) AS price_num) FROM offers)
+    QUALIFY row_number() OVER (PARTITION BY {DEPARTURE} ORDER BY {RANK}) = 1
+)
+{_BOARD}
+"""
+
 STRICT_TOP_TEN_SQL = f"""
 WITH {OFFERS_SQL},
 kept AS (

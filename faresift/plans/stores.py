@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions import paths
+from faresift.functions.text import first_token, stripped_or_null
 from faresift.functions.times import week_start
 from faresift.operators.batches import ordered_batches
 from faresift.operators.joins import salted_join
 from faresift.operators.running import number_within
 from faresift.operators.selection import best_per_key
-from faresift.plans.items import (
-    ITEM_KEY,
-    item_is_flight,
-    offer_columns,
-    read_items,
-    read_searches,
-)
+from faresift.plans.items import ITEM_KEY, item_is_flight, item_price, read_items, read_searches
 from faresift.plans.offers import read_offers
 from faresift.plans.ranking import OFFER_RANK, ranked_departures
 from faresift.schema import DEPARTURE, SEARCH
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
-from faresift.sources.stored import StoredTable
+from faresift.sources.stored import BatchId, StoredTable
 from faresift.workspace import new_folder
 
 
+def _old_and_new(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both, told apart by ``is_new``, so that something delivered again can replace itself."""
+    return stored.withColumn("is_new", F.lit(False)).unionByName(
+        changes.withColumn("is_new", F.lit(True))
+    )
+
+
 class BestOffers:
     """The best offer of every departure, with how often and when the departure was seen."""
 
@@ -37,7 +39,7 @@ class BestOffers:
         self._table = StoredTable(spark, location, ["flight_week"])
         self._preferences = preferences
 
-    def apply(self, offers: DataFrame, batch_id: str | int) -> None:
+    def apply(self, offers: DataFrame, batch_id: BatchId) -> None:
         """Insert the batch's new departures and update those that are stored."""
         changes = best_per_key(
             ranked_departures(offers, self._preferences, "data_get_time"),
@@ -75,36 +77,39 @@ class CurrentOffers:
     an older search that arrives later from bringing its offers back.
     """
 
-    _OFFER = ["flight_no", "departure_time", "price"]
-
     def __init__(self, spark: SparkSession, location: str):
         self._table = StoredTable(spark, location, ["flight_week"])
 
-    def apply(self, searches: DataFrame, items: DataFrame, batch_id: str | int) -> None:
+    def apply(self, searches: DataFrame, items: DataFrame, batch_id: BatchId) -> None:
         """Let a batch of searches, with their items, replace what older searches found."""
-        parsed = offer_columns(F.col("read_at"))
-        offers = items.where(item_is_flight()).select(*ITEM_KEY, *map(parsed.get, self._OFFER))
-        markers = searches.select("search_id")
-        rows = offers.distinct().unionByName(markers, allowMissingColumns=True)
+        offers = items.where(item_is_flight()).select(
+            *ITEM_KEY,
+            first_token(F.col("flight_no_text")).alias("flight_no"),
+            stripped_or_null(F.col("depart_time_text")).alias("departure_time"),
+            item_price().alias("price"),
+        )
+        rows = offers.distinct().unionByName(searches.select("search_id"), allowMissingColumns=True)
         changes = salted_join(rows, self._latest(searches), ["search_id"], "item_no", census=items)
         flight_week = week_start(F.col("flight_date"))
         self._table.merge(changes.withColumn("flight_week", flight_week), self._combine, batch_id)
 
     @staticmethod
-    def _latest(searches: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("fetched_at", "search_id")).alias("latest")
+    def _latest(searches: DataFrame, *tie_breakers: str) -> DataFrame:
+        latest = F.max(F.struct("fetched_at", "search_id", *tie_breakers)).alias("latest")
         return searches.groupBy(*SEARCH).agg(latest).select(*SEARCH, "latest.*")
 
     @classmethod
     def _combine(cls, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes)
-        holding = cls._latest(both.where(F.col("item_no").isNull())).select("search_id")
-        return salted_join(both, holding, ["search_id"], "item_no", "left_semi").distinct()
+        both, search = _old_and_new(stored, changes), ["search_id", "is_new"]
+        holding = cls._latest(both.where(F.col("item_no").isNull()), "is_new").select(search)
+        return salted_join(both, holding, search, "item_no", "left_semi")
 
     def read(self) -> DataFrame:
         """The offers on sale after the last complete batch."""
         offers = self._table.read().where(F.col("item_no").isNotNull())
-        return offers.select(*SEARCH, "item_no", "search_id", "fetched_at", *self._OFFER)
+        return offers.select(
+            *SEARCH, "item_no", "search_id", "fetched_at", "flight_no", "departure_time", "price"
+        )
 
 
 class MergedLakes:
@@ -114,52 +119,42 @@ class MergedLakes:
     the newest is kept whole, and ``n_versions`` counts them all.
     """
 
-    _VERSION = ["file_time", "source_file", "delivery"]
-
     def __init__(self, spark: SparkSession, location: str):
         self._table = StoredTable(spark, location, ["flight_day", "fetch_day"])
 
-    def apply(self, offers: DataFrame, batch_id: str | int) -> None:
+    def apply(self, offers: DataFrame, batch_id: BatchId) -> None:
         """Merge a batch of whole files. Other targets of the same dates stay in place."""
         source_file, target = F.col("source_file"), F.col("target")
         files = (
             offers.groupBy(source_file)
-            .agg(F.max("data_get_time").alias("file_time"))
-            .withColumns(
-                {
-                    "target": F.substr(source_file, F.instr(source_file, "/") + 1),
-                    "delivery": F.lit(self._table.version),
-                    "n_versions": F.lit(1),
-                }
-            )
+            .agg(F.max("data_get_time").alias("file_time"), F.lit(1).alias("n_versions"))
+            .withColumn("target", F.substr(source_file, F.instr(source_file, "/") + 1))
         )
         winners = self._newest(files).withColumns(
             {"flight_day": paths.flight_day(target), "fetch_day": paths.fetch_day(target)}
         )
-        numbered = number_within(offers, ["source_file"], "offer_id", "row_no")
-        changes = salted_join(numbered, winners, ["source_file"], "offer_id", census=offers)
+        changes = number_within(offers, ["source_file"], "offer_id", "row_no", groups=winners)
         self._table.merge(changes, self._combine, batch_id)
 
-    @classmethod
-    def _newest(cls, files: DataFrame) -> DataFrame:
+    @staticmethod
+    def _newest(files: DataFrame, *tie_breakers: str) -> DataFrame:
+        newest = F.max(F.struct("file_time", "source_file", *tie_breakers))
         return (
             files.groupBy("target")
-            .agg(
-                F.max(F.struct(*cls._VERSION)).alias("newest"),
-                F.sum("n_versions").alias("n_versions"),
-            )
+            .agg(newest.alias("newest"), F.sum("n_versions").alias("n_versions"))
             .select("target", "newest.*", "n_versions")
         )
 
     @classmethod
     def _combine(cls, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both, file = stored.unionByName(changes), ["source_file", "delivery"]
-        winners = cls._newest(both.where(F.col("row_no") == 1)).select(*file, "n_versions")
+        both, file = _old_and_new(stored, changes), ["source_file", "is_new"]
+        winners = cls._newest(both.where(F.col("row_no") == 1), "is_new")
+        winners = winners.select(*file, "n_versions")
         return salted_join(both.drop("n_versions"), winners, file, "offer_id")
 
     def read(self) -> DataFrame:
         """All columns of the kept offers. Filters on the two days skip other partitions."""
-        return self._table.read().drop("file_time", "delivery")
+        return self._table.read().drop("file_time")
 
 
 def best_offers_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:

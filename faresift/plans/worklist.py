@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from faresift.functions.paths import lake_path
 from faresift.functions.times import parse_date
-from faresift.operators.execution import with_columns_once
+from faresift.operators.execution import deal_out, with_columns_once
 from faresift.plans.cities import read_city_codes, with_codes
 from faresift.schema import SEARCH
 from faresift.sources.lake import parse_files, read_archive
-from faresift.sources.stored import publish
+from faresift.sources.stored import publish, set_aside
 from faresift.sources.tables import read_table
 from faresift.workspace import new_folder
 
@@ -120,8 +120,8 @@ def planned_searches(plans: DataFrame) -> DataFrame:
         _with_schedule(plans)
         .withColumn("origin", F.explode(F.array_distinct(F.array_compact("origins"))))
         .withColumn("destination", F.explode(F.array_distinct(targets)))
-        .repartition("plan_id", "origin", "destination")
     )
+    routes = deal_out(routes, "plan_id", "origin", "destination")
     path = lake_path(F.col("flight_date"), F.col("run_date"), F.col("origin"), F.col("destination"))
     return _with_flight_dates(routes).select("plan_id", *SEARCH, "run_date", path.alias("file_path"))
 
@@ -145,7 +145,7 @@ def write_work_list(
 ) -> DataFrame:
     """Store tables ``invalid_plans`` and ``work_list`` in `output_folder`; return the latter."""
     invalid = validate_plans(plans).where(F.col("status") != "ok").select("plan_id", "status")
-    n_invalid = publish(invalid, f"{output_folder}/invalid_plans").count()
+    n_invalid = set_aside(invalid, f"{output_folder}/invalid_plans").count()
     if n_invalid:
         log.warning("%d invalid plans are listed in %s/invalid_plans", n_invalid, output_folder)
     return publish(pending_searches(plans, files, city_codes), f"{output_folder}/work_list")

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,39 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` for which the user has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` in which `preferring` lasts, for streams that outlive a block."""
+    sibling = spark.newSession()
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if sibling.conf.get(name, None) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
+def task_slots(spark: SparkSession) -> int:
+    """About how many tasks can run at once, also on a cluster that has yet to scale up."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def many_paths_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark starts one listing task per path, which costs more than the listing."""
+    n_tasks = 2 * task_slots(spark)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}

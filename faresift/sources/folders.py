@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresift.operators.execution import deal_out
 from faresift.sources.storage import Folder
 
 # Tasks get this module with their closure, so executors need no copy of the package.
@@ -66,11 +67,6 @@ def _create(folder: Folder, batches: Batches) -> Batches:
     yield pa.record_batch({"n_written": pa.array([written], pa.int64())})
 
 
-def _dealt_out(paths: DataFrame) -> DataFrame:
-    # The count is explicit because a path is a few bytes that stand for a slow storage call.
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
-
-
 def list_files(
     spark: SparkSession, location: str, top_filter: Callable[[Column], Column] | None = None
 ) -> DataFrame:
@@ -84,14 +80,16 @@ def list_files(
     if top_filter:
         entries = entries.where(top_filter(F.col("file_path")))
     second_level = entries.mapInArrow(partial(_descend, folder, False), entries.schema)
-    below = _dealt_out(second_level).mapInArrow(partial(_descend, folder, True), entries.schema)
+    below = deal_out(second_level, "file_path").mapInArrow(
+        partial(_descend, folder, True), entries.schema
+    )
     return below.where("is_file").select("file_path")
 
 
 def read_files(paths: DataFrame, location: str) -> DataFrame:
     """``file_path`` and ``file_bytes`` for each path; null bytes if it is gone or forbidden."""
     reader = partial(_read, Folder(paths.sparkSession, location))
-    return _dealt_out(paths.select("file_path")).mapInArrow(
+    return deal_out(paths.select("file_path"), "file_path").mapInArrow(
         reader, "file_path string, file_bytes binary"
     )
 
@@ -102,7 +100,7 @@ def write_files(files: DataFrame, location: str) -> int:
     Existing files are left as they are, so a repeated task or run writes only what is missing.
     """
     writer = partial(_create, Folder(files.sparkSession, location))
-    counts = _dealt_out(files.select("file_path", "file_bytes")).mapInArrow(
+    counts = deal_out(files.select("file_path", "file_bytes"), "file_path").mapInArrow(
         writer, "n_written bigint"
     )
     return counts.agg(F.sum("n_written")).first()[0] or 0

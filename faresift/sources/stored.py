@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faresift.session import many_paths_settings, preferring
 from faresift.sources.storage import Folder
 from faresift.workspace import materialize
 
@@ -114,7 +115,8 @@ class StoredTable:
         reader = self._spark.read.schema(schema)
         if parts:
             reader = reader.option("basePath", base)
-        return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
+        with preferring(self._spark, many_paths_settings(self._spark)):
+            return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
         step = f"data/step=s{uuid.uuid4().hex}"
@@ -150,3 +152,8 @@ def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
     table = StoredTable(rows.sparkSession, location, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def set_aside(rejects: DataFrame, location: str) -> DataFrame:
+    """`publish` the few rows that a large scan rejects, without leaving one file per task."""
+    return publish(rejects.hint("rebalance"), location)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faresift.operators.batches import ordered_batches
+from faresift.session import preferring
 from faresift.workspace import new_folder
 
 N_DELIVERIES = 2
@@ -35,16 +36,9 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the settings as it starts, so the caller's session is left as it was.
-        conf = self._spark.conf
-        unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_ON_DISK[name])
+        with preferring(self._spark, _STATE_ON_DISK):
             checkpoint = f"{self._folder}/checkpoint"
             return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def _start_appending(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append `rows` to the job's table, whose file log makes each appear exactly once."""

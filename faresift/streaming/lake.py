@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faresift.functions import paths
 from faresift.operators.batches import ordered_batches
+from faresift.session import many_paths_settings, sibling_session
 from faresift.sources.folders import read_files, write_files
 from faresift.sources.lake import (
     RECORD_COLUMNS,
@@ -23,6 +24,9 @@ from faresift.workspace import new_folder
 _COLUMNS = [*RECORD_COLUMNS, "status"]
 _SCHEMA = ", ".join(f"{name} {'int' if name == 'row_no' else 'string'}" for name in _COLUMNS)
 
+# Spark counts 4 MB for opening a file, which would give a task no more than 32 of them.
+_TINY_FILES = {"spark.sql.files.openCostInBytes": str(2**16)}
+
 # Names that Spark's file source takes for its own bookkeeping.
 _HIDDEN_PATH = r"/(\.|_[^/=]*(/|\z))|\._COPYING_/"
 
@@ -38,8 +42,9 @@ class LakeIngest(StreamJob):
         """Watch `lake_folder`, in which files must appear whole."""
         lake = Folder(self._spark, lake_folder)
         lake.ensure()
+        session = sibling_session(self._spark, many_paths_settings(self._spark) | _TINY_FILES)
         arrivals = (
-            self._spark.readStream.format("binaryFile")
+            session.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
             .option("maxFilesPerTrigger", max_files_per_batch)

@@ -57,6 +57,8 @@ class LiveBoard(StreamJob):
         table = self._table()
 
         def publish(contenders: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                return
             if table.version:
                 contenders = contenders.unionByName(table.read().drop("place"))
             table.replace(top_distinct(contenders, DEPARTURE, OFFER_RANK, preferences.size), batch_id)

@@ -48,7 +48,7 @@ def join_into_sessions(visits: DataFrame, max_gap_seconds: int) -> DataFrame:
         )
     )
     return (
-        salted_join(slotted.drop("started_at", "ended_at"), bounds, slot, "destination")
+        salted_join(slotted.drop("started_at", "ended_at"), bounds, slot, F.struct(*_ROUTE))
         .groupBy(*_SESSION, *_ROUTE)
         .agg(F.sum("n_searches").alias("n_searches"))
         .groupingSets([[*_SESSION, *_ROUTE], _SESSION], *_SESSION, *_ROUTE)

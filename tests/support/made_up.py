@@ -36,15 +36,15 @@ SCHEMAS = {
 
 CITY_CODES = {"上海": "HUB", "甲城": "AAA", "乙城": "BBB", "老乙城区": "BBB", "丙三城": "CCC"}
 CITIES = [*CITY_CODES, "上海", "上海", "hub", "aaa", "BBB", "ddd", "Lima", "A-B", "1:2", "NA", "_x"]
-ODD_CITIES = [None, "", " ", "　上海", "甲城 ", "𠀀𠀁𠀂"]
+ODD_CITIES = [None, "", " ", "\u3000上海", "甲城 ", "𠀀𠀁𠀂"]
 CLOCKS = ["00:00", "02:30", "06:00", "08:00", "10:00", "12:00", "14:59", "15:00", "17:59", "18:00"]
-ODD_CLOCKS = [None, "", "待定", "9:05", "09:05", "１５:３０", "15：30", "27:75", "115:305", "约　16:10"]
+ODD_CLOCKS = [None, "", "待定", "9:05", "09:05", "１５:３０", "15：30", "27:75", "115:305", "约\u300016:10"]
 FARES = ["100", "101", "150", "180", "200", "200", "300", "450", "0500", "2000", "999999999"]
 ODD_PRICES = [
     None, "", "0", "00", "暂无", "￥1,240", "¥1,240.50", "１２０", "120\n", " 90 ", "-5", "90元-95元",
     "1234567890", "9" * 18, "1" * 19, "999999", "1e3", "¥ 1 050起", "12\xa0345",
 ]
-TRANSITS = [None] * 9 + ["上海"] * 4 + ["", "　", "直飞", " 上海", "上海停留", "上海直飞", "乙城"]
+TRANSITS = [None] * 9 + ["上海"] * 4 + ["", "\u3000", "直飞", " 上海", "上海停留", "上海直飞", "乙城"]
 DURATIONS = [
     "55分", "2小时", "120分", "2h 0m", "2小时5分", "1天", "1天5分", "1天2小时5分", "0分",
     None, "", "2h", "5分2小时", "12345分", "２小时", "3小时\n",
@@ -220,7 +220,7 @@ def _load(rng):
 def _item(rng):
     return {text: rng.choice([None, " ", "T1", "\xa0甲 机场\n", "a<b>&c"]) for text in ITEM_TEXTS} | {
         "airline_text": rng.choice(AIRLINES),
-        "flight_no_text": rng.choice([None, "　", "X1", "X2\xa0 Jet\n7 (M) ", "N/A"]),
+        "flight_no_text": rng.choice([None, "\u3000", "X1", "X2\xa0 Jet\n7 (M) ", "N/A"]),
         "depart_time_text": rng.choice([None, None, "\n", " 15:30 ", "９:05", *CLOCKS]),
         "arrive_time_text": rng.choice([None, "", "09:40+1", "09:40\n次日", "9:40 +2", "1 DAY"]),
         "price_text": rng.choice(FARES + ODD_PRICES),

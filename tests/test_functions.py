@@ -17,8 +17,8 @@ def flight_type(transit):
 
 
 EXAMPLES = {
-    text.strip: {"　\xa0 a b\n\t": "a b", " ": "", None: None},
-    text.has_text: {"　": False, None: False, " a": True},
+    text.strip: {"\u3000\xa0 a b\n\t": "a b", " ": "", None: None},
+    text.has_text: {"\u3000": False, None: False, " a": True},
     text.first_token: {"X6\nJet(中)": "X6", "14:10+1": "14:10+1", "\xa0": None},
     text.other_tokens: {"X6\xa0 A\n B ": "A B", "X6": None, " ": None, None: None},
     text.upper: {"nrt": "NRT", "straße": "STRASSE", "ié": "IÉ", "丽江": "丽江"},
@@ -69,7 +69,7 @@ EXAMPLES = {
     prices.fare: {"007": 7, "000": None, "1234567890": None, "１２": None, "12\n": None},
     trips.lands_next_day: {"14:10+1": True, "次日": True, "1Day": True, "+2": False, None: False},
     transit_city: {"转大阪 上海": "上海", "转大阪2小时": "大阪", "转大阪停留": "大阪停留", "转Seoul": None},
-    flight_type: {None: "直飞", "　": "直飞", "上海直飞": "直飞", "上海虹桥": "上海中转", "大阪": "其他中转"},
+    flight_type: {None: "直飞", "\u3000": "直飞", "上海直飞": "直飞", "上海虹桥": "上海中转", "大阪": "其他中转"},
     paths.misplacement: {
         "2026-04-07_bak/any/a.csv": None,
         "2026-04-07/a.csv": "wrong_depth",

@@ -127,7 +127,7 @@ def test_coverage_of_every_planned_search(spark, data_dir):
 
 
 def test_quoting_and_line_ends(spark):
-    text = '﻿\r\n价格,航空公司,价格,备注\r\n\r\n"1,2","a\r\n""b""",9\nNA\n"",x"y'
+    text = '\ufeff\r\n价格,航空公司,价格,备注\r\n\r\n"1,2","a\r\n""b""",9\nNA\n"",x"y'
     records = lake_records(parsed_file(spark, text.encode())).select("row_no", "price", "airline_name")
     assert records.collect() == [(1, "1,2", 'a\r\n"b"'), (2, None, None), (3, None, 'x"y')]
 

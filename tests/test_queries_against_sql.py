@@ -3,6 +3,8 @@
 import pytest
 
 from faresift.plans import (
+    capture_checks,
+    capture_checks_sql,
     cities,
     cities_sql,
     fares,
@@ -33,6 +35,8 @@ from faresift.streaming.sessions_sql import SESSIONS_SQL
 from tests.support.compare import assert_matches_sql
 
 STATED_RESULTS = {
+    capture_checks.capture_filter_losses: capture_checks_sql.FILTER_LOSSES_SQL,
+    capture_checks.misread_transit_report: capture_checks_sql.MISREAD_TRANSITS_SQL,
     cities.city_code_lookup: cities_sql.CITY_SPELLINGS_SQL,
     fares.airline_route_share: fares_sql.AIRLINE_SHARES_SQL,
     fares.fare_outliers: fares_sql.OUTLYING_FARES_SQL,
@@ -60,6 +64,7 @@ STATED_RESULTS = {
     ranking.offer_rank_features: ranking_sql.RANK_FEATURES_SQL,
     ranking.offers_full_ranking: ranking_sql.FULL_RANKING_SQL,
     ranking.rank_offers_top_ten: ranking_sql.TOP_TEN_SQL,
+    ranking.rank_priced_top_ten: ranking_sql.PRICED_TOP_TEN_SQL,
     ranking.strict_hub_top_ten: ranking_sql.STRICT_TOP_TEN_SQL,
     ranking.top_ten_per_plan: ranking_sql.TOP_TEN_PER_PLAN_SQL,
     ranking.top_ten_per_route: ranking_sql.TOP_TEN_PER_ROUTE_SQL,
