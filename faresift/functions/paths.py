@@ -8,10 +8,12 @@ from faresift.functions.times import DATE_SHAPE, parse_date
 _MAX_NAME_BYTES = 255
 
 
-def lake_path(flight_date: Column, fetch_day: Column, origin: Column, destination: Column) -> Column:
+def lake_path(
+    flight_date: Column, fetch_date: Column, origin: Column, destination: Column
+) -> Column:
     """Where the offers of one search are kept."""
     name = F.concat(origin, F.lit("-"), destination, F.lit(".csv"))
-    return F.concat_ws("/", flight_date.cast("string"), fetch_day.cast("string"), name)
+    return F.concat_ws("/", flight_date.cast("string"), fetch_date.cast("string"), name)
 
 
 def date_folder(path: Column) -> Column:

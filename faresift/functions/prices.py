@@ -27,6 +27,11 @@ def shown_price(text: Column) -> Column:
     return F.coalesce(_number(first_run), F.lit(PRICE_NOT_READ))
 
 
+def if_read(price: Column) -> Column:
+    """A captured price, or null in place of the mark for one that was not read."""
+    return F.nullif(price, F.lit(PRICE_NOT_READ))
+
+
 def joined_digits(text: Column) -> Column:
     """All digits of `text` as one number, so ``¥1,240.50`` is 124050; 999999 without any."""
     cleaned = F.coalesce(_number(F.regexp_replace(text, f"{NON_DIGIT}+", "")), F.lit(PRICE_MISSING))

@@ -47,7 +47,7 @@ def _signs() -> dict[str, Column]:
 
 
 def describe_lows(offers: DataFrame) -> DataFrame:
-    """The daily lows with the model's inputs, and with what came next: ``next_day`` and ``fell``."""
+    """The daily lows with the model's inputs and what came next: ``next_day`` and ``fell``."""
     series = Window.partitionBy(*ROUTE_DATE).orderBy("fetch_day")
     outcome = {
         "next_day": F.lead("fetch_day").over(series),
@@ -76,8 +76,9 @@ def predict_falls(model: PipelineModel, lows: DataFrame) -> DataFrame:
 
 def area_under_roc(scores: DataFrame) -> float:
     """The chance that a low which fell got a higher ``p_fall`` than one which did not."""
-    judged = scores.where(F.col("fell").isNotNull()).withColumn("label", F.col("fell").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="p_fall").evaluate(judged)
+    fell = F.col("fell")
+    known = scores.where(fell.isNotNull()).withColumn("label", fell.cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="p_fall").evaluate(known)
 
 
 def train_and_score(offers: DataFrame, cutoff: date, output_folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def train_and_score(offers: DataFrame, cutoff: date, output_folder: str) -> Data
     model.save(f"{output_folder}/model")
     scores = predict_falls(model, lows.where(F.col("fetch_day") >= cutoff))
     quality = scores.agg(
-        F.count("fell").alias("n_judged"), F.lit(area_under_roc(scores)).alias("area_under_roc")
+        F.count("fell").alias("n_outcomes"), F.lit(area_under_roc(scores)).alias("area_under_roc")
     )
     log.info("buy or wait: %s", publish(quality, f"{output_folder}/quality").first().asDict())
     return scores

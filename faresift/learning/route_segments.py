@@ -46,7 +46,8 @@ def route_profiles(offers: DataFrame, hub: str = HUB, min_offers: int = 20) -> D
 def _cluster(scaled: DataFrame, n_segments: int, total_variance: float) -> KMeansModel:
     best = None
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(scaled)
+        k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+        model = k_means.fit(scaled)
         if best is None or model.summary.trainingCost < best.summary.trainingCost:
             best = model
         if best.summary.trainingCost <= _GOOD_ENOUGH * total_variance:

@@ -1,6 +1,7 @@
 """Graph searches as repeated joins. They run until nothing changes, however long that takes.
 
 Every step is written to the shared folder, so plans stay short and a lost executor costs one step.
+It also makes each join one of two stored tables, whose hot nodes adaptive execution splits.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,22 +48,25 @@ def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     node, other, leader = F.col("node"), F.col("other"), F.col("leader")
     both_ways = F.stack(F.lit(2), node, other, other, node).alias("node", "other")
     edges = materialize(links.select(*scope, both_ways).distinct(), "edges")
-    seeds = edges.select(*scope, node, F.least(node, other).alias("leader"))
-    labels = materialize(seeds.groupBy(*scope, node).agg(F.min(leader).alias("leader")), "groups")
+    nearest = edges.groupBy(*scope, node).agg(F.min(F.least(node, other)).alias("leader"))
+    labels = materialize(nearest, "groups")
+    # News goes to the node, which notes its leader from before, and to that leader.
+    recipients = F.stack(F.lit(2), node, leader, leader, F.lit(None)).alias("node", "before")
     while True:
-        known = labels.select(*scope, node.alias("other"), leader.alias("heard"))
-        own = labels.select(*scope, node, leader)
-        news = (
-            edges.unionByName(labels.select(*scope, node, leader.alias("other")))
-            .join(known, [*scope, "other"])
-            .join(own, [*scope, "node"])
-            .select(*scope, "heard", F.stack(F.lit(2), node, leader, leader, F.lit(None)).alias("node", "before"))
+        pointers = labels.select(*scope, node, leader.alias("other"))
+        leaders = labels.select(*scope, node.alias("other"), leader.alias("news"))
+        heard = (
+            edges.unionByName(pointers)
+            .join(leaders, [*scope, "other"])
+            .groupBy(*scope, node)
+            .agg(F.min("news").alias("news"))
         )
-        labels = materialize(
-            news.groupBy(*scope, node).agg(
-                F.min("heard").alias("leader"), F.min("before").alias("before")
-            ),
-            "groups",
+        updated = (
+            heard.join(labels, [*scope, "node"])
+            .select(*scope, "news", recipients)
+            .groupBy(*scope, node)
+            .agg(F.min("news").alias("leader"), F.min("before").alias("before"))
         )
+        labels = materialize(updated, "groups")
         if labels.where(leader != F.col("before")).isEmpty():
             return labels.drop("before")

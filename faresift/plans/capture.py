@@ -44,7 +44,7 @@ def _unfinished(pages: DataFrame, lake_folder: str) -> DataFrame:
 
 def _as_files(chosen: DataFrame, hub: str) -> DataFrame:
     offers = chosen.select("file_path", *SEARCH, "fetched_at", F.inline_outer("items")).select(
-        "file_path", "item_no", *offer_columns(F.col("fetched_at"), hub).values()
+        "file_path", "item_no", *offer_columns(F.col("fetched_at"), hub)
     )
     item_no = F.col("item_no")
     line = csv_text.format_line([offers.schema[name] for name in OFFER_COLUMNS])
@@ -87,7 +87,8 @@ def capture_pages(
     refused = extracted.where(reason.isNotNull()).select("page_id", "file_path", reason)
     set_aside(refused, f"{output_folder}/quarantine")
 
-    chosen = best_per_key(extracted.where(reason.isNull()), ["file_path"], ["fetched_at", "page_id"])
+    usable = extracted.where(reason.isNull())
+    chosen = best_per_key(usable, ["file_path"], ["fetched_at", "page_id"])
     # The journal goes first, so that it knows every file even if the run stops while writing.
     journal = StoredTable(pages.sparkSession, f"{output_folder}/journal")
     run_no = journal.version + 1

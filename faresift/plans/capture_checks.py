@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions import trips
-from faresift.functions.prices import PRICE_NOT_READ
+from faresift.functions.prices import if_read
 from faresift.functions.text import WHITE_SPACE
 from faresift.operators.selection import top_of_best_tier
 from faresift.plans.cities import read_city_codes
@@ -35,7 +35,7 @@ def misread_transits(items: DataFrame, city_codes: DataFrame, hub: str = HUB) ->
         .agg(F.count("*").alias("n_offers"))
         .where(written != "")
     )
-    starts = F.transform(F.sequence(F.lit(1), F.length(written)), lambda size: F.left(written, size))
+    starts = F.transform(F.sequence(F.lit(1), F.length(written)), lambda n: F.left(written, n))
     by_code = city_codes.groupBy(F.col("code").alias("written")).agg(F.min("city").alias("coded"))
     likely = F.col("likely_city")
     fault = F.when(captured.isNull(), "unread").when(
@@ -69,7 +69,7 @@ def filter_losses(
             *ITEM_KEY,
             transit_city.isNull().alias("is_direct"),
             (~transit_city.eqNullSafe(hub)).alias("tier"),
-            F.nullif(item_price(), F.lit(PRICE_NOT_READ)).alias("price"),
+            if_read(item_price()).alias("price"),
         )
         .distinct()
     )

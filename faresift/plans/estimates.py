@@ -25,7 +25,8 @@ def fare_levels(offers: DataFrame, rank_error: float = 0.001) -> DataFrame:
         priced(offers, ROUTE)
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("n_offers"), levels.alias("levels"))
-        .select(*ROUTE, "n_offers", *(F.col("levels")[at].alias(name) for at, name in enumerate(FARE_LEVELS)))
+        .withColumns({name: F.col("levels")[index] for index, name in enumerate(FARE_LEVELS)})
+        .drop("levels")
     )
 
 

@@ -111,7 +111,7 @@ def airline_shares(offers: DataFrame) -> DataFrame:
 def outlying_fares(offers: DataFrame, factor: float = 3, min_offers: int = 20) -> DataFrame:
     """Offers more than `factor` times above or below their route's exact median fare.
 
-    Routes with fewer than `min_offers` offers have no usual level and are not judged.
+    Routes with fewer than `min_offers` offers have no usual level and are left out.
     """
     fares = priced(offers, ROUTE).select("offer_id", *ROUTE, "fare")
     medians = exact_median(fares, ROUTE, "fare").where(F.col("n_rows") >= min_offers)

@@ -6,7 +6,7 @@ Windows here run over `daily_lows` or the like, which have one row per calendar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresift.functions.prices import PRICE_NOT_READ
+from faresift.functions.prices import if_read
 from faresift.operators.joins import salted_join
 from faresift.plans.items import item_is_flight, item_price, read_items, read_searches
 from faresift.plans.offers import daily_lows, dated_fares, read_offers
@@ -25,19 +25,21 @@ def low_fare_calendar(offers: DataFrame, flex_days: int = 3) -> DataFrame:
     calendar = (
         daily_lows(offers)
         .groupBy(*ROUTE_DATE)
-        .agg(F.max("fetch_day").alias("fetch_day"), F.max_by("low_fare", "fetch_day").alias("low_fare"))
+        .agg(F.max("fetch_day").alias("latest_day"), F.max_by("low_fare", "fetch_day").alias("low"))
         .withColumn("until_next", until_next)
         .select("*", F.posexplode(F.sequence(day, "until_next")).alias("days_after", "day"))
         .select(
             *ROUTE,
             F.col("day").alias("flight_date"),
-            *(F.when(F.col("days_after") == 0, F.col(name)).alias(name) for name in ("fetch_day", "low_fare")),
+            F.when(F.col("days_after") == 0, F.col("latest_day")).alias("fetch_day"),
+            F.when(F.col("days_after") == 0, F.col("low")).alias("low_fare"),
         )
     )
 
     def preference(other: Column) -> Column:
-        distance = F.abs(F.datediff(other["flight_date"], day))
-        return F.struct(other["low_fare"].alias("fare"), distance, other["flight_date"].alias("day"))
+        fare, other_day = other["low_fare"], other["flight_date"]
+        distance = F.abs(F.datediff(other_day, day))
+        return F.struct(fare.alias("fare"), distance, other_day.alias("day"))
 
     priced_day = F.when(F.col("low_fare").isNotNull(), F.struct("low_fare", day))
     nearby = F.collect_list(priced_day).over(by_day.rangeBetween(-flex_days, flex_days))
@@ -91,7 +93,11 @@ def snapshot_changes(offers: DataFrame) -> DataFrame:
     flight = [*ROUTE_DATE, "flight_no", "departure_time"]
     own_captures = Window.partitionBy(*flight).orderBy("fetch_day")
     fare, last_fare = F.col("fare"), F.col("last_fare")
-    moves = {"n_cheaper": fare < last_fare, "n_dearer": fare > last_fare, "n_same": fare == last_fare}
+    moves = {
+        "n_cheaper": fare < last_fare,
+        "n_dearer": fare > last_fare,
+        "n_same": fare == last_fare,
+    }
     by_last_sighting = (
         dated_fares(offers)
         .groupBy(*flight, "fetch_day")
@@ -156,7 +162,7 @@ def fares_against_last_known(searches: DataFrame, items: DataFrame, offers: Data
     answers the as-of question once per day instead of once per search.
     """
     capture = [*SEARCH, "fetch_day"]
-    asked = searches.select("search_id", *SEARCH, F.col("fetched_at").cast("date").alias("fetch_day"))
+    asked = searches.withColumn("fetch_day", F.col("fetched_at").cast("date"))
     lows = daily_lows(offers).withColumnsRenamed(dict(zip(ROUTE_DATE, SEARCH)))
     earlier_days = (
         Window.partitionBy(*SEARCH)
@@ -179,7 +185,7 @@ def fares_against_last_known(searches: DataFrame, items: DataFrame, offers: Data
     search_fares = (
         items.where(item_is_flight())
         .groupBy("search_id")
-        .agg(F.min(F.nullif(item_price(), F.lit(PRICE_NOT_READ))).alias("search_fare"))
+        .agg(F.min(if_read(item_price())).alias("search_fare"))
     )
     return (
         salted_join(asked, last_known, capture, "search_id")

@@ -37,7 +37,7 @@ def item_price() -> Column:
     return prices.shown_price(F.col("price_text"))
 
 
-def offer_columns(read_at: Column, hub: str = HUB) -> dict[str, Column]:
+def offer_columns(read_at: Column, hub: str = HUB) -> list[Column]:
     """The 17 offer columns, in order, from a row of item texts and its `SEARCH` columns."""
     flight_no_text, arrive_time_text = F.col("flight_no_text"), F.col("arrive_time_text")
     columns = {
@@ -59,7 +59,7 @@ def offer_columns(read_at: Column, hub: str = HUB) -> dict[str, Column]:
         "flight_date": F.col("flight_date"),
         "data_get_time": read_at,
     }
-    return {name: column.alias(name) for name, column in columns.items()}
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def parse_items(items: DataFrame, searches: DataFrame, hub: str = HUB) -> DataFrame:
@@ -67,7 +67,7 @@ def parse_items(items: DataFrame, searches: DataFrame, hub: str = HUB) -> DataFr
     flights = items.where(item_is_flight()).distinct()
     context = searches.select("search_id", *SEARCH)
     joined = salted_join(flights, context, ["search_id"], "item_no", census=items)
-    return joined.select(*ITEM_KEY, *offer_columns(F.col("read_at"), hub).values())
+    return joined.select(*ITEM_KEY, *offer_columns(F.col("read_at"), hub))
 
 
 def dropped_items(items: DataFrame, searches: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def dropped_items(items: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def kept_items(items: Column, hub: str = HUB, size: int = OFFERS_PER_SEARCH) -> Column:
-    """Of one page's array of items, the first flights through the hub, or else the first flights."""
+    """Of a page's array of items, the first flights via the hub, or else the first flights."""
 
     def choose(flights: Column) -> Column:
         via_hub = F.filter(flights, lambda item: mentions(item["transfer_text"], hub))

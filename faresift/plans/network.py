@@ -30,7 +30,8 @@ def chains_to_hub(offers: DataFrame, city_codes: DataFrame, hub: str = HUB) -> D
     tickets = materialize(
         with_route_codes(lows, city_codes)
         .where(F.col("from_code") != hub_code)
-        .groupBy("week_start", F.col("from_code").alias("city_code"), F.col("to_code").alias("next_code"))
+        .withColumnsRenamed({"from_code": "city_code", "to_code": "next_code"})
+        .groupBy(*_CITY_WEEK, "next_code")
         .agg(F.min("fare").alias("fare")),
         "tickets",
     )

@@ -28,7 +28,7 @@ def to_date(text: str) -> str:
 def to_code(city: str) -> str:
     """SQL for the search code of `city`."""
     listed = f"(SELECT listed.code FROM city_codes listed WHERE listed.city = {city})"
-    return f"CASE WHEN length({city}) = 3 THEN upper({city}) ELSE coalesce({listed}, upper({city})) END"
+    return f"if(length({city}) = 3, upper({city}), coalesce({listed}, upper({city})))"
 
 
 HUB_CODE = to_code("'上海'")

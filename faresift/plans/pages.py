@@ -1,8 +1,8 @@
 """What saved pages hold, and how well the selectors and the crawler are doing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.times import seconds_between, week_start
@@ -56,10 +56,10 @@ def selector_usage(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame
     weekly = pages.select(week_start(F.col("fetched_at")).alias("week_start"), "html")
     text_fields = sorted({each.field_name for each in selectors} - set(PAGE_FIELDS))
 
-    def case(field: str, decided_by):
+    def case(field: str, decided_by: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), decided_by.alias("decided_by"))
 
-    def item_cases(texts):
+    def item_cases(texts: Column) -> Column:
         cases = (case(field, deciding_selector(texts, selectors, field)) for field in text_fields)
         return F.array(*cases).cast("array<struct<field: string, decided_by: int>>")
 
@@ -69,17 +69,18 @@ def selector_usage(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame
             case(ITEM, F.col("item_by"))
         ),
     )
+    all_cases = F.concat(page_cases, F.flatten(F.transform("found", item_cases)))
     # A week has at most one tally per selector and field, so they fit in one row.
     tallies = (
         scan_pages(weekly, selectors)
-        .select("week_start", F.inline(F.concat(page_cases, F.flatten(F.transform("found", item_cases)))))
+        .select("week_start", F.inline(all_cases))
         .groupBy("week_start", "field", "decided_by")
         .count()
         .groupBy("week_start")
         .agg(F.collect_list(F.struct("field", "decided_by", "count")).alias("tallies"))
     )
 
-    def total(counts_if):
+    def total(counts_if: Callable[[Column], Column]) -> Column:
         counts = F.filter("tallies", counts_if)["count"]
         return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
 

@@ -75,7 +75,10 @@ def daily_faults(offers: DataFrame) -> DataFrame:
         .groupBy(F.col("data_get_time").cast("date").alias("fetch_day"))
         .agg(
             F.sum(n_copies).alias("n_offers"),
-            *(F.sum(F.when(fault, n_copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+            *(
+                F.sum(F.when(fault, n_copies).otherwise(0)).alias(name)
+                for name, fault in faults.items()
+            ),
             F.sum("n_misfiled").alias("n_date_mismatch"),
             F.sum(n_copies - 1).alias("n_repeats"),
         )

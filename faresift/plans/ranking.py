@@ -48,15 +48,16 @@ def with_rank_features(
     require_columns(offers, REQUIRED_COLUMNS)
     has_transit = "transit_city" in offers.columns
     transit_city = F.col("transit_city") if has_transit else F.lit(None).cast("string")
+    priority = trips.type_priority(transit_city, F.col("arrival_city"), preferences.hub)
     hour = times.clock_hour(F.col("departure_time"))
     preferred_hours = list(range(preferences.from_hour, preferences.until_hour))
     if price_num is None:
         price_num = _price_number(offers)
     if preferences.zero_is_missing:
-        price_num = F.nvl(F.nullif(price_num, F.lit(prices.PRICE_NOT_READ)), F.lit(prices.PRICE_MISSING))
+        price_num = F.nvl(prices.if_read(price_num), F.lit(prices.PRICE_MISSING))
     return offers.withColumns(
         {
-            "type_priority": trips.type_priority(transit_city, F.col("arrival_city"), preferences.hub),
+            "type_priority": priority,
             "depart_hhmm": times.clock_text(F.col("departure_time")),
             "in_window": F.coalesce(hour.isin(preferred_hours), F.lit(False)),
             "price_num": price_num,
@@ -84,7 +85,8 @@ def contenders(
     ranked = with_rank_features(offers, preferences, price_num)
     if not strict:
         return ranked, DEPARTURE
-    return ranked.where((F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")), _ROUTE_FOLDER
+    qualifies = (F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")
+    return ranked.where(qualifies), _ROUTE_FOLDER
 
 
 def recommend(
@@ -167,8 +169,8 @@ def cheapest_by_route_and_folder(offers: DataFrame) -> DataFrame:
 
 def full_ranking(offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES) -> DataFrame:
     """Every offer with its ``place`` in the order of preference over the whole table."""
-    places = number_rows(with_rank_features(offers, preferences).select(OFFER_RANK), OFFER_RANK, "place")
-    return places.select(
+    ranked = with_rank_features(offers, preferences).select(OFFER_RANK)
+    return number_rows(ranked, OFFER_RANK, "place").select(
         "place",
         "offer_id",
         trips.type_label(F.col("type_priority"), preferences.hub).alias("flight_type"),
@@ -202,15 +204,12 @@ def _best_departures_per(group: list[str], ranked: DataFrame, size: int) -> Data
 def _requested_routes(plans: DataFrame) -> DataFrame:
     """Each plan's distinct routes with its ``first_date`` and ``last_date``; bad ones are open."""
     destinations = F.array_distinct(F.array_append("destinations", F.col("hub_city")))
+    first_date = F.nvl(times.parse_date(F.col("begin_date")), F.expr("DATE '0001-01-01'"))
+    last_date = F.nvl(times.parse_date(F.col("end_date")), F.expr("DATE '9999-12-31'"))
     requests = (
         plans.withColumn("departure_city", F.explode(F.array_distinct("origins")))
         .withColumn("arrival_city", F.explode(destinations))
-        .select(
-            "plan_id",
-            *ROUTE,
-            F.nvl(times.parse_date(F.col("begin_date")), F.expr("DATE '0001-01-01'")).alias("first_date"),
-            F.nvl(times.parse_date(F.col("end_date")), F.expr("DATE '9999-12-31'")).alias("last_date"),
-        )
+        .select("plan_id", *ROUTE, first_date.alias("first_date"), last_date.alias("last_date"))
     )
     return with_values(requests, ROUTE)
 
@@ -230,7 +229,8 @@ def recommend_per_plan(
     calendars = candidates.groupBy(*ROUTE).agg(F.collect_set("flight_date").alias("calendar"))
 
     requests = _requested_routes(plans)
-    in_range = F.filter("calendar", lambda day: day.between(F.col("first_date"), F.col("last_date")))
+    first_date, last_date = F.col("first_date"), F.col("last_date")
+    in_range = F.filter("calendar", lambda day: day.between(first_date, last_date))
     requested_days = (
         requests.select(*request)
         .distinct()

@@ -121,9 +121,9 @@ def planned_searches(plans: DataFrame) -> DataFrame:
         .withColumn("origin", F.explode(F.array_distinct(F.array_compact("origins"))))
         .withColumn("destination", F.explode(F.array_distinct(targets)))
     )
-    routes = deal_out(routes, "plan_id", "origin", "destination")
     path = lake_path(F.col("flight_date"), F.col("run_date"), F.col("origin"), F.col("destination"))
-    return _with_flight_dates(routes).select("plan_id", *SEARCH, "run_date", path.alias("file_path"))
+    searches = _with_flight_dates(deal_out(routes, "plan_id", "origin", "destination"))
+    return searches.select("plan_id", *SEARCH, "run_date", path.alias("file_path"))
 
 
 def pending_searches(plans: DataFrame, files: DataFrame, city_codes: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def write_work_list(
 
 
 def coverage(plans: DataFrame, parsed_files: DataFrame) -> DataFrame:
-    """For each planned search, whether its file is ``found``, ``empty``, ``broken`` or ``missing``."""
+    """Each planned search's file as ``found``, ``empty``, ``broken`` or ``missing``."""
     file_status = F.col("status")
     status = (
         F.when(file_status.isNull(), "missing")

@@ -113,7 +113,9 @@ def scan_pages(
     the one that decided. ``found`` holds each item's raw text per selector, for `page_items`; it
     is left empty unless `with_items` is set.
     """
-    wanted = [each.selector if with_items or each.field_name in PAGE_FIELDS else "" for each in selectors]
+    wanted = [
+        each.selector if with_items or each.field_name in PAGE_FIELDS else "" for each in selectors
+    ]
     locate = partial(_locate, wanted, _indexes(selectors, ITEM) if with_items else [])
     schema = (
         pages.drop("html")

@@ -47,10 +47,11 @@ class PageCapture(StreamJob):
     ) -> StreamingQuery:
         """Keep each page's first `size` trips through the hub, or else its first trips."""
         kept = F.inline_outer(kept_items(page_items(selectors), hub, size))
+        offer = offer_columns(F.col("fetched_at"), hub)
         rows = (
             scan_pages(pages.select("page_id", *SEARCH, "fetched_at", "html"), selectors)
             .select("page_id", *SEARCH, "fetched_at", "outcome", kept)
-            .select("page_id", "item_no", *offer_columns(F.col("fetched_at"), hub).values(), "outcome")
+            .select("page_id", "item_no", *offer, "outcome")
         )
         return self._start_appending(rows, partition_by=["outcome"])
 
@@ -108,11 +109,12 @@ class ItemEnrichment(StreamJob):
             flights = flights.withWatermark("read_instant", max_lateness)
             context = context.withWatermark("fetch_instant", max_lateness)
         read, fetched = F.col("read_instant"), F.col("fetch_instant")
-        belongs = (F.col("search_id") == F.col("context_id")) & (F.col("part") == F.col("context_part"))
+        same_search = F.col("search_id") == F.col("context_id")
+        same_part = F.col("part") == F.col("context_part")
         in_time = read.between(fetched, fetched + F.expr(f"INTERVAL {max_delay_seconds:d} SECONDS"))
         matched = (
             flights.dropDuplicates([*ITEM_KEY, "read_instant"])
-            .join(context, belongs & in_time)
+            .join(context, same_search & same_part & in_time)
             .select(
                 *ITEM_KEY,
                 *SEARCH,

@@ -26,11 +26,12 @@ class DailyRouteLows(StreamJob):
         """A day closes, and its state is dropped, once an offer is `grace` past its end."""
         summaries = (
             dated_fares(offers)
-            .select(*ROUTE, "fetch_day", "fare", "offer_id", as_instant(F.col("data_get_time")).alias("at"))
+            .withColumn("at", as_instant(F.col("data_get_time")))
             .withWatermark("at", grace)
             .groupBy(F.window("at", "1 day"), *ROUTE, "fetch_day")
             .agg(F.count("*").alias("n_offers"), F.min(F.struct("fare", "offer_id")).alias("low"))
-            .select(*ROUTE, "fetch_day", "n_offers", F.col("low.fare").alias("low_fare"), "low.offer_id")
+            .select(*ROUTE, "fetch_day", "n_offers", "low.*")
+            .withColumnRenamed("fare", "low_fare")
         )
         return self._start_appending(summaries)
 
@@ -67,16 +68,15 @@ class NewLowAlerts(StreamJob):
         lows = StoredTable(self._spark, f"{self._folder}/lows", ["flight_week"])
         fare, previous_low = F.col("fare"), F.col("previous_low")
         # Only an offer that undercuts the earlier ones of its batch can alert or become a low.
-        records = earlier_min(fares, ROUTE_DATE, "offer_id", "fare", "previous_low")
-        records = materialize(records.where(previous_low.isNull() | (fare < previous_low)), "records")
-
-        judged = records
+        undercuts = previous_low.isNull() | (fare < previous_low)
+        compared = earlier_min(fares, ROUTE_DATE, "offer_id", "fare", "previous_low")
+        records = compared = materialize(compared.where(undercuts), "records")
         if lows.version:
             known = lows.read(partitions_of=records).select(*ROUTE_DATE, fare.alias("known_low"))
-            judged = salted_join(records, known, ROUTE_DATE, "offer_id", "left").withColumn(
+            compared = salted_join(records, known, ROUTE_DATE, "offer_id", "left").withColumn(
                 "previous_low", F.least(previous_low, "known_low")
             )
-        alerts = judged.where(fare * 100 <= previous_low * (100 - min_drop_percent))
+        alerts = compared.where(fare * 100 <= previous_low * (100 - min_drop_percent))
 
         def lowest(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*ROUTE_DATE, "flight_week").agg(F.min(fare).alias("fare"))

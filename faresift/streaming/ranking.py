@@ -25,13 +25,15 @@ class LiveBestOffers(StreamJob):
         self, offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES
     ) -> StreamingQuery:
         """Follow a stream of offers."""
-        best = best_per_key(ranked_departures(offers, preferences, "flight_no"), DEPARTURE, OFFER_RANK)
+        ranked = ranked_departures(offers, preferences, "flight_no")
+        best = best_per_key(ranked, DEPARTURE, OFFER_RANK)
         updates = best.withColumn("flight_week", week_start(paths.flight_day(F.col("date_folder"))))
         return self._start(updates.writeStream.outputMode("update").foreachBatch(self._upsert))
 
     def read(self) -> DataFrame:
         """One row per departure."""
-        return self._table().read().select(*DEPARTURE, "offer_id", "flight_no", "flight_type", "price_num")
+        best = self._table().read()
+        return best.select(*DEPARTURE, "offer_id", "flight_no", "flight_type", "price_num")
 
     def _table(self) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/table", ["flight_week"])
@@ -61,13 +63,15 @@ class LiveBoard(StreamJob):
                 return
             if table.version:
                 contenders = contenders.unionByName(table.read().drop("place"))
-            table.replace(top_distinct(contenders, DEPARTURE, OFFER_RANK, preferences.size), batch_id)
+            board = top_distinct(contenders, DEPARTURE, OFFER_RANK, preferences.size)
+            table.replace(board, batch_id)
 
         return self._start(ranked_departures(offers, preferences).writeStream.foreachBatch(publish))
 
     def read(self) -> DataFrame:
         """The board, by ``place``."""
-        return self._table().read().select("place", "offer_id", *DEPARTURE, "flight_type", "price_num")
+        board = self._table().read()
+        return board.select("place", "offer_id", *DEPARTURE, "flight_type", "price_num")
 
     def _table(self) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/table")
@@ -76,7 +80,8 @@ class LiveBoard(StreamJob):
 def stream_best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best offer per departure after all offers have streamed in."""
     job = LiveBestOffers(spark, new_folder(spark, "best"))
-    replay(job.start, (read_offers(spark, data_dir).select(*_RANKING_INPUT, "flight_no"), "offer_id"))
+    offers = read_offers(spark, data_dir).select(*_RANKING_INPUT, "flight_no")
+    replay(job.start, (offers, "offer_id"))
     return job.read()
 
 

@@ -37,7 +37,7 @@ def assert_rows(result, expected):
     """Assert that a DataFrame has exactly the expected dicts as rows, repeats included."""
 
     def bag(rows):
-        return Counter(tuple((name, _comparable(row[name])) for name in sorted(row)) for row in rows)
+        return Counter(tuple((key, _comparable(row[key])) for key in sorted(row)) for row in rows)
 
     found, wanted = bag(result_rows(result)), bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)

@@ -60,7 +60,9 @@ SELECTORS = {
     "no_result": [".none", '[class*="no-trips"]', '[class*=""]'],
     "item": [".board .card", '[class*="card"]', 'li[data-kind="trip"]'],
     "aircraft": [".flight_no"],
-    **{field: [f"main .{field} b", f".{field}", f'[class*="alt-{field}"]'] for field in ITEM_FIELDS},
+    **{
+        field: [f"main .{field} b", f".{field}", f'[class*="alt-{field}"]'] for field in ITEM_FIELDS
+    },
 }
 
 
@@ -182,7 +184,11 @@ def _lake_files(rng, offers):
         files[path] = _lake_file(rng, offers)
     files.update({path: _lake_file(rng, offers) for path in odd_paths})
     return [
-        {"file_path": path, "modified_at": SHORT_NIGHT + timedelta(minutes=n), "file_bytes": content}
+        {
+            "file_path": path,
+            "modified_at": SHORT_NIGHT + timedelta(minutes=n),
+            "file_bytes": content,
+        }
         for n, (path, content) in enumerate(files.items())
     ]
 
@@ -229,11 +235,12 @@ def _item(rng):
 
 
 def _items(rng, searches):
+    delays = [timedelta(seconds=seconds) for seconds in (-1, 0, 2.7, 300, 300.5)]
     rows = [
         {
             "search_id": search["search_id"],
             "item_no": item_no,
-            "read_at": search["fetched_at"] + timedelta(seconds=rng.choice([-1, 0, 2.7, 300, 300.5])),
+            "read_at": search["fetched_at"] + rng.choice(delays),
             **_item(rng),
         }
         for search in searches
@@ -251,7 +258,7 @@ def _item_markup(rng):
             field, text = name.removesuffix("_text"), escape(text).replace("\n", "<br>")
             forms = [
                 f'<div class="{field}"><b>{text}</b><b>second</b></div>',
-                f'<p title="a>b" class="x\n{field}"><b> </b><img src="i"><!-- <b>no</b> -->{text}</p>',
+                f'<p title="a>b" class="x\n{field}"><b> </b><img><!-- <b>no</b> -->{text}</p>',
                 f'<i class="{field}-tip">tip</i><SPAN CLASS="m-alt-{field}_3">{text}</SPAN>',
                 f'<u class="{field}"></u><u class="{field}">{text}<script>"<b>&amp;"</script></u>',
             ]
@@ -263,7 +270,10 @@ def _page(rng):
     items = [_item_markup(rng) for _ in range(rng.choice([0, 1, 3, 8, 20]))]
     layouts = [
         ('<div class="wide  board">{}</div>', '<div id="{n}" class="card">{item}</div>'),
-        ('<ul class="board">{}</ul><p class="none"></p>', '<li class="m-card"><a class="card-tip">{item}</a></li>'),
+        (
+            '<ul class="board">{}</ul><p class="none"></p>',
+            '<li class="m-card"><a class="card-tip">{item}</a></li>',
+        ),
         ('<ol data-role="the trips">{}</ol>', '<li data-kind="trip">{item}</li>'),
     ]
     frame_markup, item_markup = rng.choice(layouts)

@@ -108,7 +108,9 @@ def read_page(html, rules):
         outcome = "items" if items else "empty_list"
     else:
         outcome = "no_result" if second_rule else "unrecognised"
-    return {"outcome": outcome, "items": items, "cases": cases, "usable": bool(list_rule or second_rule)}
+    return {
+        "outcome": outcome, "items": items, "cases": cases, "usable": bool(list_rule or second_rule)
+    }
 
 
 @cache

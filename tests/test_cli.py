@@ -6,7 +6,10 @@ from tests.support.plain_pages import chosen_pages, kept_offers
 
 def test_commands_work_on_one_lake(spark, awkward_dir, tmp_path, capsys):
     def command(name, *options, **tables):
-        inputs = [f"--{flag.replace('_', '-')}={awkward_dir}/{table}.parquet" for flag, table in tables.items()]
+        inputs = [
+            f"--{flag.replace('_', '-')}={awkward_dir}/{table}.parquet"
+            for flag, table in tables.items()
+        ]
         main([name, *options, *inputs, f"--lake={tmp_path}/lake", f"--output={tmp_path}/{name}"])
         return capsys.readouterr().out
 

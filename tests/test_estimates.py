@@ -20,7 +20,8 @@ def exact(data_dir, select, n_keys):
 
 
 def test_fare_levels_are_real_fares_of_the_right_rank(spark, data_dir):
-    select = "SELECT departure_city, arrival_city, list(fare ORDER BY fare) FROM route_fares GROUP BY ALL"
+    select = """SELECT departure_city, arrival_city, list(fare ORDER BY fare)
+        FROM route_fares GROUP BY ALL"""
     routes = exact(data_dir, select, 2)
     found = by_key(estimates.approx_fare_quantiles(spark, data_dir).collect(), 2)
     assert found.keys() == routes.keys()
@@ -54,7 +55,8 @@ def test_sketches_of_two_loads_count_a_departure_once(spark, awkward_dir):
         estimates.departure_totals(each).where("level = 'all'").first()
         for each in (sketches, sketches.union(sketches))
     )
-    assert (twice["n_offers"], twice["n_departures"]) == (2 * once["n_offers"], once["n_departures"])
+    assert twice["n_offers"] == 2 * once["n_offers"]
+    assert twice["n_departures"] == once["n_departures"]
 
 
 def assert_heavy_routes(result, counts):

@@ -22,7 +22,9 @@ PATH = "2026-04-04/2026-03-20/a-b.csv"
 
 
 def parsed_file(spark, content):
-    return parse_files(spark.createDataFrame([(PATH, content)], "file_path string, file_bytes binary"))
+    return parse_files(
+        spark.createDataFrame([(PATH, content)], "file_path string, file_bytes binary")
+    )
 
 
 def only(rows, names):
@@ -54,7 +56,8 @@ def test_audit_explains_every_file(spark, data_dir):
     expected = []
     for file in table_rows(data_dir, "lake_files"):
         status, encoding, _, records = plain_lake.read_file(file["file_path"], file["file_bytes"])
-        values = file["file_path"], status, encoding, encoding and len(records), len(file["file_bytes"])
+        n_records = None if records is None else len(records)
+        values = file["file_path"], status, encoding, n_records, len(file["file_bytes"])
         expected.append(dict(zip(lake.AUDIT_COLUMNS, values)))
     assert_rows(lake.lake_file_audit(spark, data_dir), expected)
 
@@ -128,7 +131,9 @@ def test_coverage_of_every_planned_search(spark, data_dir):
 
 def test_quoting_and_line_ends(spark):
     text = '\ufeff\r\n价格,航空公司,价格,备注\r\n\r\n"1,2","a\r\n""b""",9\nNA\n"",x"y'
-    records = lake_records(parsed_file(spark, text.encode())).select("row_no", "price", "airline_name")
+    records = lake_records(parsed_file(spark, text.encode())).select(
+        "row_no", "price", "airline_name"
+    )
     assert records.collect() == [(1, "1,2", 'a\r\n"b"'), (2, None, None), (3, None, 'x"y')]
 
 
@@ -156,7 +161,8 @@ def test_range_lists_only_its_own_folders(spark, tmp_path):
 def test_missing_lake_gives_no_rows_and_no_export(spark, tmp_path):
     run = analyze_lake(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
     assert run.board.isEmpty() and run.export_path is None and run.n_offers == 0
-    assert lake_records(read_lake(spark, str(tmp_path / "nowhere"))).select(RECORD_COLUMNS).isEmpty()
+    records = lake_records(read_lake(spark, str(tmp_path / "nowhere")))
+    assert records.select(RECORD_COLUMNS).isEmpty()
 
 
 def test_analysis_reports_and_exports(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from."""
+"""The models, measured on data that they did not learn from."""
 
 import re
 from datetime import date
@@ -28,8 +28,11 @@ def as_pandas(result, *key):
 
 
 def with_other_prices_from(offers, day):
-    is_changed = (F.col("data_get_time").cast("date") >= day) & F.col("price").rlike("^[1-9][0-9]{2,4}$")
-    return offers.withColumn("price", F.when(is_changed, F.reverse("price")).otherwise(F.col("price")))
+    is_later = F.col("data_get_time").cast("date") >= day
+    is_changed = is_later & F.col("price").rlike("^[1-9][0-9]{2,4}$")
+    return offers.withColumn(
+        "price", F.when(is_changed, F.reverse("price")).otherwise(F.col("price"))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -91,9 +94,9 @@ def test_falls_are_predicted_from_the_past_alone(spark, sample_dir, tmp_path):
         FROM daily_lows QUALIFY fetch_day >= '{CUTOFF}'"""
     assert_rows(result.drop("p_fall"), sql_rows(sample_dir, expected))
 
-    judged = as_pandas(result.where("fell IS NOT NULL"), *key)
-    n_falls, n_others = judged["fell"].sum(), (~judged["fell"]).sum()
-    area = (judged["p_fall"].rank()[judged["fell"]].mean() - (n_falls + 1) / 2) / n_others
+    known = as_pandas(result.where("fell IS NOT NULL"), *key)
+    n_falls, n_others = known["fell"].sum(), (~known["fell"]).sum()
+    area = (known["p_fall"].rank()[known["fell"]].mean() - (n_falls + 1) / 2) / n_others
     assert area >= 0.58
     reported = StoredTable(spark, f"{tmp_path}/quality").read().first()
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
@@ -133,14 +136,20 @@ def test_equal_routes_share_one_segment(spark):
 
 def test_repair_makes_the_unknown_layout_parse(spark, sample_dir):
     proposals = load_selectors(selector_repair.learn_selector_repair(spark, sample_dir))
-    repaired = item_texts(read_pages(spark, sample_dir), read_selectors(spark, sample_dir) + proposals)
+    repaired = item_texts(
+        read_pages(spark, sample_dir), read_selectors(spark, sample_dir) + proposals
+    )
     parsed_before = [page["page_id"] for page in read_all(sample_dir) if page["usable"]]
     recovered = repaired.where(~F.col("page_id").isin(parsed_before)).collect()
     assert len(recovered) > 20
     assert np.mean([bool(re.search("[¥￥]", row["price_text"] or "")) for row in recovered]) > 0.9
     assert_rows(
         repaired.where(F.col("page_id").isin(parsed_before)),
-        [{"page_id": page["page_id"], **item} for page in read_all(sample_dir) for item in page["items"]],
+        [
+            {"page_id": page["page_id"], **item}
+            for page in read_all(sample_dir)
+            for item in page["items"]
+        ],
     )
 
 
@@ -155,11 +164,17 @@ def test_repair_recovers_texts_after_a_redesign(spark, sample_dir):
     saved = frame(
         spark,
         "search_pages",
-        [page | {"html": redesigned(page["html"])} if page["page_id"] in held_out else page for page in pages],
+        [
+            page | {"html": redesigned(page["html"])} if page["page_id"] in held_out else page
+            for page in pages
+        ],
     )
     selectors = read_selectors(spark, sample_dir)
     proposals = load_selectors(selector_repair.repair_selectors(saved, selectors))
-    found = {(row["page_id"], row["item_no"]): row for row in result_rows(item_texts(saved, selectors + proposals))}
+    found = {
+        (row["page_id"], row["item_no"]): row
+        for row in result_rows(item_texts(saved, selectors + proposals))
+    }
     for name in ITEM_TEXTS:
         agreements = [
             found.get((page_id, item["item_no"]), {}).get(name, "lost") == item[name]

@@ -75,11 +75,15 @@ def test_blocks_give_the_results_of_whole_windows(rows, tiny_parts):
     numbered = rows.withColumn("number", F.row_number().over(by_id))
     assert_rows(number_within(rows, ["key"], "id", "number"), result_rows(numbered))
     low = F.min("value").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
-    assert_rows(earlier_min(rows, ["key"], "id", "value", "low"), result_rows(rows.withColumn("low", low)))
+    assert_rows(
+        earlier_min(rows, ["key"], "id", "value", "low"), result_rows(rows.withColumn("low", low))
+    )
 
 
 def test_median_across_blocks(rows, tiny_parts):
-    expected = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.median("value").alias("median"))
+    expected = rows.groupBy("key").agg(
+        F.count("*").alias("n_rows"), F.median("value").alias("median")
+    )
     assert_rows(exact_median(rows, ["key"], "value"), result_rows(expected))
 
 

@@ -67,7 +67,9 @@ def test_outcomes(spark, data_dir):
 
 def test_field_texts(spark, data_dir):
     expected = [
-        {"page_id": page["page_id"], **item} for page in read_all(data_dir) for item in page["items"]
+        {"page_id": page["page_id"], **item} for page in read_all(data_dir) for item in page[
+            "items"
+        ]
     ]
     assert_rows(pages.page_field_texts(spark, data_dir), expected)
 
@@ -98,7 +100,9 @@ def test_retries(spark, data_dir):
     expected = []
     for search, loads in searches.items():
         row = dict(zip(names, search), n_loads=len(loads), n_failed=len(loads))
-        row.update(status="given_up" if len(loads) >= 3 else "open", page_id=None, seconds_lost=None)
+        row.update(
+            status="given_up" if len(loads) >= 3 else "open", page_id=None, seconds_lost=None
+        )
         if good := next((load for load in loads if load["usable"]), None):
             row.update(
                 n_failed=loads.index(good),

@@ -93,7 +93,9 @@ def test_current_offers_in_any_batch_order(spark, awkward_dir, tmp_path):
 
 def test_empty_search_keeps_older_offers_from_coming_back(spark, tmp_path):
     store, counts = CurrentOffers(spark, str(tmp_path)), []
-    items = frame(spark, "item_texts", [dict(search_id=n, item_no=1, flight_no_text="X1") for n in (1, 2)])
+    items = frame(
+        spark, "item_texts", [dict(search_id=n, item_no=1, flight_no_text="X1") for n in (1, 2)]
+    )
     route = {"origin": "a", "destination": "b", "flight_date": date(2026, 4, 1)}
     for day in (1, 3, 2):
         search = {"search_id": day, "fetched_at": datetime(2026, 3, day), **route}

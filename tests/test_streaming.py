@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faresift.settings import Preferences
 from faresift.sources.pages import read_pages, read_selectors
 from faresift.sources.stored import StoredTable
 from faresift.streaming.capture import ItemEnrichment, PageCapture, stream_page_capture
@@ -14,7 +15,6 @@ from faresift.streaming.job import replay
 from faresift.streaming.lake import LakeIngest, stream_lake_ingest
 from faresift.streaming.ranking import LiveBestOffers, LiveBoard
 from faresift.streaming.sessions import CrawlSessions
-from faresift.settings import Preferences
 from tests.support.compare import assert_rows, table_rows
 from tests.support.made_up import frame, offer, write_folder
 from tests.support.plain_lake import merged_records
@@ -46,7 +46,12 @@ def rows_in_state(query):
 
 def search(search_id, seconds, destination="b"):
     route = {"origin": "a", "destination": destination, "flight_date": date(2026, 4, 1)}
-    return {"search_id": search_id, "plan_id": 1, "fetched_at": NOON + timedelta(seconds=seconds), **route}
+    return {
+        "search_id": search_id,
+        "plan_id": 1,
+        "fetched_at": NOON + timedelta(seconds=seconds),
+        **route,
+    }
 
 
 def item(search_id, item_no, seconds):
@@ -55,7 +60,9 @@ def item(search_id, item_no, seconds):
 
 
 def test_ingested_lake_equals_the_loaded_one(spark, data_dir):
-    assert_rows(stream_lake_ingest(spark, data_dir), merged_records(table_rows(data_dir, "lake_files")))
+    assert_rows(
+        stream_lake_ingest(spark, data_dir), merged_records(table_rows(data_dir, "lake_files"))
+    )
 
 
 def test_ingest_takes_old_files_and_new_headers(spark, tmp_path):
@@ -68,12 +75,17 @@ def test_ingest_takes_old_files_and_new_headers(spark, tmp_path):
     for _ in range(2):
         finished(job.start(str(lake)))
         job.sweep(str(lake))
-    assert sorted(job.read().select("price", "aircraft_type").collect()) == [("1", None), ("2", "Jet")]
+    records = job.read().select("price", "aircraft_type")
+    assert sorted(records.collect()) == [("1", None), ("2", "Jet")]
     assert sorted(row["reason"] for row in job.quarantine().collect()) == ["malformed", "no_header"]
 
 
 def test_streamed_pages_give_their_kept_offers(spark, data_dir):
-    expected = [{"page_id": page["page_id"], **each} for page in read_all(data_dir) for each in kept_offers(page)]
+    expected = [
+        {"page_id": page["page_id"], **each}
+        for page in read_all(data_dir)
+        for each in kept_offers(page)
+    ]
     assert_rows(stream_page_capture(spark, data_dir), expected)
 
 
@@ -83,7 +95,11 @@ def test_pages_without_offers_are_recorded(spark, awkward_dir, tmp_path):
     replay(lambda stream: job.start(stream, selectors), history, n_deliveries=3)
     pages = read_all(awkward_dir)
     failed = [(page["page_id"], page["outcome"]) for page in pages if not page["usable"]]
-    empty = [(page["page_id"], page["outcome"]) for page in pages if page["usable"] and not kept_offers(page)]
+    empty = [
+        (page["page_id"], page["outcome"])
+        for page in pages
+        if page["usable"] and not kept_offers(page)
+    ]
     assert sorted(job.quarantine().collect()) == sorted(failed)
     assert sorted(job.empty_pages().collect()) == sorted(empty)
 
@@ -112,7 +128,8 @@ def test_day_closes_exactly_a_day_after_its_end(spark, tmp_path, deliver):
     unpriced = offer(3, data_get_time=closing, price="0")
     finished(job.start(deliver("flight_offers", offer(1), almost, unpriced)))
     assert job.read().isEmpty()
-    query = finished(job.start(deliver("flight_offers", offer(4, price="400"), offer(5, data_get_time=closing))))
+    last_in, closer = offer(4, price="400"), offer(5, data_get_time=closing)
+    query = finished(job.start(deliver("flight_offers", last_in, closer)))
     assert [row[2:] for row in job.read().collect()] == [(date(2026, 3, 20), 2, 400, 4)]
     assert rows_in_state(query) == 2
 
@@ -128,7 +145,9 @@ def test_best_offer_is_only_replaced_by_a_better_one(spark, tmp_path, deliver):
 def test_departure_returns_to_the_board_with_a_better_offer(spark, tmp_path, deliver):
     job, boards = LiveBoard(spark, f"{tmp_path}/job"), []
     for batch in ({1: ("a", 500)}, {2: ("b", 400), 3: ("c", 300)}, {4: ("a", 200), 5: ("a", 100)}):
-        offers = (offer(n, departure_city=city, price=str(price)) for n, (city, price) in batch.items())
+        offers = (
+            offer(n, departure_city=city, price=str(price)) for n, (city, price) in batch.items()
+        )
         finished(job.start(deliver("flight_offers", *offers), Preferences(size=2)))
         boards.append([row["offer_id"] for row in sorted(job.read().collect())])
     assert boards == [[1], [3, 2], [5, 3]]
