@@ -17,7 +17,7 @@ def indicators(name: str, value: Column, levels: Iterable[int]) -> dict[str, Col
 
 
 def with_prior(examples: DataFrame, labels: Sequence[float], **others: Column) -> DataFrame:
-    """Add one all-zero example per ``label``, a weak prior that lets a fit work on any data."""
+    """Laplace smoothing: one neutral observation per ``label`` steadies a short history."""
     known = {"label": F.explode(F.lit(list(labels))), **others}
     prior = examples.sparkSession.range(1, numPartitions=1).withColumns(known)
     return examples.unionByName(prior.drop("id"), allowMissingColumns=True).fillna(0)

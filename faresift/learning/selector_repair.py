@@ -125,11 +125,16 @@ def _best_candidates(yields: DataFrame, shapes: DataFrame, min_fit: float) -> Da
 
 
 def propose_selectors(
-    failed: DataFrame, shapes: DataFrame, selectors: Sequence[Selector], min_fit: float = 0.7
+    failed: DataFrame,
+    shapes: DataFrame,
+    selectors: Sequence[Selector],
+    min_fit: float = 0.7,
+    n_layouts: int = 100,
 ) -> DataFrame:
     """New rows for the selector table, each with its ``fit``, to be tried after the old ones.
 
-    A layout counts as a result list only if it shows a price and a flight number or time.
+    A layout counts as a result list only if it shows a price and a flight number or time. The
+    proposals are for people to review, so they cover the `n_layouts` with the most items.
     """
     field, fit, list_step = F.col("field_name"), F.col("fit"), F.col("list_step")
 
@@ -144,15 +149,20 @@ def propose_selectors(
     last_orders = {each.field_name: each.try_order for each in sorted(selectors)}
     taken = F.coalesce(*(F.when(field == name, at) for name, at in last_orders.items()), F.lit(0))
     turn = F.row_number().over(Window.partitionBy(field).orderBy(fit.desc(), "selector"))
-    return (
+    layouts = (
         _best_candidates(_candidate_yields(page_elements(failed)), shapes, min_fit)
         .groupBy(*_LAYOUT)
         .agg(
             F.collect_list(rule(field, F.col("selector"))).alias("rules"),
             F.round(F.avg(fit), 6).alias("fit"),
+            F.max("n_texts").alias("n_items"),
             sells.alias("sells"),
         )
         .where("sells")
+    )
+    return (
+        layouts.orderBy(F.desc("n_items"), *_LAYOUT)
+        .limit(n_layouts)
         .select(F.inline(F.concat(frame, "rules")))
         .groupBy(field, "selector")
         .agg(F.max(fit).alias("fit"))

@@ -1,0 +1,22 @@
+"""Thinning out repeated rows before a shuffle, for streams, whose own deduplication does not."""
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Tasks get this module with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of equal rows per Arrow batch, so that a flood of copies cannot swamp one task."""
+    return rows.mapInArrow(_distinct, rows.schema)

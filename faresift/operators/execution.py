@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faresift.session import task_slots
+from faresift.session import task_count
 
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -11,7 +11,7 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     The number of partitions is explicit because adaptive execution would merge them by size.
     """
-    return rows.repartition(task_slots(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -19,8 +19,8 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     For small inputs with costly rows. A large input is left alone, so it is never shuffled.
     """
-    leaves_cores_idle = 2 * scan.rdd.getNumPartitions() <= task_slots(scan.sparkSession)
-    return deal_out(scan, key) if leaves_cores_idle else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return deal_out(scan, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from faresift.operators.frequent import frequent_items
 
-# A key with more rows than this is split into parts of about this size.
-ROWS_PER_PART = 1_000_000
+# A key with more rows than this is split into parts of about this size, or into _MAX_PARTS.
+ROWS_PER_PART = 100_000
+_MAX_PARTS = 2**16
 
 # Bounds the broadcast list of split keys. A key that misses the list is joined in one piece, and
 # then holds no more than about 1 / MAX_SPLIT_KEYS of the rows.
@@ -47,11 +48,12 @@ def salted_join(
     else:
         counted = facts if census is None else census
         sizes = frequent_items(counted, key_hash, MAX_SPLIT_KEYS, _N_COUNTERS)
+    n_parts = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(_MAX_PARTS))
     hot_keys = (
         sizes.where(F.col("count") > ROWS_PER_PART)
         .orderBy(F.desc("count"))
         .limit(MAX_SPLIT_KEYS)
-        .select(F.col("item").alias("_key"), F.ceil(F.col("count") / ROWS_PER_PART).alias("_parts"))
+        .select(F.col("item").alias("_key"), n_parts.alias("_parts"))
         .toArrow()
     )
     if not hot_keys.num_rows:

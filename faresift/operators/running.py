@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faresift.workspace import materialize
 
 # A block covers 2**BLOCK_BITS consecutive positions of one group.
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _ROW_INDEX_BITS = 33

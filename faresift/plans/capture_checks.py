@@ -35,15 +35,17 @@ def misread_transits(items: DataFrame, city_codes: DataFrame, hub: str = HUB) ->
         .agg(F.count("*").alias("n_offers"))
         .where(written != "")
     )
-    starts = F.transform(F.sequence(F.lit(1), F.length(written)), lambda n: F.left(written, n))
+    longest_name = city_codes.agg(F.zeroifnull(F.max(F.length("city")))).scalar()
+    sizes = F.sequence(F.lit(1), F.greatest(F.least(F.length(written), "longest_name"), F.lit(1)))
     by_code = city_codes.groupBy(F.col("code").alias("written")).agg(F.min("city").alias("coded"))
     likely = F.col("likely_city")
     fault = F.when(captured.isNull(), "unread").when(
         (captured == written) & (likely != written), "run_on"
     )
     return (
-        stops.withColumn("start", F.explode(starts))
-        .join(city_codes, F.col("start") == F.col("city"), "left")
+        stops.withColumn("longest_name", longest_name)
+        .withColumn("size", F.explode(sizes))
+        .join(city_codes, F.left(written, "size") == F.col("city"), "left")
         .groupBy(*stops.columns)
         .agg(F.max("city").alias("named"))
         .join(by_code, "written", "left")

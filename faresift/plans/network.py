@@ -91,6 +91,7 @@ def earliest_arrivals(
     landing = [F.col("to_code").alias("city_code"), F.col("lands").alias("arrival")]
 
     def one_leg_further(arrivals: DataFrame) -> DataFrame:
+        """A city has one arrival per starting day, and each takes one leg per neighbour."""
         ready, missed = F.col("arrival") + min_wait, F.col("missed")
         is_best = (ready <= F.col("leaves")) & (missed.isNull() | (ready > missed))
         onward = arrivals.join(connections, (F.col("city_code") == F.col("from_code")) & is_best)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Sessions and their settings. `build_session` suits these jobs, but any session works."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -48,15 +48,22 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
-def task_slots(spark: SparkSession) -> int:
-    """About how many tasks can run at once, also on a cluster that has yet to scale up."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work whose size Spark cannot see.
+
+    A cluster gets several per core, as it may yet scale up and should lose little with a node.
+    """
     cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+    if is_local(spark):
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def many_paths_settings(spark: SparkSession) -> dict[str, str]:
     """By default Spark starts one listing task per path, which costs more than the listing."""
-    n_tasks = 2 * task_slots(spark)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}

@@ -101,6 +101,15 @@ class StoredTable:
         kept = sorted(set(last["parts"]) - set(stale))
         self._commit(last, kept + self._write_parts(changes), changes.schema, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold any part of the table, for housekeeping to remove.
+
+        Ask while no job is writing: a step that is not yet committed looks the same.
+        """
+        in_use = {f"data/{part.partition('/')[0]}" for part in self._last_commit()["parts"]}
+        steps = {path for path, _ in self._folder.entries("data")}
+        return [f"{self._location}/{step}" for step in sorted(steps - in_use)]
+
     def _touched(self, commit: dict, rows: DataFrame) -> list[str]:
         folders = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))

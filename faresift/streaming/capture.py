@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faresift.functions.times import as_instant, seconds_between
+from faresift.operators.copies import thin_out_copies
 from faresift.plans.items import (
     ITEM_KEY,
     item_is_flight,
@@ -92,9 +93,10 @@ class ItemEnrichment(StreamJob):
                 stay the same for the life of the checkpoint.
         """
         flights = items.where(item_is_flight()).select(
-            *ITEM_KEY,
-            "read_at",
-            item_price().alias("price"),
+            *ITEM_KEY, "read_at", item_price().alias("price")
+        )
+        flights = thin_out_copies(flights).select(
+            "*",
             F.pmod("item_no", F.lit(n_parts)).alias("part"),
             as_instant(F.col("read_at")).alias("read_instant"),
         )

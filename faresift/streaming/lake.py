@@ -57,6 +57,16 @@ class LakeIngest(StreamJob):
         ).where(paths.misplacement(F.col("file_path")).isNull())
         return self._start_appending(_rows_of(files), partition_by=["status"])
 
+    def start_from_notices(self, notices: DataFrame, lake_folder: str) -> StreamingQuery:
+        """Instead of watching the folder, follow a stream that names each new ``file_path`` once.
+
+        Watching lists the whole lake again and again. This lists nothing and needs no `sweep`, so
+        it suits lakes of many millions of files whose storage or crawlers announce new ones.
+        """
+        in_lake = notices.where(paths.misplacement(F.col("file_path")).isNull())
+        files = read_files(in_lake, lake_folder)
+        return self._start_appending(_rows_of(files), partition_by=["status"])
+
     def sweep(self, lake_folder: str) -> None:
         """Take in the files that Spark's file source never delivers: empty and hidden ones.
 

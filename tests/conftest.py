@@ -11,13 +11,15 @@ from tests.support.made_up import write_awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, gives a failed task another try."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             # Clocks here jump on 2026-03-29, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },

@@ -60,6 +60,7 @@ def test_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
     earlier = table.read()
     table.replace(numbers(spark, (1, 11)))
     assert (earlier.collect(), table.read().collect()) == ([(1, 10)], [(1, 11)])
+    assert spark.read.parquet(*table.superseded()).collect() == [(1, 10)]
 
 
 def test_second_writer_is_noticed(spark, tmp_path):

@@ -7,15 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faresift.settings import Preferences
+from faresift.sources.lake import read_lake, restore_archive, unreadable_files
 from faresift.sources.pages import read_pages, read_selectors
 from faresift.sources.stored import StoredTable
+from faresift.sources.tables import read_table
 from faresift.streaming.capture import ItemEnrichment, PageCapture, stream_page_capture
 from faresift.streaming.fares import DailyRouteLows, NewLowAlerts
 from faresift.streaming.job import replay
 from faresift.streaming.lake import LakeIngest, stream_lake_ingest
 from faresift.streaming.ranking import LiveBestOffers, LiveBoard
 from faresift.streaming.sessions import CrawlSessions
-from tests.support.compare import assert_rows, table_rows
+from tests.support.compare import assert_rows, result_rows, table_rows
 from tests.support.made_up import frame, offer, write_folder
 from tests.support.plain_lake import merged_records
 from tests.support.plain_pages import kept_offers, read_all
@@ -80,6 +82,15 @@ def test_ingest_takes_old_files_and_new_headers(spark, tmp_path):
     assert sorted(row["reason"] for row in job.quarantine().collect()) == ["malformed", "no_header"]
 
 
+def test_ingest_from_notices_needs_no_listing(spark, awkward_dir, tmp_path):
+    lake = restore_archive(spark, awkward_dir, f"{tmp_path}/lake")
+    notices = read_table(spark, awkward_dir, "lake_files").select("file_path", "modified_at")
+    job = LakeIngest(spark, f"{tmp_path}/job")
+    replay(lambda stream: job.start_from_notices(stream, lake), (notices, "modified_at"))
+    assert_rows(job.read(), merged_records(table_rows(awkward_dir, "lake_files")))
+    assert_rows(job.quarantine(), result_rows(unreadable_files(read_lake(spark, lake))))
+
+
 def test_streamed_pages_give_their_kept_offers(spark, data_dir):
     expected = [
         {"page_id": page["page_id"], **each}
