@@ -7,7 +7,7 @@ that no offer is left out. Fare statistics trust nothing but a plain positive nu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faresift.functions.text import DIGIT, NON_DIGIT, ascii_digits, matches_whole
+from faresift.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS, ascii_digits, matches_whole
 
 # What a capture writes when it reads no price, and what the ranking puts in place of none.
 PRICE_NOT_READ = 0
@@ -17,14 +17,18 @@ PRICE_MISSING = 999999
 _FITS = "[0-9]{1,18}"
 
 
-def _number(digits: Column) -> Column:
-    return F.regexp_substr(ascii_digits(digits), F.lit(rf"\A{_FITS}\z")).cast("bigint")
+def _number(digits: Column, default: int) -> Column:
+    """A text of ASCII digits as a number; `default` if it is null, empty or too long."""
+    # Unlike a CASE, a replacement evaluates the costly `digits` only once.
+    checked = F.regexp_replace(digits, rf"\A(?!{_FITS}\z).*", str(default))
+    return F.nvl(checked.cast("bigint"), F.lit(default))
 
 
 def shown_price(text: Column) -> Column:
     """The first number in a page's price text, so ``¥1,240.50起`` is 1240; 0 without one."""
-    first_run = F.regexp_extract(F.regexp_replace(text, "[, ]", ""), f"{DIGIT}+", 0)
-    return F.coalesce(_number(first_run), F.lit(PRICE_NOT_READ))
+    # Commas and spaces have no counterpart, which drops them.
+    compact = F.translate(text, f"{FULL_WIDTH_DIGITS}, ", ASCII_DIGITS)
+    return _number(F.regexp_extract(compact, "[0-9]+", 0), PRICE_NOT_READ)
 
 
 def if_read(price: Column) -> Column:
@@ -34,7 +38,7 @@ def if_read(price: Column) -> Column:
 
 def joined_digits(text: Column) -> Column:
     """All digits of `text` as one number, so ``¥1,240.50`` is 124050; 999999 without any."""
-    cleaned = F.coalesce(_number(F.regexp_replace(text, f"{NON_DIGIT}+", "")), F.lit(PRICE_MISSING))
+    cleaned = _number(F.regexp_replace(ascii_digits(text), "[^0-9]+", ""), PRICE_MISSING)
     return F.when(matches_whole(text, _FITS), text.try_cast("bigint")).otherwise(cleaned)
 
 

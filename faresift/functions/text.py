@@ -9,7 +9,6 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 ASCII_DIGITS = "0123456789"
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 DIGIT = "[0-9０-９]"
-NON_DIGIT = "[^0-9０-９]"
 
 
 def strip(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """How likely a route and date is to be cheaper at its next capture.
 
-Lows that stand above their own past, or above their route's, tend to come down, and all rise as
-the flight nears. A logistic regression weighs these signs, each of which uses only the past.
+Lows that stand above their own past, or above their route's, tend to come down. The best of many
+searches is hard to beat, and all fares rise as the flight nears. A logistic regression weighs these
+signs, each of which uses only the past.
 """
 
 import logging
@@ -15,8 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresift.learning.features import indicators, with_prior
-from faresift.plans.offers import daily_lows, read_offers
+from faresift.learning.features import indicators, lead_time_terms, with_prior
+from faresift.plans.offers import dated_fares, read_offers
 from faresift.schema import ROUTE, ROUTE_DATE
 from faresift.sources.stored import publish
 from faresift.workspace import materialize, new_folder
@@ -33,15 +34,18 @@ def _signs() -> dict[str, Column]:
 
     def above(level: Column) -> Column:
         """How far the low stands above `level`, flattened so that misread prices weigh little."""
-        return F.zeroifnull(F.tanh(4 * (low - level)))
+        return F.zeroifnull(F.tanh(3 * (low - level)))
 
     return {
         "above_last": above(F.lag(low).over(series)),
+        "last_move": F.signum(above(F.lag(low).over(series))),
         "above_mean": above(F.avg(low).over(before)),
+        "off_mean": F.abs(above(F.avg(low).over(before))),
         "above_least": above(F.min(low).over(before)),
         "above_route": above(F.avg(low).over(route_so_far)),
         "is_first": F.lag(low).over(series).isNull().cast("double"),
-        "log_lead": F.log1p(lead_days),
+        "log_searches": F.log("n_searches"),
+        **lead_time_terms(lead_days),
         **indicators("weekday", F.weekday("flight_date"), range(6)),
     }
 
@@ -53,7 +57,13 @@ def describe_lows(offers: DataFrame) -> DataFrame:
         "next_day": F.lead("fetch_day").over(series),
         "fell": F.lead("low_fare").over(series) < F.col("low_fare"),
     }
-    return daily_lows(offers).repartition(*ROUTE).withColumns(_signs() | outcome)
+    return (
+        dated_fares(offers)
+        .groupBy(*ROUTE_DATE, "fetch_day")
+        .agg(F.min("fare").alias("low_fare"), F.count_distinct("source_file").alias("n_searches"))
+        .repartition(*ROUTE)
+        .withColumns(_signs() | outcome)
+    )
 
 
 def fit_model(lows: DataFrame, cutoff: date) -> PipelineModel:

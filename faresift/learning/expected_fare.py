@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faresift.functions import trips
 from faresift.functions.text import stripped_or_null
-from faresift.learning.features import clip, indicators, with_prior
+from faresift.learning.features import clip, indicators, lead_time_terms, with_prior
 from faresift.operators.joins import salted_join
 from faresift.operators.running import exact_median
 from faresift.plans.offers import dated_fares, read_offers
@@ -46,10 +46,8 @@ def _traits() -> dict[str, Column]:
 
 
 def _with_features(traits: DataFrame) -> DataFrame:
-    lead_days = F.col("lead_days")
     numbers = {
-        "log_lead": F.log1p(lead_days),
-        "urgency": F.exp(-lead_days / 7),
+        **lead_time_terms(F.col("lead_days")),
         **indicators("weekday", F.col("weekday"), range(7)),
         **indicators("type", F.col("type_priority"), range(3)),
     }

@@ -16,6 +16,11 @@ def indicators(name: str, value: Column, levels: Iterable[int]) -> dict[str, Col
     return {f"{name}_{level}": F.when(value == level, 1.0).otherwise(0.0) for level in levels}
 
 
+def lead_time_terms(lead_days: Column) -> dict[str, Column]:
+    """A slow trend over the days left before a flight, and the steep rise of its last week."""
+    return {"log_lead": F.log1p(lead_days), "urgency": F.exp(-lead_days / 7)}
+
+
 def with_prior(examples: DataFrame, labels: Sequence[float], **others: Column) -> DataFrame:
     """Laplace smoothing: one neutral observation per ``label`` steadies a short history."""
     known = {"label": F.explode(F.lit(list(labels))), **others}

@@ -1,14 +1,13 @@
 """Thinning out repeated rows before a shuffle, for streams, whose own deduplication does not."""
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks get this module with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from faresift.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

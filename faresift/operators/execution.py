@@ -9,9 +9,10 @@ from faresift.session import task_count
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread small rows that each stand for much work, such as paths, over the whole cluster.
 
-    The number of partitions is explicit because adaptive execution would merge them by size.
+    Adaptive execution would merge such partitions by their size. It leaves an explicit number
+    alone, provided that the shuffle is not mistaken for an earlier one on the same keys.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faresift.functions.text import parse_boolean
 from faresift.plans.capture import capture_pages
 from faresift.plans.lake import load_lake, restored_lake
-from faresift.plans.ranking import contenders, recommend
+from faresift.plans.recommendations import contenders, recommend
 from faresift.schema import OFFER_HEADERS, REQUIRED_COLUMNS, MissingColumnsError
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.export import export_board

@@ -14,8 +14,8 @@ from faresift.plans.items import kept_items, offer_columns
 from faresift.plans.lake import restored_lake
 from faresift.schema import OFFER_COLUMNS, OFFER_HEADERS, SEARCH
 from faresift.settings import HUB, OFFERS_PER_SEARCH
-from faresift.sources.folders import write_files
-from faresift.sources.lake import lake_records, list_lake, read_lake, with_types
+from faresift.sources.folders import existing_files, write_files
+from faresift.sources.lake import lake_records, read_lake, with_types
 from faresift.sources.pages import (
     FAILED_OUTCOMES,
     Selector,
@@ -36,9 +36,15 @@ def _with_file_path(pages: DataFrame) -> DataFrame:
     return pages.select(path.alias("file_path"), "page_id", *SEARCH, "fetched_at", "html")
 
 
+def _finished(pages: DataFrame, lake_folder: str) -> DataFrame:
+    return existing_files(pages.where(paths.is_writable(F.col("file_path"))), lake_folder)
+
+
 def _unfinished(pages: DataFrame, lake_folder: str) -> DataFrame:
-    """The pages whose search has no file yet. Stored paths let Spark size the join."""
-    finished = materialize(list_lake(pages.sparkSession, lake_folder), "finished")
+    """The pages whose search has no file yet."""
+    finished = materialize(_finished(pages, lake_folder), "finished")
+    if finished.isEmpty():
+        return pages
     return salted_join(pages, finished, ["file_path"], "page_id", "left_anti")
 
 
@@ -107,18 +113,14 @@ def capture_status(pages: DataFrame, lake_folder: str, output_folder: str) -> Da
     ``status`` is ``written`` or ``empty`` for their own files, ``skipped`` for a file that came
     from elsewhere, and ``failed`` while there is none.
     """
-    spark = pages.sparkSession
-    journal = StoredTable(spark, f"{output_folder}/journal").read()
+    searches = _with_file_path(pages).select("file_path").distinct()
+    journal = StoredTable(pages.sparkSession, f"{output_folder}/journal").read()
     last_entries = best_per_key(journal.withColumn("age", -F.col("run_no")), ["file_path"], ["age"])
     n_records = F.col("n_records")
     status = F.when(n_records > 0, "written").when(n_records == 0, "empty").otherwise("skipped")
-    files = list_lake(spark, lake_folder).join(last_entries, "file_path", "left")
-    return (
-        _with_file_path(pages)
-        .select("file_path")
-        .distinct()
-        .join(files.withColumn("status", status), "file_path", "left")
-        .select("file_path", F.nvl("status", F.lit("failed")).alias("status"), "page_id", n_records)
+    files = _finished(searches, lake_folder).join(last_entries, "file_path", "left")
+    return searches.join(files.withColumn("status", status), "file_path", "left").select(
+        "file_path", F.nvl("status", F.lit("failed")).alias("status"), "page_id", n_records
     )
 
 

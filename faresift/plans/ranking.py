@@ -1,29 +1,21 @@
 """Ranking offers: direct before via the hub before others, then preferred hours, then price."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from faresift.functions import prices, times, trips
 from faresift.functions.text import ascii_digits, strip
-from faresift.operators.joins import salted_join
 from faresift.operators.running import number_rows
-from faresift.operators.selection import best_per_key, top_distinct, top_per_group
+from faresift.operators.selection import best_per_key
 from faresift.plans.cities import read_city_codes, with_codes
-from faresift.plans.offers import priced, read_offers, with_values
-from faresift.schema import DEPARTURE, REQUIRED_COLUMNS, ROUTE, ROUTE_DATE, require_columns
+from faresift.plans.offers import read_offers
+from faresift.schema import DEPARTURE, REQUIRED_COLUMNS, ROUTE_FOLDER, require_columns
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
-from faresift.sources.export import SHOWN_COLUMNS, export_board
-from faresift.sources.tables import read_table
-from faresift.workspace import materialize, new_folder
 
 RANK = ["type_priority", "time_priority", "price_num"]
 OFFER_RANK = [*RANK, "offer_id"]
 
-_ROUTE_FOLDER = [*ROUTE, "date_folder"]
-
 
 def _price_number(offers: DataFrame) -> Column:
     price = F.col("price")
@@ -70,54 +62,6 @@ def with_rank_features(
     )
 
 
-def _identity(offers: DataFrame) -> list[str]:
-    """The columns that tell one offer from another, as far as the table has any."""
-    if "offer_id" in offers.columns:
-        return ["offer_id"]
-    return [name for name in ("source_file", "row_no") if name in offers.columns]
-
-
-def contenders(
-    offers: DataFrame, preferences: Preferences, strict: bool, price_num: Column | None = None
-) -> tuple[DataFrame, list[str]]:
-    """The ranked offers that `recommend` chooses from, and the key of which it keeps one each."""
-    require_columns(offers, [*REQUIRED_COLUMNS, "date_folder"])
-    ranked = with_rank_features(offers, preferences, price_num)
-    if not strict:
-        return ranked, DEPARTURE
-    qualifies = (F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")
-    return ranked.where(qualifies), _ROUTE_FOLDER
-
-
-def recommend(
-    offers: DataFrame,
-    preferences: Preferences = DEFAULT_PREFERENCES,
-    strict: bool = False,
-    price_num: Column | None = None,
-) -> DataFrame:
-    """The best departures in any offer table, each with its best offer and a ``place``.
-
-    A departure is a route, date folder and departure time as written; the folder is shown as the
-    flight date. Ties go by ``offer_id``, or else by ``source_file`` and ``row_no``, or else by
-    the shown columns.
-
-    Args:
-        strict: take the preferences as conditions. Only trips through the hub in the preferred
-            hours qualify, one per route and date folder, and nothing fills up a short list.
-        price_num: as for `with_rank_features`.
-
-    Raises:
-        MissingColumnsError: if a city, date folder, departure time or price column is missing.
-    """
-    ranked, key = contenders(offers, preferences, strict, price_num)
-    ranked = ranked.withColumn("flight_date", F.col("date_folder"))
-    shown, identity = [name for name in SHOWN_COLUMNS if name in ranked.columns], _identity(offers)
-    order = [*RANK, *(identity or shown)]
-    needed = ranked.select(*dict.fromkeys([*key, *order, *shown]))
-    board = top_distinct(needed, key, order, preferences.size)
-    return board.select("place", *shown, "price_num", *identity)
-
-
 def ranked_departures(
     offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES, *carried: str
 ) -> DataFrame:
@@ -163,8 +107,8 @@ def best_per_real_departure(
 def cheapest_by_route_and_folder(offers: DataFrame) -> DataFrame:
     """The cheapest offer of each route and date folder, whatever its type and time."""
     own = ["offer_id", "price_num", "flight_no", "airline_name", "departure_time", "transit_city"]
-    cleaned = offers.withColumn("price_num", _price_number(offers)).select(*_ROUTE_FOLDER, *own)
-    return best_per_key(cleaned, _ROUTE_FOLDER, ["price_num", "offer_id"], n_offers=F.count("*"))
+    cleaned = offers.withColumn("price_num", _price_number(offers)).select(*ROUTE_FOLDER, *own)
+    return best_per_key(cleaned, ROUTE_FOLDER, ["price_num", "offer_id"], n_offers=F.count("*"))
 
 
 def full_ranking(offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES) -> DataFrame:
@@ -179,106 +123,6 @@ def full_ranking(offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENC
     )
 
 
-def recommend_per_route(
-    offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES
-) -> DataFrame:
-    """The best departures of every route, over all dates."""
-    best = best_per_key(ranked_departures(offers, preferences, "flight_no"), DEPARTURE, OFFER_RANK)
-    return top_per_group(best, ROUTE, OFFER_RANK, preferences.size).select(
-        *ROUTE,
-        "place",
-        "offer_id",
-        "date_folder",
-        "departure_time",
-        "flight_no",
-        "flight_type",
-        "price_num",
-    )
-
-
-def _best_departures_per(group: list[str], ranked: DataFrame, size: int) -> DataFrame:
-    best = best_per_key(ranked, list(dict.fromkeys([*group, *DEPARTURE])), OFFER_RANK)
-    return top_per_group(best, group, OFFER_RANK, size).drop("place")
-
-
-def _requested_routes(plans: DataFrame) -> DataFrame:
-    """Each plan's distinct routes with its ``first_date`` and ``last_date``; bad ones are open."""
-    destinations = F.array_distinct(F.array_append("destinations", F.col("hub_city")))
-    first_date = F.nvl(times.parse_date(F.col("begin_date")), F.expr("DATE '0001-01-01'"))
-    last_date = F.nvl(times.parse_date(F.col("end_date")), F.expr("DATE '9999-12-31'"))
-    requests = (
-        plans.withColumn("departure_city", F.explode(F.array_distinct("origins")))
-        .withColumn("arrival_city", F.explode(destinations))
-        .select("plan_id", *ROUTE, first_date.alias("first_date"), last_date.alias("last_date"))
-    )
-    return with_values(requests, ROUTE)
-
-
-def recommend_per_plan(
-    plans: DataFrame, offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES
-) -> DataFrame:
-    """The best departures for each plan's own cities and dates.
-
-    Plans never meet raw offers. A departure in a plan's list must also be in the list of its
-    route and flight date, so offers are first cut down to those. Each distinct request, a route
-    with a date range, is then answered once for all plans that share it.
-    """
-    size, request = preferences.size, [*ROUTE, "first_date", "last_date"]
-    ranked = ranked_departures(with_values(offers, ROUTE_DATE), preferences, "flight_date")
-    candidates = materialize(_best_departures_per(ROUTE_DATE, ranked, size), "candidates")
-    calendars = candidates.groupBy(*ROUTE).agg(F.collect_set("flight_date").alias("calendar"))
-
-    requests = _requested_routes(plans)
-    first_date, last_date = F.col("first_date"), F.col("last_date")
-    in_range = F.filter("calendar", lambda day: day.between(first_date, last_date))
-    requested_days = (
-        requests.select(*request)
-        .distinct()
-        .join(calendars, ROUTE)
-        .select(*request, F.explode(in_range).alias("flight_date"))
-    )
-    answers = _best_departures_per(request, requested_days.join(candidates, ROUTE_DATE), size)
-    fitting = salted_join(requests, answers, request, spread_by="plan_id")
-    return top_per_group(fitting, ["plan_id"], OFFER_RANK, size).select(
-        "plan_id", "place", "offer_id", *DEPARTURE, "flight_type", "price_num"
-    )
-
-
-def recommend_bookable(
-    offers: DataFrame, today: date, preferences: Preferences = DEFAULT_PREFERENCES
-) -> DataFrame:
-    """The best departures on sale `today`: future flights, as last captured, with a real fare."""
-    known = (
-        with_values(offers, ROUTE)
-        .withColumn("fetch_day", F.col("data_get_time").cast("date"))
-        .where((F.col("fetch_day") <= today) & (F.col("flight_date") > today))
-    )
-    capture = [*ROUTE_DATE, "fetch_day"]
-    latest = known.groupBy(*ROUTE_DATE).agg(F.max("fetch_day").alias("fetch_day"))
-    on_sale = salted_join(priced(known, []), latest, capture, "offer_id", "left_semi", census=known)
-    shown = [*ROUTE_DATE, "departure_time", "fetch_day", "flight_type", "fare"]
-    ranked = with_rank_features(on_sale, preferences, F.col("fare")).select(*OFFER_RANK, *shown)
-    board = top_distinct(ranked, [*ROUTE_DATE, "departure_time"], OFFER_RANK, preferences.size)
-    return board.select("place", "offer_id", *shown)
-
-
-def rank_offers_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best departures of the offer table."""
-    return recommend(read_offers(spark, data_dir))
-
-
-def rank_priced_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best departures when a price that could not be read no longer counts as cheapest."""
-    return recommend(read_offers(spark, data_dir), Preferences(zero_is_missing=True))
-
-
-def strict_hub_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cheapest afternoon trips through the hub, also exported as a file."""
-    board = recommend(read_offers(spark, data_dir), strict=True)
-    export_board(board, new_folder(spark, "export"))
-    return board
-
-
 def offer_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's type, time and price as the ranking sees them."""
     return with_rank_features(read_offers(spark, data_dir)).select(
@@ -310,21 +154,3 @@ def best_offer_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_per_route_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest offer of each route and date folder."""
     return cheapest_by_route_and_folder(read_offers(spark, data_dir))
-
-
-def top_ten_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommended departures for every route."""
-    return recommend_per_route(read_offers(spark, data_dir))
-
-
-def top_ten_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommended departures for every capture plan."""
-    plans = read_table(spark, data_dir, "crawl_plans")
-    return recommend_per_plan(plans, read_offers(spark, data_dir))
-
-
-def current_top_ten(
-    spark: SparkSession, data_dir: str, today: date = date(2026, 3, 25)
-) -> DataFrame:
-    """The ten best departures that can still be booked `today`."""
-    return recommend_bookable(read_offers(spark, data_dir), today)

@@ -1,6 +1,6 @@
 """The rankings as DuckDB SQL."""
 
-from faresift.plans.offers_sql import OFFERS_SQL, strip, to_ascii, to_code, to_date
+from faresift.plans.offers_sql import OFFERS_SQL, strip, to_ascii, to_code
 
 RANK = "type_priority, time_priority, price_num, offer_id"
 DEPARTURE = "departure_city, arrival_city, date_folder, departure_time"
@@ -17,37 +17,6 @@ kept AS (
 )
 """
 
-_BOARD = f"""
-SELECT (row_number() OVER (ORDER BY {RANK}))::INT AS place, date_folder AS flight_date,
-    departure_city, departure_airport, departure_time, arrival_city, arrival_airport, arrival_time,
-    arrival_next_day, transit_city, flight_type, airline_name, flight_no, aircraft_type, duration,
-    price, price_num, offer_id
-FROM kept QUALIFY place <= 10
-"""
-
-TOP_TEN_SQL = f"WITH {KEPT_SQL} {_BOARD}"
-
-PRICED_TOP_TEN_SQL = f"""
-WITH {OFFERS_SQL},
-kept AS (
-    SELECT * FROM (SELECT * REPLACE (if(price_num = 0, 999999, price_num) AS price_num) FROM offers)
-    QUALIFY row_number() OVER (PARTITION BY {DEPARTURE} ORDER BY {RANK}) = 1
-)
-{_BOARD}
-"""
-
-STRICT_TOP_TEN_SQL = f"""
-WITH {OFFERS_SQL},
-kept AS (
-    SELECT * FROM offers
-    WHERE transit_city LIKE '%上海%' AND transit_city NOT LIKE '%直飞%' AND in_window
-        AND {strip("arrival_city")} IS DISTINCT FROM '上海'
-    QUALIFY row_number() OVER (
-        PARTITION BY departure_city, arrival_city, date_folder ORDER BY price_num, offer_id) = 1
-)
-{_BOARD}
-"""
-
 RANK_FEATURES_SQL = f"""
 WITH {OFFERS_SQL}
 SELECT offer_id, flight_type, type_priority, depart_hhmm, in_window, time_priority, price_num
@@ -94,49 +63,3 @@ FROM offers
 WINDOW route_date AS (PARTITION BY departure_city, arrival_city, date_folder)
 QUALIFY row_number() OVER (route_date ORDER BY price_num, offer_id) = 1
 """
-
-TOP_TEN_PER_ROUTE_SQL = f"""
-WITH {KEPT_SQL}
-SELECT departure_city, arrival_city,
-    (row_number() OVER (PARTITION BY departure_city, arrival_city ORDER BY {RANK}))::INT AS place,
-    offer_id, date_folder, departure_time, flight_no, flight_type, price_num
-FROM kept QUALIFY place <= 10
-"""
-
-TOP_TEN_PER_PLAN_SQL = f"""
-WITH {OFFERS_SQL},
-wishes AS (
-    SELECT DISTINCT plan_id, unnest(origins) AS origin, destinations, hub_city,
-        {to_date("begin_date")} AS first_date, {to_date("end_date")} AS last_date
-    FROM crawl_plans
-),
-kept AS (
-    SELECT plan_id, {DEPARTURE}, flight_type, {RANK}
-    FROM wishes JOIN offers ON departure_city = origin
-    WHERE (list_contains(destinations, arrival_city) OR arrival_city = hub_city)
-        AND flight_date >= coalesce(first_date, flight_date)
-        AND flight_date <= coalesce(last_date, flight_date)
-    QUALIFY row_number() OVER (PARTITION BY plan_id, {DEPARTURE} ORDER BY {RANK}) = 1
-)
-SELECT plan_id, (row_number() OVER (PARTITION BY plan_id ORDER BY {RANK}))::INT AS place,
-    offer_id, {DEPARTURE}, flight_type, price_num
-FROM kept QUALIFY place <= 10
-"""
-
-BOOKABLE_TOP_TEN_SQL = f"""
-WITH {OFFERS_SQL},
-latest AS (
-    SELECT * FROM offers
-    WHERE departure_city IS NOT NULL AND arrival_city IS NOT NULL
-        AND fetch_day <= DATE '2026-03-25' AND flight_date > DATE '2026-03-25'
-    QUALIFY fetch_day = max(fetch_day) OVER (PARTITION BY departure_city, arrival_city, flight_date)
-),
-kept AS (
-    SELECT * FROM latest WHERE fare IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY departure_city, arrival_city, flight_date, departure_time ORDER BY {RANK}) = 1
-)
-SELECT (row_number() OVER (ORDER BY {RANK}))::INT AS place, offer_id, departure_city, arrival_city,
-    flight_date, departure_time, fetch_day, flight_type, fare
-FROM kept QUALIFY place <= 10
-"""

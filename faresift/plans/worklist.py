@@ -27,6 +27,11 @@ def _is_set(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 
 
+def _targets() -> Column:
+    """Where a plan searches to from each origin: its destinations, and then the hub."""
+    return F.array_append(F.array_compact("destinations"), F.col("hub_city"))
+
+
 def _with_schedule(plans: DataFrame) -> DataFrame:
     """Add ``fault`` (what is wrong with the date settings), ``first_day`` and ``n_dates``.
 
@@ -79,7 +84,7 @@ def validate_plans(plans: DataFrame) -> DataFrame:
 
 def expand_routes(plans: DataFrame) -> DataFrame:
     """Each plan's routes in working order: per origin its destinations, then the hub, direct."""
-    targets = F.array_append(F.array_compact("destinations"), F.col("hub_city"))
+    targets = _targets()
     n_targets, target_no = F.col("n_targets"), F.col("target_index") + 1
     return (
         plans.select(
@@ -109,18 +114,19 @@ def expand_dates(plans: DataFrame) -> DataFrame:
     )
 
 
+def with_distinct_routes(plans: DataFrame) -> DataFrame:
+    """One row per plan, ``origin`` and ``destination``; repeats go before the lists are paired."""
+    origins = F.explode(F.array_distinct(F.array_compact("origins")))
+    destinations = F.explode(F.array_distinct(_targets()))
+    return plans.withColumn("origin", origins).withColumn("destination", destinations)
+
+
 def planned_searches(plans: DataFrame) -> DataFrame:
     """One row per plan, distinct route and flight date, with the ``file_path`` it should fill.
 
-    Repeated cities are dropped within the plan's row, so the expanded rows need no ``distinct``.
     Routes are dealt out before they multiply by dates, so a huge plan is shared by many tasks.
     """
-    targets = F.array_append(F.array_compact("destinations"), F.col("hub_city"))
-    routes = (
-        _with_schedule(plans)
-        .withColumn("origin", F.explode(F.array_distinct(F.array_compact("origins"))))
-        .withColumn("destination", F.explode(F.array_distinct(targets)))
-    )
+    routes = with_distinct_routes(_with_schedule(plans))
     path = lake_path(F.col("flight_date"), F.col("run_date"), F.col("origin"), F.col("destination"))
     searches = _with_flight_dates(deal_out(routes, "plan_id", "origin", "destination"))
     return searches.select("plan_id", *SEARCH, "run_date", path.alias("file_path"))

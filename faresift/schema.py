@@ -61,7 +61,8 @@ REQUIRED_COLUMNS = ["departure_city", "arrival_city", "departure_time", "price"]
 
 ROUTE = ["departure_city", "arrival_city"]
 ROUTE_DATE = [*ROUTE, "flight_date"]
-DEPARTURE = [*ROUTE, "date_folder", "departure_time"]
+ROUTE_FOLDER = [*ROUTE, "date_folder"]
+DEPARTURE = [*ROUTE_FOLDER, "departure_time"]
 SEARCH = ["origin", "destination", "flight_date"]
 
 

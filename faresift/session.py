@@ -1,8 +1,10 @@
 """Sessions and their settings. `build_session` suits these jobs, but any session works."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -67,3 +69,8 @@ def task_count(spark: SparkSession) -> int:
 def many_paths_settings(spark: SparkSession) -> dict[str, str]:
     """By default Spark starts one listing task per path, which costs more than the listing."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's code travel with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

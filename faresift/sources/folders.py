@@ -5,20 +5,18 @@ of every file in one process, and it hides empty files and names that start with
 all of which a lake has to account for.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.operators.execution import deal_out
+from faresift.session import send_with_tasks
 from faresift.sources.storage import Folder
 
-# Tasks get this module with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,6 +60,11 @@ def _read(folder: Folder, batches: Batches) -> Batches:
     yield _batch(files, _FILE)
 
 
+def _existing(folder: Folder, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.filter(pa.array(map(folder.exists, batch[0].to_pylist()), pa.bool_()))
+
+
 def _create(folder: Folder, batches: Batches) -> Batches:
     written = sum(folder.create(path, content) for path, content in _rows(batches))
     yield pa.record_batch({"n_written": pa.array([written], pa.int64())})
@@ -86,6 +89,14 @@ def list_files(
     return below.where("is_file").select("file_path")
 
 
+def existing_files(paths: DataFrame, location: str) -> DataFrame:
+    """The distinct ``file_path`` values that exist. The work grows with them, not the folder."""
+    wanted = deal_out(paths.select("file_path").distinct(), "file_path")
+    return wanted.mapInArrow(
+        partial(_existing, Folder(paths.sparkSession, location)), wanted.schema
+    )
+
+
 def read_files(paths: DataFrame, location: str) -> DataFrame:
     """``file_path`` and ``file_bytes`` for each path; null bytes if it is gone or forbidden."""
     reader = partial(_read, Folder(paths.sparkSession, location))

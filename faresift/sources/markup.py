@@ -6,15 +6,13 @@ every decision about a page are column expressions.
 """
 
 import re
-import sys
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from html import unescape
 
-from pyspark import cloudpickle
+from faresift.session import send_with_tasks
 
-# Tasks get this module with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # HTML's void elements, then those whose content is not text.
 _CHILDLESS = frozenset(

@@ -4,7 +4,6 @@ Each field has a list of selectors that are tried in order, so a new page layout
 in that table and no new code. A page is handled within its row and is never shuffled.
 """
 
-import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -12,7 +11,6 @@ from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -20,11 +18,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from faresift.functions.text import has_text, stripped_or_null
 from faresift.operators.execution import use_all_cores
 from faresift.schema import ITEM_FIELDS
+from faresift.session import send_with_tasks
 from faresift.sources.markup import element_matcher, page_splitter, simple_selector
 from faresift.sources.tables import read_table
 
-# Tasks get this module's scanner with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # Fields that describe the page. All others are texts of an item.
 LIST, NO_RESULT, ITEM = PAGE_FIELDS = ("list", "no_result", "item")

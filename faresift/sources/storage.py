@@ -2,17 +2,16 @@
 
 import os
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Tasks get this module with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from faresift.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 
 class Folder:
@@ -59,6 +58,10 @@ class Folder:
         for entry in self._files.get_file_info(selector):
             yield entry.path[len(self._root) + 1 :], entry.is_file
 
+    def exists(self, path: str) -> bool:
+        """Whether there is anything at `path`."""
+        return self._files.get_file_info(self._resolve(path)).type != fs.FileType.NotFound
+
     def read(self, path: str) -> bytes:
         """The whole content of a file."""
         with self._files.open_input_stream(self._resolve(path), compression=None) as stream:
@@ -69,9 +72,9 @@ class Folder:
 
         The file gets its name only when it is complete, so a stop never leaves half of one.
         """
-        target = self._resolve(path)
-        if self._files.get_file_info(target).type != fs.FileType.NotFound:
+        if self.exists(path):
             return False
+        target = self._resolve(path)
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
         self._files.create_dir(parent)

@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            # Small inputs finish before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             # Clocks here jump on 2026-03-29, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -19,6 +19,8 @@ from faresift.plans import (
     quality_sql,
     ranking,
     ranking_sql,
+    recommendations,
+    recommendations_sql,
     stores,
     stores_sql,
     worklist,
@@ -60,14 +62,14 @@ STATED_RESULTS = {
     ranking.best_offer_normalized: ranking_sql.BEST_PER_REAL_DEPARTURE_SQL,
     ranking.best_offer_per_departure: ranking_sql.BEST_PER_DEPARTURE_SQL,
     ranking.cheapest_per_route_date: ranking_sql.CHEAPEST_BY_ROUTE_AND_FOLDER_SQL,
-    ranking.current_top_ten: ranking_sql.BOOKABLE_TOP_TEN_SQL,
+    recommendations.current_top_ten: recommendations_sql.BOOKABLE_TOP_TEN_SQL,
     ranking.offer_rank_features: ranking_sql.RANK_FEATURES_SQL,
     ranking.offers_full_ranking: ranking_sql.FULL_RANKING_SQL,
-    ranking.rank_offers_top_ten: ranking_sql.TOP_TEN_SQL,
-    ranking.rank_priced_top_ten: ranking_sql.PRICED_TOP_TEN_SQL,
-    ranking.strict_hub_top_ten: ranking_sql.STRICT_TOP_TEN_SQL,
-    ranking.top_ten_per_plan: ranking_sql.TOP_TEN_PER_PLAN_SQL,
-    ranking.top_ten_per_route: ranking_sql.TOP_TEN_PER_ROUTE_SQL,
+    recommendations.rank_offers_top_ten: recommendations_sql.TOP_TEN_SQL,
+    recommendations.rank_priced_top_ten: recommendations_sql.PRICED_TOP_TEN_SQL,
+    recommendations.strict_hub_top_ten: recommendations_sql.STRICT_TOP_TEN_SQL,
+    recommendations.top_ten_per_plan: recommendations_sql.TOP_TEN_PER_PLAN_SQL,
+    recommendations.top_ten_per_route: recommendations_sql.TOP_TEN_PER_ROUTE_SQL,
     stores.best_offers_upsert: stores_sql.BEST_OFFERS_SQL,
     stores.current_offers_upsert: stores_sql.CURRENT_OFFERS_SQL,
     stores.merge_crawler_lakes: stores_sql.MERGED_LAKES_SQL,

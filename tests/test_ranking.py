@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from faresift.plans.ranking import recommend
+from faresift.plans.recommendations import recommend
 from faresift.schema import MissingColumnsError
 from faresift.settings import Preferences
 from faresift.sources.export import export_board
