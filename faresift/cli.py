@@ -5,18 +5,19 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faresift.plans.analysis import Analysis, analyze_lake, capture_and_analyze
 from faresift.plans.capture import capture_pages
 from faresift.plans.lake import audit_files, compact_lake
-from faresift.plans.worklist import coverage, write_work_list
+from faresift.plans.worklist import coverage, with_defaults, write_work_list
 from faresift.session import build_session
 from faresift.settings import DEFAULT_PREFERENCES, OFFERS_PER_SEARCH, Preferences
 from faresift.sources.folders import list_files, read_files
 from faresift.sources.lake import list_lake, parse_files, read_lake
 from faresift.sources.pages import load_selectors
 from faresift.sources.stored import publish
+from faresift.sources.tables import read_settings
 from faresift.streaming.lake import LakeIngest
 
 Arguments = argparse.Namespace
@@ -25,9 +26,9 @@ _LOCATIONS = {
     "lake": "folder of the dated CSV lake",
     "output": "folder for the job's tables and files",
     "pages": "Parquet table of saved result pages",
-    "selectors": "Parquet table of CSS selectors",
-    "plans": "Parquet table of capture plans",
-    "city-codes": "Parquet table of city codes",
+    "selectors": "CSS selectors, as Parquet or .json",
+    "plans": "capture plans, as Parquet or .json",
+    "city-codes": "city codes, as Parquet or .json",
 }
 
 
@@ -35,6 +36,10 @@ def _preferences(arguments: Arguments) -> Preferences:
     return Preferences(arguments.hub, *arguments.hours, arguments.size, arguments.zero_is_missing)
 
 
+def _plans(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return with_defaults(read_settings(spark, arguments.plans, "crawl_plans"), date.today())
+
+
 def _show(run: Analysis, size: int) -> None:
     run.board.orderBy("place").show(size, truncate=False)
     print(f"exported to {run.export_path}" if run.export_path else "nothing to export")
@@ -43,9 +48,9 @@ def _show(run: Analysis, size: int) -> None:
 def plan(spark: SparkSession, arguments: Arguments) -> None:
     """Write the searches that the plans ask for and the lake does not have yet."""
     work_list = write_work_list(
-        spark.read.parquet(arguments.plans),
+        _plans(spark, arguments),
         list_lake(spark, arguments.lake),
-        spark.read.parquet(arguments.city_codes),
+        read_settings(spark, arguments.city_codes, "city_codes"),
         arguments.output,
     )
     print(f"{work_list.count()} searches are pending")
@@ -55,7 +60,7 @@ def capture(spark: SparkSession, arguments: Arguments) -> None:
     """Extract offers from saved pages and add one file per search to the lake."""
     n_written = capture_pages(
         spark.read.parquet(arguments.pages),
-        load_selectors(spark.read.parquet(arguments.selectors)),
+        load_selectors(read_settings(spark, arguments.selectors, "page_selectors")),
         arguments.lake,
         arguments.output,
         arguments.hub,
@@ -75,7 +80,7 @@ def run(spark: SparkSession, arguments: Arguments) -> None:
     """Capture and then analyze."""
     outcome = capture_and_analyze(
         spark.read.parquet(arguments.pages),
-        load_selectors(spark.read.parquet(arguments.selectors)),
+        load_selectors(read_settings(spark, arguments.selectors, "page_selectors")),
         arguments.lake,
         arguments.output,
         _preferences(arguments),
@@ -91,7 +96,7 @@ def audit(spark: SparkSession, arguments: Arguments) -> None:
 
 def cover(spark: SparkSession, arguments: Arguments) -> None:
     """Write what the lake holds for every planned search."""
-    covered = coverage(spark.read.parquet(arguments.plans), read_lake(spark, arguments.lake))
+    covered = coverage(_plans(spark, arguments), read_lake(spark, arguments.lake))
     publish(covered, f"{arguments.output}/coverage").groupBy("status").count().show()
 
 

@@ -14,8 +14,9 @@ def ordered_batches(rows: DataFrame, column: str, n_batches: int) -> list[Column
         raise ValueError("n_batches must be at least 1")
     value, data_type = F.col(column), rows.schema[column].dataType
     shares = [step / n_batches for step in range(1, n_batches + 1)]
+    rough_quantiles = F.percentile_approx(value, shares, accuracy=100)
     # As text, a local time comes back unchanged whatever the time zones involved.
-    quantiles = rows.agg(F.percentile_approx(value, shares).cast("array<string>")).first()[0]
+    quantiles = rows.agg(rough_quantiles.cast("array<string>")).first()[0]
     if quantiles is None or n_batches == 1:
         return [F.lit(index == 0) for index in range(n_batches)]
     cuts = [F.lit(text).cast(data_type) for text in quantiles[:-1]]

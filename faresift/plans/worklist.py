@@ -1,6 +1,7 @@
 """From capture plans to searches: which to make, which are still open and what they found."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from faresift.functions.times import parse_date
 from faresift.operators.execution import deal_out, with_columns_once
 from faresift.plans.cities import read_city_codes, with_codes
 from faresift.schema import SEARCH
+from faresift.settings import PLAN_DEFAULTS
 from faresift.sources.lake import parse_files, read_archive
 from faresift.sources.stored import publish, set_aside
 from faresift.sources.tables import read_table
@@ -23,6 +25,11 @@ def read_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_plans")
 
 
+def with_defaults(plans: DataFrame, today: date) -> DataFrame:
+    """Fill in what hand-written plans leave out: `PLAN_DEFAULTS`, and `today` as the run date."""
+    return plans.fillna(PLAN_DEFAULTS).withColumn("run_date", F.nvl("run_date", F.lit(today)))
+
+
 def _is_set(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 

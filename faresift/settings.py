@@ -11,6 +11,9 @@ OFFERS_PER_SEARCH = 5
 # A search is given up after this many failed page loads.
 MAX_LOADS = 3
 
+# What a plan means by the settings that it leaves out: every one of 60 days, from tomorrow.
+PLAN_DEFAULTS = {"hub_city": HUB, "crawl_days": 60, "days_interval": 1, "start_interval": 1}
+
 
 @dataclass(frozen=True)
 class Preferences:

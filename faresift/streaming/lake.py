@@ -27,8 +27,8 @@ _SCHEMA = ", ".join(f"{name} {'int' if name == 'row_no' else 'string'}" for name
 # Spark counts 4 MB for opening a file, which would give a task no more than 32 of them.
 _TINY_FILES = {"spark.sql.files.openCostInBytes": str(2**16)}
 
-# Names that Spark's file source takes for its own bookkeeping.
-_HIDDEN_PATH = r"/(\.|_[^/=]*(/|\z))|\._COPYING_/"
+# Paths that Spark's file source may take for bookkeeping, or cannot open because of a colon.
+_UNWATCHABLE = r"/[._]|\._COPYING_/|:[^/]*\z"
 
 
 def _rows_of(files: DataFrame) -> DataFrame:
@@ -49,13 +49,16 @@ class LakeIngest(StreamJob):
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
             .option("maxFilesPerTrigger", max_files_per_batch)
             .load(lake_folder)
+            .where(~F.col("_metadata.file_name").contains(":"))
         )
         without_host = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
         files = arrivals.select(
             F.substr(without_host, F.lit(len(lake.path) + 2)).alias("file_path"),
             F.col("content").alias("file_bytes"),
-        ).where(paths.misplacement(F.col("file_path")).isNull())
-        return self._start_appending(_rows_of(files), partition_by=["status"])
+        )
+        path = F.col("file_path")
+        watched = files.where(paths.misplacement(path).isNull() & ~path.rlike(_UNWATCHABLE))
+        return self._start_appending(_rows_of(watched), partition_by=["status"])
 
     def start_from_notices(self, notices: DataFrame, lake_folder: str) -> StreamingQuery:
         """Instead of watching the folder, follow a stream that names each new ``file_path`` once.
@@ -68,7 +71,7 @@ class LakeIngest(StreamJob):
         return self._start_appending(_rows_of(files), partition_by=["status"])
 
     def sweep(self, lake_folder: str) -> None:
-        """Take in the files that Spark's file source never delivers: empty and hidden ones.
+        """Take in the files that watching never delivers: empty ones and some odd names.
 
         It can run at any time and any number of times, also while the stream is running.
         """
@@ -77,7 +80,7 @@ class LakeIngest(StreamJob):
             streamed, F.col("file_path") == F.col("source_file"), "left_anti"
         )
         overlooked = read_files(unseen, lake_folder).where(
-            (F.octet_length("file_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_PATH)
+            (F.octet_length("file_bytes") == 0) | F.col("file_path").rlike(_UNWATCHABLE)
         )
         self._swept().replace(_rows_of(overlooked))
 

@@ -173,6 +173,7 @@ def _lake_files(rng, offers):
             f"{day}_bak/{fetch_day}/{name}.csv",
             f"{day}/_again 1%20[a]/{name}.csv",
             f"{day}/{fetch_day}/.{name}.csv",
+            f"{day}/again 12:30/1:{name}.csv",
             f"{day}/{fetch_day}/{name}.CSV",
             f"{day}/{fetch_day}/old.csv/{name}.csv",
             f"{day}/{name}.csv",

@@ -27,3 +27,13 @@ def test_commands_work_on_one_lake(spark, awkward_dir, tmp_path, capsys):
     assert "found" in command("cover", plans="crawl_plans")
     assert command("compact") == f"{n_records} records were stored\n"
     assert command("ingest") == f"the merged table has {n_records} records\n"
+
+
+def test_hand_written_plan_gets_defaults(spark, tmp_path, capsys):
+    (tmp_path / "plans.json").write_text(
+        '[{"plan_id": 1, "origins": ["a"], "destinations": ["b"]}]'
+    )
+    (tmp_path / "codes.json").write_text("[]")
+    settings = [f"--plans={tmp_path}/plans.json", f"--city-codes={tmp_path}/codes.json"]
+    main(["plan", *settings, f"--lake={tmp_path}/lake", f"--output={tmp_path}/out"])
+    assert capsys.readouterr().out == "120 searches are pending\n"
