@@ -64,8 +64,8 @@ def number_within(
     if groups is not None:
         blocks = blocks.join(groups, list(keys))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    numbered = blocked.join(blocks, block).withColumn(name, F.col("_before") + in_block)
-    return numbered.drop("_block", "_before")
+    numbered = blocked.withColumn(name, in_block).join(blocks, block)
+    return numbered.withColumn(name, F.col("_before") + F.col(name)).drop("_block", "_before")
 
 
 def earlier_min(
@@ -84,8 +84,8 @@ def earlier_min(
         .where(F.col("_low").isNotNull())
     )
     in_block = F.min(value).over(earlier.partitionBy(*block).orderBy(position))
-    low = F.least(in_block, "_low").alias(name)
-    return blocked.join(carried, block, "left").select(*rows.columns, low)
+    lows = blocked.withColumn(name, in_block).join(carried, block, "left")
+    return lows.select(*rows.columns, F.least(name, "_low").alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -113,14 +113,25 @@ class CurrentOffers:
 
 
 class MergedLakes:
-    """The lakes of many crawlers as one store, partitioned by flight day and fetch day.
+    """The lakes of many crawlers as one store, partitioned by flight date and fetch date.
 
     A file's ``target`` is its path without the crawler's folder. Of the files with one target
     the newest is kept whole, and ``n_versions`` counts them all.
+
+    Args:
+        period: ``day`` or ``week``, the stretch of each date that a partition covers. Weeks spare
+            a small store thousands of tiny files. It is fixed for the life of the store.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._table = StoredTable(spark, location, ["flight_day", "fetch_day"])
+    # From about this size on, a partition per pair of days holds a file worth opening.
+    MIN_OFFERS_FOR_DAYS = 100_000_000
+
+    def __init__(self, spark: SparkSession, location: str, period: str = "day"):
+        if period not in ("day", "week"):
+            raise ValueError("period must be day or week")
+        self._table = StoredTable(
+            spark, location, [f"flight_{period}", f"fetch_{period}"], ["flight_day", "fetch_day"]
+        )
 
     def apply(self, offers: DataFrame, batch_id: BatchId) -> None:
         """Merge a batch of whole files. Other targets of the same dates stay in place."""
@@ -130,8 +141,12 @@ class MergedLakes:
             .agg(F.max("data_get_time").alias("file_time"), F.lit(1).alias("n_versions"))
             .withColumn("target", F.substr(source_file, F.instr(source_file, "/") + 1))
         )
-        winners = self._newest(files).withColumns(
-            {"flight_day": paths.flight_day(target), "fetch_day": paths.fetch_day(target)}
+        winners = (
+            self._newest(files)
+            .withColumn("flight_day", paths.flight_day(target))
+            .withColumn("fetch_day", paths.fetch_day(target))
+            .withColumn("flight_week", week_start(F.col("flight_day")))
+            .withColumn("fetch_week", week_start(F.col("fetch_day")))
         )
         changes = number_within(offers, ["source_file"], "offer_id", "row_no", groups=winners)
         self._table.merge(changes, self._combine, batch_id)
@@ -153,7 +168,7 @@ class MergedLakes:
         return salted_join(both.drop("n_versions"), winners, file, "offer_id")
 
     def read(self) -> DataFrame:
-        """All columns of the kept offers. Filters on the two days skip other partitions."""
+        """All columns of the kept offers. Filters on the two periods skip other partitions."""
         return self._table.read().drop("file_time")
 
 
@@ -176,8 +191,10 @@ def current_offers_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3
 
 def merge_crawler_lakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the files of all crawlers."""
-    store = MergedLakes(spark, new_folder(spark, "merged"))
-    store.apply(read_offers(spark, data_dir), batch_id=0)
+    offers = read_offers(spark, data_dir)
+    period = "day" if offers.count() >= MergedLakes.MIN_OFFERS_FOR_DAYS else "week"
+    store = MergedLakes(spark, new_folder(spark, "merged"), period)
+    store.apply(offers, batch_id=0)
     return store.read().select(
         "target",
         F.col("row_no").cast("int"),

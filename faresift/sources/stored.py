@@ -29,13 +29,25 @@ def _commit_suffix(batch_id: BatchId) -> str:
 
 
 class StoredTable:
-    """A Parquet table in `location`, optionally partitioned by date or whole-number columns."""
+    """A Parquet table in `location`.
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+    Args:
+        partition_by: date or whole-number columns. Only writers need to name them.
+        sort_by: the order of the rows within a file, which lets filters skip parts of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._location = location
         self._folder = Folder(spark, location)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
 
     @property
     def version(self) -> int:
@@ -111,6 +123,8 @@ class StoredTable:
         return [f"{self._location}/{step}" for step in sorted(steps - in_use)]
 
     def _touched(self, commit: dict, rows: DataFrame) -> list[str]:
+        if commit["partition_by"] != self._partition_by:
+            raise ValueError(f"{self._location} is partitioned by {commit['partition_by']}")
         folders = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
             for name in self._partition_by
@@ -132,6 +146,8 @@ class StoredTable:
         if self._partition_by:
             # This gathers small partitions into one file each and splits large ones over tasks.
             rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.parquet(f"{self._location}/{step}", partitionBy=self._partition_by)
         parts = [step]
         for name in self._partition_by:
@@ -142,7 +158,12 @@ class StoredTable:
     def _commit(self, last: dict, parts: list[str], schema: StructType, batch_id: BatchId) -> None:
         if self.version != last["version"]:
             raise RuntimeError(f"another job changed {self._location} meanwhile; run this again")
-        commit = {"version": last["version"] + 1, "schema": schema.jsonValue(), "parts": parts}
+        commit = {
+            "version": last["version"] + 1,
+            "schema": schema.jsonValue(),
+            "partition_by": self._partition_by,
+            "parts": parts,
+        }
         path = f"commits/{commit['version']:012d}{_commit_suffix(batch_id)}"
         self._folder.create(path, json.dumps(commit).encode())
 

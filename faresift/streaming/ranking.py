@@ -19,16 +19,20 @@ _RANKING_INPUT = ["offer_id", *DEPARTURE, "transit_city", "price"]
 
 
 class LiveBestOffers(StreamJob):
-    """The best offer of every departure. Each batch updates the flight weeks that it touches."""
+    """The best offer of every departure. Each batch updates the flight weeks that it touches.
+
+    The stored table is the job's only state. A streaming aggregate would hold a second copy of
+    every departure ever seen, since no watermark may expire one.
+    """
 
     def start(
         self, offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCES
     ) -> StreamingQuery:
         """Follow a stream of offers."""
-        ranked = ranked_departures(offers, preferences, "flight_no")
-        best = best_per_key(ranked, DEPARTURE, OFFER_RANK)
-        updates = best.withColumn("flight_week", week_start(paths.flight_day(F.col("date_folder"))))
-        return self._start(updates.writeStream.outputMode("update").foreachBatch(self._upsert))
+        ranked = ranked_departures(offers, preferences, "flight_no").withColumn(
+            "flight_week", week_start(paths.flight_day(F.col("date_folder")))
+        )
+        return self._start(ranked.writeStream.foreachBatch(self._upsert))
 
     def read(self) -> DataFrame:
         """One row per departure."""
@@ -38,11 +42,11 @@ class LiveBestOffers(StreamJob):
     def _table(self) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/table", ["flight_week"])
 
-    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
+    def _upsert(self, ranked: DataFrame, batch_id: int) -> None:
         def keep_better(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return best_per_key(stored.unionByName(changes), DEPARTURE, OFFER_RANK)
 
-        self._table().merge(updates, keep_better, batch_id)
+        self._table().merge(best_per_key(ranked, DEPARTURE, OFFER_RANK), keep_better, batch_id)
 
 
 class LiveBoard(StreamJob):

@@ -105,8 +105,9 @@ def test_empty_search_keeps_older_offers_from_coming_back(spark, tmp_path):
     assert counts == [1, 0, 0]
 
 
-def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts):
-    offers, store = read_offers(spark, awkward_dir), MergedLakes(spark, str(tmp_path))
+@pytest.mark.parametrize("period", ["day", "week"])
+def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts, period):
+    offers, store = read_offers(spark, awkward_dir), MergedLakes(spark, str(tmp_path), period)
     for batch_id in SHUFFLED_BATCHES:
         store.apply(offers.where(in_batch("source_file", batch_id)), batch_id)
     expected = sql_rows(awkward_dir, MERGED_LAKES_SQL)
@@ -119,3 +120,5 @@ def test_file_delivered_again_replaces_itself(spark, tmp_path):
     store.apply(offers_frame(spark, {}, {}), "monday")
     store.apply(offers_frame(spark, {"price": "1"}), "tuesday")
     assert store.read().select("row_no", "price", "n_versions").collect() == [(1, "1", 2)]
+    with pytest.raises(ValueError, match="partitioned by"):
+        MergedLakes(spark, str(tmp_path), "week").apply(offers_frame(spark, {}), "wednesday")
