@@ -1,12 +1,13 @@
-"""The views of the merged offer table that fare statistics start from."""
+"""The merged offer table, and the views of it that fare statistics start from."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.prices import is_fare
-from faresift.schema import ROUTE_DATE
+from faresift.schema import OFFER_COLUMNS, OFFER_HEADERS, ROUTE_DATE
 from faresift.sources.tables import read_table
 
 
@@ -15,6 +16,26 @@ def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_offers")
 
 
+def merge_offer_tables(*tables: DataFrame) -> DataFrame:
+    """Offer tables from any source as one table of text, ready for ranking. Repeats stay.
+
+    Columns are matched by name or by CSV header; those that a table lacks are null, and unknown
+    ones are dropped. Without a ``date_folder``, an offer's flight date stands in for it.
+    """
+    names = {header: name for name, header in OFFER_HEADERS.items()}
+
+    def conform(table: DataFrame) -> DataFrame:
+        table = table.withColumnsRenamed(names)
+        columns = (
+            (F.col(name) if name in table.columns else F.lit(None)).cast("string").alias(name)
+            for name in ["date_folder", *OFFER_COLUMNS]
+        )
+        return table.select(*columns)
+
+    merged = reduce(DataFrame.unionByName, map(conform, tables))
+    return merged.withColumn("date_folder", F.nvl("date_folder", "flight_date"))
+
+
 def with_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows in which none of the named columns is null, as filters that reach the scan."""
     for name in names:

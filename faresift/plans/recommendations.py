@@ -36,11 +36,13 @@ def contenders(
 ) -> tuple[DataFrame, list[str]]:
     """The ranked offers that `recommend` chooses from, and the key of which it keeps one each."""
     require_columns(offers, [*REQUIRED_COLUMNS, "date_folder"])
-    ranked = with_rank_features(offers, preferences, price_num)
-    if not strict:
-        return ranked, DEPARTURE
-    qualifies = (F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")
-    return ranked.where(qualifies), ROUTE_FOLDER
+    ranked, key = with_rank_features(offers, preferences, price_num), DEPARTURE
+    if strict:
+        qualifies = (F.col("type_priority") == trips.VIA_HUB) & F.col("in_window")
+        ranked, key = ranked.where(qualifies), ROUTE_FOLDER
+    if preferences.text_key:
+        return ranked.withColumn("text_key", F.array_join(F.array(*key), "-", "nan")), ["text_key"]
+    return ranked, key
 
 
 def recommend(

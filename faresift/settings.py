@@ -26,6 +26,8 @@ class Preferences:
         size: number of departures to recommend.
         zero_is_missing: a capture writes 0 when it reads no price, which ranks as the cheapest.
             Set this to rank such offers with those that have no price at all.
+        text_key: tell recommended departures apart by their key's parts joined with dashes, as a
+            spreadsheet column would. Then A-B to C and A to B-C count as the same route.
     """
 
     hub: str = HUB
@@ -33,6 +35,7 @@ class Preferences:
     until_hour: int = 18
     size: int = 10
     zero_is_missing: bool = False
+    text_key: bool = False
 
     def __post_init__(self) -> None:
         if not self.hub:

@@ -73,7 +73,7 @@ class LakeIngest(StreamJob):
     def sweep(self, lake_folder: str) -> None:
         """Take in the files that watching never delivers: empty ones and some odd names.
 
-        It can run at any time and any number of times, also while the stream is running.
+        After the first start it can run any number of times, also while the stream is running.
         """
         streamed = self._read_appended(_SCHEMA).where(F.col("row_no") <= 1)
         unseen = list_lake(self._spark, lake_folder).join(

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from faresift.plans.offers import merge_offer_tables
 from faresift.plans.recommendations import recommend
 from faresift.schema import MissingColumnsError
 from faresift.settings import Preferences
@@ -65,3 +66,20 @@ def test_bare_table_with_numeric_prices(offers):
 def test_missing_column_is_named(offers, name):
     with pytest.raises(MissingColumnsError, match=name):
         recommend(offers.drop(name))
+
+
+def test_dashes_in_names_merge_routes_only_under_a_text_key(spark):
+    routes = [("A-B", "C"), ("A", "B-C"), (None, "C"), ("C", None)]
+    offers = offers_frame(spark, *(dict(departure_city=a, arrival_city=b) for a, b in routes))
+    assert column(recommend(offers)) == [1, 2, 3, 4]
+    assert column(recommend(offers, Preferences(text_key=True))) == [1, 3, 4]
+
+
+def test_tables_with_other_headers_and_types_are_merged_by_name(spark):
+    headed = spark.createDataFrame(
+        [(300, "16:00", "2026-04-02", "x")], ["价格", "出发时间", "航班日期", "备注"]
+    )
+    board = recommend(merge_offer_tables(offers_frame(spark, {}), headed))
+    assert column(board, "price") == ["300", "500"]
+    assert column(board, "flight_date") == ["2026-04-02", "2026-04-01"]
+    assert column(board, "departure_city") == [None, "甲城"]
