@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faresift.operators.batches import ordered_batches
-from faresift.session import preferring
+from faresift.session import preferring, task_count
 from faresift.workspace import new_folder
 
 N_DELIVERIES = 2
@@ -37,8 +37,10 @@ class StreamJob:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # The first start fixes the number of state partitions, so fit it to the cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self._spark))}
         # A query copies the settings as it starts, so the caller's session is left as it was.
-        with preferring(self._spark, _STATE_ON_DISK):
+        with preferring(self._spark, _STATE_ON_DISK | partitions):
             checkpoint = f"{self._folder}/checkpoint"
             return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 

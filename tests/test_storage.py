@@ -32,6 +32,12 @@ def test_existing_file_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "a/b.csv.gz").read_bytes() == b"first"
 
 
+def test_other_file_systems_are_found_by_their_scheme(spark):
+    folder = Folder(spark, "mock:///lake/补抓 1/")
+    assert folder.create("a/b.csv", b"1") and folder.path == "/lake/补抓 1"
+    assert list(folder.entries(recursive=True)) == [("a", False), ("a/b.csv", True)]
+
+
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside", "a//b"])
 def test_paths_cannot_leave_the_folder(spark, tmp_path, path):
     with pytest.raises(ValueError):
