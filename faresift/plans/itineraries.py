@@ -88,9 +88,11 @@ def self_transfers(
         "slot", F.explode(F.sequence(F.floor(since / _SLOT), F.floor(until / _SLOT)))
     )
     trip = [*CODE_PAIR, "flight_date"]
+    # The result is far larger than either side, so both are spread, whichever Spark broadcasts.
     connections = (
-        deal_out(inbound.withColumn("slot", F.floor(lands / _SLOT)), "slot")
-        .join(choices, "slot")
+        deal_out(inbound, "from_code", "flight_date")
+        .withColumn("slot", F.floor(lands / _SLOT))
+        .join(deal_out(choices, "to_code"), "slot")
         .where(lands.between(since, until) & (F.col("from_code") != F.col("to_code")))
         .select(
             *trip,
