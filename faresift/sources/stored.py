@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder in place destroys it if the job stops midway. Here Spark writes each
 step to a new folder, and a small commit file then names the folders that make up the table.
-Nothing is ever deleted. A table has one writer at a time, and any number of readers.
+Nothing is ever deleted. A table has one writer at a time, and any number of readers. Commits are
+found by their numbers and never listed, so a step costs the same however many came before.
 """
 
 import json
@@ -23,9 +24,16 @@ BatchId = str | int
 # How Spark names the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The commit of an append names only its own folders, except for one in this many.
+FULL_COMMIT_EVERY = 64
 
-def _commit_suffix(batch_id: BatchId) -> str:
-    return f"={quote(str(batch_id), safe='')}.json"
+
+def _commit_path(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _attempts_folder(batch_id: BatchId) -> str:
+    return f"batches/id={quote(str(batch_id), safe='')}"
 
 
 class StoredTable:
@@ -48,19 +56,29 @@ class StoredTable:
         self._folder = Folder(spark, location)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
+        self._known_version = 0
 
     @property
     def version(self) -> int:
         """The number of steps committed so far."""
-        return len(self._commits())
+        stride = 1
+        while stride:
+            if self._folder.exists(_commit_path(self._known_version + stride)):
+                self._known_version, stride = self._known_version + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known_version
 
     def has_batch(self, batch_id: BatchId) -> bool:
         """Whether a step was committed under this id."""
-        return any(path.endswith(_commit_suffix(batch_id)) for path in self._commits())
+        attempts = self._folder.entries(_attempts_folder(batch_id))
+        names = (path.rpartition("/")[2] for path, _ in attempts)
+        tried = (int(name) for name in names if name.isdigit() and int(name) <= self.version)
+        return any(self._read_commit(version)["batch_id"] == str(batch_id) for version in tried)
 
     def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
         """The table as of its last commit, or only the partitions in which some rows would lie."""
-        last = self._last_commit()
+        last = self._state()
         if not last["version"]:
             raise FileNotFoundError(f"no table has been committed at {self._location}")
         parts = last["parts"] if partitions_of is None else self._touched(last, partitions_of)
@@ -77,18 +95,29 @@ class StoredTable:
             batch_id = uuid.uuid4().hex
         elif self.has_batch(batch_id):
             return
-        last, parts = self._last_commit(), self._write_parts(rows)
+        version, parts = self.version + 1, self._write_parts(rows)
         if expected_rows is not None:
             n_written = self._read_parts(parts, rows.schema).count()
             if n_written != expected_rows:
                 raise RuntimeError(f"wrote {n_written} rows instead of {expected_rows}")
-        self._commit(last, parts, rows.schema, batch_id)
+        self._commit(version, parts, rows.schema, batch_id)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions_of: DataFrame, batch_id: BatchId
+    ) -> None:
+        """Make `rows` all that some partitions hold, unless `batch_id` was applied before."""
+        if not self.has_batch(batch_id):
+            last = self._state()
+            self._swap(last, self._touched(last, partitions_of), rows, batch_id)
 
     def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Add `rows` to the table, unless `batch_id` was applied before."""
-        if not self.has_batch(batch_id):
-            last = self._last_commit()
-            self._commit(last, last["parts"] + self._write_parts(rows), rows.schema, batch_id)
+        if self.has_batch(batch_id):
+            return
+        version = self.version + 1
+        is_full = version == 1 or version % FULL_COMMIT_EVERY == 0
+        earlier = self._state()["parts"] if is_full else []
+        self._commit(version, earlier + self._write_parts(rows), rows.schema, batch_id, is_full)
 
     def merge(
         self,
@@ -103,26 +132,31 @@ class StoredTable:
         """
         if self.has_batch(batch_id):
             return
-        last, stale = self._last_commit(), []
+        last, stale = self._state(), []
         if last["parts"]:
             changes = materialize(changes, "changes")
             stale = self._touched(last, changes)
         if stale:
             stored = self._read_parts(stale, StructType.fromJson(last["schema"]))
             changes = combine(stored, changes).select(changes.columns)
-        kept = sorted(set(last["parts"]) - set(stale))
-        self._commit(last, kept + self._write_parts(changes), changes.schema, batch_id)
+        self._swap(last, stale, changes, batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold any part of the table, for housekeeping to remove.
 
         Ask while no job is writing: a step that is not yet committed looks the same.
         """
-        in_use = {f"data/{part.partition('/')[0]}" for part in self._last_commit()["parts"]}
+        in_use = {f"data/{part.partition('/')[0]}" for part in self._state()["parts"]}
         steps = {path for path, _ in self._folder.entries("data")}
         return [f"{self._location}/{step}" for step in sorted(steps - in_use)]
 
+    def _swap(self, last: dict, stale: list[str], rows: DataFrame, batch_id: BatchId) -> None:
+        parts = sorted(set(last["parts"]) - set(stale)) + self._write_parts(rows)
+        self._commit(last["version"] + 1, parts, rows.schema, batch_id)
+
     def _touched(self, commit: dict, rows: DataFrame) -> list[str]:
+        if not commit["parts"]:
+            return []
         if commit["partition_by"] != self._partition_by:
             raise ValueError(f"{self._location} is partitioned by {commit['partition_by']}")
         folders = [
@@ -149,32 +183,45 @@ class StoredTable:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.parquet(f"{self._location}/{step}", partitionBy=self._partition_by)
-        parts = [step]
-        for name in self._partition_by:
-            below = (path for part in parts for path, _ in self._folder.entries(part))
-            parts = [path for path in below if path.rpartition("/")[2].startswith(f"{name}=")]
-        return sorted(part.removeprefix("data/") for part in parts)
-
-    def _commit(self, last: dict, parts: list[str], schema: StructType, batch_id: BatchId) -> None:
-        if self.version != last["version"]:
-            raise RuntimeError(f"another job changed {self._location} meanwhile; run this again")
+        written = [step]
+        if self._partition_by:
+            written = [path for path, is_file in self._folder.entries(step, True) if not is_file]
+        depth = step.count("/") + len(self._partition_by)
+        leaves = (path for path in written if path.count("/") == path.count("=") == depth)
+        return sorted(path.removeprefix("data/") for path in leaves)
+
+    def _commit(
+        self,
+        version: int,
+        parts: list[str],
+        schema: StructType,
+        batch_id: BatchId,
+        is_full: bool = True,
+    ) -> None:
         commit = {
-            "version": last["version"] + 1,
+            "version": version,
+            "batch_id": str(batch_id),
             "schema": schema.jsonValue(),
             "partition_by": self._partition_by,
             "parts": parts,
+            "is_full": is_full,
         }
-        path = f"commits/{commit['version']:012d}{_commit_suffix(batch_id)}"
-        self._folder.create(path, json.dumps(commit).encode())
+        # This note tells `has_batch` where to look. Only the commit itself makes the step count.
+        self._folder.create(f"{_attempts_folder(batch_id)}/{version}", b"")
+        if not self._folder.create(_commit_path(version), json.dumps(commit).encode()):
+            raise RuntimeError(f"another job changed {self._location} meanwhile; run this again")
 
-    def _commits(self) -> list[str]:
-        return [path for path, _ in self._folder.entries("commits") if path.endswith(".json")]
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._folder.read(_commit_path(version)))
 
-    def _last_commit(self) -> dict:
-        commits = self._commits()
-        if not commits:
+    def _state(self) -> dict:
+        """The last commit, with all the parts that the table has by then."""
+        if not (version := self.version):
             return {"version": 0, "parts": []}
-        return json.loads(self._folder.read(max(commits)))
+        commits = [self._read_commit(version)]
+        while not commits[-1]["is_full"]:
+            commits.append(self._read_commit(commits[-1]["version"] - 1))
+        return commits[0] | {"parts": [part for commit in commits for part in commit["parts"]]}
 
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and failing batches."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -11,9 +12,11 @@ from faresift.plans.items import read_items, read_searches
 from faresift.plans.offers import read_offers
 from faresift.plans.stores import BestOffers, CurrentOffers, MergedLakes
 from faresift.plans.stores_sql import BEST_OFFERS_SQL, CURRENT_OFFERS_SQL, MERGED_LAKES_SQL
+from faresift.sources import stored
+from faresift.sources.storage import Folder
 from faresift.sources.stored import StoredTable
 from tests.support.compare import assert_rows, sql_rows
-from tests.support.made_up import frame, offers_frame
+from tests.support.made_up import frame, offers_frame, write_folder
 
 SHUFFLED_BATCHES = [2, 0, 2, 1, 0]
 
@@ -30,7 +33,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["part"])
     table.merge(numbers(spark, (1, 10), (2, 20), (None, 30)), DataFrame.unionByName, "a/1")
     untouched = {path for path in table.read().inputFiles() if "part=2" in path}
-    table.merge(numbers(spark, (1, 11), (None, 31)), lambda stored, changes: changes, "1")
+    table.merge(numbers(spark, (1, 11), (None, 31)), lambda _, changes: changes, "1")
     assert untouched and untouched < set(table.read().inputFiles())
     assert set(table.read().collect()) == {(1, 11), (2, 20), (None, 31)}
     assert table.read(partitions_of=numbers(spark, (2, 0), (3, 0))).collect() == [(2, 20)]
@@ -40,8 +43,8 @@ def test_failed_step_leaves_the_table_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["part"])
     table.append(numbers(spark, (1, 10)), 0)
 
-    def fail(stored, _):
-        return stored.withColumn("value", F.raise_error("disk full").cast("int"))
+    def fail(old, _):
+        return old.withColumn("value", F.raise_error("disk full").cast("int"))
 
     with pytest.raises(PySparkException):
         table.merge(numbers(spark, (1, 11)), fail, 1)
@@ -67,15 +70,36 @@ def test_second_writer_is_noticed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(numbers(spark, (1, 10)), 0)
 
-    def race(stored, changes):
+    def race(old, changes):
         StoredTable(spark, str(tmp_path)).append(numbers(spark, (1, 99)), "rival")
-        return stored.unionByName(changes)
+        return old.unionByName(changes)
 
     with pytest.raises(RuntimeError, match="another job"):
         table.merge(numbers(spark, (1, 11)), race, 1)
     assert sorted(table.read().collect()) == [(1, 10), (1, 99)]
 
 
+def test_steps_never_list_the_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FULL_COMMIT_EVERY", 4)
+    listed, entries = [], Folder.entries
+    monkeypatch.setattr(Folder, "entries", lambda *call: listed.append(call[1]) or entries(*call))
+    for batch_id in [*range(6), 2]:
+        StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1), batch_id)
+    table = StoredTable(spark, str(tmp_path))
+    assert table.version == 6 and sorted(table.read().collect()) == spark.range(6).collect()
+    assert "commits" not in listed
+    commits = sorted((tmp_path / "commits").iterdir())
+    assert [len(json.loads(path.read_text())["parts"]) for path in commits] == [1, 1, 1, 4, 1, 1]
+
+
+def test_batch_that_stopped_just_before_its_commit_does_not_count(spark, tmp_path):
+    write_folder(tmp_path, {"batches/id=stopped/1": b""})
+    table = StoredTable(spark, str(tmp_path))
+    assert not table.has_batch("stopped")
+    table.append(spark.range(1), "other")
+    assert table.has_batch("other") and not table.has_batch("stopped")
+
+
 def test_best_offers_in_any_batch_order(spark, awkward_dir, tmp_path):
     offers, store = read_offers(spark, awkward_dir), BestOffers(spark, str(tmp_path))
     for batch_id in SHUFFLED_BATCHES:
