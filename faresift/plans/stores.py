@@ -20,7 +20,7 @@ from faresift.plans.ranking import OFFER_RANK, ranked_departures
 from faresift.schema import DEPARTURE, SEARCH
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.stored import BatchId, StoredTable
-from faresift.workspace import new_folder
+from faresift.workspace import materialize, new_folder
 
 
 def _old_and_new(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -116,39 +116,27 @@ class MergedLakes:
     """The lakes of many crawlers as one store, partitioned by flight date and fetch date.
 
     A file's ``target`` is its path without the crawler's folder. Of the files with one target
-    the newest is kept whole, and ``n_versions`` counts them all.
-
-    Args:
-        period: ``day`` or ``week``, the stretch of each date that a partition covers. Weeks spare
-            a small store thousands of tiny files. It is fixed for the life of the store.
+    the newest is kept whole, and ``n_versions`` counts them all. For that, every file that was
+    ever delivered has one row without a ``row_no``, so one that comes twice counts once.
     """
 
-    # From about this size on, a partition per pair of days holds a file worth opening.
-    MIN_OFFERS_FOR_DAYS = 100_000_000
+    _DAYS = ["flight_day", "fetch_day"]
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "day"):
-        if period not in ("day", "week"):
-            raise ValueError("period must be day or week")
-        self._table = StoredTable(
-            spark, location, [f"flight_{period}", f"fetch_{period}"], ["flight_day", "fetch_day"]
-        )
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = StoredTable(spark, location, self._DAYS, ["target"])
 
     def apply(self, offers: DataFrame, batch_id: BatchId) -> None:
         """Merge a batch of whole files. Other targets of the same dates stay in place."""
         source_file, target = F.col("source_file"), F.col("target")
         files = (
             offers.groupBy(source_file)
-            .agg(F.max("data_get_time").alias("file_time"), F.lit(1).alias("n_versions"))
+            .agg(F.max("data_get_time").alias("file_time"))
             .withColumn("target", F.substr(source_file, F.instr(source_file, "/") + 1))
         )
-        winners = (
-            self._newest(files)
-            .withColumn("flight_day", paths.flight_day(target))
-            .withColumn("fetch_day", paths.fetch_day(target))
-            .withColumn("flight_week", week_start(F.col("flight_day")))
-            .withColumn("fetch_week", week_start(F.col("fetch_day")))
+        kept = number_within(offers, ["source_file"], "offer_id", "row_no", self._newest(files))
+        changes = kept.unionByName(files, allowMissingColumns=True).withColumns(
+            {"flight_day": paths.flight_day(target), "fetch_day": paths.fetch_day(target)}
         )
-        changes = number_within(offers, ["source_file"], "offer_id", "row_no", groups=winners)
         self._table.merge(changes, self._combine, batch_id)
 
     @staticmethod
@@ -156,20 +144,29 @@ class MergedLakes:
         newest = F.max(F.struct("file_time", "source_file", *tie_breakers))
         return (
             files.groupBy("target")
-            .agg(newest.alias("newest"), F.sum("n_versions").alias("n_versions"))
+            .agg(newest.alias("newest"), F.count("*").alias("n_versions"))
             .select("target", "newest.*", "n_versions")
         )
 
     @classmethod
     def _combine(cls, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both, file = _old_and_new(stored, changes), ["source_file", "is_new"]
-        winners = cls._newest(both.where(F.col("row_no") == 1), "is_new")
-        winners = winners.select(*file, "n_versions")
-        return salted_join(both.drop("n_versions"), winners, file, "offer_id")
+        # The stored partitions are many, and this way each is opened once.
+        both = materialize(_old_and_new(stored, changes), "old-and-new")
+        delivery = ["source_file", "is_new"]
+        files = (
+            both.where(F.col("row_no").isNull())
+            .groupBy("source_file", "target", *cls._DAYS)
+            .agg(F.max(F.struct("file_time", "is_new")).alias("latest"))
+            .select("source_file", "target", *cls._DAYS, "latest.*")
+        )
+        winners = cls._newest(files, "is_new").select(*delivery, "n_versions")
+        offers = both.where(F.col("row_no").isNotNull()).drop("n_versions")
+        kept = salted_join(offers, winners, delivery, "offer_id")
+        return kept.unionByName(files, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
-        """All columns of the kept offers. Filters on the two periods skip other partitions."""
-        return self._table.read().drop("file_time")
+        """All columns of the kept offers. Filters on the two days skip other partitions."""
+        return self._table.read().where(F.col("row_no").isNotNull()).drop("file_time")
 
 
 def best_offers_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
@@ -189,12 +186,13 @@ def current_offers_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3
     return store.read()
 
 
-def merge_crawler_lakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after merging the files of all crawlers."""
-    offers = read_offers(spark, data_dir)
-    period = "day" if offers.count() >= MergedLakes.MIN_OFFERS_FOR_DAYS else "week"
-    store = MergedLakes(spark, new_folder(spark, "merged"), period)
-    store.apply(offers, batch_id=0)
+def merge_crawler_lakes(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """The store after merging the files of all crawlers, some crawlers at a time."""
+    offers, store = read_offers(spark, data_dir), MergedLakes(spark, new_folder(spark, "merged"))
+    crawler = F.substring_index("source_file", "/", 1)
+    for batch_id in range(n_batches):
+        in_batch = F.pmod(F.xxhash64(crawler), F.lit(n_batches)) == batch_id
+        store.apply(offers.where(in_batch), batch_id)
     return store.read().select(
         "target",
         F.col("row_no").cast("int"),

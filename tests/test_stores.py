@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from faresift.plans.items import read_items, read_searches
 from faresift.plans.offers import read_offers
-from faresift.plans.stores import BestOffers, CurrentOffers, MergedLakes
+from faresift.plans.stores import BestOffers, CurrentOffers, MergedLakes, merge_crawler_lakes
 from faresift.plans.stores_sql import BEST_OFFERS_SQL, CURRENT_OFFERS_SQL, MERGED_LAKES_SQL
 from faresift.sources import stored
 from faresift.sources.storage import Folder
 from faresift.sources.stored import StoredTable
 from tests.support.compare import assert_rows, sql_rows
-from tests.support.made_up import frame, offers_frame, write_folder
+from tests.support.made_up import frame, offer, offers_frame, write_folder, write_tables
 
 SHUFFLED_BATCHES = [2, 0, 2, 1, 0]
 
@@ -129,9 +129,8 @@ def test_empty_search_keeps_older_offers_from_coming_back(spark, tmp_path):
     assert counts == [1, 0, 0]
 
 
-@pytest.mark.parametrize("period", ["day", "week"])
-def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts, period):
-    offers, store = read_offers(spark, awkward_dir), MergedLakes(spark, str(tmp_path), period)
+def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts):
+    offers, store = read_offers(spark, awkward_dir), MergedLakes(spark, str(tmp_path))
     for batch_id in SHUFFLED_BATCHES:
         store.apply(offers.where(in_batch("source_file", batch_id)), batch_id)
     expected = sql_rows(awkward_dir, MERGED_LAKES_SQL)
@@ -139,10 +138,19 @@ def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts, peri
     assert set(offers.columns) < set(store.read().columns)
 
 
-def test_file_delivered_again_replaces_itself(spark, tmp_path):
-    store = MergedLakes(spark, str(tmp_path))
-    store.apply(offers_frame(spark, {}, {}), "monday")
-    store.apply(offers_frame(spark, {"price": "1"}), "tuesday")
-    assert store.read().select("row_no", "price", "n_versions").collect() == [(1, "1", 2)]
-    with pytest.raises(ValueError, match="partitioned by"):
-        MergedLakes(spark, str(tmp_path), "week").apply(offers_frame(spark, {}), "wednesday")
+def test_file_delivered_again_replaces_itself_and_counts_once(spark, tmp_path):
+    store, states = MergedLakes(spark, str(tmp_path)), []
+    older = {"source_file": "c0/2026-04-01/2026-03-20/甲城-乙城.csv", "price": "7"}
+    for batch_id, rows in enumerate([[{}, {}], [{"price": "1"}], [older], [older]]):
+        store.apply(offers_frame(spark, *rows), batch_id)
+        states.append(sorted(store.read().select("row_no", "price", "n_versions").collect()))
+    assert states == [[(1, "500", 1), (2, "500", 1)], [(1, "1", 1)], [(1, "1", 2)], [(1, "1", 2)]]
+
+
+def test_even_a_tiny_merge_is_stored_by_both_days_and_in_batches(spark, tmp_path):
+    files = [offer(n, source_file=f"c{n}/2026-04-01/2026-03-20/a-b.csv") for n in range(9)]
+    merged = merge_crawler_lakes(spark, write_tables(tmp_path, flight_offers=files))
+    assert merged.select("offer_id", "n_versions").collect() == [(8, 9)]
+    [path] = merged.inputFiles()
+    assert "/flight_day=2026-04-01/fetch_day=2026-03-20/" in path
+    assert StoredTable(spark, path.rpartition("/data/")[0]).version == 3
