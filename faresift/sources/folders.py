@@ -5,6 +5,7 @@ of every file in one process, and it hides empty files and names that start with
 all of which a lake has to account for.
 """
 
+import errno
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -45,13 +46,25 @@ def _descend(folder: Folder, recursive: bool, batches: Batches) -> Batches:
     yield _batch(found, _ENTRY)
 
 
+def _or_none(access: Callable[[str], bytes | bool], path: str) -> bytes | bool | None:
+    """The result of `access`, or None if no file can be had at `path`.
+
+    Other errors, such as those of the network, fail the task, so that it is tried again.
+    """
+    try:
+        return access(path)
+    except (FileNotFoundError, PermissionError, ValueError):
+        return None
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+
+
 def _read(folder: Folder, batches: Batches) -> Batches:
     files, size = [], 0
     for (path,) in _rows(batches):
-        try:
-            content = folder.read(path)
-        except (FileNotFoundError, PermissionError):
-            content = None
+        content = _or_none(folder.read, path)
         files.append((path, content))
         size += len(path) + len(content or b"")
         if size >= _BYTES_PER_BATCH:
@@ -60,9 +73,11 @@ def _read(folder: Folder, batches: Batches) -> Batches:
     yield _batch(files, _FILE)
 
 
-def _existing(folder: Folder, batches: Batches) -> Batches:
+def _by_existence(folder: Folder, wanted: bool, batches: Batches) -> Batches:
     for batch in batches:
-        yield batch.filter(pa.array(map(folder.exists, batch[0].to_pylist()), pa.bool_()))
+        paths = batch["file_path"].to_pylist()
+        exists = {path: bool(_or_none(folder.exists, path)) for path in set(paths)}
+        yield batch.filter(pa.array((exists[path] == wanted for path in paths), pa.bool_()))
 
 
 def _create(folder: Folder, batches: Batches) -> Batches:
@@ -92,13 +107,20 @@ def list_files(
 def existing_files(paths: DataFrame, location: str) -> DataFrame:
     """The distinct ``file_path`` values that exist. The work grows with them, not the folder."""
     wanted = deal_out(paths.select("file_path").distinct(), "file_path")
-    return wanted.mapInArrow(
-        partial(_existing, Folder(paths.sparkSession, location)), wanted.schema
-    )
+    folder = Folder(paths.sparkSession, location)
+    return wanted.mapInArrow(partial(_by_existence, folder, True), wanted.schema)
+
+
+def without_files(rows: DataFrame, location: str) -> DataFrame:
+    """The rows whose ``file_path`` does not exist. Each task asks for its own, so none moves."""
+    folder = Folder(rows.sparkSession, location)
+    if not folder.exists(""):
+        return rows
+    return rows.mapInArrow(partial(_by_existence, folder, False), rows.schema)
 
 
 def read_files(paths: DataFrame, location: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` for each path; null bytes if it is gone or forbidden."""
+    """``file_path`` and ``file_bytes`` for each path; null bytes if it cannot be opened."""
     reader = partial(_read, Folder(paths.sparkSession, location))
     return deal_out(paths.select("file_path"), "file_path").mapInArrow(
         reader, "file_path string, file_bytes binary"

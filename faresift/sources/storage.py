@@ -4,41 +4,70 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from pathlib import PurePath
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from faresift.session import send_with_tasks
+from faresift.session import is_local, send_with_tasks
 
 send_with_tasks(__name__)
 
+# Comma-separated local paths that are the same network mount on every machine of a cluster.
+SHARED_MOUNTS_SETTING = "spark.faresift.sharedMounts"
+
+
+def locate(spark: SparkSession, location: str) -> tuple[str, str, str]:
+    """Scheme, host and path. Without a scheme, a location is on Spark's default file system."""
+    location = os.fspath(location)
+    parts = urlsplit(location)
+    if parts.scheme:
+        path = location.split(":", 1)[1].removeprefix(f"//{parts.netloc}")
+    else:
+        path, parts = location, urlsplit(spark.sql("SET fs.defaultFS").first()["value"])
+    return parts.scheme, parts.netloc, os.path.abspath(path) if parts.scheme == "file" else path
+
+
+def shared_mounts(spark: SparkSession) -> list[str]:
+    """The paths in `SHARED_MOUNTS_SETTING`."""
+    return [path for path in spark.conf.get(SHARED_MOUNTS_SETTING, "").split(",") if path]
+
+
+def is_shared(spark: SparkSession, local_path: str) -> bool:
+    """Whether all tasks are known to see the same files at an absolute local path."""
+    return is_local(spark) or any(map(PurePath(local_path).is_relative_to, shared_mounts(spark)))
+
+
+def _path_of(entry: fs.FileInfo) -> tuple[str, bool]:
+    """An entry's path, and whether that is its true name rather than an escaped one."""
+    try:
+        return entry.path, True
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="backslashreplace"), False
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It can be sent to tasks.
 
-    A location without a scheme means the same as it does to Spark: the default file system.
+    On a cluster, a folder on local disk is refused unless it `is_shared`: each executor would
+    read and write a disk of its own.
 
     Attributes:
         path: the folder's absolute path, without scheme and host.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        location = os.fspath(location)
-        parts = urlsplit(location)
-        if parts.scheme:
-            path = location.split(":", 1)[1].removeprefix(f"//{parts.netloc}")
-        else:
-            path, parts = location, urlsplit(spark.sql("SET fs.defaultFS").first()["value"])
-        if parts.scheme == "file":
-            path = os.path.abspath(path)
+        scheme, host, path = locate(spark, location)
+        if scheme == "file":
+            if not is_shared(spark, path):
+                raise ValueError(f"{path} is a local path that {SHARED_MOUNTS_SETTING} lacks")
             self._files, self._root = fs.LocalFileSystem(), path
         elif path.startswith("/") or not path:
-            scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-            uri = f"{scheme}://{parts.netloc}{quote(path)}"
+            uri = f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}"
             self._files, self._root = fs.FileSystem.from_uri(uri)
         else:
-            raise ValueError(f"a location on {parts.scheme} must be absolute: {location!r}")
+            raise ValueError(f"a location on {scheme} must be absolute: {location!r}")
         self._root, self.path = self._root.rstrip("/"), path.rstrip("/")
 
     def _resolve(self, path: str) -> str:
@@ -53,10 +82,21 @@ class Folder:
         self._files.create_dir(self._root)
 
     def entries(self, path: str = "", recursive: bool = False) -> Iterator[tuple[str, bool]]:
-        """The paths below `path`, each with whether it is a file. A missing folder has none."""
+        """The paths below `path`, each with whether it is a file. A missing folder has none.
+
+        Bytes of a name that are not UTF-8 are given as backslash escapes. Such a path cannot be
+        opened, so the files in such a folder are given in the folder's place.
+        """
         selector = fs.FileSelector(self._resolve(path), allow_not_found=True, recursive=recursive)
+        closed = ()
         for entry in self._files.get_file_info(selector):
-            yield entry.path[len(self._root) + 1 :], entry.is_file
+            found, is_true_name = _path_of(entry)
+            if is_true_name or entry.is_file:
+                yield found[len(self._root) + 1 :], entry.is_file
+            elif not recursive:
+                closed += (f"{found[len(self._root) + 1 :]}/",)
+        if closed:
+            yield from (each for each in self.entries(path, True) if each[0].startswith(closed))
 
     def exists(self, path: str) -> bool:
         """Whether there is anything at `path`."""

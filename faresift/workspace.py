@@ -1,28 +1,55 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
+import os
 import tempfile
 import uuid
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from faresift.session import is_local
+from faresift.session import is_local, task_count
+from faresift.sources.storage import SHARED_MOUNTS_SETTING, is_shared, locate, shared_mounts
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _temporary_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='faresift-')}"
+
+
+def _tasks_can_see(spark: SparkSession, local_path: str) -> bool:
+    """Whether tasks all over the cluster find a mark that this machine leaves in `local_path`."""
+    mark, n_tasks = f"{local_path}/mark-{uuid.uuid4().hex}", task_count(spark)
+    os.makedirs(mark)
+
+    def look(batches):
+        for _ in batches:
+            yield pa.record_batch({"is_there": [os.path.isdir(mark)]})
+
+    looks = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(look, "is_there boolean")
+    return looks.where("NOT is_there").count() == 0
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
+    On a cluster, a local path is accepted only if it is declared or proves to be a shared mount.
     Only a local session, whose tasks all see one disk, falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faresift-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if is_local(spark):
+        return (folder or _temporary_folder()).rstrip("/")
+    advice = f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
+    if not folder:
+        raise RuntimeError(advice)
+    scheme, _, path = locate(spark, folder)
+    if scheme == "file" and not is_shared(spark, path):
+        if not _tasks_can_see(spark, path):
+            raise RuntimeError(f"executors do not see {path}; {advice}")
+        spark.conf.set(SHARED_MOUNTS_SETTING, ",".join([*shared_mounts(spark), path]))
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,14 +1,19 @@
 """Folders, single files and the shared working folder."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from faresift import workspace
+from faresift.plans.lake import load_lake
+from faresift.sources import storage
 from faresift.sources.folders import list_files, read_files
-from faresift.sources.lake import parse_files, restore_archive
+from faresift.sources.lake import parse_files, read_lake, restore_archive
 from faresift.sources.storage import Folder
+from faresift.sources.stored import StoredTable
 from tests.support.compare import assert_rows, table_rows
+from tests.support.made_up import write_folder
 
 
 def test_archive_comes_back_from_a_folder_byte_for_byte(spark, awkward_dir, tmp_path):
@@ -25,6 +30,17 @@ def test_file_that_vanished_is_reported(spark, tmp_path):
     assert parse_files(read_files(paths, str(tmp_path))).first()["status"] == "inaccessible"
 
 
+def test_names_that_are_not_utf_8_are_quarantined(spark, tmp_path):
+    gbk = os.fsdecode("甲城".encode("gbk"))
+    odd = [f"2026-04-01/x/{gbk * 40}.csv", f"2026-04-01/{gbk}/a.csv", f"2026-04-01{gbk}/x/a.csv"]
+    files = dict.fromkeys(["2026-04-01/x/a.csv", *odd, gbk], "价格\n1".encode())
+    load = load_lake(read_lake(spark, write_folder(tmp_path / "lake", files)), f"{tmp_path}/out")
+    assert (load.n_files, load.n_records, load.n_unreadable) == (4, 1, 3)
+    quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine").read().collect()
+    escaped = [os.fsencode(path).decode(errors="backslashreplace") for path in odd]
+    assert sorted(quarantine) == sorted((path, "inaccessible") for path in escaped)
+
+
 def test_existing_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.create("a/b.csv.gz", b"first") and not folder.create("a/b.csv.gz", b"second")
@@ -54,3 +70,26 @@ def test_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """A session of its own that counts as running on many machines."""
+    for module in (storage, workspace):
+        monkeypatch.setattr(module, "is_local", lambda _: False)
+    return spark.newSession()
+
+
+def test_cluster_refuses_a_local_folder_unless_it_is_declared_shared(cluster, tmp_path):
+    cluster.conf.set(storage.SHARED_MOUNTS_SETTING, f"/mnt/other,{tmp_path}/mount")
+    Folder(cluster, f"{tmp_path}/mount/lake")
+    for location in (f"{tmp_path}/mountain", f"file://{tmp_path}"):
+        with pytest.raises(ValueError, match=storage.SHARED_MOUNTS_SETTING):
+            Folder(cluster, location)
+
+
+def test_cluster_checks_that_executors_see_a_local_working_folder(cluster, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="do not see"):
+        patch.setattr(workspace.os, "makedirs", lambda _: None)
+        workspace.shared_folder(cluster)
+    Folder(cluster, workspace.new_folder(cluster, "lake"))
