@@ -6,6 +6,7 @@ every decision about a page are column expressions.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from html import unescape
@@ -18,12 +19,13 @@ send_with_tasks(__name__)
 _CHILDLESS = frozenset(
     "area base br col embed hr img input link meta param source track wbr script style".split()
 )
-_TAG_REST = '[^>"]*(?:"[^"]*"[^>"]*)*>'
+# A tag never runs past an unquoted "<", so tags that are left open cost no more than their length.
+_TAG_REST = '[^<>"]*(?:"[^"]*"[^<>"]*)*>'
 _MARKUP = re.compile(
     r"(<(?:!--.*?(?:-->|\Z)"
     rf"|script(?![\w-]){_TAG_REST}.*?(?:</script\s*>|\Z)"
     rf"|style(?![\w-]){_TAG_REST}.*?(?:</style\s*>|\Z)"
-    rf"|/?[a-z]{_TAG_REST}|[!?][^>]*>))",
+    rf"|/?[a-z]{_TAG_REST}|[!?][^<>]*>))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _TAG = re.compile(rf'<(/?)([a-zA-Z][^\s/>"]*)({_TAG_REST})')
@@ -69,19 +71,21 @@ def page_splitter() -> Callable[[str], tuple[list[Element], list[str]]]:
     def split(page: str) -> tuple[list[Element], list[str]]:
         parts = _MARKUP.split(page)
         pieces = [_decode(piece) if "&" in piece else piece for piece in parts[::2]]
-        elements, open_names, open_indexes = [], [], [-1]
+        elements, open_names, open_indexes, n_open = [], [], [-1], defaultdict(int)
         for position, markup in enumerate(parts[1::2], 1):
             name, is_end, awaits_end = classify(markup)
             if is_end:
                 closed = None
-                while closed != name and name in open_names:
+                while closed != name and n_open[name]:
                     closed = open_names.pop()
+                    n_open[closed] -= 1
                     elements[open_indexes.pop()][_END] = position
             elif name:
                 end = len(pieces) if awaits_end else position
                 elements.append([markup, open_indexes[-1], position, end])
                 if awaits_end:
                     open_names.append(name)
+                    n_open[name] += 1
                     open_indexes.append(len(elements) - 1)
                 elif name == "br":
                     pieces[position] = "\n" + pieces[position]

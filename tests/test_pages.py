@@ -1,5 +1,6 @@
 """Reading saved pages through selectors. Broken markup here is made up for the tests."""
 
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -49,6 +50,13 @@ def test_other_selectors_match_nothing(selector):
     assert texts_of(selector, '<div><p id="a">1</p></div>') == []
 
 
+@pytest.mark.parametrize("damage", ["a<b ", '<b "', '"<b" ', "<! ", "<script ", "<i></b>"])
+def test_a_megabyte_of_damage_is_read_whole_in_seconds(damage):
+    started = time.process_time()
+    assert texts_of("p", f"<p>first</p>{damage * 250_000}<p>last</p>") == ["first", "last"]
+    assert time.process_time() - started < 10
+
+
 def test_outcomes(spark, data_dir):
     expected = []
     for page in read_all(data_dir):
