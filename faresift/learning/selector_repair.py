@@ -1,25 +1,26 @@
-"""Proposing selectors for page layouts that the selector table does not know.
+"""Proposing selectors for page layouts that the selector table knows in part or not at all.
 
-Pages that still parse show which shapes each field's texts take. On the others, every repeated
-element is a possible result item and everything inside it a possible field. A selector is proposed
-for the field whose shapes its texts have, and all proposals are then tried on the failed pages.
+The texts that are still read show which shapes each field takes. Where a page lacks its list, its
+items or a field, every item (or, without items, every repeated element) is searched for texts that
+nothing reads yet. Each way to select such a text is tried on all pages of that layout, and the one
+whose texts best fit a missing field is proposed for it. Every page is parsed once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.text import DIGIT, WHITE_SPACE, stripped_or_null
+from faresift.operators.execution import with_columns_once
+from faresift.operators.running import number_rows
 from faresift.operators.selection import best_per_key
-from faresift.plans.pages import item_texts, selector_usage
 from faresift.schema import ITEM_FIELDS, ITEM_TEXTS
 from faresift.sources.pages import (
     ITEM,
     LIST,
     Selector,
-    load_selectors,
-    page_elements,
+    page_items,
     read_pages,
     read_selectors,
     scan_pages,
@@ -31,6 +32,8 @@ _CANDIDATE = [*_LAYOUT, "selector"]
 
 # Shapes are hashed into this many buckets, which bounds the learned table that is broadcast.
 _N_SHAPES = 2**16
+# In place of the shape of a text that some field already reads.
+_TAKEN = -1
 
 # What a shape leaves out: which digits, letters and spaces, and all of a Chinese name but its
 # last character, which tells an airport from an airline.
@@ -40,7 +43,7 @@ _BLURS = {f"{DIGIT}+": "9", "[A-Za-z]+": "A", f"[{WHITE_SPACE}]+": "", "[一-龥
 def _shape(text: Column) -> Column:
     for pattern, stand_in in _BLURS.items():
         text = F.regexp_replace(text, pattern, stand_in)
-    return F.pmod(F.xxhash64(text), F.lit(_N_SHAPES))
+    return F.crc32(text) % _N_SHAPES
 
 
 def _look_alikes(field: str) -> list[str]:
@@ -49,8 +52,32 @@ def _look_alikes(field: str) -> list[str]:
     return [f"depart_{kind}", f"arrive_{kind}"] if side in ("depart", "arrive") else [field]
 
 
-def field_shapes(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """Each ``shape`` seen on the pages that parse, with the ``fields`` that have it most often.
+def _inspect(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+    """Per page its ``items``, the fields that are ``missing``, and an outline in shapes."""
+    items, outcome = F.col("items"), F.col("outcome")
+    lacking = {LIST: outcome == "unrecognised", ITEM: outcome != "items"} | {
+        field: F.forall(items[text], F.isnull) for field, text in zip(ITEM_FIELDS, ITEM_TEXTS)
+    }
+    missing = F.array(*(F.when(is_lacking, field) for field, is_lacking in lacking.items()))
+
+    def shaped(element: Column) -> Column:
+        text = stripped_or_null(element["text"])
+        shape = F.when(F.array_contains("read", text), _TAKEN).otherwise(_shape(text))
+        return element.withField("shape", shape).dropFields("text")
+
+    scanned = scan_pages(pages.select("page_id", "html"), selectors, with_outline=True)
+    parsed = with_columns_once(scanned.where(outcome != "no_result"), items=page_items(selectors))
+    read = F.array_distinct(F.concat(*(items[text] for text in ITEM_TEXTS)))
+    return with_columns_once(parsed, read=read).select(
+        "page_id",
+        items,
+        F.array_compact(missing).alias("missing"),
+        F.transform("outline", shaped).alias("outline"),
+    )
+
+
+def _field_shapes(items: DataFrame) -> DataFrame:
+    """Each ``shape`` among the texts that were read, with the ``fields`` that have it most often.
 
     The majority decides because a loose fallback selector now and then reads a neighbour's text.
     """
@@ -59,8 +86,7 @@ def field_shapes(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
         for field, text in zip(ITEM_FIELDS, ITEM_TEXTS)
     )
     return (
-        item_texts(pages, selectors)
-        .select(F.inline(F.array(*examples)))
+        items.select(F.inline(F.array(*examples)))
         .where(F.col("text").isNotNull())
         .groupBy("fields", "text")
         .count()
@@ -72,125 +98,138 @@ def field_shapes(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
 
 
 def _candidate_yields(elements: DataFrame) -> DataFrame:
-    """What each possible selector would yield in each possible item: ``shape`` and ``offset``."""
-    ancestors, depth, step = F.col("ancestors"), F.col("depth"), F.col("step")
+    """How often each possible selector yields each ``shape``, and how far into the item in sum."""
+    ancestors, depth = F.col("ancestors"), F.col("depth")
     item_step, list_step = F.col("item.step"), F.get(ancestors, depth + 1)["step"]
     # A selector starts at the item, so it cannot disturb other layouts, and may name one level
     # on the way down.
     detours = F.array_append(F.slice(ancestors["step"], 1, depth), F.lit(None).cast("string"))
     inside = (
         elements.select("*", F.posexplode(ancestors).alias("depth", "item"))
-        .where(F.col("item.is_repeated") & list_step.isNotNull())
+        .where(F.col("item.may_be_item") & list_step.isNotNull())
         .withColumn("detour", F.explode(F.array_distinct(detours)))
         .select(
             "page_id",
+            "missing",
             "item.element_no",
             list_step.alias("list_step"),
             item_step.alias("item_step"),
-            F.concat_ws(" ", item_step, "detour", step).alias("selector"),
-            (F.col("element_no") - F.col("item.element_no")).alias("offset"),
-            stripped_or_null(F.col("text")).alias("text"),
+            F.concat_ws(" ", item_step, "detour", "node.step").alias("selector"),
+            (F.col("node.element_no") - F.col("item.element_no")).alias("offset"),
+            "shape",
         )
     )
     return (
         best_per_key(inside, ["page_id", "element_no", *_CANDIDATE], ["offset"])
-        .where(F.col("text").isNotNull())
-        .select(*_CANDIDATE, "offset", _shape(F.col("text")).alias("shape"))
+        .where(F.col("shape").isNotNull())
+        .groupBy(*_CANDIDATE, "missing", "shape")
+        .agg(F.count("*").alias("n_texts"), F.sum("offset").alias("offset"))
     )
 
 
 def _best_candidates(yields: DataFrame, shapes: DataFrame, min_fit: float) -> DataFrame:
-    """Per layout and field the best selector; ``fit`` is the share of its texts that look right."""
+    """Per layout and missing field the best selector, with the share of its texts that ``fit``."""
     field, n_fitting, selector = F.col("field_name"), F.col("n_fitting"), F.col("selector")
-    fitting = (F.count_if(F.array_contains("fields", name)).alias(name) for name in ITEM_FIELDS)
+    n_texts = F.col("n_texts")
     is_departure, is_arrival = field.startswith("depart_"), field.startswith("arrive_")
     merit = (
         F.when(is_departure, -F.col("offset"))
         .when(is_arrival, F.col("offset"))
-        .otherwise(2 * n_fitting - F.col("n_texts"))
+        .otherwise(2 * n_fitting - n_texts)
     )
     # Of equals, a departure or arrival takes the longer selector: it still holds when the other
     # side's text is missing.
     length = F.when(is_departure | is_arrival, -F.length(selector)).otherwise(F.length(selector))
     plausible = (
         yields.join(F.broadcast(shapes), "shape", "left")
-        .groupBy(*_CANDIDATE)
-        .agg(F.count("*").alias("n_texts"), F.avg("offset").alias("offset"), *fitting)
-        .unpivot([*_CANDIDATE, "n_texts", "offset"], ITEM_FIELDS, "field_name", "n_fitting")
-        .withColumn("fit", n_fitting / F.col("n_texts"))
+        .withColumn("field_name", F.explode("missing"))
+        .groupBy(*_CANDIDATE, field)
+        .agg(
+            F.sum(n_texts).alias("n_texts"),
+            (F.sum("offset") / F.sum(n_texts)).alias("offset"),
+            F.sum(F.when(F.array_contains("fields", field), n_texts)).alias("n_fitting"),
+        )
+        .withColumn("fit", n_fitting / n_texts)
         .where(F.col("fit") >= min_fit)
         .withColumn("preference", F.struct(-merit, length, selector))
     )
-    return best_per_key(plausible, [*_LAYOUT, "field_name"], ["preference"])
+    best = best_per_key(plausible, [*_LAYOUT, "field_name"], ["preference"])
+    # A selector that suits both a departure and an arrival goes to the one that lacks it more.
+    claim = F.struct(-n_fitting, is_arrival, field)
+    return best_per_key(best.withColumn("claim", claim), _CANDIDATE, ["claim"])
 
 
-def propose_selectors(
-    failed: DataFrame,
-    shapes: DataFrame,
-    selectors: Sequence[Selector],
-    min_fit: float = 0.7,
-    n_layouts: int = 100,
-) -> DataFrame:
-    """New rows for the selector table, each with its ``fit``, to be tried after the old ones.
+def _layout_pages(elements: DataFrame) -> DataFrame:
+    """Each layout that a page may have, with its number of items there."""
+    list_step, item_step = F.col("ancestors")[0]["step"], F.col("node.step")
+    return (
+        elements.where("node.may_be_item")
+        .groupBy("page_id", "missing", list_step.alias("list_step"), item_step.alias("item_step"))
+        .agg(F.count("*").alias("n_items"))
+    )
 
-    A layout counts as a result list only if it shows a price and a flight number or time. The
-    proposals are for people to review, so they cover the `n_layouts` with the most items.
-    """
-    field, fit, list_step = F.col("field_name"), F.col("fit"), F.col("list_step")
 
-    def rule(field_name: Column, selector: Column) -> Column:
-        return F.struct(field_name.alias("field_name"), selector.alias("selector"), fit)
+def _result_lists(layout_pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The layouts that explain some page best, with the mean fit of their `rules`.
 
+    Repeated elements count as a result list only if they show a price and a flight number or time.
+    """
+    field = F.col("field_name")
     sells = F.bool_or(field == "price") & F.bool_or(field.isin("flight_no", "depart_time"))
-    item_selector = F.concat_ws(" ", *_LAYOUT)
-    # A bare tag name would also match error pages, and pass them off as empty lists.
-    list_selector = F.when(list_step.rlike(r"\A\w"), item_selector).otherwise(list_step)
-    frame = F.array(rule(F.lit(LIST), list_selector), rule(F.lit(ITEM), item_selector))
-    last_orders = {each.field_name: each.try_order for each in sorted(selectors)}
-    taken = F.coalesce(*(F.when(field == name, at) for name, at in last_orders.items()), F.lit(0))
-    turn = F.row_number().over(Window.partitionBy(field).orderBy(fit.desc(), "selector"))
-    layouts = (
-        _best_candidates(_candidate_yields(page_elements(failed)), shapes, min_fit)
-        .groupBy(*_LAYOUT)
-        .agg(
-            F.collect_list(rule(field, F.col("selector"))).alias("rules"),
-            F.round(F.avg(fit), 6).alias("fit"),
-            F.max("n_texts").alias("n_items"),
-            sells.alias("sells"),
-        )
-        .where("sells")
+    layouts = rules.groupBy(*_LAYOUT).agg(
+        F.round(F.avg("fit"), 6).alias("layout_fit"),
+        F.round(-F.sum("fit"), 6).alias("demerit"),
+        sells.alias("sells"),
     )
-    return (
-        layouts.orderBy(F.desc("n_items"), *_LAYOUT)
-        .limit(n_layouts)
-        .select(F.inline(F.concat(frame, "rules")))
-        .groupBy(field, "selector")
-        .agg(F.max(fit).alias("fit"))
-        .select(field, (taken + turn).alias("try_order"), "selector", fit)
+    options = layout_pages.join(materialize(layouts, "layouts"), _LAYOUT).where(
+        F.col("sells") | ~F.array_contains("missing", ITEM)
     )
+    chosen = best_per_key(options, ["page_id"], ["demerit", *_LAYOUT])
+    return chosen.select(*_LAYOUT, "layout_fit").distinct()
 
 
-def repair_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """The proposals that prove useful on the unrecognised pages.
+def repair_selectors(
+    pages: DataFrame, selectors: Sequence[Selector], min_fit: float = 0.7
+) -> DataFrame:
+    """New rows for the selector table, for any number of layouts, to be tried after the old ones.
 
-    ``n_used`` of the field's ``n_chances`` on those pages are decided by the proposal. The first
-    three columns can be appended to the selector table as they are.
+    The first three columns can be appended to that table as they are. ``n_chances`` counts the
+    layout's items that lack the field, or for a list or item selector its pages, and ``n_used``
+    those in which the proposal finds something. ``fit`` is at least `min_fit`.
     """
-    copies = pages.select("page_id", "fetched_at", "html", F.col("html").alias("page"))
-    failed = materialize(
-        scan_pages(copies, selectors, with_items=False)
-        .where(F.col("outcome") == "unrecognised")
-        .select("page_id", "fetched_at", F.col("page").alias("html")),
-        "unrecognised",
+    inspected = materialize(_inspect(pages, selectors), "outlines")
+    # Outlines are far smaller than the candidates that they give, so they are what is shuffled.
+    outlines = inspected.where(F.size("outline") > 0).repartition("page_id")
+    elements = outlines.select("page_id", "missing", F.inline("outline"))
+    shapes = _field_shapes(inspected.select(F.inline("items")))
+    rules = materialize(_best_candidates(_candidate_yields(elements), shapes, min_fit), "rules")
+    layout_pages = materialize(_layout_pages(elements), "layout-pages")
+
+    field, list_step = F.col("field_name"), F.col("list_step")
+    item_selector = F.concat_ws(" ", *_LAYOUT)
+    # A bare tag name would also match error pages, and pass them off as empty lists.
+    list_selector = F.when(list_step.rlike(r"\A\w"), item_selector).otherwise(list_step)
+    frame = F.when(field == LIST, list_selector).when(field == ITEM, item_selector)
+    n_chances = F.sum(F.when(field.isin(LIST, ITEM), 1).otherwise(F.col("n_items")))
+    proposals = (
+        layout_pages.withColumn("field_name", F.explode("missing"))
+        .groupBy(*_LAYOUT, field)
+        .agg(n_chances.alias("n_chances"))
+        .join(_result_lists(layout_pages, rules), _LAYOUT)
+        .join(rules, [*_LAYOUT, "field_name"], "left")
+        .groupBy(field, F.coalesce("selector", frame).alias("selector"))
+        .agg(
+            F.max(F.coalesce("fit", "layout_fit")).alias("fit"),
+            F.sum("n_chances").alias("n_chances"),
+            F.sum(F.coalesce("n_texts", "n_chances")).alias("n_used"),
+        )
+        .where(F.col("selector").isNotNull())
     )
-    shapes = field_shapes(pages, selectors)
-    proposals = materialize(propose_selectors(failed, shapes, selectors), "proposals")
-    trial = (
-        selector_usage(failed, [*selectors, *load_selectors(proposals)])
-        .groupBy(*Selector._fields)
-        .agg(F.sum("n_chances").alias("n_chances"), F.sum("n_used").alias("n_used"))
+    last_order = max((each.try_order for each in selectors), default=0)
+    try_order = (last_order + F.col("turn")).cast("int").alias("try_order")
+    return number_rows(proposals, [F.desc("fit"), "field_name", "selector"], "turn").select(
+        field, try_order, "selector", "fit", "n_chances", "n_used"
     )
-    return proposals.join(trial, list(Selector._fields)).where(F.col("n_used") > 0)
 
 
 def learn_selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ in that table and no new code. A page is handled within its row and is never shu
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from faresift.functions.text import has_text, stripped_or_null
 from faresift.operators.execution import use_all_cores
@@ -33,6 +33,17 @@ FAILED_OUTCOMES = ["not_loaded", "unrecognised"]
 # Selectors are settings that become part of the query plan, so their number is checked.
 MAX_SELECTORS = 2000
 
+_PAGES_PER_BATCH = 500
+_NODE = pa.struct({"element_no": pa.int32(), "step": pa.string(), "may_be_item": pa.bool_()})
+_ELEMENT = pa.struct({"node": _NODE, "ancestors": pa.list_(_NODE), "text": pa.string()})
+_LOCATED = pa.struct(
+    {
+        "n_matches": pa.list_(pa.int32()),
+        "found": pa.list_(pa.list_(pa.string())),
+        "outline": pa.list_(_ELEMENT),
+    }
+)
+
 
 class Selector(NamedTuple):
     """One row of the selector table."""
@@ -78,23 +89,48 @@ def _texts_below(items: list, hits: list, pieces: list[str]) -> list[str | None]
     return texts
 
 
+def _outline(elements: list, pieces: list[str], items: list, step_of: Callable) -> list[tuple]:
+    """The `items`, or without any the repeated elements, and all the elements inside them."""
+    n_alike = Counter((parent, step_of(markup)) for markup, parent, _, _ in elements)
+    item_starts, nodes, paths, rows = {start for _, _, start, _ in items}, [], [], []
+    for element_no, (markup, parent, start, end) in enumerate(elements):
+        step = step_of(markup)
+        may_be_item = start in item_starts if items else n_alike[parent, step] > 1
+        is_wanted = parent >= 0 and (may_be_item or paths[parent])
+        nodes.append((element_no, step, may_be_item))
+        paths.append([nodes[parent], *paths[parent]] if is_wanted else [])
+        if is_wanted:
+            rows.append((nodes[-1], paths[-1], "".join(pieces[start:end])))
+    return rows
+
+
 def _locate(
-    css: list[str], item_indexes: list[int], batches: Iterator[pa.RecordBatch]
+    css: list[str],
+    indexes: dict[str, list[int]],
+    with_outline: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     split, match = page_splitter(), element_matcher(css)
+    step_of = lru_cache(10_000)(simple_selector)
+
+    def locate(page: bytes | None) -> tuple[list, list, list | None]:
+        elements, pieces = split((page or b"").decode(errors="replace"))
+        hits, outline = match(elements), None
+        items = next((hits[at] for at in indexes[ITEM] if hits[at]), [])
+        items = items if any(hits[at] for at in indexes[LIST]) else []
+        texts = [_texts_below(items, each, pieces) for each in hits]
+        if with_outline and not all(
+            any(text and text.strip() for at in indexes[field] for text in texts[at])
+            for field in ITEM_FIELDS
+        ):
+            outline = _outline(elements, pieces, items, step_of)
+        return [len(each) for each in hits], list(zip(*texts)), outline
+
     for batch in batches:
-        n_matches, found = [], []
-        for page in batch["html"]:
-            elements, pieces = split((page.as_py() or b"").decode(errors="replace"))
-            hits = match(elements)
-            items = next((hits[index] for index in item_indexes if hits[index]), [])
-            n_matches.append([len(each) for each in hits])
-            found.append(list(zip(*(_texts_below(items, each, pieces) for each in hits))))
-        yield (
-            batch.append_column("n_matches", pa.array(n_matches, pa.list_(pa.int32())))
-            .append_column("found", pa.array(found, pa.list_(pa.list_(pa.string()))))
-            .drop_columns("html")
-        )
+        for start in range(0, len(batch), _PAGES_PER_BATCH):
+            pages = batch.slice(start, _PAGES_PER_BATCH)
+            located = pa.array([locate(page.as_py()) for page in pages["html"]], _LOCATED)
+            yield pages.append_column("located", located).drop_columns("html")
 
 
 def _first(candidates: Iterator[Column], data_type: str) -> Column:
@@ -102,7 +138,10 @@ def _first(candidates: Iterator[Column], data_type: str) -> Column:
 
 
 def scan_pages(
-    pages: DataFrame, selectors: Sequence[Selector], with_items: bool = True
+    pages: DataFrame,
+    selectors: Sequence[Selector],
+    with_items: bool = True,
+    with_outline: bool = False,
 ) -> DataFrame:
     """Replace ``html`` by what the selectors find in it. Works on streams too.
 
@@ -110,21 +149,23 @@ def scan_pages(
     ``n_items``, and for each of `PAGE_FIELDS` a column FIELD_by with the index in `selectors` of
     the one that decided. ``found`` holds each item's raw text per selector, for `page_items`; it
     is left empty unless `with_items` is set.
+
+    Args:
+        with_outline: give each page on which some field was not read at all an ``outline``. It
+            lists the elements that may be items and those inside them, each with its ``text``. An
+            element's ``node`` has its number, a simple selector as ``step``, and ``may_be_item``;
+            ``ancestors`` has the nodes from its parent up to the list.
     """
     wanted = [
         each.selector if with_items or each.field_name in PAGE_FIELDS else "" for each in selectors
     ]
-    locate = partial(_locate, wanted, _indexes(selectors, ITEM) if with_items else [])
-    schema = (
-        pages.drop("html")
-        .schema.add("is_loaded", "boolean")
-        .add("n_matches", ArrayType(IntegerType()))
-        .add("found", ArrayType(ArrayType(StringType())))
-    )
+    indexes = {field: _indexes(selectors, field) for field in (LIST, ITEM, *ITEM_FIELDS)}
+    locate = partial(_locate, wanted, indexes if with_items else indexes | {ITEM: []}, with_outline)
+    schema = pages.drop("html").schema.add("is_loaded", "boolean")
     html = F.col("html")
     located = pages.withColumns(
         {"is_loaded": html.isNotNull() & (html != ""), "html": html.cast("binary")}
-    ).mapInArrow(locate, schema)
+    ).mapInArrow(locate, schema.add("located", from_arrow_type(_LOCATED)))
 
     def first_to_match(field: str) -> Column:
         hits = (F.when(F.col("n_matches")[at] > 0, at) for at in _indexes(selectors, field))
@@ -139,16 +180,16 @@ def scan_pages(
         .otherwise("unrecognised")
     )
     return (
-        located.withColumn("list_by", first_to_match(LIST))
+        located.select("*", "located.*")
+        .withColumn("list_by", first_to_match(LIST))
         .withColumns(
             {
                 "no_result_by": F.when(~has_list, first_to_match(NO_RESULT)),
                 "item_by": F.when(has_list, first_to_match(ITEM)),
-                "found": F.when(has_list, F.col("found")).otherwise(F.array()),
             }
         )
         .withColumns({"outcome": outcome, "n_items": F.zeroifnull(F.get("n_matches", "item_by"))})
-        .drop("is_loaded", "n_matches")
+        .drop("is_loaded", "located", "n_matches", *([] if with_outline else ["outline"]))
     )
 
 
@@ -184,36 +225,3 @@ def failed_pages(scanned: DataFrame) -> DataFrame:
     """``page_id`` and ``reason`` of the loads that must be repeated."""
     outcome = F.col("outcome")
     return scanned.where(outcome.isin(FAILED_OUTCOMES)).select("page_id", outcome.alias("reason"))
-
-
-def _outline(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    split, step_of = page_splitter(), lru_cache(10_000)(simple_selector)
-
-    def outline(page: bytes | None) -> list[tuple]:
-        elements, pieces = split((page or b"").decode(errors="replace"))
-        n_alike = Counter((parent, step_of(markup)) for markup, parent, _, _ in elements)
-        rows = []
-        for element_no, (markup, parent, start, end) in enumerate(elements):
-            step, text = step_of(markup), "".join(pieces[start:end])
-            ancestors = [rows[parent][0], *rows[parent][1]] if parent >= 0 else []
-            rows.append(((element_no, step, n_alike[parent, step] > 1), ancestors, text))
-        return rows
-
-    node = pa.struct({"element_no": pa.int32(), "step": pa.string(), "is_repeated": pa.bool_()})
-    element = pa.struct({"node": node, "ancestors": pa.list_(node), "text": pa.string()})
-    for batch in pages:
-        yield pa.array(map(outline, batch.to_pylist()), pa.list_(element))
-
-
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of each page, with all the ``text`` inside it.
-
-    ``element_no`` counts in document order, ``step`` is a simple selector for the element, and
-    ``is_repeated`` tells whether a sibling has the same. ``ancestors`` holds these three from the
-    parent upwards.
-    """
-    node = "struct<element_no: int, step: string, is_repeated: boolean>"
-    element = f"struct<node: {node}, ancestors: array<{node}>, text: string>"
-    outline = F.arrow_udf(_outline, f"array<{element}>")(F.col("html").cast("binary"))
-    elements = pages.select("page_id", F.inline(outline))
-    return elements.select("page_id", "node.*", "ancestors", "text")

@@ -14,7 +14,7 @@ from faresift.plans.offers import dated_fares, read_offers
 from faresift.plans.offers_sql import OFFERS_SQL
 from faresift.plans.pages import item_texts
 from faresift.schema import ITEM_TEXTS, ROUTE, ROUTE_DATE
-from faresift.sources.pages import load_selectors, read_pages, read_selectors
+from faresift.sources.pages import Selector, load_selectors, read_pages, read_selectors
 from faresift.sources.stored import StoredTable
 from tests.support.compare import assert_rows, result_rows, sql_rows
 from tests.support.made_up import frame, offers_frame
@@ -153,12 +153,44 @@ def test_repair_makes_the_unknown_layout_parse(spark, sample_dir):
     )
 
 
-def test_repair_recovers_texts_after_a_redesign(spark, sample_dir):
-    def redesigned(html):
-        """A made-up redesign that renames every class and data attribute."""
-        renamed = re.sub('(?<=class=")[^"]*', lambda names: f"x{names[0][::-1]}", html)
-        return renamed.replace("data-qa", "data-test")
+def renaming(pattern):
+    """A made-up redesign that renames the classes and data attributes in which `pattern` occurs."""
 
+    def rename(names):
+        return f"x{names[0][::-1]}" if re.search(pattern, names[0]) else names[0]
+
+    return lambda html: re.sub('(?:(?<=class=")|(?<=data-qa="))[^"]*', rename, html)
+
+
+def test_repair_covers_any_number_of_layouts(spark):
+    def page(page_id):
+        item = f'<li class="i{page_id}"><b>X1</b><i>¥{page_id}</i></li>'
+        return {"page_id": page_id, "html": f'<ul class="l{page_id}">{item * 2}</ul>'}
+
+    known = {"list": ".l0", "item": ".i0", "flight_no": ".i0 b", "price": ".i0 i"}
+    selectors = [Selector(field, 1, selector) for field, selector in known.items()]
+    pages = frame(spark, "search_pages", [page(page_id) for page_id in range(601)])
+    proposals = selector_repair.repair_selectors(pages, selectors).collect()
+    assert sorted(row["try_order"] for row in proposals) == list(range(2, 2402))
+    assert {(row["field_name"], row["selector"], row["n_used"]) for row in proposals} == {
+        proposal
+        for n in range(1, 601)
+        for proposal in [
+            ("list", f".l{n}", 1),
+            ("item", f".l{n} .i{n}", 1),
+            ("flight_no", f".i{n} b", 2),
+            ("price", f".i{n} i", 2),
+        ]
+    }
+
+
+@pytest.mark.parametrize("renamed", ["everything", "price", "item"])
+def test_repair_recovers_texts_after_a_redesign(spark, sample_dir, renamed):
+    selectors = read_selectors(spark, sample_dir)
+    last_names = (
+        re.findall(r"[\w-]+", each.selector)[-1] for each in selectors if each.field_name == renamed
+    )
+    redesigned = renaming("|".join(last_names))
     pages = read_all(sample_dir)
     held_out = {page["page_id"]: page for page in pages[::2] if page["items"]}
     saved = frame(
@@ -169,7 +201,8 @@ def test_repair_recovers_texts_after_a_redesign(spark, sample_dir):
             for page in pages
         ],
     )
-    selectors = read_selectors(spark, sample_dir)
+    n_priced = sum(bool(item["price_text"]) for page in pages for item in page["items"])
+    assert item_texts(saved, selectors).where("price_text IS NOT NULL").count() < 0.7 * n_priced
     proposals = load_selectors(selector_repair.repair_selectors(saved, selectors))
     found = {
         (row["page_id"], row["item_no"]): row
