@@ -43,15 +43,6 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like `spark` in which `preferring` lasts, for streams that outlive a block."""
-    sibling = spark.newSession()
-    for name, value in {**settings, **spark.conf.getAll}.items():
-        if sibling.conf.get(name, None) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

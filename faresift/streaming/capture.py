@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faresift.functions.times import as_instant, seconds_between
-from faresift.operators.copies import thin_out_copies
+from faresift.functions.times import seconds_between
+from faresift.operators.joins import salted_join
 from faresift.plans.items import (
     ITEM_KEY,
     item_is_flight,
@@ -28,8 +28,9 @@ from faresift.sources.pages import (
     read_selectors,
     scan_pages,
 )
+from faresift.sources.stored import StoredTable
 from faresift.streaming.job import StreamJob, replay
-from faresift.workspace import new_folder
+from faresift.workspace import materialize, new_folder
 
 
 class PageCapture(StreamJob):
@@ -71,65 +72,62 @@ class PageCapture(StreamJob):
 
 
 class ItemEnrichment(StreamJob):
-    """Joins a stream of items with the stream of their searches, whichever comes first."""
+    """Joins a stream of items with the stream of their searches, whichever comes first.
+
+    No row is ever too late, and the stream has no state. Searches, matched offers and the items
+    that still wait for their search are stored tables, partitioned by the day of reading. A search
+    is filed under each day on which an item can match it, so a batch touches only its own days.
+    """
 
     _SCHEMA = """search_id bigint, item_no int, origin string, destination string,
         flight_date date, read_at timestamp_ntz, delay_seconds bigint, price bigint"""
+    _ITEM = ["read_day", *ITEM_KEY, "read_at", "price"]
+    _SEARCH = ["read_day", "search_id", *SEARCH, "fetched_at", "closes_at"]
 
     def start(
-        self,
-        items: DataFrame,
-        searches: DataFrame,
-        max_delay_seconds: int = 300,
-        max_lateness: str | None = None,
-        n_parts: int = 8,
+        self, items: DataFrame, searches: DataFrame, max_delay_seconds: int = 300
     ) -> StreamingQuery:
-        """Append each distinct flight that was read soon enough after its search.
-
-        Args:
-            max_lateness: how far rows may lag behind the newest, such as ``"3 days"``. State is
-                dropped after that time, and so are later rows. Without it, nothing is dropped.
-            n_parts: the items of one search are spread over this many state partitions. It must
-                stay the same for the life of the checkpoint.
-        """
-        flights = items.where(item_is_flight()).select(
-            *ITEM_KEY, "read_at", item_price().alias("price")
-        )
-        flights = thin_out_copies(flights).select(
-            "*",
-            F.pmod("item_no", F.lit(n_parts)).alias("part"),
-            as_instant(F.col("read_at")).alias("read_instant"),
-        )
-        context = searches.select(
-            F.col("search_id").alias("context_id"),
-            *SEARCH,
-            "fetched_at",
-            as_instant(F.col("fetched_at")).alias("fetch_instant"),
-            F.explode(F.lit(list(range(n_parts)))).alias("context_part"),
-        )
-        if max_lateness:
-            flights = flights.withWatermark("read_instant", max_lateness)
-            context = context.withWatermark("fetch_instant", max_lateness)
-        read, fetched = F.col("read_instant"), F.col("fetch_instant")
-        same_search = F.col("search_id") == F.col("context_id")
-        same_part = F.col("part") == F.col("context_part")
-        in_time = read.between(fetched, fetched + F.expr(f"INTERVAL {max_delay_seconds:d} SECONDS"))
-        matched = (
-            flights.dropDuplicates([*ITEM_KEY, "read_instant"])
-            .join(context, same_search & same_part & in_time)
-            .select(
-                *ITEM_KEY,
-                *SEARCH,
-                "read_at",
-                seconds_between(F.col("fetched_at"), F.col("read_at")).alias("delay_seconds"),
-                "price",
-            )
+        """Append each distinct flight that was read soon enough after its search."""
+        flights = items.where(item_is_flight()).withColumns(
+            {"read_day": F.col("read_at").cast("date"), "price": item_price()}
         )
-        return self._start_appending(matched)
+        closes_at = F.col("fetched_at") + F.expr(f"INTERVAL {max_delay_seconds:d} SECONDS")
+        days = F.sequence(F.col("fetched_at").cast("date"), closes_at.cast("date"))
+        filed = searches.withColumns({"closes_at": closes_at, "read_day": F.explode(days)})
+        both = flights.select(self._ITEM).unionByName(filed.select(self._SEARCH), True)
+        return self._start(both.writeStream.foreachBatch(self._apply))
 
     def read(self) -> DataFrame:
         """The matched offers."""
-        return self._read_appended(self._SCHEMA)
+        matched, nothing = self._table("matched"), self._spark.createDataFrame([], self._SCHEMA)
+        return matched.read().select(nothing.columns) if matched.version else nothing
+
+    def waiting(self) -> DataFrame:
+        """The items for whose day no search has come so far."""
+        return self._table("waiting").read()
+
+    def _table(self, name: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/{name}", ["read_day"], ["search_id"])
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Items stop waiting last, so a batch that is repeated after a crash still finds them."""
+        searches, matched, waiting = map(self._table, ["searches", "matched", "waiting"])
+        batch, is_item = materialize(batch, "arrivals"), F.col("item_no").isNotNull()
+        searches.append(batch.where(~is_item).select(self._SEARCH), batch_id)
+        items = batch.where(is_item).select(self._ITEM)
+        if waiting.version:
+            items = items.unionByName(waiting.read(partitions_of=batch))
+        known, key = searches.read(partitions_of=batch).distinct(), ["read_day", "search_id"]
+        joined = salted_join(items.distinct(), known, key, "item_no", "left", census=items)
+        joined, fetched_at = materialize(joined, "items"), F.col("fetched_at")
+
+        in_time = joined.where(F.col("read_at").between(fetched_at, F.col("closes_at")))
+        if matched.version:
+            in_time = in_time.join(matched.read(partitions_of=batch), ITEM_KEY, "left_anti")
+        delay = seconds_between(fetched_at, F.col("read_at")).alias("delay_seconds")
+        matched.append(in_time.select(*self._ITEM, *SEARCH, delay), batch_id)
+        unmatched = joined.where(fetched_at.isNull()).select(self._ITEM)
+        waiting.replace_partitions(unmatched, batch, batch_id)
 
 
 def stream_page_capture(spark: SparkSession, data_dir: str) -> DataFrame:

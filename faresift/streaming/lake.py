@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faresift.functions import paths
 from faresift.operators.batches import ordered_batches
-from faresift.session import many_paths_settings, sibling_session
 from faresift.sources.folders import read_files, write_files
 from faresift.sources.lake import (
     RECORD_COLUMNS,
@@ -16,96 +15,67 @@ from faresift.sources.lake import (
     unreadable_files,
 )
 from faresift.sources.storage import Folder
-from faresift.sources.stored import StoredTable
 from faresift.sources.tables import read_table
 from faresift.streaming.job import N_DELIVERIES, StreamJob
 from faresift.workspace import new_folder
 
 _COLUMNS = [*RECORD_COLUMNS, "status"]
 _SCHEMA = ", ".join(f"{name} {'int' if name == 'row_no' else 'string'}" for name in _COLUMNS)
+_NOTICE = "file_path string"
 
-# Spark counts 4 MB for opening a file, which would give a task no more than 32 of them.
-_TINY_FILES = {"spark.sql.files.openCostInBytes": str(2**16)}
 
-# Paths that Spark's file source may take for bookkeeping, or cannot open because of a colon.
-_UNWATCHABLE = r"/[._]|\._COPYING_/|:[^/]*\z"
+class LakeIngest(StreamJob):
+    """Reads each lake file once, by its own encoding and header, however late or old it is.
 
+    The stream is one of notices that name new files. Spark's file source would list the whole lake
+    in one process and remember every path there; here tasks list it, and a table remembers.
+    """
 
-def _rows_of(files: DataFrame) -> DataFrame:
-    return lake_records(parse_files(files), every_file=True).select(_COLUMNS)
+    def start(self, lake_folder: str) -> StreamingQuery:
+        """`announce` the new files of `lake_folder`, and follow the job's own notices."""
+        self.announce(lake_folder)
+        notices = self._spark.readStream.schema(_NOTICE).parquet(self._notices_folder())
+        return self.start_from_notices(notices, lake_folder)
 
+    def announce(self, lake_folder: str) -> None:
+        """Add a notice for each file that has none yet. Files must appear whole.
 
-class LakeIngest(StreamJob):
-    """Reads each lake file once, by its own encoding and header, however late or old it is."""
-
-    def start(self, lake_folder: str, max_files_per_batch: int = 1_000_000) -> StreamingQuery:
-        """Watch `lake_folder`, in which files must appear whole."""
-        lake = Folder(self._spark, lake_folder)
-        lake.ensure()
-        session = sibling_session(self._spark, many_paths_settings(self._spark) | _TINY_FILES)
-        arrivals = (
-            session.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .load(lake_folder)
-            .where(~F.col("_metadata.file_name").contains(":"))
-        )
-        without_host = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
-        files = arrivals.select(
-            F.substr(without_host, F.lit(len(lake.path) + 2)).alias("file_path"),
-            F.col("content").alias("file_bytes"),
-        )
-        path = F.col("file_path")
-        watched = files.where(paths.misplacement(path).isNull() & ~path.rlike(_UNWATCHABLE))
-        return self._start_appending(_rows_of(watched), partition_by=["status"])
+        A running stream picks these up with its next batch. Calls must not overlap.
+        """
+        announced = self._spark.read.schema(_NOTICE).parquet(self._notices_folder())
+        new = list_lake(self._spark, lake_folder).join(announced, "file_path", "left_anti")
+        new.hint("rebalance").write.mode("append").parquet(self._notices_folder())
 
     def start_from_notices(self, notices: DataFrame, lake_folder: str) -> StreamingQuery:
-        """Instead of watching the folder, follow a stream that names each new ``file_path`` once.
+        """Follow any stream that names each new ``file_path`` once.
 
-        Watching lists the whole lake again and again. This lists nothing and needs no `sweep`, so
-        it suits lakes of many millions of files whose storage or crawlers announce new ones.
+        If the storage or the crawlers announce new files, the lake need never be listed.
         """
         in_lake = notices.where(paths.misplacement(F.col("file_path")).isNull())
-        files = read_files(in_lake, lake_folder)
-        return self._start_appending(_rows_of(files), partition_by=["status"])
-
-    def sweep(self, lake_folder: str) -> None:
-        """Take in the files that watching never delivers: empty ones and some odd names.
-
-        After the first start it can run any number of times, also while the stream is running.
-        """
-        streamed = self._read_appended(_SCHEMA).where(F.col("row_no") <= 1)
-        unseen = list_lake(self._spark, lake_folder).join(
-            streamed, F.col("file_path") == F.col("source_file"), "left_anti"
-        )
-        overlooked = read_files(unseen, lake_folder).where(
-            (F.octet_length("file_bytes") == 0) | F.col("file_path").rlike(_UNWATCHABLE)
-        )
-        self._swept().replace(_rows_of(overlooked))
+        rows = lake_records(parse_files(read_files(in_lake, lake_folder)), every_file=True)
+        return self._start_appending(rows.select(_COLUMNS), partition_by=["status"])
 
     def read(self) -> DataFrame:
         """The merged table: one row per record."""
-        return self._rows().where(F.col("status") == "loaded").select(RECORD_COLUMNS)
+        rows = self._read_appended(_SCHEMA)
+        return rows.where(F.col("status") == "loaded").select(RECORD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """``file_path`` and ``reason`` of the unreadable files."""
-        return unreadable_files(self._rows().withColumnRenamed("source_file", "file_path"))
-
-    def _swept(self) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/swept")
+        rows = self._read_appended(_SCHEMA)
+        return unreadable_files(rows.withColumnRenamed("source_file", "file_path"))
 
-    def _rows(self) -> DataFrame:
-        streamed, swept = self._read_appended(_SCHEMA), self._swept()
-        return streamed.unionByName(swept.read()) if swept.version else streamed
+    def _notices_folder(self) -> str:
+        location = f"{self._folder}/notices"
+        Folder(self._spark, location).ensure()
+        return location
 
 
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged table after the archived files have appeared in a watched lake folder."""
+    """The merged table after the archived files have appeared in a lake folder, part by part."""
     archive, lake_folder = read_table(spark, data_dir, "lake_files"), new_folder(spark, "lake")
     job = LakeIngest(spark, new_folder(spark, "ingest"))
     for in_delivery in ordered_batches(archive, "modified_at", N_DELIVERIES):
         write_files(archive.where(in_delivery), lake_folder)
         job.start(lake_folder).awaitTermination()
-    job.sweep(lake_folder)
     return job.read()

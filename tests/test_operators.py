@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from faresift.operators import frequent, joins
 from faresift.operators.batches import ordered_batches
-from faresift.operators.copies import thin_out_copies
 from faresift.operators.running import earlier_min, exact_median, number_rows, number_within
 from faresift.operators.selection import best_per_key, top_distinct, top_of_best_tier
 from tests.support.compare import assert_rows, physical_plan, result_rows
@@ -112,11 +111,6 @@ def test_every_row_is_in_exactly_one_batch(rows, position, n_batches):
     assert len(batches) == n_batches and rows.where(memberships != 1).isEmpty()
 
 
-def test_copies_shrink_to_one_per_task(rows):
-    thinned = thin_out_copies(rows.select(F.nullif("key", F.lit(0)).alias("key")))
-    assert thinned.where("key IS NULL").count() == 5 and thinned.distinct().count() == 41
-
-
 def test_sketches_are_merged_over_two_levels(rows, monkeypatch):
     monkeypatch.setattr(frequent, "_SKETCHES_PER_MERGE", 2)
     assert frequent.frequent_items(rows, F.col("key"), 1, 100).collect() == [(0, 1000, 3000)]

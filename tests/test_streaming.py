@@ -42,6 +42,10 @@ def finished(query):
     return query
 
 
+def crash(*_):
+    raise OSError("storage went away")
+
+
 def rows_in_state(query):
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
@@ -75,8 +79,8 @@ def test_ingest_takes_old_files_and_new_headers(spark, tmp_path):
     write_folder(lake / "2020-01-01/x", late)
     os.utime(lake / "2020-01-01/x/old.csv", (86400, 86400))
     for _ in range(2):
-        finished(job.start(str(lake)))
-        job.sweep(str(lake))
+        query = finished(job.start(str(lake)))
+    assert str(lake) not in query.lastProgress.sources[0].description
     records = job.read().select("price", "aircraft_type")
     assert sorted(records.collect()) == [("1", None), ("2", "Jet")]
     assert sorted(row["reason"] for row in job.quarantine().collect()) == ["malformed", "no_header"]
@@ -124,13 +128,20 @@ def test_items_wait_for_their_search_and_appear_once(spark, tmp_path, deliver):
     assert sorted(matched.collect()) == [(1, 1, 300), (2, 1, 0)]
 
 
-def test_bounded_lateness_frees_the_state_of_old_items(spark, tmp_path, deliver):
-    job, week = ItemEnrichment(spark, f"{tmp_path}/job"), 7 * 86400
-    items = deliver("item_texts", item(1, 1, 5), item(2, 1, week))
-    searches = deliver("searches", search(1, 0), search(2, week))
-    query = finished(job.start(items, searches, max_lateness="1 day", n_parts=1))
-    assert job.read().count() == 2
-    assert rows_in_state(query) == 3
+def test_matched_items_leave_no_state_even_after_a_crash(spark, tmp_path, deliver, monkeypatch):
+    job, midnight = ItemEnrichment(spark, f"{tmp_path}/job"), 12 * 3600
+    items = deliver("item_texts", item(1, 1, midnight + 5), item(2, 1, 999), item(3, 1, 0))
+    finished(job.start(items, deliver("searches", search(2, 0))))
+    assert sorted(row["search_id"] for row in job.waiting().collect()) == [1, 3]
+
+    searches = deliver("searches", search(1, midnight - 5))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "replace_partitions", crash)
+        finished(job.start(items, searches))
+    query = finished(job.start(items, searches))
+    assert job.read().select("search_id", "delay_seconds").collect() == [(1, 10)]
+    assert [row["search_id"] for row in job.waiting().collect()] == [3]
+    assert not query.lastProgress.stateOperators
 
 
 def test_day_closes_exactly_a_day_after_its_end(spark, tmp_path, deliver):
@@ -167,10 +178,6 @@ def test_departure_returns_to_the_board_with_a_better_offer(spark, tmp_path, del
 def test_alerts_survive_a_crash_between_their_two_tables(spark, tmp_path, deliver, monkeypatch):
     job = NewLowAlerts(spark, f"{tmp_path}/job")
     finished(job.start(deliver("flight_offers", offer(1, price="1000"))))
-
-    def crash(*_):
-        raise OSError("storage went away")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StoredTable, "merge", crash)
         finished(job.start(deliver("flight_offers", offer(2, price="900"), offer(3, price="850"))))
