@@ -3,14 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faresift.functions.text import has_text, null_if_empty, strip
+from faresift.functions.text import has_text, mentions, null_if_empty, strip
 
 # Flight types from most to least wanted.
 DIRECT, VIA_HUB, VIA_OTHER = range(3)
 
-# Wording on result pages: "nonstop", "change at CITY" and the notes for a next-day landing.
+# Wording on result pages: "nonstop", "change planes", "stop over" and notes of a next-day landing.
 NONSTOP = "直飞"
-_CHANGE_AT = "转([一-龥]+)"
+CHANGE = "转"
+STOPOVER = "经停"
+_CHANGE_AT = f"{CHANGE}([一-龥]+)"
 _NEXT_DAY = r"\+1|次日|(?i:day)"
 
 
@@ -31,6 +33,11 @@ def transit_city(transfer_text: Column, hub: str) -> Column:
     return F.when(transfer_text.contains(hub), hub).otherwise(named)
 
 
+def changes_planes(transfer_text: Column) -> Column:
+    """Whether a transfer note names a change of planes, be its city readable or not."""
+    return mentions(transfer_text, CHANGE)
+
+
 def lands_next_day(arrive_time_text: Column) -> Column:
     """Whether an arrival text carries a next-day note; false for null."""
     return arrive_time_text.isNotNull() & arrive_time_text.rlike(_NEXT_DAY)

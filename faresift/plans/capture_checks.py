@@ -11,27 +11,33 @@ from faresift.plans.cities import read_city_codes
 from faresift.plans.items import ITEM_KEY, item_is_flight, item_price, read_items, read_searches
 from faresift.settings import HUB, OFFERS_PER_SEARCH
 
-# After "change at", a name in Chinese or a code.
-_WRITTEN_STOP = f"转[{WHITE_SPACE}]*([一-龥]+|[A-Za-z]+)"
+# A name in Chinese or a code.
+_WRITTEN_STOP = f"[{WHITE_SPACE}]*([一-龥]+|[A-Za-z]+)"
 
 
 def misread_transits(items: DataFrame, city_codes: DataFrame, hub: str = HUB) -> DataFrame:
     """The stops, as ``written`` in transfer notes, from which the capture reads the wrong city.
 
     ``fault`` is ``unread`` if it reads none, which makes the ranking take the trip for a direct
-    one, and ``run_on`` if it reads a listed city together with the words after it.
+    one, and ``run_on`` if it reads a listed city together with the words after it. A ``stopover``
+    is a landing without a change of planes, which passes for nonstop, or at the hub for a change.
     ``likely_city`` is the listed city with that code or, else, the longest that it starts with.
     """
     note, written, captured = F.col("transfer_text"), F.col("written"), F.col("captured_city")
+    is_change = trips.changes_planes(note)
+    change, stopover = (
+        F.regexp_extract(note, word + _WRITTEN_STOP, 1) for word in (trips.CHANGE, trips.STOPOVER)
+    )
     stops = (
         items.where(item_is_flight())
         .select(
             *ITEM_KEY,
-            F.regexp_extract(note, _WRITTEN_STOP, 1).alias("written"),
+            F.when(is_change, change).otherwise(stopover).alias("written"),
+            is_change.alias("is_change"),
             trips.transit_city(note, hub).alias("captured_city"),
         )
         .distinct()
-        .groupBy(written, captured)
+        .groupBy(written, captured, "is_change")
         .agg(F.count("*").alias("n_offers"))
         .where(written != "")
     )
@@ -39,8 +45,10 @@ def misread_transits(items: DataFrame, city_codes: DataFrame, hub: str = HUB) ->
     sizes = F.sequence(F.lit(1), F.greatest(F.least(F.length(written), "longest_name"), F.lit(1)))
     by_code = city_codes.groupBy(F.col("code").alias("written")).agg(F.min("city").alias("coded"))
     likely = F.col("likely_city")
-    fault = F.when(captured.isNull(), "unread").when(
-        (captured == written) & (likely != written), "run_on"
+    fault = (
+        F.when(~F.col("is_change"), "stopover")
+        .when(captured.isNull(), "unread")
+        .when((captured == written) & (likely != written), "run_on")
     )
     return (
         stops.withColumn("longest_name", longest_name)
@@ -62,14 +70,15 @@ def filter_losses(
 
     The capture keeps the first trips through the hub, but the ranking prefers direct and cheap
     ones. ``n_lost_direct`` counts searches that had a direct flight and kept none, and
-    ``n_lost_cheapest`` those that lost their lowest price, by ``mean_extra_cost`` on average.
+    ``n_lost_cheapest`` those that lost their lowest price, by ``mean_extra_cost`` on average. A
+    flight is direct if its note names no change of planes, whether or not a city can be read.
     """
     transit_city = trips.transit_city(F.col("transfer_text"), hub)
     flights = (
         items.where(item_is_flight())
         .select(
             *ITEM_KEY,
-            transit_city.isNull().alias("is_direct"),
+            (~trips.changes_planes(F.col("transfer_text"))).alias("is_direct"),
             (~transit_city.eqNullSafe(hub)).alias("tier"),
             if_read(item_price()).alias("price"),
         )

@@ -6,7 +6,8 @@ from faresift.plans.offers_sql import ITEMS_SQL, SPACE
 MISREAD_TRANSITS_SQL = f"""
 WITH {ITEMS_SQL},
 stops AS (
-    SELECT regexp_extract(transfer_text, '转{SPACE}*([一-龥]+|[A-Za-z]+)', 1) AS written,
+    SELECT if(transfer_text LIKE '%转%', '转', '经停') AS word,
+        regexp_extract(transfer_text, word || '{SPACE}*([一-龥]+|[A-Za-z]+)', 1) AS written,
         CASE WHEN via_hub THEN '上海'
              ELSE nullif(regexp_extract(transfer_text, '转([一-龥]+)', 1), '') END AS captured_city,
         count(*) AS n_offers
@@ -20,12 +21,18 @@ resolved AS (
     FROM stops
 )
 SELECT written, captured_city, likely_city,
-    CASE WHEN captured_city IS NULL THEN 'unread' ELSE 'run_on' END AS fault, n_offers
-FROM resolved WHERE captured_city IS NULL OR (captured_city = written AND likely_city <> written)
+    CASE WHEN word = '经停' THEN 'stopover' WHEN captured_city IS NULL THEN 'unread'
+         WHEN captured_city = written AND likely_city <> written THEN 'run_on' END AS fault,
+    n_offers
+FROM resolved WHERE fault IS NOT NULL
 """
 
 FILTER_LOSSES_SQL = f"""
-WITH offers AS ({PARSED_ITEMS_SQL}),
+WITH notes AS (SELECT DISTINCT search_id, item_no, transfer_text FROM item_texts),
+offers AS (
+    SELECT *, coalesce(transfer_text, '') NOT LIKE '%转%' AS is_direct
+    FROM ({PARSED_ITEMS_SQL}) JOIN notes USING (search_id, item_no)
+),
 eligible AS (
     SELECT *, transit_city IS NOT DISTINCT FROM '上海' AS via_hub FROM offers
     QUALIFY via_hub OR NOT bool_or(via_hub) OVER (PARTITION BY search_id)
@@ -36,8 +43,8 @@ kept AS (
 ),
 per_search AS (
     SELECT search_id, departure_city AS origin, arrival_city AS destination,
-        count(*) FILTER (transit_city IS NULL) AS direct_seen,
-        count(*) FILTER (transit_city IS NULL AND is_kept) AS direct_kept,
+        count(*) FILTER (is_direct) AS direct_seen,
+        count(*) FILTER (is_direct AND is_kept) AS direct_kept,
         min(price) FILTER (price > 0) AS low_seen,
         min(price) FILTER (price > 0 AND is_kept) AS low_kept
     FROM offers LEFT JOIN kept USING (search_id, item_no) GROUP BY ALL
