@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 def _signs() -> dict[str, Column]:
     series = Window.partitionBy(*ROUTE_DATE).orderBy("fetch_day")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
-    route_so_far = Window.partitionBy(*ROUTE).orderBy("fetch_day")
     low = F.log("low_fare")
     lead_days = F.greatest(F.datediff("flight_date", "fetch_day"), F.lit(0))
 
@@ -42,7 +41,7 @@ def _signs() -> dict[str, Column]:
         "above_mean": above(F.avg(low).over(before)),
         "off_mean": F.abs(above(F.avg(low).over(before))),
         "above_least": above(F.min(low).over(before)),
-        "above_route": above(F.avg(low).over(route_so_far)),
+        "above_route": above(F.col("route_level")),
         "is_first": F.lag(low).over(series).isNull().cast("double"),
         "log_searches": F.log("n_searches"),
         **lead_time_terms(lead_days),
@@ -50,6 +49,17 @@ def _signs() -> dict[str, Column]:
     }
 
 
+def _route_levels(lows: DataFrame) -> DataFrame:
+    """Per route and fetch day, the mean log of its lows so far. The window sees one row a day."""
+    so_far = Window.partitionBy(*ROUTE).orderBy("fetch_day")
+    level = F.sum("total").over(so_far) / F.sum("n_lows").over(so_far)
+    return (
+        lows.groupBy(*ROUTE, "fetch_day")
+        .agg(F.sum(F.log("low_fare")).alias("total"), F.count("*").alias("n_lows"))
+        .select(*ROUTE, "fetch_day", level.alias("route_level"))
+    )
+
+
 def describe_lows(offers: DataFrame) -> DataFrame:
     """The daily lows with the model's inputs and what came next: ``next_day`` and ``fell``."""
     series = Window.partitionBy(*ROUTE_DATE).orderBy("fetch_day")
@@ -57,13 +67,13 @@ def describe_lows(offers: DataFrame) -> DataFrame:
         "next_day": F.lead("fetch_day").over(series),
         "fell": F.lead("low_fare").over(series) < F.col("low_fare"),
     }
-    return (
+    lows = materialize(
         dated_fares(offers)
         .groupBy(*ROUTE_DATE, "fetch_day")
-        .agg(F.min("fare").alias("low_fare"), F.count_distinct("source_file").alias("n_searches"))
-        .repartition(*ROUTE)
-        .withColumns(_signs() | outcome)
+        .agg(F.min("fare").alias("low_fare"), F.count_distinct("source_file").alias("n_searches")),
+        "daily-lows",
     )
+    return lows.join(_route_levels(lows), [*ROUTE, "fetch_day"]).withColumns(_signs() | outcome)
 
 
 def fit_model(lows: DataFrame, cutoff: date) -> PipelineModel:

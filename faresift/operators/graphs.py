@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from faresift.operators.selection import best_per_key
 from faresift.workspace import materialize
 
+# A step stores only the labels that it improved. After this many, they are merged with the rest.
+_STEPS_PER_MERGE = 16
+
 
 def best_labels(
     seeds: DataFrame,
@@ -26,15 +29,18 @@ def best_labels(
         extend: maps labels to those that they give their neighbours. It only gets the labels that
             improved in the last step. Going in a circle must never improve one.
     """
-
-    def step(labels: DataFrame) -> DataFrame:
-        return materialize(best_per_key(labels, node, [*order, "_improved"]), "labels")
-
-    labels = step(seeds.withColumn("_improved", F.lit(True)))
-    while not (frontier := labels.where("_improved").drop("_improved")).isEmpty():
-        proposed = extend(frontier).withColumn("_improved", F.lit(True))
-        labels = step(labels.withColumn("_improved", F.lit(False)).unionByName(proposed))
-    return labels.drop("_improved")
+    frontier = materialize(best_per_key(seeds, node, order), "labels")
+    known, n_steps = frontier, 0
+    while not frontier.isEmpty():
+        rivals = known.withColumn("_is_new", F.lit(False)).unionByName(
+            extend(frontier).withColumn("_is_new", F.lit(True))
+        )
+        improved = best_per_key(rivals, node, [*order, "_is_new"]).where("_is_new").drop("_is_new")
+        frontier = materialize(improved, "labels")
+        known, n_steps = known.unionByName(frontier), n_steps + 1
+        if n_steps % _STEPS_PER_MERGE == 0:
+            known = materialize(best_per_key(known, node, order), "labels")
+    return best_per_key(known, node, order)
 
 
 def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresift.functions.times import MINUTES_PER_DAY, epoch_minute, minute_of_day
-from faresift.operators.execution import deal_out, with_columns_once
+from faresift.operators.execution import with_columns_once
 from faresift.operators.selection import best_per_key
 from faresift.plans.cities import code_of, read_city_codes, with_route_codes
 from faresift.plans.offers import priced, read_offers, with_values
 from faresift.schema import ROUTE_DATE
+from faresift.session import task_count
 from faresift.settings import HUB
 from faresift.workspace import materialize
 
@@ -21,6 +22,9 @@ CODE_PAIR = ["from_code", "to_code"]
 # Landings and onward flights meet in time slots of this many minutes.
 _SLOT = 15
 
+# Origins are dealt into so many buckets that the busiest slot has about this many landings in each.
+LANDINGS_PER_BUCKET = 32
+
 
 def nonstop_legs(offers: DataFrame) -> DataFrame:
     """Offers without a change of planes, with ``leaves`` and ``lands`` in minutes since 1970."""
@@ -70,7 +74,8 @@ def self_transfers(
     """Per city pair and date, the cheapest pair of nonstop tickets that connects at the hub.
 
     Legs are not paired with each other. Each distinct landing meets exactly one onward leg per
-    destination, the best for that moment.
+    destination, the best for that moment. They meet by time slot and bucket of origins, with the
+    onward legs copied to each bucket, so a busy slot is shared by many tasks.
     """
     hub_code = code_of(hub, city_codes)
     timetable = [*ROUTE_DATE, "leaves", "lands"]
@@ -84,15 +89,21 @@ def self_transfers(
         legs.where(to_hub).select(*landing, "fare", "offer_id"), landing, ["fare", "offer_id"]
     )
     lands, since, until = F.col("lands"), F.col("since"), F.col("until")
-    choices = _onward_choices(legs.where(from_hub), min_wait, max_wait).withColumn(
-        "slot", F.explode(F.sequence(F.floor(since / _SLOT), F.floor(until / _SLOT)))
+    inbound = inbound.withColumn("slot", F.floor(lands / _SLOT))
+    busiest = inbound.groupBy("slot").count().agg(F.max("count")).first()[0] or 1
+    n_buckets = -(-busiest // LANDINGS_PER_BUCKET)
+    inbound = inbound.withColumn("bucket", F.pmod(F.hash("from_code"), F.lit(n_buckets)))
+    choices = (
+        _onward_choices(legs.where(from_hub), min_wait, max_wait)
+        .withColumn("slot", F.explode(F.sequence(F.floor(since / _SLOT), F.floor(until / _SLOT))))
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
     )
-    trip = [*CODE_PAIR, "flight_date"]
-    # The result is far larger than either side, so both are spread, whichever Spark broadcasts.
+    trip, meeting = [*CODE_PAIR, "flight_date"], ["slot", "bucket"]
+    # The result is far larger than either side, so tasks must not be merged by the size of those.
+    n_tasks = task_count(offers.sparkSession)
     connections = (
-        deal_out(inbound, "from_code", "flight_date")
-        .withColumn("slot", F.floor(lands / _SLOT))
-        .join(deal_out(choices, "to_code"), "slot")
+        inbound.repartition(n_tasks, *meeting)
+        .join(choices.repartition(n_tasks, *meeting), meeting)
         .where(lands.between(since, until) & (F.col("from_code") != F.col("to_code")))
         .select(
             *trip,

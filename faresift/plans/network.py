@@ -3,10 +3,10 @@
 Offers are reduced to one row per route and week, or per scheduled leg, before any search starts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresift.functions.times import from_epoch_minute, week_start
+from faresift.functions.times import MINUTES_PER_DAY, from_epoch_minute, week_start
 from faresift.operators.graphs import best_labels, connected_groups
 from faresift.operators.joins import salted_join
 from faresift.plans.cities import code_of, read_city_codes, with_route_codes
@@ -52,18 +52,27 @@ def chains_to_hub(offers: DataFrame, city_codes: DataFrame, hub: str = HUB) -> D
     return best_labels(last_tickets, one_ticket_earlier, _CITY_WEEK, order)
 
 
-def _connections(legs: DataFrame) -> DataFrame:
+def _day(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
+
+
+def _connections(legs: DataFrame, min_wait: int) -> DataFrame:
     """The legs worth taking: no later one between the same cities lands as early.
 
-    Each is the best choice for whoever is ready after ``missed`` and no later than ``leaves``.
+    Each is the best choice for whoever is ready after ``missed`` and no later than ``leaves``. It
+    is listed under every ``ready_day`` of that stretch on which anyone can be ready at all.
     """
+    calendar = legs.agg(F.collect_set(_day(F.col("lands") + min_wait))).scalar()
+    first_day, last_day = _day(F.col("missed") + 1), _day(F.col("leaves"))
+    days = F.filter("calendar", lambda day: day.between(F.coalesce(first_day, day), last_day))
     pair = Window.partitionBy(*CODE_PAIR)
     later = pair.orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         legs.withColumn("overtaken", F.min("lands").over(later) <= F.col("lands"))
         .where(~F.nvl("overtaken", F.lit(False)))
         .withColumn("missed", F.lead("leaves").over(pair.orderBy(F.desc("leaves"))))
-        .select(*CODE_PAIR, "missed", "leaves", "lands")
+        .withColumn("calendar", calendar)
+        .select(*CODE_PAIR, "missed", "leaves", "lands", F.explode(days).alias("ready_day"))
     )
 
 
@@ -87,15 +96,15 @@ def earliest_arrivals(
         .agg(F.min("lands").alias("lands")),
         "legs",
     )
-    connections = materialize(_connections(legs), "connections")
+    connections = materialize(_connections(legs, min_wait), "connections")
     landing = [F.col("to_code").alias("city_code"), F.col("lands").alias("arrival")]
 
     def one_leg_further(arrivals: DataFrame) -> DataFrame:
-        """A city has one arrival per starting day, and each takes one leg per neighbour."""
+        """An arrival looks up its city and day, and takes one leg to each neighbour."""
         ready, missed = F.col("arrival") + min_wait, F.col("missed")
         is_best = (ready <= F.col("leaves")) & (missed.isNull() | (ready > missed))
-        onward = arrivals.join(connections, (F.col("city_code") == F.col("from_code")) & is_best)
-        return onward.select("start_date", *landing)
+        is_there = (F.col("city_code") == F.col("from_code")) & (_day(ready) == F.col("ready_day"))
+        return arrivals.join(connections, is_there & is_best).select("start_date", *landing)
 
     first_legs = legs.where(F.col("from_code") == hub_code).select(
         F.col("flight_date").alias("start_date"), *landing

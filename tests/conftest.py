@@ -5,6 +5,7 @@ import os
 import pytest
 
 from faresift.operators import joins, running
+from faresift.plans import itineraries
 from faresift.session import build_session
 from tests.support.made_up import write_awkward_tables, write_tables
 
@@ -33,9 +34,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def tables_root():
+    """The folder that holds the sets of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root):
     """Realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +65,7 @@ def tiny_parts(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_PART", 3)
     monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 4)
     monkeypatch.setattr(running, "BLOCK_BITS", 3)
+    monkeypatch.setattr(itineraries, "LANDINGS_PER_BUCKET", 1)
 
 
 @pytest.fixture(params=["sample", "awkward"])
