@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresift.functions import csv_text, paths
+from faresift.functions import csv_text, paths, prices
 from faresift.operators.batches import ordered_batches
-from faresift.operators.joins import salted_join
+from faresift.operators.execution import with_columns_once
 from faresift.operators.selection import best_per_key
-from faresift.plans.items import kept_items, offer_columns
+from faresift.plans.items import flights_among, hub_trips_among, kept_items, offer_columns
 from faresift.plans.lake import restored_lake
+from faresift.plans.worklist import planned_searches, read_plans, set_aside_invalid
 from faresift.schema import OFFER_COLUMNS, OFFER_HEADERS, SEARCH
 from faresift.settings import HUB, OFFERS_PER_SEARCH
-from faresift.sources.folders import existing_files, write_files
+from faresift.sources.folders import existing_files, without_files, write_files
 from faresift.sources.lake import lake_records, read_lake, with_types
 from faresift.sources.pages import (
     FAILED_OUTCOMES,
@@ -24,38 +26,94 @@ from faresift.sources.pages import (
     read_selectors,
     scan_pages,
 )
-from faresift.sources.stored import StoredTable, set_aside
+from faresift.sources.stored import StoredTable, publish, set_aside
 from faresift.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CaptureRun:
+    """What one capture did.
+
+    Attributes:
+        n_written: files added to the lake.
+        n_hub: searches that found a trip through the hub.
+        n_fallback: searches that found only other trips.
+        n_empty: searches that found none.
+        n_offers: flights seen on the chosen pages.
+        n_kept: offers written.
+    """
+
+    n_written: int
+    n_hub: int
+    n_fallback: int
+    n_empty: int
+    n_offers: int
+    n_kept: int
+
+    def __str__(self) -> str:
+        return (
+            f"{self.n_written} files were written: {self.n_hub} with hub matches, "
+            f"{self.n_fallback} fallbacks and {self.n_empty} empty; "
+            f"{self.n_kept} of {self.n_offers} offers were kept"
+        )
+
+
 def _with_file_path(pages: DataFrame) -> DataFrame:
     fetch_day = F.col("fetched_at").cast("date")
     path = paths.lake_path(F.col("flight_date"), fetch_day, F.col("origin"), F.col("destination"))
     return pages.select(path.alias("file_path"), "page_id", *SEARCH, "fetched_at", "html")
 
 
-def _finished(pages: DataFrame, lake_folder: str) -> DataFrame:
-    return existing_files(pages.where(paths.is_writable(F.col("file_path"))), lake_folder)
+def _finding() -> Column:
+    """What the search of a journal entry found."""
+    n_offers, has_hub_trip = F.col("n_offers"), F.col("n_hub_offers") > 0
+    return F.when(has_hub_trip, "hub").when(n_offers > 0, "fallback").when(n_offers == 0, "empty")
+
+
+def _extract(
+    pending: DataFrame, selectors: Sequence[Selector], hub: str, size: int, cheapest_first: bool
+) -> DataFrame:
+    """Each page's kept ``items`` and its counts, or the ``reason`` why it is of no use."""
+    outcome, on_page = F.col("outcome"), F.col("on_page")
+    refusal = F.when(outcome.isin(FAILED_OUTCOMES), outcome).when(
+        ~paths.is_writable(F.col("file_path")), "unwritable_path"
+    )
+    return with_columns_once(scan_pages(pending, selectors), on_page=page_items(selectors)).select(
+        *pending.drop("html").columns,
+        refusal.alias("reason"),
+        kept_items(on_page, hub, size, cheapest_first).alias("items"),
+        "n_items",
+        F.size(flights_among(on_page)).alias("n_offers"),
+        F.size(hub_trips_among(flights_among(on_page), hub)).alias("n_hub_offers"),
+    )
 
 
-def _unfinished(pages: DataFrame, lake_folder: str) -> DataFrame:
-    """The pages whose search has no file yet."""
-    finished = materialize(_finished(pages, lake_folder), "finished")
-    if finished.isEmpty():
-        return pages
-    return salted_join(pages, finished, ["file_path"], "page_id", "left_anti")
+def _journal_entries(chosen: DataFrame, run_no: int) -> DataFrame:
+    return chosen.select(
+        "file_path",
+        "page_id",
+        "n_items",
+        "n_offers",
+        "n_hub_offers",
+        F.size("items").alias("n_kept"),
+        F.col("items.item_no").alias("kept_items"),
+        F.transform("items.price_text", prices.shown_price).alias("kept_prices"),
+        F.lit(run_no).alias("run_no"),
+    )
 
 
 def _as_files(chosen: DataFrame, hub: str) -> DataFrame:
-    offers = chosen.select("file_path", *SEARCH, "fetched_at", F.inline_outer("items")).select(
-        "file_path", "item_no", *offer_columns(F.col("fetched_at"), hub)
+    place, item = F.col("place"), F.posexplode_outer("items").alias("place", "item")
+    offers = (
+        chosen.select("file_path", *SEARCH, "fetched_at", item)
+        .select("*", "item.*")
+        .select("file_path", place, *offer_columns(F.col("fetched_at"), hub))
     )
-    item_no = F.col("item_no")
     line = csv_text.format_line([offers.schema[name] for name in OFFER_COLUMNS])
     content = csv_text.collect_file(
-        list(OFFER_HEADERS.values()), item_no, F.when(item_no.isNotNull(), line)
+        list(OFFER_HEADERS.values()), place, F.when(place.isNotNull(), line)
     )
     return offers.groupBy("file_path").agg(content.alias("file_bytes"))
 
@@ -67,44 +125,55 @@ def capture_pages(
     output_folder: str,
     hub: str = HUB,
     size: int = OFFERS_PER_SEARCH,
-) -> int:
-    """Write a file for every search that has none, and return how many were written.
+    cheapest_first: bool = False,
+    wanted: DataFrame | None = None,
+) -> CaptureRun:
+    """Write a file for every search that has none.
 
     A search's earliest usable page gives its file: the first `size` trips through the hub, or
     else the first trips, or else just the header, which marks the search as done. Existing files
-    are never touched, so after a stop the same call carries on.
+    are never touched, so after a stop the same call carries on. The task that reads a page asks
+    whether its file exists, and only the kept items of a page are ever shuffled.
 
     `output_folder` gets two tables. ``quarantine`` lists the pages of this run that were of no
-    use; their searches stay pending. ``journal`` tells, over all runs, which page gave which file.
+    use; their searches stay pending. ``journal`` tells, over all runs, which page gave which file,
+    and what was found and kept there.
+
+    Args:
+        cheapest_first: keep the cheapest trips instead of the first on the page.
+        wanted: if given, only the searches whose ``file_path`` it has are captured.
     """
-    pending = _unfinished(_with_file_path(pages), lake_folder)
-    outcome, reason = F.col("outcome"), F.col("reason")
-    refusal = F.when(outcome.isin(FAILED_OUTCOMES), outcome).when(
-        ~paths.is_writable(F.col("file_path")), "unwritable_path"
-    )
-    extracted = materialize(
-        scan_pages(pending, selectors).select(
-            *pending.drop("html").columns,
-            refusal.alias("reason"),
-            kept_items(page_items(selectors), hub, size).alias("items"),
-        ),
-        "extracted",
-    )
-    refused = extracted.where(reason.isNotNull()).select("page_id", "file_path", reason)
-    set_aside(refused, f"{output_folder}/quarantine")
+
+    def if_wanted(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else rows.join(wanted, "file_path", "left_semi")
+
+    pending, reason = without_files(_with_file_path(pages), lake_folder), F.col("reason")
+    extracted = materialize(_extract(pending, selectors, hub, size, cheapest_first), "extracted")
+    refused = extracted.where(reason.isNotNull()).select("file_path", "page_id", reason)
+    set_aside(if_wanted(refused), f"{output_folder}/quarantine")
 
     usable = extracted.where(reason.isNull())
-    chosen = best_per_key(usable, ["file_path"], ["fetched_at", "page_id"])
+    chosen = if_wanted(best_per_key(usable, ["file_path"], ["fetched_at", "page_id"]))
     # The journal goes first, so that it knows every file even if the run stops while writing.
     journal = StoredTable(pages.sparkSession, f"{output_folder}/journal")
     run_no = journal.version + 1
-    entries = chosen.select(
-        "file_path", "page_id", F.size("items").alias("n_records"), F.lit(run_no).alias("run_no")
-    )
-    journal.append(entries, run_no)
+    journal.append(_journal_entries(chosen, run_no), run_no)
     n_written = write_files(_as_files(chosen, hub), lake_folder)
-    log.info("wrote %d files to %s", n_written, lake_folder)
-    return n_written
+
+    findings = (F.count_if(_finding() == each) for each in ("hub", "fallback", "empty"))
+    totals = (F.zeroifnull(F.sum(name)) for name in ("n_offers", "n_kept"))
+    entries = journal.read().where(F.col("run_no") == run_no)
+    run = CaptureRun(n_written, *entries.agg(*findings, *totals).first())
+    log.info("%s: %s", lake_folder, run)
+    return run
+
+
+def _with_journal(searches: DataFrame, lake_folder: str, output_folder: str) -> DataFrame:
+    """Add ``has_file``, true or null, and the journal's entry for each file that a run wrote."""
+    journal = StoredTable(searches.sparkSession, f"{output_folder}/journal").read()
+    last_entries = best_per_key(journal.withColumn("age", -F.col("run_no")), ["file_path"], ["age"])
+    files = existing_files(searches, lake_folder).join(last_entries, "file_path", "left")
+    return searches.join(files.withColumn("has_file", F.lit(True)), "file_path", "left")
 
 
 def capture_status(pages: DataFrame, lake_folder: str, output_folder: str) -> DataFrame:
@@ -113,17 +182,41 @@ def capture_status(pages: DataFrame, lake_folder: str, output_folder: str) -> Da
     ``status`` is ``written`` or ``empty`` for their own files, ``skipped`` for a file that came
     from elsewhere, and ``failed`` while there is none.
     """
-    searches = _with_file_path(pages).select("file_path").distinct()
-    journal = StoredTable(pages.sparkSession, f"{output_folder}/journal").read()
-    last_entries = best_per_key(journal.withColumn("age", -F.col("run_no")), ["file_path"], ["age"])
-    n_records = F.col("n_records")
-    status = F.when(n_records > 0, "written").when(n_records == 0, "empty").otherwise("skipped")
-    files = _finished(searches, lake_folder).join(last_entries, "file_path", "left")
-    return searches.join(files.withColumn("status", status), "file_path", "left").select(
-        "file_path", F.nvl("status", F.lit("failed")).alias("status"), "page_id", n_records
+    searches, n_kept = _with_file_path(pages).select("file_path").distinct(), F.col("n_kept")
+    status = F.when(n_kept > 0, "written").when(n_kept == 0, "empty")
+    status = status.when(F.col("has_file"), "skipped").otherwise("failed")
+    return _with_journal(searches, lake_folder, output_folder).select(
+        "file_path", status.alias("status"), "page_id", n_kept.alias("n_records")
     )
 
 
+def capture_plans(
+    plans: DataFrame,
+    pages: DataFrame,
+    selectors: Sequence[Selector],
+    lake_folder: str,
+    output_folder: str,
+    hub: str = HUB,
+    size: int = OFFERS_PER_SEARCH,
+) -> tuple[CaptureRun, DataFrame]:
+    """Capture the cheapest trips of the searches that `plans` ask for, and account for each.
+
+    Besides the tables of `capture_pages`, `output_folder` gets ``invalid_plans`` and the returned
+    ``search_log``. There a search is ``skipped`` if its file came from elsewhere, ``not_fetched``
+    without a page, ``failed`` without a usable one, and else ``hub``, ``fallback`` or ``empty``.
+    """
+    set_aside_invalid(plans, output_folder)
+    planned = materialize(planned_searches(plans).select("file_path").distinct(), "planned")
+    run = capture_pages(pages, selectors, lake_folder, output_folder, hub, size, True, planned)
+    loads = _with_file_path(pages).groupBy("file_path").agg(F.count("*").alias("n_loads"))
+    unwritten = F.when(F.col("has_file"), "skipped").when(F.col("n_loads") > 0, "failed")
+    status = F.coalesce(_finding(), unwritten, F.lit("not_fetched")).alias("status")
+    figures = ["n_items", "n_offers", "n_hub_offers", "n_kept", "kept_items", "kept_prices"]
+    searches = _with_journal(planned, lake_folder, output_folder).join(loads, "file_path", "left")
+    search_log = searches.select("file_path", status, *figures)
+    return run, publish(search_log, f"{output_folder}/search_log")
+
+
 def captured_offers(spark: SparkSession, lake_folder: str) -> DataFrame:
     """A captured lake read back as it was written; a header-only file is a row with number 0."""
     records = lake_records(read_lake(spark, lake_folder), null_marks=(), every_file=True)
@@ -147,3 +240,11 @@ def capture_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     capture_pages(pages.where(before_stop), selectors, lake_folder, output_folder)
     capture_pages(pages, selectors, lake_folder, output_folder)
     return capture_status(pages, lake_folder, output_folder)
+
+
+def capture_planned_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture what the plans ask for into the existing lake, and log what every search found."""
+    pages, selectors = read_pages(spark, data_dir), read_selectors(spark, data_dir)
+    folders = restored_lake(spark, data_dir), new_folder(spark, "capture")
+    _, search_log = capture_plans(read_plans(spark, data_dir), pages, selectors, *folders)
+    return search_log

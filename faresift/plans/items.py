@@ -12,7 +12,7 @@ from faresift.schema import SEARCH
 from faresift.settings import HUB, OFFERS_PER_SEARCH
 from faresift.sources.stored import set_aside
 from faresift.sources.tables import read_table
-from faresift.workspace import new_folder
+from faresift.workspace import materialize, new_folder
 
 ITEM_KEY = ["search_id", "item_no"]
 
@@ -62,38 +62,64 @@ def offer_columns(read_at: Column, hub: str = HUB) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def parse_items(items: DataFrame, searches: DataFrame, hub: str = HUB) -> DataFrame:
-    """One typed offer per distinct item that is a flight and belongs to a known search."""
-    flights = items.where(item_is_flight()).distinct()
-    context = searches.select("search_id", *SEARCH)
-    joined = salted_join(flights, context, ["search_id"], "item_no", census=items)
-    return joined.select(*ITEM_KEY, *offer_columns(F.col("read_at"), hub))
+def check_items(items: DataFrame, searches: DataFrame, hub: str = HUB) -> DataFrame:
+    """Each distinct item as a typed offer, with a ``reason`` if it must be dropped."""
+    context = searches.select("search_id", *SEARCH, F.lit(True).alias("is_known"))
+    reason = F.when(~item_is_flight(), "not_a_flight").when(F.isnull("is_known"), "no_search")
+    distinct = items.dropDuplicates(ITEM_KEY)
+    joined = salted_join(distinct, context, ["search_id"], "item_no", "left", census=items)
+    return joined.select(*ITEM_KEY, *offer_columns(F.col("read_at"), hub), reason.alias("reason"))
 
 
-def dropped_items(items: DataFrame, searches: DataFrame) -> DataFrame:
-    """The keys of the items that `parse_items` leaves out, each with a ``reason``."""
-    checked = items.select(*ITEM_KEY, item_is_flight().alias("is_flight"))
-    known = searches.select("search_id", F.lit(True).alias("is_known"))
-    reason = F.when(~F.col("is_flight"), "not_a_flight").when(F.isnull("is_known"), "no_search")
-    return (
-        salted_join(checked.distinct(), known, ["search_id"], "item_no", "left", census=items)
-        .select(*ITEM_KEY, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+def parse_items(
+    items: DataFrame, searches: DataFrame, output_folder: str, hub: str = HUB
+) -> DataFrame:
+    """One typed offer per distinct item that is a flight and belongs to a known search.
+
+    The keys of the other items go to table ``dropped_items`` in `output_folder`, with the reason.
+    """
+    checked, reason = materialize(check_items(items, searches, hub), "items"), F.col("reason")
+    dropped = checked.where(reason.isNotNull()).select(*ITEM_KEY, reason)
+    set_aside(dropped, f"{output_folder}/dropped_items")
+    return checked.where(reason.isNull()).drop("reason")
+
+
+def flights_among(items: Column) -> Column:
+    """A page's array of items without the adverts."""
+    return F.filter(
+        items, lambda item: trips.is_flight(item["flight_no_text"], item["depart_time_text"])
     )
 
 
-def kept_items(items: Column, hub: str = HUB, size: int = OFFERS_PER_SEARCH) -> Column:
-    """Of a page's array of items, the first flights via the hub, or else the first flights."""
+def hub_trips_among(flights: Column, hub: str = HUB) -> Column:
+    """Of a page's array of flights, those via the hub."""
+    return F.filter(flights, lambda item: mentions(item["transfer_text"], hub))
+
+
+def _by_rising_price(items: Column) -> Column:
+    def keyed(item: Column) -> Column:
+        price = prices.shown_price(item["price_text"])
+        return F.struct(price == prices.PRICE_NOT_READ, price, item["item_no"], item.alias("item"))
+
+    return F.sort_array(F.transform(items, keyed))["item"]
+
+
+def kept_items(
+    items: Column, hub: str = HUB, size: int = OFFERS_PER_SEARCH, cheapest_first: bool = False
+) -> Column:
+    """Of a page's array of items, the first flights via the hub, or else the first flights.
+
+    Args:
+        cheapest_first: order them by price first, with those that show none last.
+    """
 
     def choose(flights: Column) -> Column:
-        via_hub = F.filter(flights, lambda item: mentions(item["transfer_text"], hub))
-        return F.slice(F.when(F.size(via_hub) > 0, via_hub).otherwise(flights), 1, size)
+        via_hub = hub_trips_among(flights, hub)
+        eligible = F.when(F.size(via_hub) > 0, via_hub).otherwise(flights)
+        return F.slice(_by_rising_price(eligible) if cheapest_first else eligible, 1, size)
 
-    flights = F.filter(
-        items, lambda item: trips.is_flight(item["flight_no_text"], item["depart_time_text"])
-    )
     # Passing the array through a lambda evaluates `items` once instead of once per use.
-    return F.transform(F.array(flights), choose)[0]
+    return F.transform(F.array(flights_among(items)), choose)[0]
 
 
 def prefer_hub(offers: DataFrame, hub: str = HUB, size: int = OFFERS_PER_SEARCH) -> DataFrame:
@@ -172,8 +198,7 @@ def run_counts(
 def items_to_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed offers from the item texts. Dropped items are stored with their reason."""
     items, searches = read_items(spark, data_dir), read_searches(spark, data_dir)
-    set_aside(dropped_items(items, searches), new_folder(spark, "dropped-items"))
-    return parse_items(items, searches)
+    return parse_items(items, searches, new_folder(spark, "parsed"))
 
 
 def hub_cascade_filter(spark: SparkSession, data_dir: str) -> DataFrame:

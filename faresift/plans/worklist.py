@@ -153,14 +153,19 @@ def pending_searches(plans: DataFrame, files: DataFrame, city_codes: DataFrame)
     return coded.select(*planned.columns, search_key.alias("search_key"))
 
 
-def write_work_list(
-    plans: DataFrame, files: DataFrame, city_codes: DataFrame, output_folder: str
-) -> DataFrame:
-    """Store tables ``invalid_plans`` and ``work_list`` in `output_folder`; return the latter."""
+def set_aside_invalid(plans: DataFrame, output_folder: str) -> None:
+    """List the plans that give no search in table ``invalid_plans``, each with its status."""
     invalid = validate_plans(plans).where(F.col("status") != "ok").select("plan_id", "status")
     n_invalid = set_aside(invalid, f"{output_folder}/invalid_plans").count()
     if n_invalid:
         log.warning("%d invalid plans are listed in %s/invalid_plans", n_invalid, output_folder)
+
+
+def write_work_list(
+    plans: DataFrame, files: DataFrame, city_codes: DataFrame, output_folder: str
+) -> DataFrame:
+    """Store tables ``invalid_plans`` and ``work_list`` in `output_folder`; return the latter."""
+    set_aside_invalid(plans, output_folder)
     return publish(pending_searches(plans, files, city_codes), f"{output_folder}/work_list")
 
 

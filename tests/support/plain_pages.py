@@ -154,11 +154,17 @@ def _offer(page, item):
     }
 
 
-def kept_offers(page):
-    """The offers that a capture keeps of one page from `read_all`."""
+def page_offers(page):
+    """All flights on one page from `read_all`, and those of them via the hub."""
     offers = [_offer(page, item) for item in page["items"]]
     flights = [each for each in offers if each["flight_no"] or each["departure_time"]]
-    return ([each for each in flights if each["transit_city"] == "上海"] or flights)[:5]
+    return flights, [each for each in flights if each["transit_city"] == "上海"]
+
+
+def kept_offers(page):
+    """The offers that a capture in page order keeps of one page from `read_all`."""
+    flights, via_hub = page_offers(page)
+    return (via_hub or flights)[:5]
 
 
 def chosen_pages(data_dir):

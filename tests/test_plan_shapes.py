@@ -4,7 +4,22 @@ import re
 
 import pytest
 
-from faresift.plans import fares, history, itineraries, quality, ranking, recommendations, worklist
+from faresift.learning.buy_or_wait import describe_lows
+from faresift.operators import graphs
+from faresift.plans import (
+    fares,
+    history,
+    items,
+    itineraries,
+    network,
+    quality,
+    ranking,
+    recommendations,
+    worklist,
+)
+from faresift.plans.offers import read_offers
+from faresift.session import preferring
+from faresift.workspace import materialize
 from tests.support.compare import physical_plan
 
 SHUFFLES = {
@@ -29,3 +44,46 @@ def test_plan_stays_lean(spark, awkward_dir, query):
     assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[query]
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
     assert "departure_airport" not in plan
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """Turns broadcasts off, and collects the plans of the working tables that queries write."""
+    plans = []
+
+    def noting_the_plan(rows, label):
+        plans.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    for module in (graphs, items):
+        monkeypatch.setattr(module, "materialize", noting_the_plan)
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+def test_hub_connections_meet_by_slot_and_origin(spark, awkward_dir, tiny_parts, stored_plans):
+    plan = physical_plan(itineraries.hub_self_transfer(spark, awkward_dir))
+    assert re.search(r"Join \[slot#\w+, bucket#\w+\]", plan)
+    assert re.search(r"pmod\(hash\(from_code#\d+, 42\), (?!1\))", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(slot", plan)) == 2
+    assert not re.search(r"Exchange .*\n.*Exchange ", plan)
+
+
+def test_arrivals_look_up_their_city_and_day(spark, awkward_dir, stored_plans):
+    network.earliest_arrival_from_hub(spark, awkward_dir)
+    assert re.search(r"Join .*\[from_code#\w+, ready_day#\w+\]", stored_plans[-1])
+    assert not re.search(r"Exchange .*\n.*Exchange ", stored_plans[-1])
+
+
+def test_one_scan_after_the_census_gives_offers_and_rejects(spark, awkward_dir, stored_plans):
+    result = items.items_to_offers(spark, awkward_dir)
+    [plan] = stored_plans
+    assert len(re.findall(r"FileScan parquet \[search_id#\w+,item_no", plan)) == 1
+    assert not any("item_texts" in path for path in result.inputFiles())
+
+
+def test_only_daily_sums_pass_through_a_window_over_a_whole_route(spark, awkward_dir):
+    plan = physical_plan(describe_lows(read_offers(spark, awkward_dir)))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    [by_route] = [line for line in windows if "flight_date" not in line]
+    assert "n_lows" in by_route and "low_fare" not in by_route
