@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresift.plans.analysis import Analysis, analyze_lake, capture_and_analyze
-from faresift.plans.capture import capture_pages
+from faresift.plans.capture import capture_pages, capture_plans
 from faresift.plans.lake import audit_files, compact_lake
 from faresift.plans.worklist import coverage, with_defaults, write_work_list
 from faresift.session import build_session
 from faresift.settings import DEFAULT_PREFERENCES, OFFERS_PER_SEARCH, Preferences
 from faresift.sources.folders import list_files, read_files
 from faresift.sources.lake import list_lake, parse_files, read_lake
-from faresift.sources.pages import load_selectors
+from faresift.sources.pages import Selector, load_selectors
 from faresift.sources.stored import publish
 from faresift.sources.tables import read_settings
 from faresift.streaming.lake import LakeIngest
@@ -40,7 +41,13 @@ def _plans(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return with_defaults(read_settings(spark, arguments.plans, "crawl_plans"), date.today())
 
 
+def _saved_pages(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, list[Selector]]:
+    selectors = load_selectors(read_settings(spark, arguments.selectors, "page_selectors"))
+    return spark.read.parquet(arguments.pages), selectors
+
+
 def _show(run: Analysis, size: int) -> None:
+    run.report.orderBy("topic", F.desc("n_records"), "value").show(truncate=False)
     run.board.orderBy("place").show(size, truncate=False)
     print(f"exported to {run.export_path}" if run.export_path else "nothing to export")
 
@@ -58,15 +65,17 @@ def plan(spark: SparkSession, arguments: Arguments) -> None:
 
 def capture(spark: SparkSession, arguments: Arguments) -> None:
     """Extract offers from saved pages and add one file per search to the lake."""
-    n_written = capture_pages(
-        spark.read.parquet(arguments.pages),
-        load_selectors(read_settings(spark, arguments.selectors, "page_selectors")),
-        arguments.lake,
-        arguments.output,
-        arguments.hub,
-        arguments.per_search,
-    )
-    print(f"{n_written} files were written")
+    inputs = *_saved_pages(spark, arguments), arguments.lake, arguments.output
+    print(capture_pages(*inputs, arguments.hub, arguments.per_search, arguments.cheapest_first))
+
+
+def fulfil(spark: SparkSession, arguments: Arguments) -> None:
+    """Capture the cheapest offers of the planned searches only, and log what each one found."""
+    plans, choice = _plans(spark, arguments), (arguments.hub, arguments.per_search)
+    inputs = *_saved_pages(spark, arguments), arguments.lake, arguments.output
+    outcome, search_log = capture_plans(plans, *inputs, *choice)
+    search_log.groupBy("status").count().show()
+    print(outcome)
 
 
 def analyze(spark: SparkSession, arguments: Arguments) -> None:
@@ -78,14 +87,8 @@ def analyze(spark: SparkSession, arguments: Arguments) -> None:
 
 def run(spark: SparkSession, arguments: Arguments) -> None:
     """Capture and then analyze."""
-    outcome = capture_and_analyze(
-        spark.read.parquet(arguments.pages),
-        load_selectors(read_settings(spark, arguments.selectors, "page_selectors")),
-        arguments.lake,
-        arguments.output,
-        _preferences(arguments),
-    )
-    _show(outcome, arguments.size)
+    inputs = *_saved_pages(spark, arguments), arguments.lake, arguments.output
+    _show(capture_and_analyze(*inputs, _preferences(arguments)), arguments.size)
 
 
 def audit(spark: SparkSession, arguments: Arguments) -> None:
@@ -110,7 +113,6 @@ def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Add the lake files that have appeared since the last run to the merged table."""
     job = LakeIngest(spark, arguments.output)
     job.start(arguments.lake).awaitTermination()
-    job.sweep(arguments.lake)
     print(f"the merged table has {job.read().count()} records")
 
 
@@ -120,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs = {
         plan: ["plans", "city-codes"],
         capture: ["pages", "selectors"],
+        fulfil: ["plans", "pages", "selectors"],
         analyze: [],
         run: ["pages", "selectors"],
         audit: [],
@@ -137,10 +140,11 @@ def _parser() -> argparse.ArgumentParser:
         for job in jobs:
             parsers[job].add_argument(flag, help=meaning, **settings)
 
-    usual, ranking = DEFAULT_PREFERENCES, [analyze, run]
+    usual, capturing, ranking = DEFAULT_PREFERENCES, [capture, fulfil], [analyze, run]
     hours = usual.from_hour, usual.until_hour
-    option([capture, *ranking], "--hub", "preferred city for changing planes", default=usual.hub)
-    option([capture], "--per-search", "offers kept per search", type=int, default=OFFERS_PER_SEARCH)
+    option(capturing + ranking, "--hub", "preferred city for changing planes", default=usual.hub)
+    option(capturing, "--per-search", "offers kept per search", type=int, default=OFFERS_PER_SEARCH)
+    option([capture], "--cheapest-first", "keep by price, not page order", action="store_true")
     option(ranking, "--hours", "first and end hour of departure", type=int, nargs=2, default=hours)
     option(ranking, "--size", "departures to recommend", type=int, default=usual.size)
     option(ranking, "--zero-is-missing", "rank price 0 as no price", action="store_true")

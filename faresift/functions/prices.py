@@ -49,7 +49,7 @@ def is_decimal_number(text: Column) -> Column:
 
 def whole_part(number_text: Column) -> Column:
     """A text that passes `is_decimal_number`, without its fraction; 999999 if null or too long."""
-    whole = F.regexp_substr(number_text, F.lit(rf"\A *[+-]?{_FITS}(?![0-9])"))
+    whole = F.regexp_substr(number_text, F.lit(rf"\A *[+-]?0*{_FITS}(?![0-9])"))
     return F.coalesce(whole.cast("bigint"), F.lit(PRICE_MISSING))
 
 

@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.functions.text import parse_boolean
+from faresift.operators.selection import best_per_key
 from faresift.plans.capture import capture_pages
 from faresift.plans.lake import load_lake, restored_lake
+from faresift.plans.ranking import RANK, with_rank_features
 from faresift.plans.recommendations import contenders, recommend
 from faresift.schema import OFFER_HEADERS, REQUIRED_COLUMNS, MissingColumnsError
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.export import export_board
 from faresift.sources.lake import read_lake
 from faresift.sources.pages import Selector, read_pages, read_selectors
+from faresift.sources.stored import publish
 from faresift.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_TOPICS = ["transit_city", "flight_type"]
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -28,6 +33,9 @@ class Analysis:
 
     Attributes:
         board: the recommended departures, by ``place``.
+        report: how many records were read, left in the preferred hours, were kept for their
+            departure and were recommended. It has a row for ``topic`` all, and one for each
+            ``value`` of the topics transit_city and flight_type. It is stored as table ``report``.
         n_offers: records read from the lake.
         n_departures: records left after keeping the best of each departure.
         n_unreadable: files that were skipped and listed in table ``quarantine``.
@@ -35,12 +43,34 @@ class Analysis:
     """
 
     board: DataFrame
+    report: DataFrame
     n_offers: int
     n_departures: int
     n_unreadable: int
     export_path: str | None
 
 
+def _report(ranked: DataFrame, kept: DataFrame, board: DataFrame) -> DataFrame:
+    """Count the records at each step of the ranking, in all and by each of the topics."""
+
+    def tally(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.groupBy(*_TOPICS).agg(*(count.alias(name) for name, count in counts.items()))
+
+    n_rows, counts = F.count("*"), ["n_records", "n_in_window", "n_kept", "n_recommended"]
+    values = {"all": F.lit(None).cast("string")} | {topic: F.col(topic) for topic in _TOPICS}
+    topics = F.create_map(*(each for pair in values.items() for each in map(F.lit, pair)))
+    even_if_empty = ranked.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("topic"))
+    return (
+        tally(ranked, n_records=n_rows, n_in_window=F.count_if("in_window"))
+        .unionByName(tally(kept, n_kept=n_rows), allowMissingColumns=True)
+        .unionByName(tally(board, n_recommended=n_rows), allowMissingColumns=True)
+        .select(F.explode(topics).alias("topic", "value"), *counts)
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("topic", "value")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
 def analyze_lake(
     spark: SparkSession,
     lake_folder: str,
@@ -64,14 +94,19 @@ def analyze_lake(
         names = ", ".join(f"{OFFER_HEADERS[name]} ({name})" for name in missing)
         raise MissingColumnsError(f"no file in {lake_folder} has the columns {names}")
 
-    leaders = recommend(load.records, preferences, strict, price_num=F.col("price_num"))
+    records, price_num = load.records, F.col("price_num")
+    leaders = recommend(records, preferences, strict, price_num)
     board = leaders.withColumn("arrival_next_day", parse_boolean(F.col("arrival_next_day")))
 
-    ranked, key = contenders(load.records, preferences, strict)
-    n_departures = ranked.select(key).distinct().count()
+    ranked, key = contenders(records, preferences, strict, price_num)
+    order = [*RANK, "source_file", "row_no"]
+    kept = best_per_key(ranked.select(*key, *order, *_TOPICS), key, order)
+    report = _report(with_rank_features(records, preferences, price_num), kept, board)
+    report = publish(report, f"{output_folder}/report")
+    n_departures = report.where(F.col("topic") == "all").first()["n_kept"]
     log.info("%d offers, %d after keeping the best of each departure", load.n_records, n_departures)
     export_path = export_board(board, output_folder, now)
-    return Analysis(board, load.n_records, n_departures, load.n_unreadable, export_path)
+    return Analysis(board, report, load.n_records, n_departures, load.n_unreadable, export_path)
 
 
 def capture_and_analyze(
@@ -91,6 +126,11 @@ def analyze_lake_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_lake(spark, restored_lake(spark, data_dir), new_folder(spark, "analysis")).board
 
 
+def lake_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the analysis of the lake read, kept and recommended, by transit value and type."""
+    return analyze_lake(spark, restored_lake(spark, data_dir), new_folder(spark, "analysis")).report
+
+
 def pages_to_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the saved pages through a new lake to the ten best departures."""
     pages, selectors = read_pages(spark, data_dir), read_selectors(spark, data_dir)

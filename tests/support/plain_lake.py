@@ -57,6 +57,7 @@ def with_prices(records):
     for record in records:
         text = record["price"] or ""
         digits = "".join(re.findall("[0-9０-９]", text.split(".")[0] if numeric else text))
+        digits = str(int(digits)) if numeric and digits else digits
         sign = -1 if numeric and "-" in text else 1
         number = sign * int(digits) if 0 < len(digits) <= 18 else 999999
         priced.append(record | {"numeric_file": numeric, "price_num": number})
@@ -96,25 +97,35 @@ def _type_priority(record):
     return 1 if "上海" in transit else 2
 
 
-def top_ten(records):
-    """The ten best departures among records that have a ``price_num``."""
+def flight_type(record):
+    """The name of a record's flight type."""
+    return ["直飞", "上海中转", "其他中转"][_type_priority(record)]
+
+
+def in_window(record):
+    """Whether a record leaves in the afternoon."""
+    hours = re.findall("([0-9０-９]{1,2}):[0-9０-９]{2}", record["departure_time"] or "")
+    return bool(hours) and int(hours[0]) in (15, 16, 17)
+
+
+def best_records(records):
+    """The best record of each departure, in rank order. Records need a ``price_num``."""
 
     def rank(record):
-        hours = re.findall("([0-9０-９]{1,2}):[0-9０-９]{2}", record["departure_time"] or "")
-        is_late_or_early = not (hours and int(hours[0]) in (15, 16, 17))
         position = record["source_file"], record["row_no"]
-        return _type_priority(record), is_late_or_early, record["price_num"], position
+        return _type_priority(record), not in_window(record), record["price_num"], position
 
     best = {}
     for record in sorted(records, key=rank):
         names = "departure_city", "arrival_city", "date_folder", "departure_time"
         best.setdefault(tuple(record[name] for name in names), record)
+    return list(best.values())
+
+
+def top_ten(records):
+    """The first ten of `best_records` as they are shown."""
     return [
         {name: record.get(name) for name in [*SHOWN_COLUMNS, "price_num", "source_file", "row_no"]}
-        | {
-            "place": place,
-            "flight_date": record["date_folder"],
-            "flight_type": ["直飞", "上海中转", "其他中转"][_type_priority(record)],
-        }
-        for place, record in enumerate(list(best.values())[:10], 1)
+        | {"place": place, "flight_date": record["date_folder"], "flight_type": flight_type(record)}
+        for place, record in enumerate(best_records(records)[:10], 1)
     ]

@@ -1,6 +1,9 @@
 """The command line, from plans and pages to an exported list."""
 
+from datetime import date, datetime
+
 from faresift.cli import main
+from tests.support.made_up import write_tables
 from tests.support.plain_pages import chosen_pages, kept_offers
 
 
@@ -20,7 +23,8 @@ def test_commands_work_on_one_lake(spark, awkward_dir, tmp_path, capsys):
     assert "exported to" in command("run", "--size=3", **saved)
     [export] = tmp_path.glob("run/analysis/*.csv")
     assert export.read_text(encoding="utf-8-sig").startswith("航班日期,出发城市")
-    assert command("capture", **saved) == "0 files were written\n"
+    assert command("capture", **saved).startswith("0 files were written")
+    assert "skipped" in command("fulfil", plans="crawl_plans", **saved)
     assert int(command("plan", plans="crawl_plans", city_codes="city_codes").split()[0]) < n_pending
     assert "上海中转" in command("analyze", "--strict", "--hours", "0", "24")
     assert "loaded" in command("audit")
@@ -29,6 +33,37 @@ def test_commands_work_on_one_lake(spark, awkward_dir, tmp_path, capsys):
     assert command("ingest") == f"the merged table has {n_records} records\n"
 
 
+def test_capture_by_price_and_analysis_report_their_counts(spark, tmp_path, capsys):
+    def page(page_id, *trips):
+        items = "".join("<li><b>{}</b><i>{}</i><u>{}</u></li>".format(*trip) for trip in trips)
+        search = {"origin": "a", "destination": f"b{page_id}", "flight_date": date(2026, 4, 1)}
+        load = {"page_id": page_id, "fetched_at": datetime(2026, 3, 20)}
+        return search | load | {"html": f"<ul>{items}</ul>"}
+
+    tags = {"list": "ul", "item": "li", "depart_time": "b", "price": "i", "transfer": "u"}
+    write_tables(
+        tmp_path,
+        search_pages=[
+            page(1, ("09:00", 900, "转上海"), ("16:00", 300, "转上海"), ("17:00", 100, "")),
+            page(2, ("08:00", 500, "转乙城")),
+            page(3),
+        ],
+        page_selectors=[dict(field_name=name, try_order=1, selector=tags[name]) for name in tags],
+    )
+    folders = [f"--lake={tmp_path}/lake", f"--output={tmp_path}/out"]
+    saved = [f"--pages={tmp_path}/search_pages.parquet"]
+    saved += [f"--selectors={tmp_path}/page_selectors.parquet"]
+    main(["capture", "--cheapest-first", "--per-search=1", *saved, *folders])
+    assert capsys.readouterr().out == (
+        "3 files were written: 1 with hub matches, 1 fallbacks and 1 empty; "
+        "2 of 4 offers were kept\n"
+    )
+    main(["analyze", *folders])
+    shown = capsys.readouterr().out.replace(" ", "")
+    for row in ("all|NULL|2|1|2|2", "flight_type|上海中转|1|1|1|1", "transit_city|乙城|1|0|1|1"):
+        assert f"|{row}|" in shown
+
+
 def test_hand_written_plan_gets_defaults(spark, tmp_path, capsys):
     (tmp_path / "plans.json").write_text(
         '[{"plan_id": 1, "origins": ["a"], "destinations": ["b"]}]'

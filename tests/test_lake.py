@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from faresift.plans import lake
-from faresift.plans.analysis import analyze_lake, analyze_lake_top_ten
+from faresift.plans.analysis import analyze_lake, analyze_lake_top_ten, lake_analysis_report
 from faresift.plans.worklist import search_coverage
 from faresift.plans.worklist_sql import FLIGHT_DATES_SQL, ROUTES_SQL
 from faresift.schema import OFFER_HEADERS, MissingColumnsError
@@ -113,6 +113,33 @@ def test_analysis_finds_the_ten_best(spark, data_dir):
     assert_rows(analyze_lake_top_ten(spark, data_dir), expected)
 
 
+def test_report_counts_every_step_of_the_analysis(spark, data_dir):
+    records = plain_lake.merged_records(table_rows(data_dir, "lake_files"), plain_lake.with_prices)
+    kept = plain_lake.best_records(records)
+    steps = {"n_records": records, "n_in_window": filter(plain_lake.in_window, records)}
+    steps |= {"n_kept": kept, "n_recommended": kept[:10]}
+    counts = defaultdict(lambda: dict.fromkeys(steps, 0))
+    for name, counted in steps.items():
+        for record in counted:
+            counts["all", None][name] += 1
+            counts["transit_city", record["transit_city"]][name] += 1
+            counts["flight_type", plain_lake.flight_type(record)][name] += 1
+    expected = [{"topic": topic, "value": value, **row} for (topic, value), row in counts.items()]
+    assert_rows(lake_analysis_report(spark, data_dir), expected)
+
+
+def test_audit_quarantines_unreadable_files_but_not_misplaced_ones(spark, tmp_path):
+    contents = {"a.csv": b"x\n1", "b.csv": b"\xff", "c.csv": b"", "d.csv": b"x\n1,2", "e.txt": b""}
+    rows = [(f"2026-04-04/x/{name}", content) for name, content in contents.items()]
+    files = spark.createDataFrame(rows, "file_path string, file_bytes binary")
+    lake.audit_files(parse_files(files), str(tmp_path))
+    assert sorted(StoredTable(spark, f"{tmp_path}/quarantine").read().collect()) == [
+        ("2026-04-04/x/b.csv", "undecodable"),
+        ("2026-04-04/x/c.csv", "no_header"),
+        ("2026-04-04/x/d.csv", "malformed"),
+    ]
+
+
 def test_coverage_of_every_planned_search(spark, data_dir):
     files = {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, "lake_files")}
     expected = sql_rows(
@@ -137,6 +164,12 @@ def test_quoting_and_line_ends(spark):
     assert records.collect() == [(1, "1,2", 'a\r\n"b"'), (2, None, None), (3, None, 'x"y')]
 
 
+def test_leading_zeros_do_not_make_a_number_too_long(spark):
+    text = f"价格\n{'0' * 18}1240.5\n{'1' * 19}\n{'0' * 19}"
+    records = lake_records(parsed_file(spark, text.encode()))
+    assert [row["price_num"] for row in records.collect()] == [1240, 999999, 0]
+
+
 def test_huge_cells_and_files_are_read_whole(spark):
     long_cell = 'a"",\n' * 200_000
     text = f'价格,航空公司\n1,"{long_cell}"\n' + "2,b\n" * 50_000
