@@ -9,6 +9,8 @@ from faresift.plans import (
     cities_sql,
     fares,
     fares_sql,
+    gaps,
+    gaps_sql,
     history,
     history_sql,
     items,
@@ -45,6 +47,7 @@ STATED_RESULTS = {
     fares.hub_fare_vs_through_fare: fares_sql.HUB_AND_THROUGH_FARES_SQL,
     fares.price_duration_frontier: fares_sql.UNBEATEN_OFFERS_SQL,
     fares.route_type_premium: fares_sql.DIRECT_PREMIUMS_SQL,
+    gaps.fill_offer_gaps: gaps_sql.FILLED_OFFERS_SQL,
     history.booking_curve: history_sql.FARES_BY_LEAD_WEEK_SQL,
     history.fare_calendar: history_sql.LOW_FARE_CALENDAR_SQL,
     history.fare_change_periods: history_sql.PRICE_HISTORY_SQL,
