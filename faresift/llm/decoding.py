@@ -22,10 +22,11 @@ send_with_tasks(__name__)
 
 # Full-width forms of ASCII, then characters without width.
 _DISGUISED = "[！-～\u200b-\u200d\u2060\ufeff]"
-_PERCENT = re.compile(r"%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}")
+# An escape character that was itself escaped again and again is restored in one step.
+_PERCENT = re.compile(r"%(?:25)+|%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}")
 _ESCAPE = re.compile(
     r"\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\\/\"'nr])"
-    rf"|&(?:#[0-9]{{1,7}}|#[xX][0-9a-fA-F]{{1,6}}|amp|quot|apos|equals|colon);|{_DISGUISED}"
+    rf"|&(?:amp;)+|&(?:#[0-9]{{1,7}}|#[xX][0-9a-fA-F]{{1,6}}|quot|apos|equals|colon);|{_DISGUISED}"
 )
 # 22 characters hold 16 bytes, the shortest secret. Lines of 64 or 76 go on in the next line.
 _BASE64_LETTER = "[A-Za-z0-9+/_-]"
@@ -60,6 +61,11 @@ class Decoded(NamedTuple):
     text: str | None
     edits: list[Edit]
 
+    @property
+    def was_compressed(self) -> bool:
+        """Whether `text` may be longer than what it came from."""
+        return self.encoding.startswith("base64>")
+
     def outer_span(self, start: int, end: int) -> tuple[int, int]:
         """The least stretch of the outer text that holds this stretch of the decoded one."""
         return self._origin(start)[0], self._origin(end - 1)[1]
@@ -73,9 +79,13 @@ class Decoded(NamedTuple):
         return position, position + 1
 
 
+def _unquote(escape: str) -> str:
+    return "%" if escape.startswith("%25") else unquote(escape)
+
+
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
-        return html.unescape(escape)
+        return "&" if escape.startswith("&amp;") else html.unescape(escape)
     if escape[0] != "\\":
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
     if len(escape) > 2:
@@ -85,7 +95,7 @@ def _unescape(escape: str) -> str:
 
 def _replaced(
     text: str, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]
-) -> Iterator[Decoded]:
+) -> Decoded | None:
     edits = []
 
     def replace(match: re.Match) -> str:
@@ -95,15 +105,13 @@ def _replaced(
         return plain
 
     decoded = pattern.sub(replace, text)
-    if edits:
-        yield Decoded(encoding, decoded, edits)
+    return Decoded(encoding, decoded, edits) if edits else None
 
 
 def unescaped(text: str) -> Decoded | None:
     """`text` with its percent escapes replaced, or else its Unicode escapes, if it has any."""
-    return next(_replaced(text, "url", _PERCENT, unquote), None) or next(
-        _replaced(text, "unicode", _ESCAPE, _unescape), None
-    )
+    unquoted = _replaced(text, "url", _PERCENT, _unquote)
+    return unquoted or _replaced(text, "unicode", _ESCAPE, _unescape)
 
 
 def _zlib_reader(data: bytes) -> Callable[[int], bytes]:

@@ -10,6 +10,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -40,6 +41,7 @@ _SPAN = pa.struct(
 )
 
 Span = tuple[str, int, int]
+Path = tuple[Decoded, ...]
 
 
 def _plain_secrets(text: str) -> Iterator[Span]:
@@ -49,45 +51,45 @@ def _plain_secrets(text: str) -> Iterator[Span]:
                 yield kind, *match.span()
 
 
-def _traced(path: tuple[Decoded, ...], start: int, end: int) -> tuple[int, int]:
+def _traced(path: Path, start: int, end: int) -> tuple[int, int]:
     for step in reversed(path):
         start, end = step.outer_span(start, end)
     return start, end
 
 
-def _layers(text: str, max_unpacked: int) -> Iterator[tuple[str | None, tuple[Decoded, ...]]]:
+def layers(text: str, max_unpacked: int) -> Iterator[tuple[str | None, Path]]:
     """Every layer of `text`, outer ones first, with the steps that lead to it.
 
     The same content from the same stretch of the original is visited once, which ends cycles.
     """
-    worklist, seen, room = deque([(text, ())]), set(), max_unpacked
+    worklist, seen, room = deque(), set(), max_unpacked
 
-    def visit(step: Decoded, path: tuple[Decoded, ...]) -> bool:
-        path, content = (*path, step._replace(text=None)), step.text or ""
-        digest = xxhash.xxh3_128_digest(content.encode(errors="surrogatepass"))
-        identity = digest, _traced(path, 0, max(len(content), 1))
+    def visit(content: str | None, path: Path) -> bool:
+        digest = xxhash.xxh3_128_digest((content or "").encode(errors="surrogatepass"))
+        identity = digest, _traced(path, 0, len(content or " "))
         if identity in seen:
             return False
         seen.add(identity)
-        worklist.append((step.text, path))
+        worklist.append((content, path))
         return True
 
+    visit(text, ())
     while worklist:
         layer, path = worklist.popleft()
         yield layer, path
-        if layer:
-            if step := unescaped(layer):
-                visit(step, path)
-            for step in payloads(layer, lambda: room):
-                if visit(step, path) and step.encoding != "base64":
-                    room -= len(step.text or "")
+        if not layer:
+            continue
+        for step in filter(None, chain([unescaped(layer)], payloads(layer, lambda: room))):
+            is_new = visit(step.text, (*path, step._replace(text=None)))
+            if is_new and step.was_compressed:
+                room = 0 if step.text is None else room - len(step.text)
 
 
 def _scan(texts: list[str], max_unpacked: int) -> list[list[tuple]]:
     order, results = [*KINDS, OVERSIZED], []
     for text in texts:
         found = {}
-        for layer, path in _layers(text, max_unpacked):
+        for layer, path in layers(text, max_unpacked):
             for kind, start, end in [(OVERSIZED, 0, 1)] if layer is None else _plain_secrets(layer):
                 encoding = ">".join(step.encoding for step in path)
                 found.setdefault((kind, *_traced(path, start, end)), encoding)
@@ -110,7 +112,7 @@ def find_secrets(docs: DataFrame, text: str = "text", max_unpacked: int = 2**25)
     not, except an earlier ``secrets``.
 
     Args:
-        max_unpacked: bytes that the compressed parts of one text may unpack to. A part beyond
+        max_unpacked: bytes that the compressed parts of one text may unpack to. Each part beyond
             that, such as a decompression bomb, is reported as a span of kind ``oversized``.
     """
     scan = partial(_scan, max_unpacked=max_unpacked)
