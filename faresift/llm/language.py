@@ -35,6 +35,8 @@ _GRAM_BITS = 8 * MAX_GRAM
 _LANDMARK_BYTES = 2**13
 _GRAMS_PER_PRODUCT = 2**12
 _FIT_TASKS = 8
+# Keeps even a tiny sample from coming up short by chance.
+_SPARE_DRAWS = 50
 
 
 def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,11 +137,12 @@ def _training_sample(examples: DataFrame, counts: dict[str, int], per_language:
     A cut by hash comes first, so only about twice that many are shuffled.
     """
     language, text = F.col("language"), F.col("text")
-    rates = (F.lit(each) for name, n in counts.items() for each in (name, 2 * per_language / n))
+    n_drawn = 2 * per_language + _SPARE_DRAWS
+    rates = (F.lit(each) for name, n in counts.items() for each in (name, n_drawn / n))
     draw = F.shiftrightunsigned(F.xxhash64(text), 11) / 2**53
     turn = F.row_number().over(Window.partitionBy(language).orderBy(draw, text))
     return (
-        examples.where((draw < F.create_map(*rates)[language]) & _has_letter(text))
+        examples.where(draw < F.create_map(*rates)[language])
         .distinct()
         .withColumn("turn", turn)
         .where(F.col("turn") <= per_language)
@@ -178,13 +181,13 @@ def fit_languages(
     """
     examples = labelled.select(
         column(language).cast("string").alias("language"), text_of(text).alias("text")
-    ).where(F.col("language").isNotNull())
-    counts = dict(examples.groupBy("language").count().take(n_landmarks + 1))
+    ).where(F.col("language").isNotNull() & _has_letter(F.col("text")))
+    n_distinct = F.approx_count_distinct("text")
+    counts = dict(examples.groupBy("language").agg(n_distinct).take(n_landmarks + 1))
     if len(counts) > n_landmarks:
         raise ValueError(f"more than {n_landmarks} languages need more landmarks")
-    blank = LanguageModel([UNDETERMINED], np.zeros(1, np.uint32), np.zeros((1, 1)))
     if not counts:
-        return blank
+        return LanguageModel([UNDETERMINED], np.zeros(1, np.uint32), np.zeros((1, 1)))
     sample = materialize(_training_sample(examples, counts, rows_per_language), "language-sample")
     by_preference = Window.partitionBy("language").orderBy(
         F.octet_length("text") > _LANDMARK_BYTES, "turn"
@@ -195,8 +198,6 @@ def fit_languages(
         .toArrow()
         .sort_by([("language", "ascending"), ("turn", "ascending")])
     )
-    if not chosen.num_rows:
-        return blank
 
     languages, texts = chosen["language"].unique().to_pylist(), chosen["text"].combine_chunks()
     landmarks = Landmarks.of(texts)
