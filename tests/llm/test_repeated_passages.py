@@ -21,11 +21,11 @@ def plain_removal(texts, window):
     texts = [(text or "").encode() for text in texts]
     counts = Counter()
     for text in texts:
-        counts.update(text[at : at + window] for at in range(len(text) - window + 1))
+        counts.update(hash(text[at : at + window]) for at in range(len(text) - window + 1))
     for text in texts:
         marks = bytearray(len(text))
         for at in range(len(text) - window + 1):
-            if counts[text[at : at + window]] > 1:
+            if counts[hash(text[at : at + window])] > 1:
                 marks[at : at + window] = b"x" * window
         kept = bytes(each for each, mark in zip(text, marks) if not mark)
         yield [run.span() for run in re.finditer(b"x+", marks)], kept
