@@ -7,16 +7,16 @@ cuts that stream into windows. No token is shuffled, and only the last window ne
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.llm.arrays import offsets_of, text_slices
 from faresift.llm.frames import column, text_of
-from faresift.llm.tokens import ID_BYTES, Encoder, id_bytes
+from faresift.llm.tokens import ID_BYTES, Encoder, id_bytes, load_tokenizer
 from faresift.session import send_with_tasks
 from faresift.workspace import materialize
 
@@ -26,9 +26,9 @@ _SLICE_BYTES = 2**22
 
 
 def _tokenize(
-    definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, n_before = Encoder(definition), 0
+    encoder, n_before = Encoder(*tokenizer.value), 0
     for batch in batches:
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             body = encoder.encode(batch["text"][rows])
@@ -80,7 +80,9 @@ def pack(
         .add("doc_tokens", "long")
         .add("local_offset", "long")
     )
-    tokenize = partial(_tokenize, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    # Broadcast, it is loaded once per worker. Each load leaves memory behind that is never freed.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    tokenize = partial(_tokenize, tokenizer, end_id)
     tokenized = materialize(
         texts.mapInArrow(tokenize, schema).withColumn("partition", F.spark_partition_id()), "tokens"
     )

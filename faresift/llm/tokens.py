@@ -6,9 +6,11 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from faresift.llm.arrays import flat_bytes
+from faresift.llm.arrays import flat_bytes, offsets_of, text_slices
 from faresift.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -16,9 +18,9 @@ send_with_tasks(__name__)
 # Ids are kept as little-endian unsigned 32-bit numbers in binary values.
 ID_BYTES = 4
 
-_CACHE_BYTES = 2**26
-_CACHE_ENTRY_BYTES = 160
-_WORDS_PER_CALL = 2**12
+CACHE_BYTES = 2**25
+_WORDS_PER_LINE = 2**8
+_BYTES_PER_CALL = 2**18
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -27,31 +29,51 @@ def id_bytes(ids: list[int]) -> bytes:
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether the tokenizer starts afresh wherever white space follows another character."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether tokens spell out the text's bytes, and start afresh with each run of white space."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The arguments of `Encoder`: the tokenizer, and its tokens' lengths if it works by words."""
+    tokenizer = Tokenizer.from_file(os.fspath(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not _encodes_words_alone(json.loads(tokenizer.to_str())):
+        return tokenizer, None
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[token_id] = len(token.content.encode())
+    return tokenizer, token_bytes
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces and line feeds whose predecessor is surely not white space."""
+    """Marks the spaces and line feeds that surely follow no white space, among n + 1 offsets."""
     is_solid = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
     is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & is_solid[:-1]) + 1
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & is_solid[:-1]
+    return is_start
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, data_type: pa.DataType) -> pa.Array:
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(data_type, len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 class Encoder:
@@ -61,39 +83,47 @@ class Encoder:
     encoded once and then looked up. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value of ids for each of the non-null `texts`."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data)
         is_cut[offsets] = True
-        if self._by_word:
-            is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        words = _cut(data, cuts, pa.large_string()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(distinct.take(words.indices))
-        by_text = _cut(ids, id_offsets[np.searchsorted(cuts, offsets)], pa.large_binary())
-        return by_text.cast(pa.binary())
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
+        words = _cut(data, cuts).dictionary_encode()
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        return _cut(ids, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        ids = []
+        for rows in text_slices(texts, _BYTES_PER_CALL):
+            some = texts[rows].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for word, encoding in zip(some, encodings):
-                known[word] = id_bytes(encoding.ids)
-                self._known_bytes += _CACHE_ENTRY_BYTES + len(word) + len(known[word])
-        return pa.array([known[word] for word in words], pa.large_binary())
+            ids += [id_bytes(encoding.ids) for encoding in encodings]
+        return pa.array(ids, pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words go to the tokenizer in lines, and the lengths of the tokens part them again."""
+        data, offsets = flat_bytes(words)
+        ends_line = ~_word_starts(data)[offsets]
+        ends_line[::_WORDS_PER_LINE] = True
+        ids, _ = flat_bytes(self._encode_whole(_cut(data, offsets[ends_line]).cast(pa.string())))
+        token_starts = offsets_of(self._token_bytes[ids.view("<u4")])
+        return _cut(ids, ID_BYTES * np.searchsorted(token_starts, offsets))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Common words come early, so a full cache is left as it is."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        if self._words.nbytes + word_ids.nbytes < CACHE_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(places)

@@ -3,16 +3,16 @@
 import os
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from faresift.llm import tokens
 from faresift.llm.packing import assemble, pack
 from faresift.llm.queries import TOKENIZER_FILE, piece_report
-from faresift.llm.tokens import Encoder, id_bytes
+from faresift.llm.tokens import Encoder, id_bytes, load_tokenizer
 from tests.llm.support import documents, prose, with_clashes
 
 
@@ -26,13 +26,15 @@ def plain_ids(texts, name=TOKENIZER_FILE):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_looking_up_words_gives_the_tokenizers_own_ids(name):
+def test_looking_up_words_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 200_000)
     chance = random.Random(5)
     parts = [*" \n\n\t\r\x1f\x85\xa0 \u3000", "  ", "it", "'s", "é", "ß", "…", "12", "😀", "."]
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=at % 30)) for at in range(3000)]
-    encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    encoder = Encoder(*load_tokenizer(tokenizer_file(name)))
     expected = [id_bytes(ids) for ids in plain_ids(texts, name)]
-    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    for rows in (slice(500), slice(300, 3000), slice(1000)):
+        assert encoder.encode(pa.array(texts)[rows]).to_pylist() == expected[rows]
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [b"", b""]
 
 
