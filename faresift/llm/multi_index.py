@@ -7,6 +7,7 @@ retrieves every code within that Hamming radius. The radius grows until it holds
 those are reranked by their cosine on the original vectors.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -187,10 +188,13 @@ class MultiIndex:
         Ties go to the smaller id.
 
         Args:
-            n_candidates: how many codes of each shard the Hamming radius must hold. More give a
-                better recall. None compares every vector, which is exact.
+            n_candidates: how many codes the Hamming radius must hold in an index of one shard.
+                More give a better recall, and None compares every vector, which is exact. The
+                neighbours in a larger index are nearer, so the same recall takes only the square
+                root of its number of shards times as many.
         """
-        search = partial(_search, self.coder, k, n_candidates and max(n_candidates, k + 1))
+        per_shard = n_candidates and max(math.ceil(n_candidates / self.n_shards**0.5), k + 1)
+        search = partial(_search, self.coder, k, per_shard)
         queries = _directions(queries, vec_id, embedding)
         return search_shards(self.entries, self.n_shards, queries, search, k, "double")
 
