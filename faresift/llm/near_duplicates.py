@@ -3,12 +3,13 @@
 Documents whose sketches agree in a whole band share a bucket. Pairs are never listed. Instead:
 
 1. Documents with equal sets are tied to the first of them, which alone goes on.
-2. Every member of a bucket is verified against one pivot. That settles a bucket of near copies,
-   however large, with one comparison per member.
-3. A bucket whose members still lie in several groups is cut into tiles of bounded size, and tasks
-   compare those exactly. Members of its largest group are not compared with each other.
+2. The first member of a bucket is its pivot, and all buckets of one pivot make up its *circle*.
+   Every member is verified against the pivot. That settles a circle of near copies, however large,
+   with one comparison per member.
+3. A circle whose members still lie in several groups is cut into tiles of bounded size, and tasks
+   compare those exactly. Tiles of its largest group are not compared with each other.
 
-So the groups are the same as if every pair in every bucket had been verified.
+So no link is lost that verifying every pair in every bucket would have found.
 """
 
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from faresift.workspace import materialize
 
 send_with_tasks(__name__)
 
-# A tile holds about this many shingles, where each member counts for some more than it has.
+# A tile holds about this many shingles at most, where a member counts for some more than it has.
 TILE_SHINGLES = 2**18
 _MEMBER_WEIGHT = 2**8
 _SHINGLES_PER_PRODUCT = 2**11
@@ -115,13 +116,11 @@ def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of buckets that are truly like their bucket's first one."""
+    """The members of circles that are truly like their pivot."""
     own, others = F.col("shingles"), F.col("other_shingles")
     sizes = (F.size(each).cast("long") for each in (F.array_intersect(own, others), own, others))
     return (
         members.where(F.col("node") != F.col("other"))
-        .select("node", "other")
-        .distinct()
         .join(sets, "node")
         .join(sets.toDF("other", "other_shingles"), "other")
         .where(likeness.holds(*sizes))
@@ -137,22 +136,25 @@ def _with_leader(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the leaders of groups that the pivots left apart although members are alike.
 
-    A bucket's largest group fills its last tiles, and the other members its first ``n_mixed``.
-    Every two tiles meet in a task, unless both belong to the largest group.
+    A circle's largest group fills its last tiles, and the other members its first ``n_mixed``.
+    Every two tiles meet in a task, unless both belong to the largest group. If the others are few,
+    that group's tiles are small too, since a task's work is the square of its members.
     """
     tile, n_mixed, n_tiles = F.col("tile"), F.col("n_mixed"), F.col("n_tiles")
-    mixed_tiles = F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES)
+    mixed_weight = F.sum("weight") - F.max("weight")
+    tile_weight = F.least(F.greatest(mixed_weight, F.lit(TILE_SHINGLES / 16)), F.lit(TILE_SHINGLES))
+    mixed_tiles = F.ceil(mixed_weight / tile_weight)
     unsettled = (
-        members.groupBy("bucket", "leader")
+        members.groupBy("other", "leader")
         .agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.count("*").alias("n"))
-        .groupBy("bucket")
+        .groupBy("other")
         .agg(
             F.max(F.struct("weight", "leader"))["leader"].alias("largest"),
             mixed_tiles.alias("n_mixed"),
-            (mixed_tiles + F.ceil(F.max("weight") / TILE_SHINGLES)).alias("n_tiles"),
+            (mixed_tiles + F.ceil(F.max("weight") / tile_weight)).alias("n_tiles"),
             F.sum("n").alias("n"),
         )
-        # In a bucket of two, the one pair has been verified.
+        # In a circle of two, the one pair has been verified.
         .where((n_mixed > 0) & (F.col("n") > 2))
     )
     in_largest, spread = F.col("leader") == F.col("largest"), F.xxhash64("node")
@@ -160,12 +162,12 @@ def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     partners = F.sequence(F.lit(0), F.when(in_largest, n_mixed).otherwise(n_tiles) - 1)
     meeting = F.least(tile, "partner") * n_tiles + F.greatest(tile, "partner")
     return (
-        members.join(broadcast_if_small(materialize(unsettled, "unsettled")), "bucket")
+        members.join(broadcast_if_small(materialize(unsettled, "unsettled")), "other")
         .withColumn("tile", own_tile.otherwise(F.pmod(spread, n_mixed)))
-        .withColumn("partner", F.explode(F.array_remove(partners, tile)))
-        .select("bucket", meeting.alias("meeting"), "node", "leader")
         .join(sets, "node")
-        .groupBy("bucket", "meeting")
+        .withColumn("partner", F.explode(F.array_remove(partners, tile)))
+        .select("other", meeting.alias("meeting"), "leader", "shingles")
+        .groupBy("other", "meeting")
         .applyInArrow(lambda tiles: _join_groups(likeness, tiles), "node long, other long")
     )
 
@@ -178,9 +180,8 @@ def _groups(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFr
     placed = marked.where(other.isNull() | (node == other)).select(
         node, "n_shingles", F.explode("buckets").alias("bucket")
     )
-    members = materialize(
-        placed.join(_first_of_several(placed, "bucket"), "bucket").distinct(), "members"
-    )
+    circles = placed.join(_first_of_several(placed, "bucket"), "bucket").drop("bucket").distinct()
+    members = materialize(circles, "circles")
     # Only the few documents that share a bucket need their full sets.
     wanted = broadcast_if_small(materialize(members.select(node).distinct(), "candidates"))
     shingles = map_texts(F.col("text"), partial(_shingles, likeness), pa.list_(pa.int64()))
