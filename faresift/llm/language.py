@@ -9,7 +9,7 @@ Tasks add up its normal equations, so only a matrix of landmarks by landmarks is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +34,28 @@ _GRAM_BITS = 8 * MAX_GRAM
 # Longer texts serve as landmarks only where a language has no others, which keeps the model small.
 _LANDMARK_BYTES = 2**13
 _GRAMS_PER_PRODUCT = 2**12
+_BYTES_PER_SORT = 2**21
 _FIT_TASKS = 8
 # Keeps even a tiny sample from coming up short by chance.
 _SPARE_DRAWS = 50
 
 
-def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the n-gram of every distinct n-gram of each lower-cased text."""
+def _longest_grams(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Sorted distinct keys of row and n-gram, for one bounded stretch of the texts at a time."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     padded = np.insert(data, np.repeat(offsets[1:], MAX_GRAM), _FILLER)
-    keys = np.repeat(np.arange(len(texts)) << _GRAM_BITS, np.diff(offsets) + MAX_GRAM)[:-MAX_GRAM]
-    keys |= np.ndarray(len(keys), f">u{MAX_GRAM}", padded, strides=(1,))
-    keys = np.sort(keys[padded[:-MAX_GRAM] != _FILLER])
+    offsets = offsets + MAX_GRAM * np.arange(len(offsets))
+    grams = np.ndarray(len(padded) - MAX_GRAM + 1, f">u{MAX_GRAM}", padded, strides=(1,))
+    for start in range(0, len(grams), _BYTES_PER_SORT):
+        end = min(start + _BYTES_PER_SORT, len(grams))
+        rows = np.repeat(np.arange(len(texts)) << _GRAM_BITS, np.diff(offsets.clip(start, end)))
+        keys = np.sort((rows | grams[start:end])[padded[start:end] != _FILLER])
+        yield keys[run_heads(keys)]
+
+
+def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the n-gram of every distinct n-gram of each lower-cased text."""
+    keys = reduce(np.union1d, _longest_grams(texts))
     spectra = []
     # Shorter n-grams are prefixes of the longest, so one sort serves all lengths.
     for shift in range(0, _GRAM_BITS, 8):
