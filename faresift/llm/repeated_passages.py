@@ -256,7 +256,7 @@ def remove_repeated_passages(
     """
     if window <= _HASHED_BYTES:
         raise ValueError(f"the window must be longer than {_HASHED_BYTES} bytes")
-    content, spans = F.coalesce(column(text).cast("binary"), F.lit(b"")), F.col("spans")
+    content = F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
     texts = docs.select(
         column(doc_id).alias("doc_id"),
         _identity(column(doc_id), content).alias("doc"),
@@ -267,6 +267,7 @@ def remove_repeated_passages(
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
+    spans = F.col("spans")
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(spans.isNotNull(), F.col("text")), spans)
     return texts.join(materialize(repeats, "repeats"), "doc", "left").select(
         "doc_id",
