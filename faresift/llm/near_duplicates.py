@@ -12,6 +12,7 @@ Documents whose sketches agree in a whole band share a bucket. Pairs are never l
 So no link is lost that verifying every pair in every bucket would have found.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -108,6 +109,14 @@ def _join_groups(likeness: Likeness, members: pa.Table) -> pa.Table:
     return pa.table({"node": leaders[own[moved]], "other": leaders[lowest[moved]]})
 
 
+def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``bucket``, drop those between two rows of other buckets."""
+    for batch in batches:
+        is_head = run_heads(batch["bucket"].to_numpy())
+        is_head[:1] = False
+        yield batch.filter(~(is_head & np.roll(is_head, -1)))
+
+
 def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
     """For each `key` that several nodes have, the first of them as ``other``."""
     ends = rows.groupBy(key).agg(F.min("node").alias("other"), F.max("node").alias("last"))
@@ -115,6 +124,19 @@ def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
     return broadcast_if_small(materialize(several, f"first-by-{key}"))
 
 
+def _circles(sketches: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, once for every pivot that it meets, as ``other``.
+
+    Nearly all buckets have a single member. One sort, whose ranges cut through hot buckets, weeds
+    those out before any pivot is looked for.
+    """
+    placed = sketches.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    in_order = placed.repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
+    shared = materialize(in_order.mapInArrow(_without_loners, placed.schema), "shared-buckets")
+    circles = shared.join(_first_of_several(shared, "bucket"), "bucket").drop("bucket").distinct()
+    return materialize(circles, "circles")
+
+
 def _pivot_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of circles that are truly like their pivot."""
     own, others = F.col("shingles"), F.col("other_shingles")
@@ -167,6 +189,7 @@ def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
         .join(sets, "node")
         .withColumn("partner", F.explode(F.array_remove(partners, tile)))
         .select("other", meeting.alias("meeting"), "leader", "shingles")
+        .repartitionByRange("other", "meeting")
         .groupBy("other", "meeting")
         .applyInArrow(lambda tiles: _join_groups(likeness, tiles), "node long, other long")
     )
@@ -177,11 +200,7 @@ def _groups(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFr
     node, other = F.col("node"), F.col("other")
     usable = sketches.where(node.isNotNull() & (F.col("n_shingles") > 0))
     marked = usable.join(_first_of_several(usable, "digest"), "digest", "left")
-    placed = marked.where(other.isNull() | (node == other)).select(
-        node, "n_shingles", F.explode("buckets").alias("bucket")
-    )
-    circles = placed.join(_first_of_several(placed, "bucket"), "bucket").drop("bucket").distinct()
-    members = materialize(circles, "circles")
+    members = _circles(marked.where(other.isNull() | (node == other)))
     # Only the few documents that share a bucket need their full sets.
     wanted = broadcast_if_small(materialize(members.select(node).distinct(), "candidates"))
     shingles = map_texts(F.col("text"), partial(_shingles, likeness), pa.list_(pa.int64()))
