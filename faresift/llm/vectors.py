@@ -19,9 +19,9 @@ from faresift.workspace import materialize
 
 send_with_tasks(__name__)
 
-# A shard holds about this many components, and a block this many queries at most.
+# A shard holds about this many components, and so may a block of queries.
 SHARD_COMPONENTS = 2**20
-BLOCK_QUERIES = 2**10
+QUERIES_PER_STEP = 2**10
 _LEAST_WIDTH = 16
 
 
@@ -86,15 +86,18 @@ def search_shards(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's `k` best over all shards.
 
     Args:
-        search: gets a shard's rows, a block of queries and the greatest length of a query, and
+        search: gets a shard's rows, some queries and the greatest length of a query, and
             returns ``query_id``, ``vec_id`` and ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, n_queries, width = one_per_id(queries, "queries")
-    n_blocks = max(-(-n_queries // BLOCK_QUERIES), _n_shards(n_queries, width))
+    # Every block gets its own copy of the index, so blocks are large unless cores would idle.
+    n_wanted = task_count(index.sparkSession)
+    n_blocks = min(-(-n_wanted // n_shards), -(-n_queries // QUERIES_PER_STEP))
+    n_blocks = max(n_blocks, _n_shards(n_queries, width))
     # The work of a task lies in comparisons, so adaptive execution must not merge tasks by bytes.
-    n_tasks = max(task_count(index.sparkSession), min(n_shards * n_blocks, 2**16))
+    n_tasks = max(n_wanted, min(n_shards * n_blocks, 2**16))
     shards = index.withColumn("block", _every_part(n_blocks))
     blocks = queries.withColumns({"shard": _every_part(n_shards), "block": _part(n_blocks)})
     shards, blocks = (
@@ -103,7 +106,9 @@ def search_shards(
     )
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard, block, width) if shard.num_rows and block.num_rows else pa.table({})
+        starts = range(0, block.num_rows if shard.num_rows else 0, QUERIES_PER_STEP)
+        found = [search(shard, block.slice(start, QUERIES_PER_STEP), width) for start in starts]
+        return pa.concat_tables(found) if found else pa.table({})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
