@@ -7,7 +7,8 @@ Documents whose sketches agree in a whole band share a bucket. Pairs are never l
    Every member is verified against the pivot. That settles a circle of near copies, however large,
    with one comparison per member.
 3. A circle whose members still lie in several groups is cut into tiles of bounded size, and tasks
-   compare those exactly. Tiles of its largest group are not compared with each other.
+   compare those exactly. Tiles of its largest group are not compared with each other. A crowded
+   circle first loses the members that have too many shingles which no other group has.
 
 So no link is lost that verifying every pair in every bucket would have found.
 """
@@ -155,36 +156,73 @@ def _with_leader(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the leaders of groups that the pivots left apart although members are alike.
+def _tilings(members: DataFrame) -> DataFrame:
+    """The circles with pairs still to verify: their ``largest`` group and their numbers of tiles.
 
-    A circle's largest group fills its last tiles, and the other members its first ``n_mixed``.
-    Every two tiles meet in a task, unless both belong to the largest group. If the others are few,
-    that group's tiles are small too, since a task's work is the square of its members.
+    That group fills the last of ``n_tiles``, and the other members the first ``n_mixed``. If the
+    others are few, the group's tiles are small too, since a task's work is the square of its rows.
     """
-    tile, n_mixed, n_tiles = F.col("tile"), F.col("n_mixed"), F.col("n_tiles")
     mixed_weight = F.sum("weight") - F.max("weight")
     tile_weight = F.least(F.greatest(mixed_weight, F.lit(TILE_SHINGLES / 16)), F.lit(TILE_SHINGLES))
     mixed_tiles = F.ceil(mixed_weight / tile_weight)
+    weight, is_follower = F.col("n_shingles") + _MEMBER_WEIGHT, F.col("node") != F.col("other")
     unsettled = (
         members.groupBy("other", "leader")
-        .agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.count("*").alias("n"))
+        .agg(F.sum(weight).alias("weight"), F.count_if(is_follower).alias("n_followers"))
         .groupBy("other")
         .agg(
             F.max(F.struct("weight", "leader"))["leader"].alias("largest"),
             mixed_tiles.alias("n_mixed"),
             (mixed_tiles + F.ceil(F.max("weight") / tile_weight)).alias("n_tiles"),
-            F.sum("n").alias("n"),
+            F.sum("n_followers").alias("n_followers"),
         )
-        # In a circle of two, the one pair has been verified.
-        .where((n_mixed > 0) & (F.col("n") > 2))
+        .where((F.col("n_mixed") > 0) & (F.col("n_followers") > 1))
+    )
+    return materialize(unsettled, "tilings")
+
+
+def _hopeful(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that have enough shingles in common with all other groups taken together.
+
+    No others can be like a member of another group. This clears a circle of documents that merely
+    share a passage, in time that is linear in their number.
+    """
+    size, is_common = F.col("size"), F.min("leader") != F.max("leader")
+    held = (
+        members.select("node", "leader")
+        .distinct()
+        .join(sets, "node")
+        .withColumn("size", F.size("shingles").cast("long"))
+        .select("node", "leader", size, F.explode("shingles").alias("shingle"))
     )
+    common = held.groupBy("shingle").agg(is_common.alias("is_common")).where("is_common")
+    hopeful = (
+        held.join(materialize(common, "common-shingles"), "shingle", "left_semi")
+        .groupBy("node", size)
+        .count()
+        .where(100 * F.col("count") >= likeness.percent * size)
+    )
+    return members.join(hopeful, "node", "left_semi")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the leaders of groups that the pivots left apart although members are alike.
+
+    Every two tiles of a circle meet in a task, unless both belong to its largest group.
+    """
+    tile, n_mixed, n_tiles = F.col("tile"), F.col("n_mixed"), F.col("n_tiles")
+    tilings = _tilings(members)
+    if not (crowded := tilings.where(n_mixed > 1)).isEmpty():
+        hopeful = _hopeful(members.join(crowded, "other", "left_semi"), sets, likeness)
+        members = members.join(crowded, "other", "left_anti").unionByName(hopeful)
+        members = materialize(members, "circles")
+        tilings = _tilings(members)
     in_largest, spread = F.col("leader") == F.col("largest"), F.xxhash64("node")
     own_tile = F.when(in_largest, n_mixed + F.pmod(spread, n_tiles - n_mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, n_mixed).otherwise(n_tiles) - 1)
     meeting = F.least(tile, "partner") * n_tiles + F.greatest(tile, "partner")
     return (
-        members.join(broadcast_if_small(materialize(unsettled, "unsettled")), "other")
+        members.join(broadcast_if_small(tilings), "other")
         .withColumn("tile", own_tile.otherwise(F.pmod(spread, n_mixed)))
         .join(sets, "node")
         .withColumn("partner", F.explode(F.array_remove(partners, tile)))

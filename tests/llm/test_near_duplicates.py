@@ -75,6 +75,23 @@ def test_no_link_is_lost_in_crowded_buckets_cut_into_tiles(spark, monkeypatch):
     assert sorted(groups.collect()) == plain_groups(texts, 3)
 
 
+def test_documents_that_merely_share_a_passage_are_not_paired(spark, monkeypatch):
+    def noting(members):
+        tilings.append(plain_tilings(members))
+        return tilings[-1]
+
+    tilings, plain_tilings, chance = [], near_duplicates._tilings, random.Random(20)
+    monkeypatch.setattr(near_duplicates, "_tilings", noting)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
+    passage = prose(chance, 75)
+    texts = [f"{passage} {prose(chance, 25)}" for _ in range(300)]
+    texts += [f"{text} more" for text in texts[100:110]]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert sorted(groups.collect()) == plain_groups(texts, 5)
+    before, after = (each.selectExpr("max(n_mixed)").first()[0] for each in tilings)
+    assert before > 10 and after == 1
+
+
 def test_one_of_each_group_stays_among_odd_rows(spark):
     chance = random.Random(11)
     text, long_text = prose(chance, 50), prose(chance, 200_000)
