@@ -7,7 +7,7 @@ only the bucket in which the budget runs out is looked at again, by the next bit
 never sorted, and the mix for a smaller budget is always part of the mix for a larger one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -40,6 +40,13 @@ def cyclic_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Da
     return numbered.select(*sources.columns, weight.alias("weight"))
 
 
+def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
+    """A `Weighting` by the name of the source. Unnamed ones, null included, weigh `others`."""
+    pairs = (F.lit(each) for name, weight in weights.items() for each in (name, float(weight)))
+    weight = F.create_map(*pairs).cast("map<string, double>")[F.col("source")]
+    return lambda sources: sources.withColumn("weight", F.coalesce(weight, F.lit(others)))
+
+
 def _count_words(texts: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(texts)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -50,7 +57,7 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 def _targets(sources: DataFrame, share: float, max_passes: int) -> Column:
     """Each source's share by weight, where what a source cannot supply goes to the others."""
-    size, weight = F.col("source_size"), F.coalesce("weight", F.lit(0.0))
+    size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))
     supply, per_weight = max_passes * size, 0.0
     while True:
         is_full = weight * per_weight > supply
@@ -119,7 +126,7 @@ class Mix:
     and fully repeated rows count as one large document. An empty table gives an empty mix.
 
     Args:
-        weighting: gives the sources their weights; a null weight is 0.
+        weighting: gives the sources their weights; a null or negative one counts as 0.
         share: the size of the mix relative to the corpus.
         max_passes: how often a document may be taken at most.
 

@@ -60,6 +60,10 @@ class Likeness:
     n_bands: int = 64
     bins_per_band: int = 8
 
+    def __post_init__(self) -> None:
+        if min(self.n_words, self.n_bands, self.bins_per_band) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("sizes must be at least 1, and percent above 0 and at most 100")
+
     def holds(self, n_shared, size, other_size):
         """Whether sets of these sizes with that much in common are alike, for columns or arrays."""
         return (100 + self.percent) * n_shared >= self.percent * (size + other_size)

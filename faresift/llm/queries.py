@@ -1,13 +1,13 @@
 """Each corpus operator applied to a whole input table, with a compact report as the result."""
 
 import os
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.llm import pii, secrets
-from faresift.llm.frames import span_summary
 from faresift.llm.language import fit_languages, identify_languages
 from faresift.llm.metric_tree import MetricForest
 from faresift.llm.mixing import Mix
@@ -53,17 +53,38 @@ def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+def _span_summary(
+    spans: Column, is_base: Callable[[Column], Column], kinds: Sequence[str]
+) -> list[Column]:
+    """Report columns for an array of spans with ``kind``, ``start`` and ``end``.
+
+    They are the number of base spans of each kind, ``base_sha256`` over the list of those, and
+    the list of all ``spans``. A list is ``kind:start:end`` joined by commas.
+    """
+
+    def listed(chosen: Column) -> Column:
+        parts = F.transform(chosen, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    base = F.filter(spans, is_base)
+    counts = [
+        (F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("long").alias(f"n_{kind}")
+        for kind in kinds
+    ]
+    return [*counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its plain secrets, and all spans, hidden ones too."""
     found = secrets.find_secrets(read_documents(spark, data_dir))
-    summary = span_summary(F.col("secrets"), lambda span: span["encoding"] == "", secrets.KINDS)
+    summary = _span_summary(F.col("secrets"), lambda span: span["encoding"] == "", secrets.KINDS)
     return found.select("doc_id", *summary)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of the rules' spans, and all spans, the CRF's too."""
     found = pii.find_personal_data(read_documents(spark, data_dir), pii.fit_tagger())
-    summary = span_summary(F.col("personal_data"), lambda span: span["by_rule"], pii.RULE_KINDS)
+    summary = _span_summary(F.col("personal_data"), lambda span: span["by_rule"], pii.RULE_KINDS)
     return found.select("doc_id", *summary)
 
 

@@ -102,7 +102,7 @@ def _anchors(text: bytes, n_windows: int, reach: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Pass:
-    """One round of sorting, in which an anchor lies in the first `reach` bytes of its windows.
+    """One pass of sorting, in which an anchor lies in the first `reach` bytes of its windows.
 
     Pieces are too short for a general compressor, so they travel packed with a `dictionary`.
     """

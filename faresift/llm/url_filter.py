@@ -55,19 +55,19 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.btrim(value, F.lit("\"' "))
 
 
-def _resolve(bases: pa.Array, references: pa.Array) -> pa.Array:
-    def absolute(base: str, reference: str) -> str | None:
+def _resolve(bases: pa.Array, hrefs: pa.Array) -> pa.Array:
+    def absolute(base: str, href: str) -> str | None:
         try:
-            return urljoin(base, html.unescape(reference) if ";" in reference else reference)
+            return urljoin(base, html.unescape(href) if ";" in href else href)
         except ValueError:
             return None
 
-    return pa.array(map(absolute, bases.to_pylist(), references.to_pylist()), pa.string())
+    return pa.array(map(absolute, bases.to_pylist(), hrefs.to_pylist()), pa.string())
 
 
 def declared_links(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
     """``url`` and absolute ``target`` of every canonical link and refresh redirect in `pages`."""
-    tag, reference = F.col("tag"), F.col("reference")
+    tag, href = F.col("tag"), F.col("href")
     is_canonical = _attribute(tag, "rel").rlike(r"(?i)(?:\A|\s)canonical(?:\s|\z)")
     is_redirect = F.lower(_attribute(tag, "http-equiv")) == "refresh"
     destination = F.regexp_extract(_attribute(tag, "content"), r"""(?is)url\s*=\s*['"]?(.*)""", 1)
@@ -76,9 +76,9 @@ def declared_links(pages: DataFrame, url: str = "url", markup: str = "html") ->
     return (
         pages.select(text_of(url).alias("url"), F.explode(tags).alias("tag"))
         .where(tag.rlike("(?i)canonical|refresh"))
-        .withColumn("reference", declared)
-        .where(reference != "")
-        .select("url", F.arrow_udf(_resolve, "string")("url", reference).alias("target"))
+        .withColumn("href", declared)
+        .where(href != "")
+        .select("url", F.arrow_udf(_resolve, "string")("url", href).alias("target"))
     )
 
 

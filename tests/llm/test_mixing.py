@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresift.llm import frames, mixing
-from faresift.llm.mixing import Mix
+from faresift.llm.mixing import Mix, named_weights
 from tests.llm.support import documents, prose, with_clashes
 
 
@@ -52,11 +52,10 @@ def test_thresholds_take_what_sorting_by_the_draw_would(corpus, monkeypatch):
 
 
 def test_a_smaller_mix_lies_within_a_larger_one_however_rows_are_dealt(corpus):
-    def even(sources):
-        return sources.withColumn("weight", F.lit(1))
-
     def copies(docs, share):
-        return Counter(row["doc_id"] for row in Mix(docs, even, share).documents().collect())
+        mixed = Mix(docs, named_weights({"a": 0, "hot": 5}, others=1), share).documents().collect()
+        assert "a" not in {row["source"] for row in mixed if row["text"]}
+        return Counter(row["doc_id"] for row in mixed)
 
     small, large = copies(corpus, 0.2), copies(corpus.repartition(5), 0.3)
     assert small < large
