@@ -12,23 +12,23 @@ from tests.support.made_up import write_awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that, like a cluster, gives a failed task another try."""
-    session = build_session(
-        "local[*,2]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.driver.memory": "4g",
-            # Small inputs finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-            # Clocks here jump on 2026-03-29, which must not show in any result.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    )
+    """A local session that, like a cluster, retries a failed task and lacks this package."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        # Small inputs finish before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+        # Clocks here jump on 2026-03-29, which must not show in any result.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
