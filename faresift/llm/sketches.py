@@ -55,7 +55,7 @@ def similarity_sketches(elements: np.ndarray, sizes: np.ndarray, n_bins: int) ->
     after one round. Unlike with densified one-permutation hashing, the number of agreeing bins
     obeys Chernoff bounds even for small sets.
     """
-    sketches = np.full((len(sizes), n_bins), _EMPTY)
+    sketches = np.full((len(sizes), n_bins), _EMPTY, np.uint64)
     starts, unfilled, done = offsets_of(sizes)[:-1], np.flatnonzero(sizes), 0
     while len(unfilled):
         own = elements[ranges(starts[unfilled], sizes[unfilled])]
