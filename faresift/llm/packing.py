@@ -22,7 +22,7 @@ from faresift.workspace import materialize
 
 send_with_tasks(__name__)
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 
 
 def _tokenize(
@@ -36,6 +36,7 @@ def _tokenize(
             lengths = pc.binary_length(ids).cast(pa.int64()).to_numpy() // ID_BYTES
             offsets = n_before + offsets_of(lengths)
             n_before = offsets[-1]
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(
                 [batch["doc_id"][rows], ids, lengths, offsets[:-1]],
                 ["doc_id", "ids", "doc_tokens", "local_offset"],

@@ -18,9 +18,9 @@ send_with_tasks(__name__)
 # Ids are kept as little-endian unsigned 32-bit numbers in binary values.
 ID_BYTES = 4
 
-CACHE_BYTES = 2**25
+CACHE_BYTES = 2**23
 _WORDS_PER_LINE = 2**8
-_BYTES_PER_CALL = 2**18
+_BYTES_PER_CALL = 2**16
 
 
 def id_bytes(ids: list[int]) -> bytes:
