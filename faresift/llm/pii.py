@@ -4,12 +4,14 @@ Fixed rules find well-formed e-mail addresses, IP addresses, card numbers and in
 numbers. A semi-Markov CRF adds what they cannot: disguised and local forms of those, accounts,
 identity numbers, dates of birth, street addresses and introduced names. Each of these holds or
 follows an anchor, such as a digit or a title, so the CRF labels the text around every anchor and
-the rest is outside. Each text is handled within its row, so nothing is shuffled.
+the rest is outside. A tagger that has learned entities without an anchor labels all of the text.
+Each text is handled within its row, so nothing is shuffled.
 """
 
 import re
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
@@ -37,6 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(
     r"[0-9]+|@|[(\[]at[)\]]|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor)\b|[Nn]ame(?::| is)"
 )
+# Makes an anchor of everything but white space, in pieces that keep the cores bounded.
+_ANYTHING = re.compile(r"\S{1,32}")
 _CONTEXT = 48
 _MAX_CORE = 1024
 _REGIONS_PER_CALL = 512
@@ -46,6 +50,22 @@ _SPAN = pa.struct(
 )
 
 
+@dataclass
+class Tagger(SemiCrf):
+    """A CRF for personal data.
+
+    Attributes:
+        everywhere: whether to label text far from any anchor too, which takes much longer.
+    """
+
+    everywhere: bool = False
+
+    @property
+    def anchor(self) -> re.Pattern:
+        """What marks the stretches of a text that are labelled."""
+        return _ANYTHING if self.everywhere else _ANCHOR
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -75,10 +95,10 @@ def _rule_spans(text: str) -> Iterator[Span]:
             yield "phone", *match.span()
 
 
-def _cores(text: str) -> Iterator[tuple[int, int]]:
+def _cores(text: str, anchor: re.Pattern) -> Iterator[tuple[int, int]]:
     """Stretches from anchor to anchor that together hold all anchors. A long one is cut up."""
     start = end = None
-    for match in _ANCHOR.finditer(text):
+    for match in anchor.finditer(text):
         if end is not None and (match.start() - end > _CONTEXT or end - start > _MAX_CORE):
             yield start, end
             start = None
@@ -87,26 +107,39 @@ def _cores(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def _tagged_spans(texts: list[str], tagger: SemiCrf) -> Iterator[tuple[int, Span]]:
+def _belongs_to(core_start: int, core_end: int, start: int, end: int) -> bool:
+    """Whether an entity reaches into a core or starts just behind it."""
+    return end > core_start and start <= core_end + len(". ")
+
+
+def _is_anchored(text: str, start: int, end: int) -> bool:
+    """Whether labelling the text around the anchors alone can find this entity whole."""
+    return any(
+        _belongs_to(low, high, start, end) and low - _CONTEXT <= start and end <= high + _CONTEXT
+        for low, high in _cores(text, _ANCHOR)
+    )
+
+
+def _tagged_spans(texts: list[str], tagger: Tagger) -> Iterator[tuple[int, Span]]:
     """The row and span of each entity. A core is read with context on both sides.
 
-    An entity must reach into its core or start just behind it, or the edge of the context might
-    have cut it; it is then found from a neighbouring core.
+    An entity must belong to its core, or the edge of the context might have cut it; it is then
+    found from a neighbouring core.
     """
     regions = (
         (row, max(start - _CONTEXT, 0), start, end)
         for row, text in enumerate(texts)
-        for start, end in _cores(text)
+        for start, end in _cores(text, tagger.anchor)
     )
     while some := list(islice(regions, _REGIONS_PER_CALL)):
         tagged = tagger.tag([texts[row][left : end + _CONTEXT] for row, left, _, end in some])
         for (row, left, core_start, core_end), spans in zip(some, tagged):
             for kind, start, end in spans:
-                if left + end > core_start and left + start <= core_end + len(". "):
+                if _belongs_to(core_start, core_end, left + start, left + end):
                     yield row, (kind, left + start, left + end)
 
 
-def _scan(tagger: SemiCrf, texts: list[str]) -> list[list[tuple]]:
+def _scan(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
     found = [[(*span, True) for span in _rule_spans(text)] for text in texts]
     covered = [bytearray(len(text)) for text in texts]
     for marks, spans in zip(covered, found):
@@ -120,11 +153,11 @@ def _scan(tagger: SemiCrf, texts: list[str]) -> list[list[tuple]]:
     return [sorted(spans, key=lambda span: (order.index(span[0]), *span[1:])) for spans in found]
 
 
-def _find(tagger: SemiCrf, texts: pa.Array) -> pa.Array:
-    return scan_matching(texts, _ANCHOR.pattern, partial(_scan, tagger), _SPAN)
+def _find(tagger: Tagger, texts: pa.Array) -> pa.Array:
+    return scan_matching(texts, tagger.anchor.pattern, partial(_scan, tagger), _SPAN)
 
 
-def _mask(tagger: SemiCrf, texts: pa.Array) -> pa.Array:
+def _mask(tagger: Tagger, texts: pa.Array) -> pa.Array:
     """The masked texts, with null for those that stay as they are."""
 
     def masked(text: str, spans: list[dict]) -> str:
@@ -139,25 +172,27 @@ def _mask(tagger: SemiCrf, texts: pa.Array) -> pa.Array:
     return pa.array([masked(text.as_py(), at) if at else None for text, at in found], pa.string())
 
 
-def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 5000) -> SemiCrf:
+def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 5000) -> Tagger:
     """Train the CRF on built-in made-up sentences, and on some of your own if there are any.
 
+    If one of their entities has no anchor, such as a bare name, the tagger looks ``everywhere``.
+
     Args:
         labelled: sentences as ``text``, with ``spans`` of ``kind``, ``start`` and ``end``.
-            They may bring new kinds. Rows with a null in either column are skipped.
+            They may bring new kinds. Rows and spans with a null in them are skipped.
         max_rows: the bound on the sample of `labelled`, which is chosen by hash.
     """
     examples = made_up_examples()
     if labelled is not None:
         sample = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text", "spans"))
-        examples += [
-            (text, [(span["kind"], span["start"], span["end"]) for span in spans])
-            for text, spans in sample.take(max_rows)
-        ]
-    return SemiCrf.fit(examples)
+        for text, spans in sample.take(max_rows):
+            entities = ((span["kind"], span["start"], span["end"]) for span in filter(None, spans))
+            examples.append((text, [entity for entity in entities if None not in entity]))
+    anchored = (_is_anchored(text, *span[1:]) for text, spans in examples for span in spans)
+    return replace(Tagger.fit(examples), everywhere=not all(anchored))
 
 
-def find_personal_data(docs: DataFrame, tagger: SemiCrf, text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``personal_data``: an array of ``kind``, ``start``, ``end`` and ``by_rule``.
 
     The rules' spans all stay, and the CRF adds each of its own that they do not cover. Positions
@@ -172,7 +207,7 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf, text: str = "text") ->
     return with_results(docs, personal_data=spans)
 
 
-def mask_personal_data(docs: DataFrame, tagger: SemiCrf, text: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Replace each span of `find_personal_data` by its kind, as in ``<EMAIL>``.
 
     Overlapping spans become one. Texts without any, null ones too, and all other columns stay.

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -14,6 +15,8 @@ from faresift.llm.pii_examples import made_up_examples
 from faresift.llm.queries import personal_data_report
 from tests.llm.support import documents, prose, with_clashes
 
+LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
+
 
 @pytest.fixture(scope="module")
 def tagger():
@@ -126,9 +129,38 @@ def test_masking_takes_what_rules_miss_and_leaves_look_alikes(spark, tagger):
 def test_own_labels_teach_a_new_kind(spark):
     rows = [(f"the car ZQ-{at:03d}-K left", [("plate", 8, 16)]) for at in range(40)]
     rows.append((None, None))
-    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    tagger = fit_tagger(spark.createDataFrame(rows, schema), max_rows=30)
+    tagger = fit_tagger(spark.createDataFrame(rows, LABELLED), max_rows=30)
     assert tagger.tag(["we saw AB-987-C there"]) == [[("plate", 7, 15)]]
+    assert not tagger.everywhere
+
+
+def test_a_kind_without_anchors_is_found_all_over_a_text(spark):
+    chance = random.Random(3)
+    names = [prose(chance, 2).title() for _ in range(80)]
+    rows = [(f"the patient {name} was seen", [("patient", 12, 12 + len(name))]) for name in names]
+    rows.append(("nobody", [None, (None, 0, 6), ("patient", None, 6)]))
+    tagger = fit_tagger(spark.createDataFrame(rows, LABELLED))
+    visits = [prose(chance, chance.randint(1, 40)) + " the patient {} was seen" for _ in range(200)]
+    text = " ".join(visit.format("Eve Moss") for visit in visits)
+    masked = mask_personal_data(documents(spark, [text, None, " ", "-" * 5000]), tagger).collect()
+    expected = text.replace("Eve Moss", "<PATIENT>")
+    assert [row["text"] for row in masked] == [expected, None, " ", "-" * 5000]
+
+
+def test_anchors_lose_no_true_entity_that_labelling_everything_finds(spark, tagger):
+    chance, texts, true = random.Random(5), [], set()
+    for row, (sentence, spans) in enumerate(made_up_examples(per_template=2, seed=7)):
+        lead = prose(chance, 30) + ".\n"
+        texts.append(f"{lead}{sentence}\n{prose(chance, 30)}")
+        true |= {(row, kind, len(lead) + start, len(lead) + end) for kind, start, end in spans}
+
+    def found(tagger):
+        rows = find_personal_data(documents(spark, texts), tagger).collect()
+        return {(row["doc_id"], *span[:3]) for row in rows for span in row["personal_data"]} & true
+
+    assert not tagger.everywhere
+    everywhere = found(replace(tagger, everywhere=True))
+    assert len(everywhere) >= 0.9 * len(true) and found(tagger) >= everywhere
 
 
 def test_a_long_list_is_tagged_throughout(spark, tagger):
