@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresift.llm.arrays import scan_matching
-from faresift.llm.frames import column, map_texts, text_of, with_results
+from faresift.llm.frames import map_texts, text_of, with_results
+from faresift.llm.masking import mask_spans
 from faresift.llm.pii_examples import made_up_examples
 from faresift.llm.semi_crf import SemiCrf, Span
 from faresift.session import send_with_tasks
@@ -157,21 +158,6 @@ def _find(tagger: Tagger, texts: pa.Array) -> pa.Array:
     return scan_matching(texts, tagger.anchor.pattern, partial(_scan, tagger), _SPAN)
 
 
-def _mask(tagger: Tagger, texts: pa.Array) -> pa.Array:
-    """The masked texts, with null for those that stay as they are."""
-
-    def masked(text: str, spans: list[dict]) -> str:
-        parts, done = [], 0
-        for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-            done = max(done, span["end"])
-        return "".join([*parts, text[done:]])
-
-    found = zip(texts, _find(tagger, texts).to_pylist())
-    return pa.array([masked(text.as_py(), at) if at else None for text, at in found], pa.string())
-
-
 def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 5000) -> Tagger:
     """Train the CRF on built-in made-up sentences, and on some of your own if there are any.
 
@@ -212,5 +198,4 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
 
     Overlapping spans become one. Texts without any, null ones too, and all other columns stay.
     """
-    masked = map_texts(text_of(text), partial(_mask, tagger), pa.string())
-    return docs.withColumn(text, F.coalesce(masked, column(text)))
+    return mask_spans(docs, partial(_find, tagger), text)

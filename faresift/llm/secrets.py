@@ -1,4 +1,4 @@
-"""Finding credentials in texts, also under nested encodings.
+"""Finding and masking credentials in texts, also under nested encodings.
 
 A worklist starts with the text itself. Each layer on it is scanned, and whatever can be decoded
 from it (percent escapes, Unicode escapes, base64 and compressed data) joins the list, until no
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from faresift.llm.arrays import scan_matching
 from faresift.llm.decoding import ENCODED, Decoded, payloads, unescaped
 from faresift.llm.frames import map_texts, text_of, with_results
+from faresift.llm.masking import Scanner, mask_spans
 from faresift.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,6 +35,7 @@ _RULES = {
 }
 KINDS = tuple(_RULES)
 OVERSIZED = "oversized"
+MAX_UNPACKED = 2**25
 
 _SUSPECT = "|".join([*(pattern for pattern, _ in _RULES.values()), ENCODED])
 _SPAN = pa.struct(
@@ -98,7 +100,14 @@ def _scan(texts: list[str], max_unpacked: int) -> list[list[tuple]]:
     return results
 
 
-def find_secrets(docs: DataFrame, text: str = "text", max_unpacked: int = 2**25) -> DataFrame:
+def _scanner(max_unpacked: int) -> Scanner:
+    scan = partial(_scan, max_unpacked=max_unpacked)
+    return partial(scan_matching, pattern=_SUSPECT, scan=scan, item=_SPAN)
+
+
+def find_secrets(
+    docs: DataFrame, text: str = "text", max_unpacked: int = MAX_UNPACKED
+) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start``, ``end`` and ``encoding``.
 
     Kinds are ``assign`` (a password, secret, token or API key set to 12 or more characters),
@@ -115,6 +124,16 @@ def find_secrets(docs: DataFrame, text: str = "text", max_unpacked: int = 2**25)
         max_unpacked: bytes that the compressed parts of one text may unpack to. Each part beyond
             that, such as a decompression bomb, is reported as a span of kind ``oversized``.
     """
-    scan = partial(_scan, max_unpacked=max_unpacked)
-    scanner = partial(scan_matching, pattern=_SUSPECT, scan=scan, item=_SPAN)
-    return with_results(docs, secrets=map_texts(text_of(text), scanner, pa.list_(_SPAN)))
+    spans = map_texts(text_of(text), _scanner(max_unpacked), pa.list_(_SPAN))
+    return with_results(docs, secrets=spans)
+
+
+def mask_secrets(
+    docs: DataFrame, text: str = "text", max_unpacked: int = MAX_UNPACKED
+) -> DataFrame:
+    """Replace each span of `find_secrets` by its kind, as in ``<ACCESS>``.
+
+    An encoded secret goes with the whole stretch that encodes it, and overlapping spans become
+    one. Texts without any, null ones too, and all other columns stay.
+    """
+    return mask_spans(docs, _scanner(max_unpacked), text)
