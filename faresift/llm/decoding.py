@@ -28,6 +28,14 @@ _ESCAPE = re.compile(
     r"\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\\/\"'nr])"
     rf"|&(?:amp;)+|&(?:#[0-9]{{1,7}}|#[xX][0-9a-fA-F]{{1,6}}|quot|apos|equals|colon);|{_DISGUISED}"
 )
+# At the end of a text: one whole character in percent escapes, or any other but a double backslash.
+_LAST_ESCAPE = re.compile(
+    r"(?:(?i:%[0-7][0-9a-f]|%[cd][0-9a-f]%[89ab][0-9a-f]|%e[0-9a-f](?:%[89ab][0-9a-f]){2}"
+    rf"|%f[0-9a-f](?:%[89ab][0-9a-f]){{3}})|(?!\\\\)(?:{_ESCAPE.pattern}))\Z"
+)
+_LONGEST_ESCAPE = len("%F0%9F%98%80")
+_OPENER = re.compile(rf"[%\\&]|{_DISGUISED}")
+ALL_ESCAPES = "escapes"
 # 22 characters hold 16 bytes, the shortest secret. Lines of 64 or 76 go on in the next line.
 _BASE64_LETTER = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_BASE64_LETTER}{{22,}}={{0,2}}")
@@ -114,6 +122,31 @@ def unescaped(text: str) -> Decoded | None:
     return unquoted or _replaced(text, "unicode", _ESCAPE, _unescape)
 
 
+def fully_unescaped(text: str) -> Decoded | None:
+    """`text` with escapes of both sorts replaced until none is left, in one pass.
+
+    An escape is replaced as soon as its last character is known, and what it stands for may at
+    once complete the escape around it. So the time is linear however deeply they nest. Two
+    backslashes open two escapes here, which makes the order of the layers irrelevant.
+    """
+    plain, edits, at, tail = [], [], 0, ""
+    decoded = Decoded(ALL_ESCAPES, None, edits)
+    while at < len(text):
+        until = at + 1
+        if not _OPENER.search(tail):
+            until = opener.end() if (opener := _OPENER.search(text, at)) else len(text)
+        plain += text[at:until]
+        at = until
+        while match := _LAST_ESCAPE.search(tail := "".join(plain[-_LONGEST_ESCAPE:])):
+            escape, start = match[0], len(plain) - len(match[0])
+            outer_start, _ = decoded.outer_span(start, len(plain))
+            while edits and edits[-1].end > start:
+                edits.pop()
+            plain[start:] = unquote(escape) if escape[0] == "%" else _unescape(escape)
+            edits.append(Edit(start, len(plain), outer_start, at))
+    return decoded._replace(text="".join(plain)) if edits else None
+
+
 def _zlib_reader(data: bytes) -> Callable[[int], bytes]:
     inflater, source = zlib.decompressobj(), io.BytesIO(data)
     return lambda size: inflater.decompress(inflater.unconsumed_tail or source.read(size), size)

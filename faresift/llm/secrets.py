@@ -17,7 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from faresift.llm.arrays import scan_matching
-from faresift.llm.decoding import ENCODED, Decoded, payloads, unescaped
+from faresift.llm.decoding import (
+    ALL_ESCAPES,
+    ENCODED,
+    Decoded,
+    fully_unescaped,
+    payloads,
+    unescaped,
+)
 from faresift.llm.frames import map_texts, text_of, with_results
 from faresift.llm.masking import Scanner, mask_spans
 from faresift.session import send_with_tasks
@@ -36,6 +43,8 @@ _RULES = {
 KINDS = tuple(_RULES)
 OVERSIZED = "oversized"
 MAX_UNPACKED = 2**25
+# Escapes can nest once per two characters, and a scan of each such layer would take quadratic time.
+STEPWISE_LAYERS = 16
 
 _SUSPECT = "|".join([*(pattern for pattern, _ in _RULES.values()), ENCODED])
 _SPAN = pa.struct(
@@ -59,6 +68,21 @@ def _traced(path: Path, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _readings(layer: str, path: Path) -> Iterator[Decoded | None]:
+    """The ways to take escapes off a layer: the outermost ones, or all at once.
+
+    All come off at once after `STEPWISE_LAYERS` of them. That is also tried where two backslashes
+    meet, since they may be one escaped backslash or belong to two layers.
+    """
+    if path and path[-1].encoding == ALL_ESCAPES:
+        return
+    is_deep = sum(not step.encoding.startswith("base64") for step in path) >= STEPWISE_LAYERS
+    if not is_deep:
+        yield unescaped(layer)
+    if is_deep or "\\\\" in layer:
+        yield fully_unescaped(layer)
+
+
 def layers(text: str, max_unpacked: int) -> Iterator[tuple[str | None, Path]]:
     """Every layer of `text`, outer ones first, with the steps that lead to it.
 
@@ -81,7 +105,7 @@ def layers(text: str, max_unpacked: int) -> Iterator[tuple[str | None, Path]]:
         yield layer, path
         if not layer:
             continue
-        for step in filter(None, chain([unescaped(layer)], payloads(layer, lambda: room))):
+        for step in filter(None, chain(_readings(layer, path), payloads(layer, lambda: room))):
             is_new = visit(step.text, (*path, step._replace(text=None)))
             if is_new and step.was_compressed:
                 room = 0 if step.text is None else room - len(step.text)
