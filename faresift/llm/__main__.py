@@ -1,6 +1,13 @@
 """Entry point for ``python -m faresift.llm`` and for spark-submit."""
 
-from faresift.llm.cli import main
+import sys
+from pathlib import Path
 
 if __name__ == "__main__":
+    # A script's folder is searched first, and this one's `secrets` would hide the standard module.
+    own_folder = Path(__file__).resolve().parent
+    sys.path[:] = [folder for folder in sys.path if Path(folder).resolve() != own_folder]
+
+    from faresift.llm.cli import main
+
     main()
