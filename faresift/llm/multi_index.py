@@ -4,10 +4,10 @@ Rotations learned by iterative quantization (Gong and Lazebnik, 2011) turn each
 code, which is split into m substrings with one table each. Two codes that differ in fewer than
 m * (s + 1) bits differ in at most s bits of some substring. So probing every table within s bits
 retrieves every code within that Hamming radius. The radius grows until it holds enough codes, and
-those are reranked by their cosine on the original vectors.
+those are reranked by their cosine on the original vectors. It then grows on to where the codes of
+vectors as near as the k-th best may lie, so a dense cluster is searched however large it is.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,8 @@ from faresift.workspace import materialize
 send_with_tasks(__name__)
 
 ROTATION_STEPS = 20
+# A radius exceeds a neighbour's expected Hamming distance by this many standard deviations.
+_DEVIATIONS = 3
 
 
 def _directions(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -71,6 +73,15 @@ class BinaryCoder:
         by_substring = bits.reshape(len(bits), bits.shape[1] // self.substring_bits, -1)
         return (by_substring @ (1 << np.arange(self.substring_bits))).astype(np.int16)
 
+    def radius(self, unit: np.ndarray, cosine: float) -> int:
+        """The Hamming radius that holds nearly all directions at this `cosine` to a unit vector."""
+        along, threshold = unit[: len(self.centre)] @ self.projection, self.centre @ self.projection
+        margins = (cosine * along - threshold) * np.sign(along - threshold)
+        spread = np.sqrt(max(1 - cosine**2, np.finfo(float).eps) / len(self.centre))
+        # A bit flips if the sideways part outweighs its margin. The tanh mimics the normal tail.
+        flips = (1 - np.tanh(0.85 * margins / spread)) / 2
+        return int(np.ceil(flips.sum() + _DEVIATIONS * np.sqrt(flips @ (1 - flips))))
+
 
 class SubstringTables:
     """The codes of one shard, listed by the value of each of their substrings."""
@@ -109,6 +120,10 @@ class SubstringTables:
                 return rows[distances <= radius]
         return rows
 
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Which codes lie within `radius` of `code`. For a wide radius, one pass beats probing."""
+        return np.bitwise_count(self._words ^ self._packed(code[None])).sum(0) <= radius
+
 
 def _search(
     coder: BinaryCoder,
@@ -124,14 +139,27 @@ def _search(
     queries, query_lengths = _scaled(block["vector"], width)
     codes = coder.encode(queries, query_lengths)
     tables = SubstringTables(as_matrix(shard["code"], codes.shape[1]), coder.substring_bits)
-    query_ids, found = block["vec_id"].to_numpy(), []
-    for query_id, query, length, code in zip(query_ids, queries, query_lengths, codes):
-        rows = tables.ball(code, n_candidates) if n_candidates else np.arange(len(ids))
+
+    def nearest(rows: np.ndarray, query_id: int, query: np.ndarray, length: float) -> tuple:
         rows = rows[ids[rows] != query_id]
         # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        cosines = (vectors[rows] * query).sum(1) / (lengths[rows] * length)
+        products = vectors.take(rows, 0)
+        cosines = np.multiply(products, query, out=products).sum(1) / (lengths[rows] * length)
+        if len(rows) > k:
+            is_high = cosines >= np.partition(cosines, -k)[-k]
+            rows, cosines = rows[is_high], cosines[is_high]
         best = np.lexsort((ids[rows], -cosines))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], cosines[best]))
+        return rows[best], cosines[best]
+
+    query_ids, found = block["vec_id"].to_numpy(), []
+    for query_id, query, length, code in zip(query_ids, queries, query_lengths, codes):
+        rows = tables.ball(code, n_candidates) if n_candidates else np.arange(len(ids))
+        best, cosines = nearest(rows, query_id, query, length)
+        if len(rows) < len(ids):
+            is_open = tables.within(code, coder.radius(query / length, cosines[-1]))
+            is_open[rows], is_open[best] = False, True
+            best, cosines = nearest(np.flatnonzero(is_open), query_id, query, length)
+        found.append((np.full(len(best), query_id), ids[best], cosines))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
@@ -188,13 +216,11 @@ class MultiIndex:
         Ties go to the smaller id.
 
         Args:
-            n_candidates: how many codes the Hamming radius must hold in an index of one shard.
-                More give a better recall, and None compares every vector, which is exact. The
-                neighbours in a larger index are nearer, so the same recall takes only the square
-                root of its number of shards times as many.
+            n_candidates: how many codes of each shard the Hamming radius must hold at least. It is
+                then widened from the k-th best cosine among them. More give a better recall.
+                None compares every vector, which is exact.
         """
-        per_shard = n_candidates and max(math.ceil(n_candidates / self.n_shards**0.5), k + 1)
-        search = partial(_search, self.coder, k, per_shard)
+        search = partial(_search, self.coder, k, n_candidates and max(n_candidates, k + 1))
         queries = _directions(queries, vec_id, embedding)
         return search_shards(self.entries, self.n_shards, queries, search, k, "double")
 
