@@ -13,8 +13,9 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,13 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Spelled out, since anchors are also sought by RE2, whose "\s" knows only ASCII.
+_WHITE_SPACE = "[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _ANCHOR = re.compile(
-    r"[0-9]+|@|[(\[]at[)\]]|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor)\b|[Nn]ame(?::| is)"
+    r"(?i)[0-9]+|@|[(\[]at[)\]]|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor)\b"
+    rf"|name(?:{_WHITE_SPACE}*:|{_WHITE_SPACE}+is)"
 )
+_LONG_GAP = re.compile(r"\s\s+")
 # Makes an anchor of everything but white space, in pieces that keep the cores bounded.
 _ANYTHING = re.compile(r"\S{1,32}")
 _CONTEXT = 48
@@ -96,6 +101,19 @@ def _rule_spans(text: str) -> Iterator[Span]:
             yield "phone", *match.span()
 
 
+def _squeezed(text: str) -> str:
+    """Each run of white space as one character, which the CRF reads like the whole run."""
+    return _LONG_GAP.sub(lambda gap: "\n" if "\n" in gap[0] else " ", text)
+
+
+def _origins(text: str) -> np.ndarray:
+    """Where each character of the squeezed text stands in `text`."""
+    is_kept = np.ones(len(text), bool)
+    for gap in _LONG_GAP.finditer(text):
+        is_kept[gap.start() + 1 : gap.end()] = False
+    return np.flatnonzero(is_kept)
+
+
 def _cores(text: str, anchor: re.Pattern) -> Iterator[tuple[int, int]]:
     """Stretches from anchor to anchor that together hold all anchors. A long one is cut up."""
     start = end = None
@@ -109,15 +127,16 @@ def _cores(text: str, anchor: re.Pattern) -> Iterator[tuple[int, int]]:
 
 
 def _belongs_to(core_start: int, core_end: int, start: int, end: int) -> bool:
-    """Whether an entity reaches into a core or starts just behind it."""
-    return end > core_start and start <= core_end + len(". ")
+    """Whether an entity reaches into a core or starts just behind it, in a squeezed text."""
+    return end > core_start and start <= core_end + len(" . ")
 
 
 def _is_anchored(text: str, start: int, end: int) -> bool:
     """Whether labelling the text around the anchors alone can find this entity whole."""
+    start, end = (len(_squeezed(text[:at])) for at in (start, end))
     return any(
         _belongs_to(low, high, start, end) and low - _CONTEXT <= start and end <= high + _CONTEXT
-        for low, high in _cores(text, _ANCHOR)
+        for low, high in _cores(_squeezed(text), _ANCHOR)
     )
 
 
@@ -146,10 +165,15 @@ def _scan(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
     for marks, spans in zip(covered, found):
         for _, start, end, _ in spans:
             marks[start:end] = b"\1" * (end - start)
-    for row, (kind, start, end) in _tagged_spans(texts, tagger):
-        if 0 in covered[row][start:end]:
-            covered[row][start:end] = b"\1" * (end - start)
-            found[row].append((kind, start, end, False))
+    # Squeezed, no run of white space can push an entity or its cue out of an anchor's reach.
+    tagged = _tagged_spans([_squeezed(text) for text in texts], tagger)
+    for row, entities in groupby(tagged, key=lambda entity: entity[0]):
+        origins = _origins(texts[row])
+        for _, (kind, start, end) in entities:
+            start, end = int(origins[start]), int(origins[end - 1]) + 1
+            if 0 in covered[row][start:end]:
+                covered[row][start:end] = b"\1" * (end - start)
+                found[row].append((kind, start, end, False))
     order = [*RULE_KINDS, *tagger.kinds]
     return [sorted(spans, key=lambda span: (order.index(span[0]), *span[1:])) for spans in found]
 

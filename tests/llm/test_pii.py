@@ -163,6 +163,28 @@ def test_anchors_lose_no_true_entity_that_labelling_everything_finds(spark, tagg
     assert len(everywhere) >= 0.9 * len(true) and found(tagger) >= everywhere
 
 
+def test_anchors_hold_in_any_case_and_across_any_white_space(spark, tagger):
+    cases = {
+        "NAME: Ada Quill": "NAME: <NAME>",
+        "MRS. Ada Quill": "MRS. <NAME>",
+        "ask mrs. Ada Quill": "ask mrs. <NAME>",
+        "SEÑOR Ada Quill": "SEÑOR <NAME>",
+        "jo [AT] example [DOT] com": "<EMAIL>",
+    }
+    spaced = {
+        "ask~Dr.~Ada Quill~today": "ask~Dr.~<NAME>~today",
+        "ask Dr~.~Ada Quill": "ask Dr~.~<NAME>",
+        "my name~is~Ada~Quill": "my name~is~<NAME>",
+        "Name~:~Ada Quill": "Name~:~<NAME>",
+        "é😀~write to~jo~[at]~example~[dot]~com": "é😀~write to~<EMAIL>",
+    }
+    for gap, (text, masked) in product(["  ", "\t\xa0 ", "\u3000", " " * 2000], spaced.items()):
+        cases[text.replace("~", gap)] = masked.replace("~", gap)
+    for each in (replace(tagger, everywhere=True), tagger):
+        masked = mask_personal_data(documents(spark, list(cases)), each).collect()
+        assert [row["text"] for row in masked] == list(cases.values())
+
+
 def test_a_long_list_is_tagged_throughout(spark, tagger):
     text = "".join(f"call 555-010-{at:04d} or " for at in range(1000))
     masked = mask_personal_data(documents(spark, [text]), tagger).first()["text"]
