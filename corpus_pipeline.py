@@ -14,7 +14,7 @@ from faresift.llm.language import UNDETERMINED, fit_languages, identify_language
 from faresift.llm.mixing import Mix
 from faresift.llm.near_duplicates import drop_near_duplicates
 from faresift.llm.pii import fit_tagger, mask_personal_data
-from faresift.llm.queries import is_held_out, piece_report, read_documents
+from faresift.llm.queries import is_held_out, packed_pieces, read_documents
 from faresift.workspace import materialize
 
 # A text in a learned language scores near 1, and one in a foreign script near 0.
@@ -46,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The boundary records of the sequences. Each repeat of a document is packed on its own."""
-    return piece_report(docs)
+    """The pieces of the sequences with their token ``ids``, as `packing.assemble` takes them.
+
+    Each repeat of a document is packed on its own.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -40,19 +40,25 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` into sequences of 1024 tokens, and give each piece's checksum for its ids.
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack `docs` into sequences of 1024 tokens. Each piece has its ``ids`` and their checksum.
 
     Args:
         tokenizer_dir: the folder of `TOKENIZER_FILE`; by default the variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     checksum = F.crc32("ids").alias("ids_crc32")
+    place = "sequence_id", "offset", "doc_offset"
     return pack(docs, tokenizer_file).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", *place, "ids"
     )
 
 
+def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packed_pieces` of `docs`, with each piece's checksum standing for its ids."""
+    return packed_pieces(docs, tokenizer_dir).drop("ids")
+
+
 def _span_summary(
     spans: Column, is_base: Callable[[Column], Column], kinds: Sequence[str]
 ) -> list[Column]:

@@ -1,11 +1,15 @@
 """The corpus pipeline from end to end, on made-up documents."""
 
 import random
+import zlib
 from collections import Counter
 
 import corpus_pipeline
+from faresift.llm.packing import assemble
+from faresift.llm.tokens import id_bytes
 from faresift.workspace import materialize
 from tests.llm.support import SYLLABLES, documents, prose, with_clashes
+from tests.llm.test_packing import plain_ids
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark):
@@ -36,6 +40,23 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert packed == ids("source_mix")
 
 
+def test_the_result_assembles_into_the_tokens_of_the_masked_texts(spark, tmp_path):
+    chance = random.Random(19)
+    texts = [(prose(chance, 200, lang), lang) for lang in list(SYLLABLES) * 8]
+    # The address is made up for the test.
+    rows = [(at, f"{text} ada@example.org", lang, "s") for at, (text, lang) in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = result.orderBy("sequence_id", "offset").collect()
+    order = [piece["doc_id"] for piece in pieces if piece["start"] == 0]
+    assert sorted(order) == list(range(len(texts)))
+    masked = plain_ids(f"{texts[at][0]} <EMAIL>" for at in order)
+    stream = [each for ids in masked for each in (*ids, 0)]
+    assembled = b"".join(row["ids"] for row in sorted(assemble(result).collect()))
+    assert assembled == id_bytes(stream + [0] * (-len(stream) % 1024))
+    assert all(piece["ids_crc32"] == zlib.crc32(piece["ids"]) for piece in pieces)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
