@@ -15,6 +15,7 @@ from faresift.plans.items import flights_among, hub_trips_among, kept_items, off
 from faresift.plans.lake import restored_lake
 from faresift.plans.worklist import planned_searches, read_plans, set_aside_invalid
 from faresift.schema import OFFER_COLUMNS, OFFER_HEADERS, SEARCH
+from faresift.session import LARGE_ROWS_SETTINGS, preferring
 from faresift.settings import HUB, OFFERS_PER_SEARCH
 from faresift.sources.folders import existing_files, without_files, write_files
 from faresift.sources.lake import lake_records, read_lake, with_types
@@ -148,7 +149,9 @@ def capture_pages(
         return rows if wanted is None else rows.join(wanted, "file_path", "left_semi")
 
     pending, reason = without_files(_with_file_path(pages), lake_folder), F.col("reason")
-    extracted = materialize(_extract(pending, selectors, hub, size, cheapest_first), "extracted")
+    extracted = _extract(pending, selectors, hub, size, cheapest_first)
+    with preferring(pages.sparkSession, LARGE_ROWS_SETTINGS):
+        extracted = materialize(extracted, "extracted")
     refused = extracted.where(reason.isNotNull()).select("file_path", "page_id", reason)
     set_aside(if_wanted(refused), f"{output_folder}/quarantine")
 

@@ -73,11 +73,15 @@ def _read(folder: Folder, batches: Batches) -> Batches:
     yield _batch(files, _FILE)
 
 
-def _by_existence(folder: Folder, wanted: bool, batches: Batches) -> Batches:
-    for batch in batches:
-        paths = batch["file_path"].to_pylist()
+def _exists_in(folder: Folder) -> Column:
+    """Whether a row's ``file_path`` exists. Only the path goes to Python, not the whole row."""
+
+    def look_up(batch: pa.Array) -> pa.Array:
+        paths = batch.to_pylist()
         exists = {path: bool(_or_none(folder.exists, path)) for path in set(paths)}
-        yield batch.filter(pa.array((exists[path] == wanted for path in paths), pa.bool_()))
+        return pa.array([exists[path] for path in paths], pa.bool_())
+
+    return F.arrow_udf(look_up, "boolean").asNondeterministic()("file_path")
 
 
 def _create(folder: Folder, batches: Batches) -> Batches:
@@ -107,8 +111,7 @@ def list_files(
 def existing_files(paths: DataFrame, location: str) -> DataFrame:
     """The distinct ``file_path`` values that exist. The work grows with them, not the folder."""
     wanted = deal_out(paths.select("file_path").distinct(), "file_path")
-    folder = Folder(paths.sparkSession, location)
-    return wanted.mapInArrow(partial(_by_existence, folder, True), wanted.schema)
+    return wanted.where(_exists_in(Folder(paths.sparkSession, location)))
 
 
 def without_files(rows: DataFrame, location: str) -> DataFrame:
@@ -116,7 +119,7 @@ def without_files(rows: DataFrame, location: str) -> DataFrame:
     folder = Folder(rows.sparkSession, location)
     if not folder.exists(""):
         return rows
-    return rows.mapInArrow(partial(_by_existence, folder, False), rows.schema)
+    return rows.where(~_exists_in(folder))
 
 
 def read_files(paths: DataFrame, location: str) -> DataFrame:
