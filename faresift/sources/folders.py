@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresift.operators.execution import deal_out
-from faresift.session import send_with_tasks
+from faresift.session import LARGE_ROWS_SETTINGS, preferring, send_with_tasks
 from faresift.sources.storage import Folder
 
 send_with_tasks(__name__)
@@ -139,4 +139,5 @@ def write_files(files: DataFrame, location: str) -> int:
     counts = deal_out(files.select("file_path", "file_bytes"), "file_path").mapInArrow(
         writer, "n_written bigint"
     )
-    return counts.agg(F.sum("n_written")).first()[0] or 0
+    with preferring(files.sparkSession, LARGE_ROWS_SETTINGS):
+        return counts.agg(F.sum("n_written")).first()[0] or 0

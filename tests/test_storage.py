@@ -7,7 +7,7 @@ import pytest
 
 from faresift import workspace
 from faresift.plans.lake import load_lake
-from faresift.sources import storage
+from faresift.sources import folders, storage
 from faresift.sources.folders import list_files, read_files
 from faresift.sources.lake import parse_files, read_lake, restore_archive
 from faresift.sources.storage import Folder
@@ -93,3 +93,21 @@ def test_cluster_checks_that_executors_see_a_local_working_folder(cluster, monke
         patch.setattr(workspace.os, "makedirs", lambda _: None)
         workspace.shared_folder(cluster)
     Folder(cluster, workspace.new_folder(cluster, "lake"))
+
+
+def test_files_reach_their_writer_in_small_batches(spark, tmp_path, monkeypatch):
+    create = folders._create
+
+    def refusing_large_batches(folder, batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from create(folder, [batch])
+
+    monkeypatch.setattr(folders, "_create", refusing_large_batches)
+    monkeypatch.setattr(folders, "deal_out", lambda rows, key: rows)
+    files = spark.range(150, numPartitions=1).selectExpr(
+        "string(id) AS file_path", "binary(rpad(string(id), 100000, ' ')) AS file_bytes"
+    )
+    assert folders.write_files(files, str(tmp_path)) == 150
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 150
