@@ -1,6 +1,8 @@
 """Watching fares as they stream in: daily summaries and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,30 +12,52 @@ from faresift.operators.running import earlier_min
 from faresift.plans.offers import dated_fares, priced, read_offers
 from faresift.schema import ROUTE, ROUTE_DATE
 from faresift.sources.stored import StoredTable
-from faresift.streaming.job import StreamJob, replay
+from faresift.streaming.job import StreamJob, replay, state_in_partitions
 from faresift.workspace import materialize, new_folder
 
 _OFFER = ["offer_id", *ROUTE_DATE, "data_get_time"]
 
 
+def _by_fare_then_id() -> Column:
+    """One number that orders offers as the pair of ``fare`` and ``offer_id`` does.
+
+    Spark aggregates numbers in a hash table, whereas the least pair takes a sort of all offers.
+    """
+    # A step of the fare outweighs all 64-bit ids, and a null id lies below any other.
+    step, below_all_ids = F.lit(Decimal(10**20)), F.lit(Decimal(-(10**19)))
+    return F.col("fare").cast("decimal(9)") * step + F.nvl("offer_id", below_all_ids)
+
+
 class DailyRouteLows(StreamJob):
     """Each route's fare summary per fetch day, written once when the day has closed."""
 
     _SCHEMA = """departure_city string, arrival_city string, fetch_day date,
         n_offers bigint, low_fare bigint, offer_id bigint"""
 
-    def start(self, offers: DataFrame, grace: str = "24 hours") -> StreamingQuery:
-        """A day closes, and its state is dropped, once an offer is `grace` past its end."""
+    def start(
+        self, offers: DataFrame, grace: str = "24 hours", state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """A day closes, and its state is dropped, once an offer is `grace` past its end.
+
+        Args:
+            state_partitions: fixed by the first start; by default one per core. The state is one
+                row per route and open day, and every batch opens and commits every partition.
+        """
         summaries = (
             dated_fares(offers)
             .withColumn("at", as_instant(F.col("data_get_time")))
             .withWatermark("at", grace)
             .groupBy(F.window("at", "1 day"), *ROUTE, "fetch_day")
-            .agg(F.count("*").alias("n_offers"), F.min(F.struct("fare", "offer_id")).alias("low"))
-            .select(*ROUTE, "fetch_day", "n_offers", "low.*")
-            .withColumnRenamed("fare", "low_fare")
+            .agg(
+                F.count("*").alias("n_offers"),
+                F.min("fare").alias("low_fare"),
+                F.min_by("offer_id", _by_fare_then_id()).alias("offer_id"),
+            )
+            .drop("window")
         )
-        return self._start_appending(summaries)
+        cores = self._spark.sparkContext.defaultParallelism
+        with state_in_partitions(offers.sparkSession, state_partitions or cores):
+            return self._start_appending(summaries)
 
     def read(self) -> DataFrame:
         """The summaries of all closed days."""

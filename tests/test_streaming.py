@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from faresift.functions.times import as_instant
 from faresift.settings import Preferences
 from faresift.sources.lake import read_lake, restore_archive, unreadable_files
 from faresift.sources.pages import read_pages, read_selectors
@@ -156,6 +158,33 @@ def test_day_closes_exactly_a_day_after_its_end(spark, tmp_path, deliver):
     assert rows_in_state(query) == 2
 
 
+def test_daily_lows_need_no_sort_and_one_state_partition_per_core(spark, tmp_path, deliver):
+    ids = {"a": [2**63 - 1, -(2**63), 0], "b": [2**63 - 1, 2**63 - 2], "c": [-(2**63), None]}
+    tied = [offer(n, departure_city=city, price="999999998") for city in ids for n in ids[city]]
+    dearer = offer(-(2**63), departure_city="b", price="999999999")
+    closer = offer(1, data_get_time=datetime(2026, 3, 22))
+    schema = deliver("flight_offers", *tied, dearer, closer).schema
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    job = DailyRouteLows(session, f"{tmp_path}/job")
+    offers = session.readStream.schema(schema).parquet(f"{tmp_path}/flight_offers")
+    query = finished(job.start(offers))
+    assert [row[3:] for row in sorted(job.read().collect())] == [
+        (3, 999999998, -(2**63)),
+        (3, 999999998, 2**63 - 2),
+        (2, 999999998, None),
+    ]
+    assert "Sort" not in query._jsq.explainInternal(False)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+
+
+def test_instants_never_round_up_into_the_next_day(spark):
+    moments = "1969-12-31 23:59:59.999999", "1970-01-01 00:00:00", "1970-01-01 23:59:59.999999"
+    instants = (F.unix_micros(as_instant(F.lit(each).cast("timestamp_ntz"))) for each in moments)
+    assert spark.range(1).select(*instants).first() == (-(10**6), 0, 86399 * 10**6)
+
+
 def test_best_offer_is_only_replaced_by_a_better_one(spark, tmp_path, deliver):
     job, seen = LiveBestOffers(spark, f"{tmp_path}/job"), []
     for each in (offer(5), offer(6, price="100", transit_city="上海"), offer(4, data_get_time=None)):
