@@ -4,7 +4,9 @@ Each is partitioned by flight date, which is part of its key. A batch rewrites o
 that it touches, so flights of the past are never read again. A batch id is applied once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresift.functions import paths
@@ -22,6 +24,9 @@ from faresift.settings import DEFAULT_PREFERENCES, Preferences
 from faresift.sources.stored import BatchId, StoredTable
 from faresift.workspace import materialize, new_folder
 
+# A partition of merged lakes with more rows than this is spread over tasks. The result is the same.
+ROWS_PER_MERGE = 1_000_000
+
 
 def _old_and_new(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Both, told apart by ``is_new``, so that something delivered again can replace itself."""
@@ -127,17 +132,79 @@ class MergedLakes:
 
     def apply(self, offers: DataFrame, batch_id: BatchId) -> None:
         """Merge a batch of whole files. Other targets of the same dates stay in place."""
-        source_file, target = F.col("source_file"), F.col("target")
-        files = (
-            offers.groupBy(source_file)
-            .agg(F.max("data_get_time").alias("file_time"))
-            .withColumn("target", F.substr(source_file, F.instr(source_file, "/") + 1))
+        if self._table.has_batch(batch_id):
+            return
+        files = offers.groupBy("source_file").agg(
+            F.max("data_get_time").alias("file_time"), F.count("*").alias("n_rows")
         )
-        kept = number_within(offers, ["source_file"], "offer_id", "row_no", self._newest(files))
-        changes = kept.unionByName(files, allowMissingColumns=True).withColumns(
+        files = materialize(self._placed(files), "files")
+        self._table.rewrite(files, partial(self._merged, self._placed(offers), files), batch_id)
+
+    @staticmethod
+    def _placed(rows: DataFrame) -> DataFrame:
+        source_file, target = F.col("source_file"), F.col("target")
+        rows = rows.withColumn("target", F.substr(source_file, F.instr(source_file, "/") + 1))
+        return rows.withColumns(
             {"flight_day": paths.flight_day(target), "fetch_day": paths.fetch_day(target)}
         )
-        self._table.merge(changes, self._combine, batch_id)
+
+    @classmethod
+    def _merged(cls, offers: DataFrame, files: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The new content of the partitions that a batch touches, gathered for writing."""
+        if stored is None:
+            stored = cls._changes(offers.limit(0), files.drop("n_rows").limit(0))
+        sizes = files.select(*cls._DAYS, "n_rows").union(stored.select(*cls._DAYS, F.lit(1)))
+        sizes = sizes.groupBy(*cls._DAYS).agg(F.sum("n_rows").alias("n_rows"))
+        days = F.struct(*cls._DAYS).cast("string")
+        crowded = sizes.where(F.col("n_rows") > ROWS_PER_MERGE).select(days).collect()
+        inputs = offers, files.drop("n_rows"), stored
+        if not crowded:
+            return cls._merged_at_once(*inputs)
+        is_crowded = days.isin([row[0] for row in crowded])
+        usual = cls._merged_at_once(*(rows.where(~is_crowded) for rows in inputs))
+        return usual.unionByName(cls._merged_in_parts(*(rows.where(is_crowded) for rows in inputs)))
+
+    @classmethod
+    def _merged_at_once(cls, offers: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+        """One shuffle and one sort serve to choose the files, number their offers and write."""
+        source_file, is_file, newest = F.col("source_file"), F.col("is_file"), F.col("newest")
+        old = stored.withColumn("is_file", F.col("row_no").isNull()).drop("row_no", "n_versions")
+        new = offers.withColumn("is_file", F.lit(False)).unionByName(
+            files.withColumn("is_file", F.lit(True)), allowMissingColumns=True
+        )
+        # A target's offers come first, and then its files, each with its latest delivery last.
+        in_order = Window.partitionBy(*cls._DAYS, "target").orderBy(
+            is_file, source_file, "file_time", "is_new", "offer_id"
+        )
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        version = F.when(is_file, F.struct("file_time", source_file, "is_new"))
+        is_latest = ~source_file.eqNullSafe(F.lead(source_file).over(in_order))
+        wins = (source_file == newest["source_file"]) & (F.col("is_new") == newest["is_new"])
+        kept = (
+            _old_and_new(old, new)
+            .repartition(*cls._DAYS)
+            .withColumns({"newest": F.max(version).over(whole), "is_latest": is_latest})
+            .where(F.when(is_file, F.col("is_latest")).otherwise(wins))
+        )
+        numbers = {
+            "row_no": F.when(~is_file, F.row_number().over(in_order).cast("bigint")),
+            "n_versions": F.when(~is_file, F.count_if(is_file).over(whole)),
+        }
+        file_time = F.when(is_file, F.col("file_time")).otherwise(newest["file_time"])
+        return kept.withColumns(numbers).withColumn("file_time", file_time).select(stored.columns)
+
+    @classmethod
+    def _merged_in_parts(cls, offers: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+        """The same rows in more steps, none of which puts a whole day or file in one task."""
+        merged = cls._combine(stored, cls._changes(offers, files))
+        return merged.select(stored.columns).hint("rebalance", *cls._DAYS)
+
+    @classmethod
+    def _changes(cls, offers: DataFrame, files: DataFrame) -> DataFrame:
+        place = "target", *cls._DAYS
+        newest = cls._newest(files)
+        kept = number_within(offers.drop(*place), ["source_file"], "offer_id", "row_no", newest)
+        return cls._placed(kept).unionByName(files, allowMissingColumns=True)
 
     @staticmethod
     def _newest(files: DataFrame, *tie_breakers: str) -> DataFrame:

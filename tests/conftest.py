@@ -5,7 +5,7 @@ import os
 import pytest
 
 from faresift.operators import joins, running
-from faresift.plans import itineraries
+from faresift.plans import itineraries, stores
 from faresift.session import build_session
 from tests.support.made_up import write_awkward_tables, write_tables
 
@@ -66,6 +66,7 @@ def tiny_parts(monkeypatch):
     monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 4)
     monkeypatch.setattr(running, "BLOCK_BITS", 3)
     monkeypatch.setattr(itineraries, "LANDINGS_PER_BUCKET", 1)
+    monkeypatch.setattr(stores, "ROWS_PER_MERGE", 3)
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from faresift.plans import stores
 from faresift.plans.items import read_items, read_searches
 from faresift.plans.offers import read_offers
 from faresift.plans.stores import BestOffers, CurrentOffers, MergedLakes, merge_crawler_lakes
@@ -15,7 +16,7 @@ from faresift.plans.stores_sql import BEST_OFFERS_SQL, CURRENT_OFFERS_SQL, MERGE
 from faresift.sources import stored
 from faresift.sources.storage import Folder
 from faresift.sources.stored import StoredTable
-from tests.support.compare import assert_rows, sql_rows
+from tests.support.compare import assert_rows, physical_plan, sql_rows
 from tests.support.made_up import frame, offer, offers_frame, write_folder, write_tables
 
 SHUFFLED_BATCHES = [2, 0, 2, 1, 0]
@@ -138,6 +139,38 @@ def test_lakes_merge_in_any_order(spark, awkward_dir, tmp_path, tiny_parts):
     assert set(offers.columns) < set(store.read().columns)
 
 
+def test_merge_shuffles_and_writes_offers_once_a_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def noting_the_shuffles(writer, *arguments, **options):
+        if "departure_airport" in writer._df.columns:
+            shuffles.append(physical_plan(writer._df).count("Exchange "))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_shuffles)
+    offers, store = read_offers(spark, awkward_dir), MergedLakes(spark, str(tmp_path))
+    for batch_id in SHUFFLED_BATCHES:
+        store.apply(offers.where(in_batch("source_file", batch_id)), batch_id)
+    store.apply(offers, "all of them again")
+    assert shuffles == [1, 1, 1, 1]
+    expected = sql_rows(awkward_dir, MERGED_LAKES_SQL)
+    assert_rows(store.read().select(*expected[0]), expected)
+
+
+def test_day_that_grows_crowded_is_merged_like_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_MERGE", 5)
+    store, quiet = MergedLakes(spark, str(tmp_path)), "2026-04-01/2026-03-20/a-b.csv"
+    for crawler, n_undated in (("c1", 3), ("c2", 2)):
+        targets = [quiet, *["undated.csv"] * n_undated]
+        rows = ({"source_file": f"{crawler}/{target}"} for target in targets)
+        store.apply(offers_frame(spark, *rows), crawler)
+    assert sorted(store.read().select("source_file", "row_no", "n_versions").collect()) == [
+        (f"c2/{quiet}", 1, 2),
+        ("c2/undated.csv", 1, 2),
+        ("c2/undated.csv", 2, 2),
+    ]
+
+
 def test_file_delivered_again_replaces_itself_and_counts_once(spark, tmp_path):
     store, states = MergedLakes(spark, str(tmp_path)), []
     older = {"source_file": "c0/2026-04-01/2026-03-20/甲城-乙城.csv", "price": "7"}
