@@ -6,7 +6,7 @@ that it touches, so flights of the past are never read again. A batch id is appl
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresift.functions import paths
@@ -134,11 +134,13 @@ class MergedLakes:
         """Merge a batch of whole files. Other targets of the same dates stay in place."""
         if self._table.has_batch(batch_id):
             return
+        # A file brings its offers and its own row.
         files = offers.groupBy("source_file").agg(
-            F.max("data_get_time").alias("file_time"), F.count("*").alias("n_rows")
+            F.max("data_get_time").alias("file_time"), (F.count("*") + 1).alias("n_rows")
         )
         files = materialize(self._placed(files), "files")
-        self._table.rewrite(files, partial(self._merged, self._placed(offers), files), batch_id)
+        merged = partial(self._merged, self._placed(offers), files.drop("n_rows"))
+        self._table.rewrite(files, merged, batch_id, ROWS_PER_MERGE)
 
     @staticmethod
     def _placed(rows: DataFrame) -> DataFrame:
@@ -149,18 +151,19 @@ class MergedLakes:
         )
 
     @classmethod
-    def _merged(cls, offers: DataFrame, files: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def _merged(
+        cls,
+        offers: DataFrame,
+        files: DataFrame,
+        stored: DataFrame | None,
+        is_crowded: Column | None,
+    ) -> DataFrame:
         """The new content of the partitions that a batch touches, gathered for writing."""
         if stored is None:
-            stored = cls._changes(offers.limit(0), files.drop("n_rows").limit(0))
-        sizes = files.select(*cls._DAYS, "n_rows").union(stored.select(*cls._DAYS, F.lit(1)))
-        sizes = sizes.groupBy(*cls._DAYS).agg(F.sum("n_rows").alias("n_rows"))
-        days = F.struct(*cls._DAYS).cast("string")
-        crowded = sizes.where(F.col("n_rows") > ROWS_PER_MERGE).select(days).collect()
-        inputs = offers, files.drop("n_rows"), stored
-        if not crowded:
+            stored = cls._changes(offers.limit(0), files.limit(0))
+        inputs = offers, files, stored
+        if is_crowded is None:
             return cls._merged_at_once(*inputs)
-        is_crowded = days.isin([row[0] for row in crowded])
         usual = cls._merged_at_once(*(rows.where(~is_crowded) for rows in inputs))
         return usual.unionByName(cls._merged_in_parts(*(rows.where(is_crowded) for rows in inputs)))
 

@@ -171,6 +171,68 @@ def test_day_that_grows_crowded_is_merged_like_the_others(spark, tmp_path, monke
     ]
 
 
+def test_merge_opens_stored_files_only_to_rewrite_them(spark, tmp_path, monkeypatch):
+    store, offers = MergedLakes(spark, str(tmp_path)), offers_frame(spark, {}, {})
+    store.apply(offers, "first")
+    looked_at, collect = [], type(offers).collect
+
+    def noting_the_files(rows):
+        if files := rows.inputFiles():
+            looked_at.append(files)
+        return collect(rows)
+
+    monkeypatch.setattr(type(offers), "collect", noting_the_files)
+    MergedLakes(spark, str(tmp_path)).apply(offers, "second")
+    [files] = looked_at
+    assert not any(str(tmp_path) in path for path in files)
+
+
+@pytest.fixture
+def spread_days(monkeypatch):
+    """Lets a task merge six rows, and collects the flight days that are spread over tasks."""
+    days, merged_in_parts = [], MergedLakes._merged_in_parts
+
+    def noting_the_days(offers, files, stored):
+        days.extend(row.flight_day for row in files.collect())
+        return merged_in_parts(offers, files, stored)
+
+    monkeypatch.setattr(stores, "ROWS_PER_MERGE", 6)
+    monkeypatch.setattr(MergedLakes, "_merged_in_parts", noting_the_days)
+    return days
+
+
+def test_stored_offers_crowd_a_day_but_replaced_ones_do_not(spark, tmp_path, spread_days):
+    store = MergedLakes(spark, str(tmp_path))
+    for batch_id in range(3):
+        store.apply(offers_frame(spark, {}, {}), batch_id)
+    store.apply(offers_frame(spark, {"source_file": "c1/2026-04-01/2026-03-20/a-b.csv"}), 3)
+    assert spread_days == []
+    store.apply(offers_frame(spark, {"source_file": "c1/2026-04-01/2026-03-20/a-c.csv"}), 4)
+    assert spread_days == [date(2026, 4, 1)]
+    assert store.read().count() == 4
+
+
+def test_store_without_noted_sizes_is_counted(spark, tmp_path, spread_days):
+    store = MergedLakes(spark, str(tmp_path))
+    store.apply(offers_frame(spark, {}, {}, {}, {}), "first")
+    table = StoredTable(spark, str(tmp_path), ["flight_day", "fetch_day"])
+    table.replace(table.read())
+    store.apply(offers_frame(spark, {}), "second")
+    assert spread_days == [date(2026, 4, 1)]
+
+
+def test_merge_of_nulls_repeated_ids_and_empty_batches(spark, tmp_path):
+    store = MergedLakes(spark, str(tmp_path))
+    timeless = {"source_file": "c9/undated.csv", "data_get_time": None}
+    twice = {"source_file": "undated.csv"}
+    for batch_id, rows in enumerate([[], [timeless, {"source_file": None}], [], [twice, twice]]):
+        store.apply(offers_frame(spark, *rows).withColumn("offer_id", F.lit(7)), batch_id)
+    assert sorted(store.read().select("source_file", "row_no", "n_versions").collect()) == [
+        ("undated.csv", 1, 2),
+        ("undated.csv", 2, 2),
+    ]
+
+
 def test_file_delivered_again_replaces_itself_and_counts_once(spark, tmp_path):
     store, states = MergedLakes(spark, str(tmp_path)), []
     older = {"source_file": "c0/2026-04-01/2026-03-20/甲城-乙城.csv", "price": "7"}
