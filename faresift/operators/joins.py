offer_quality_report: hold only the offers that may repeat

Symptom: To count repeats, each task kept all 17 columns of every offer in a hash table, before and after the shuffle, so larger splits spill.
Evidence: Of 3,051,784 offers, 3,011,768 came out of the first table unfolded. A task held up to 185 MB before the shuffle and 126 MB after it.
Fix: A first scan of seven columns finds the hashes that occur more than once. The offers then stream through a salted hash join, and only those with such a hash are held and compared in full, so the count stays exact.
Effect: at 1 GB of input CPU 617 -> 521 s, shuffle 3.29 -> 4.49 GB, spill 1.11 -> 0.00 GB, read 0.48 -> 0.80 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 2056 -> 1588 s, shuffle 19.73 -> 26.91 GB, spill 6.90 -> 0.00 GB, read 2.90 -> 4.86 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 561 -> 496 s, shuffle 3.47 -> 4.60 GB, spill 1.26 -> 0.00 GB, read 0.48 -> 0.80 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -27,6 +27,7 @@ def salted_join(
     how: str = "inner",
     census: DataFrame | None = None,
     sized_by: str | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key, with the result of a plain join.
 
@@ -39,6 +40,7 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         census: rows in which to count the keys, if they are cheaper to read than `facts`.
         sized_by: a column of `lookup` with each key's number of rows, which saves counting them.
+        strategy: a join hint for the side of `lookup`, such as ``shuffle_hash``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join cannot be of type {how}")
@@ -56,8 +58,12 @@ def salted_join(
         .select(F.col("item").alias("_key"), n_parts.alias("_parts"))
         .toArrow()
     )
+
+    def hinted(rows: DataFrame) -> DataFrame:
+        return rows.hint(strategy) if strategy else rows
+
     if not hot_keys.num_rows:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(hinted(lookup), list(keys), how)
 
     splits = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
     parts = F.nvl("_parts", F.lit(1))
@@ -68,4 +74,4 @@ def salted_join(
 
     dealt = with_part(facts, F.pmod(F.xxhash64(spread_by), parts))
     copied = with_part(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [*keys, "_part"], how).drop("_part")
+    return dealt.join(hinted(copied), [*keys, "_part"], how).drop("_part")

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from faresift.functions import trips
 from faresift.functions.text import matches_whole
 from faresift.functions.times import clock_hour, clock_minute
+from faresift.operators.joins import salted_join
 from faresift.operators.running import number_rows
 from faresift.plans.offers import read_offers
 from faresift.plans.ranking import with_rank_features
-from faresift.schema import DEPARTURE, OFFER_COLUMNS
+from faresift.schema import DEPARTURE, OFFER_COLUMNS, ROUTE_DATE
 from faresift.settings import DEFAULT_PREFERENCES, Preferences
+from faresift.workspace import materialize
+
+# Offer columns that tell most offers apart. The choice affects speed, never the result.
+_TELLING_COLUMNS = [*ROUTE_DATE, "departure_time", "flight_no", "price", "data_get_time"]
 
 
 def value_counts(rows: DataFrame, column: str, with_null: bool = True) -> DataFrame:
@@ -52,10 +57,28 @@ def type_counts(offers: DataFrame, preferences: Preferences = DEFAULT_PREFERENCE
     )
 
 
+def _with_may_repeat(offers: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: whether another offer has the same hash of the telling columns."""
+    hashed = offers.withColumn("_hash", F.xxhash64(*_TELLING_COLUMNS))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1"), "shared-hashes")
+    # A task holds only its part of those hashes. A sort-merge join would hold the offers too.
+    joined = salted_join(
+        hashed,
+        shared,
+        ["_hash"],
+        F.spark_partition_id(),
+        "left",
+        sized_by="count",
+        strategy="shuffle_hash",
+    )
+    return joined.select(*offers.columns, F.isnotnull("count").alias("may_repeat"))
+
+
 def daily_faults(offers: DataFrame) -> DataFrame:
     """Per fetch day, the offers with each fault that distorts the ranking.
 
-    Copies are folded first, which both counts the repeats and checks each text only once.
+    Only offers that share a hash are held and compared in full to count the repeats. All others
+    are just added to their day's counts. The call scans the offers to find those hashes.
     """
     price, departure_time = F.col("price"), F.col("departure_time")
     misfiled = F.col("flight_date").cast("string") != F.col("date_folder").substr(1, 10)
@@ -66,21 +89,22 @@ def daily_faults(offers: DataFrame) -> DataFrame:
         "n_no_time": F.col("hour").isNull(),
         "n_bad_time": (F.col("hour") > 23) | (clock_minute(departure_time) > 59),
         "n_no_city": F.col("departure_city").isNull() | F.col("arrival_city").isNull(),
+        "n_date_mismatch": F.col("misfiled"),
     }
-    n_copies = F.col("n_copies")
+    compared = F.when(F.col("may_repeat"), F.struct(*OFFER_COLUMNS)).alias("compared")
+    n_repeats = F.when(F.isnotnull("compared"), F.col("n_offers") - 1).otherwise(0)
     return (
-        offers.groupBy(*OFFER_COLUMNS)
-        .agg(F.count("*").alias("n_copies"), F.count_if(misfiled).alias("n_misfiled"))
+        _with_may_repeat(offers.select(*OFFER_COLUMNS, misfiled.alias("misfiled")))
         .withColumn("hour", clock_hour(departure_time))
-        .groupBy(F.col("data_get_time").cast("date").alias("fetch_day"))
+        .groupBy(F.col("data_get_time").cast("date").alias("fetch_day"), compared)
+        .agg(
+            F.count("*").alias("n_offers"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
+        .groupBy("fetch_day")
         .agg(
-            F.sum(n_copies).alias("n_offers"),
-            *(
-                F.sum(F.when(fault, n_copies).otherwise(0)).alias(name)
-                for name, fault in faults.items()
-            ),
-            F.sum("n_misfiled").alias("n_date_mismatch"),
-            F.sum(n_copies - 1).alias("n_repeats"),
+            *(F.sum(name).alias(name) for name in ("n_offers", *faults)),
+            F.sum(n_repeats).alias("n_repeats"),
         )
     )
 
