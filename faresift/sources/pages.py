@@ -79,8 +79,6 @@ def _indexes(selectors: Sequence[Selector], field: str) -> list[int]:
 
 def _texts_below(items: list, hits: list, pieces: list[str]) -> list[str | None]:
     """For each item, the text of the first of `hits` that lies below it."""
-    if not hits:
-        return [None] * len(items)
     starts, texts = [start for _, _, start, _ in hits], []
     for _, _, item_start, item_end in items:
         at = bisect_right(starts, item_start)
@@ -89,6 +87,20 @@ def _texts_below(items: list, hits: list, pieces: list[str]) -> list[str | None]
     return texts
 
 
+def _needed_texts(
+    items: list, hits: list[list], pieces: list[str], fields: list[list[int]]
+) -> list[list[str | None]]:
+    """`_texts_below` for each field's selectors, up to one that leaves no item to a fallback."""
+    texts = [[None] * len(items)] * len(hits)
+    for in_try_order in fields:
+        for at in in_try_order:
+            if hits[at]:
+                texts[at] = found = _texts_below(items, hits[at], pieces)
+                if all(found) and not any(map(str.isspace, found)):
+                    break
+    return texts
+
+
 def _outline(elements: list, pieces: list[str], items: list, step_of: Callable) -> list[tuple]:
     """The `items`, or without any the repeated elements, and all the elements inside them."""
     n_alike = Counter((parent, step_of(markup)) for markup, parent, _, _ in elements)
@@ -112,13 +124,14 @@ def _locate(
 ) -> Iterator[pa.RecordBatch]:
     split, match = page_splitter(), element_matcher(css)
     step_of = lru_cache(10_000)(simple_selector)
+    text_fields = [own for field, own in indexes.items() if field not in PAGE_FIELDS]
 
     def locate(page: bytes | None) -> tuple[list, list, list | None]:
         elements, pieces = split((page or b"").decode(errors="replace"))
         hits, outline = match(elements), None
         items = next((hits[at] for at in indexes[ITEM] if hits[at]), [])
         items = items if any(hits[at] for at in indexes[LIST]) else []
-        texts = [_texts_below(items, each, pieces) for each in hits]
+        texts = _needed_texts(items, hits, pieces, text_fields)
         if with_outline and not all(
             any(text and text.strip() for at in indexes[field] for text in texts[at])
             for field in ITEM_FIELDS
@@ -147,8 +160,8 @@ def scan_pages(
 
     Adds ``outcome`` (``items``, ``empty_list``, ``no_result`` or one of `FAILED_OUTCOMES`),
     ``n_items``, and for each of `PAGE_FIELDS` a column FIELD_by with the index in `selectors` of
-    the one that decided. ``found`` holds each item's raw text per selector, for `page_items`; it
-    is left empty unless `with_items` is set.
+    the one that decided. ``found`` holds each item's raw text per selector, for `page_items`, but
+    not for fallbacks that the page does not need. It is left empty unless `with_items` is set.
 
     Args:
         with_outline: give each page on which some field was not read at all an ``outline``. It
@@ -159,7 +172,8 @@ def scan_pages(
     wanted = [
         each.selector if with_items or each.field_name in PAGE_FIELDS else "" for each in selectors
     ]
-    indexes = {field: _indexes(selectors, field) for field in (LIST, ITEM, *ITEM_FIELDS)}
+    fields = (LIST, ITEM, *ITEM_FIELDS, *(each.field_name for each in selectors))
+    indexes = {field: _indexes(selectors, field) for field in fields}
     locate = partial(_locate, wanted, indexes if with_items else indexes | {ITEM: []}, with_outline)
     schema = pages.drop("html").schema.add("is_loaded", "boolean")
     html = F.col("html")

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from faresift.plans import pages
+from faresift.sources import markup
 from faresift.sources import pages as page_source
 from faresift.sources.markup import element_matcher, page_splitter
 from faresift.sources.pages import Selector
@@ -57,6 +58,26 @@ def test_a_megabyte_of_damage_is_read_whole_in_seconds(damage):
     assert time.process_time() - started < 10
 
 
+def test_tags_that_differ_only_where_no_selector_looks_are_tested_once(monkeypatch):
+    tested, holds = [], markup._holds
+    monkeypatch.setattr(markup, "_holds", lambda *given: tested.append(given) or holds(*given))
+    links = "".join(f'<a class="x" ROLE="y" href="/{n}">{n}</a>' for n in range(3))
+    assert texts_of('.x[Role="y"]', links) == ["0", "1", "2"]
+    assert len(tested) == 2
+
+
+def test_fallbacks_are_read_only_on_pages_that_need_them(spark):
+    last_items = ["<b>3</b><i>4</i>", "<b>\u3000</b><i>4</i>", "<b></b><i>4</i>", "<i>4</i>", ""]
+    htmls = [f"<ul><li><b>1</b><i>2</i></li><li>{item}</li></ul>" for item in last_items]
+    saved = spark.createDataFrame(enumerate([*htmls, "<ul>", "", None]), "page_id int, html string")
+    selectors = [Selector("list", 1, "ul"), Selector("item", 1, "li")]
+    selectors += [Selector("price", 2, "i"), Selector("price", 1, "b")]
+    first = page_source.scan_pages(saved, selectors).where("page_id = 0").first()
+    assert first["found"] == [[None, None, None, "1"], [None, None, None, "3"]]
+    texts = pages.item_texts(saved, selectors).where("item_no = 2").select("page_id", "price_text")
+    assert dict(texts.collect()) == {0: "3", 1: "4", 2: "4", 3: "4", 4: None}
+
+
 def test_outcomes(spark, data_dir):
     expected = []
     for page in read_all(data_dir):
