@@ -10,7 +10,7 @@ from faresift.plans import lake
 from faresift.plans.analysis import analyze_lake, analyze_lake_top_ten, lake_analysis_report
 from faresift.plans.worklist import search_coverage
 from faresift.plans.worklist_sql import FLIGHT_DATES_SQL, ROUTES_SQL
-from faresift.schema import OFFER_HEADERS, MissingColumnsError
+from faresift.schema import NULL_MARKS, OFFER_HEADERS, MissingColumnsError
 from faresift.sources.lake import RECORD_COLUMNS, lake_records, list_lake, parse_files, read_lake
 from faresift.sources.stored import StoredTable
 from tests.support import plain_lake
@@ -36,6 +36,25 @@ def test_merged_lake_has_every_record(spark, data_dir):
     assert_rows(lake.load_lake_merged(spark, data_dir), expected)
 
 
+def test_null_marks_are_looked_up_in_a_set(spark):
+    kept = ["na", " NA", "NA ", "Null", "0"]
+    lines = [f"a,b,15:00,{price}" for price in (*kept, "", *NULL_MARKS)]
+    records = lake_records(parsed_file(spark, "\n".join([HEADER, *lines, "a,b"]).encode()))
+    assert "INSET" in physical_plan(records) and "array_contains" not in physical_plan(records)
+    assert [row["price"] for row in records.collect()] == kept + [None] * (len(NULL_MARKS) + 2)
+
+
+def test_cells_follow_a_header_that_is_almost_the_usual_one(spark):
+    first, second, *others = usual = list(OFFER_HEADERS.values())
+    headers = [usual, [second, first, *others], [second, *others], [*usual, first]]
+    contents = [*(f"{','.join(header)}\n1,2".encode() for header in headers), b"", None]
+    files = [(f"2026-04-04/2026-03-20/{n}.csv", content) for n, content in enumerate(contents)]
+    parsed = parse_files(spark.createDataFrame(files, "file_path string, file_bytes binary"))
+    records = sorted(lake_records(parsed, every_file=True).collect())
+    cells = [(row["flight_no"], row["airline_name"]) for row in records]
+    assert cells == [("1", "2"), ("2", "1"), (None, "1"), ("1", "2"), (None, None), (None, None)]
+
+
 def test_range_scan_has_the_records_of_its_folders(spark, data_dir):
     result = lake.lake_date_range_scan(spark, data_dir)
     expected = [
